@@ -22,11 +22,10 @@ SETTINGS_AS_OF = "2026-06-01 00:00:00"
 DISTINCT_SKETCH_BITS = 14
 TRAILING_DAYS = 30
 
-# With this many counters a frequent-items sketch is off by at most 0.03% of all rows. Reporting
-# from 0.15% thus finds everyone with 0.2% and nobody under 0.1%, and at most 1,000 names.
+# With this many counters a frequent-items sketch is off by under 0.05% of all rows. Reporting
+# from 0.15% thus finds everyone with 0.2% and nobody under 0.1%.
 FREQUENCY_COUNTERS = 10_000
 BUSY_SHARE = 0.0015
-MOST_BUSY_NAMES = 1000
 SKETCH_MERGE_TASKS = 256
 
 
@@ -276,28 +275,22 @@ def approx_active_names(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_busiest_initiators(spark: SparkSession, input_dir: str) -> DataFrame:
     """The initiators that flood the audit log, with their estimated number of rows.
 
-    Repeated deliveries count, because they take space too. The log is read once and only
-    fixed-size sketches are shuffled; they are merged in two tiers, so no task gets them all.
+    Repeated deliveries count, because they take space too. Only fixed-size sketches are shuffled,
+    never the long tail of quiet names. Several tasks merge them, and their counts are added up.
     """
     audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
 
     initiator_key, counters = F.lower(F.rtrim("user_initiated")), F.lit(FREQUENCY_COUNTERS)
-    merged = (
+    return (
         audit.where(F.col("user_initiated").isNotNull())
         .groupBy(F.spark_partition_id() % SKETCH_MERGE_TASKS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", initiator_key, counters).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-            F.sum("rows").alias("total_rows"),
-        )
+        .agg(F.call_function("approx_top_k", initiator_key, counters, counters).alias("frequent"))
+        .select(F.inline("frequent").alias("initiator_key", "rows"))
+        .groupBy("initiator_key")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("total_rows", audit.agg(F.count("user_initiated")).scalar())
+        .where(F.col("estimated_rows") >= F.col("total_rows") * BUSY_SHARE)
     )
-    busiest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(MOST_BUSY_NAMES))
-    return merged.select(
-        F.inline(busiest).alias("initiator_key", "estimated_rows"), "total_rows"
-    ).where(F.col("estimated_rows") >= F.col("total_rows") * BUSY_SHARE)
 
 
 def main(argv: list[str] | None = None) -> None:

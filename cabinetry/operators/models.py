@@ -7,7 +7,6 @@ adaptive execution could not split the other side's hot keys.
 """
 
 import argparse
-import math
 from datetime import timedelta
 
 from pyspark.ml import Pipeline
@@ -195,8 +194,8 @@ def unusual_logins(
 ) -> DataFrame:
     """Score every login from a date on by how far it departs from its account's earlier habits.
 
-    Both scores are in bits. ``hour_surprise`` grows as the hour gets rarer for the account than
-    one in 24. ``volume_surprise`` grows as the day's logins exceed those of its usual active day.
+    Both scores are in bits. ``hour_surprise`` grows as the hour gets rarer than the account's most
+    usual one, and ``volume_surprise`` as the day's logins exceed those of its usual active day.
     Accounts with little history are mostly held to everybody's habits. A name that is nobody's,
     or that several users share, counts as an account of its own and has a null uid.
     """
@@ -223,42 +222,55 @@ def unusual_logins(
     hours = spark.read.parquet(f"{work_dir}/hours")
 
     is_history = F.col("day") < F.lit(score_from).cast("date")
-    past_logins = F.when(is_history, F.col("logins")).otherwise(0)
-    habit = F.struct(
-        F.sum(past_logins).alias("logins"),
-        F.count_distinct(F.when(is_history, F.struct("account", "day"))).alias("active_days"),
-        F.array(
-            *[F.sum(F.when(F.col("hour") == hour, past_logins).otherwise(0)) for hour in range(24)]
-        ).alias("by_hour"),
+    past_days = F.collect_set(F.when(is_history, F.col("day")))
+    past_logins = [F.when(is_history & (F.col("hour") == h), F.col("logins")) for h in range(24)]
+    hour_columns = [f"at_{hour}" for hour in range(24)]
+    counts = hours.groupBy("account").agg(
+        F.size(past_days).alias("active_days"),
+        *[F.sum(past).alias(column) for past, column in zip(past_logins, hour_columns)],
     )
-    own, common = F.col("own"), F.col("common")
-
-    def around_this_hour(logins_by_hour):
-        before, at, after = (logins_by_hour[(F.col("hour") + step) % 24] for step in (23, 0, 1))
-        return (before + 2 * at + after) / 4
-
-    common_share = (around_this_hour(common.by_hour) + 1) / (common.logins + 24)
-    hour_share = (around_this_hour(own.by_hour) + PRIOR_LOGINS * common_share) / (
-        own.logins + PRIOR_LOGINS
+    counts = counts.fillna(0)
+    # Counting from 1 leaves no hour impossible, even without any history.
+    totals = [F.coalesce(F.sum(column), F.lit(0)) + 1 for column in ["active_days", *hour_columns]]
+    everybody = counts.agg(F.struct(totals[0].alias("days"), F.array(*totals[1:]).alias("by_hour")))
+
+    def total(by_hour):
+        return F.aggregate(by_hour, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+    def with_neighbours(_, hour):
+        before, at, after = (F.col("blended")[(hour + step) % 24] for step in (23, 0, 1))
+        return before + 2 * at + after
+
+    blended = F.zip_with(
+        F.array(*hour_columns),
+        "common.by_hour",
+        lambda own, common: own + PRIOR_LOGINS * common / F.col("common_logins"),
     )
-    usual_per_day = (own.logins + (common.logins + 1) / (common.active_days + 1)) / (
-        own.active_days + 1
+    common_per_day = F.col("common_logins") / F.col("common.days")
+    habits = (
+        counts.withColumn("common", everybody.scalar())
+        .withColumn("common_logins", total("common.by_hour"))
+        .withColumns({"blended": blended, "earlier_logins": total(F.array(*hour_columns))})
+        .select(
+            "account",
+            "earlier_logins",
+            F.transform("blended", with_neighbours).alias("hour_weights"),
+            ((F.col("earlier_logins") + common_per_day) / (F.col("active_days") + 1)).alias(
+                "usual_per_day"
+            ),
+        )
     )
-    # Logins per active day are taken as geometric; this is -log2 of the chance of at least so many.
-    bits_per_further_login = F.log1p(1 / F.col("usual_per_day")) / math.log(2)
+
+    hour_surprise = F.log2(F.array_max("hour_weights") / F.get("hour_weights", "hour"))
+    # If logins per day are geometric, each further login takes this many bits off the chance.
+    bits_per_login = F.log2(1 + 1 / F.col("usual_per_day"))
+    excess_logins = F.greatest(F.col("logins_that_day") - F.col("usual_per_day"), F.lit(0.0))
     scores = (
         hours.where(~is_history)
-        .join(hours.groupBy("account").agg(habit.alias("own")), "account")
-        .withColumn("common", hours.agg(habit).scalar())
+        .join(habits, "account")
         .withColumn("logins_that_day", F.sum("logins").over(Window.partitionBy("account", "day")))
-        .withColumns({"earlier_logins": own.logins, "usual_per_day": usual_per_day})
-        .withColumns(
-            {
-                "hour_surprise": F.greatest(-F.log2(24 * hour_share), F.lit(0.0)),
-                "volume_surprise": bits_per_further_login
-                * F.greatest(F.col("logins_that_day") - F.col("usual_per_day"), F.lit(0.0)),
-            }
-        )
+        .withColumn("hour_surprise", hour_surprise)
+        .withColumn("volume_surprise", bits_per_login * excess_logins)
         .withColumn("score", F.col("hour_surprise") + F.col("volume_surprise"))
     )
 
