@@ -75,16 +75,17 @@ def former_names(users: DataFrame, renames: DataFrame) -> DataFrame:
     )
 
 
-def user_aliases(users: DataFrame, renames: DataFrame | None = None) -> DataFrame:
-    """Each user's name, email, login and any former names: uid, alias, name_key, with repeats."""
-    names = users.select("uid", F.explode(F.array("user_name", "email", "shortname")).alias("name"))
-    if renames is not None:
-        names = names.union(former_names(users, renames))
+def user_aliases(users: DataFrame, renames: DataFrame) -> DataFrame:
+    """Each user's name, email, login and former names: uid, alias, name_key, with repeats."""
     alias = F.substring("name", 1, ALIAS_LENGTH)
-    return names.select("uid", alias.alias("alias"), F.lower(F.rtrim(alias)).alias("name_key"))
+    return (
+        users.select("uid", F.explode(F.array("user_name", "email", "shortname")).alias("name"))
+        .union(former_names(users, renames))
+        .select("uid", alias.alias("alias"), F.lower(F.rtrim(alias)).alias("name_key"))
+    )
 
 
-def merge_activity(activity: DataFrame, key: str, *extra: Column) -> DataFrame:
+def merge_activity(activity: DataFrame, key: str) -> DataFrame:
     """Combine rows of lifecycle columns per ``key``; order and repeats do not matter.
 
     The three creation columns are independent minimums and may come from different events.
@@ -100,26 +101,26 @@ def merge_activity(activity: DataFrame, key: str, *extra: Column) -> DataFrame:
         F.min("creation_date_utc").alias("creation_date_utc"),
         smallest("creation_matched_object_name"),
         smallest("creation_initiated_by"),
-        *extra,
     )
 
 
 def name_activity(audit: DataFrame) -> DataFrame:
     """The lifecycle columns for each name_key that user events mention."""
     event_type, logged_at = F.col("event_type"), F.col("logged_at")
+    is_creation = event_type == CREATE
     # A minimum over text makes Spark sort the rows. Grouping by the texts first lets a hash
     # aggregate shrink the log, so that only its result is sorted.
     per_spelling = (
         audit.where((F.col("object_type") == USER_OBJECT) & F.col("object_name").isNotNull())
         .groupBy(
             F.lower(F.rtrim("object_name")).alias("name_key"),
-            F.when(event_type == CREATE, F.col("object_name")).alias("creation_matched_object_name"),
-            F.when(event_type == CREATE, F.col("user_initiated")).alias("creation_initiated_by"),
+            F.when(is_creation, F.col("object_name")).alias("creation_matched_object_name"),
+            F.when(is_creation, F.col("user_initiated")).alias("creation_initiated_by"),
         )
         .agg(
             F.max(F.when(event_type == LOGIN, logged_at)).alias("last_login_utc"),
             F.max(F.when(event_type == LOGOUT, logged_at)).alias("last_logout_utc"),
-            F.min(F.when(event_type == CREATE, logged_at)).alias("creation_date_utc"),
+            F.min(F.when(is_creation, logged_at)).alias("creation_date_utc"),
         )
     )
     return merge_activity(per_spelling, "name_key")
@@ -192,14 +193,6 @@ def ambiguous_audit_names(spark: SparkSession, input_dir: str) -> DataFrame:
 # Roles and groups
 
 
-def _name_list(column: str) -> Column:
-    """Aggregate names into one sorted text; null if there are none."""
-    name = F.col(column)
-    ranked = F.when(name.isNotNull(), F.struct(F.lower(F.rtrim(name)), name.alias("spelling")))
-    in_order = F.sort_array(F.collect_list(ranked))["spelling"]
-    return F.when(F.count(name) > 0, F.array_join(in_order, "; "))
-
-
 def _account_type() -> Column:
     """Name the combination of the two role flags, which are null for a user without roles."""
     is_administrator, is_designer = F.col("is_administrator") == 1, F.col("is_designer") == 1
@@ -211,23 +204,31 @@ def _account_type() -> Column:
     )
 
 
-def active_memberships(users: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
-    """The distinct memberships of known users in active groups: uid, gid, group_name."""
+def active_memberships(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct memberships in active groups: gid, uid, group_name. The uid may be unknown."""
     return (
         links.where(is_system_table("DWUserToGroup"))
         .select("uid", "gid")
         .distinct()
         .join(groups.where(F.col("active") == 1).select("gid", "group_name"), "gid")
-        .join(users.select("uid"), "uid")
     )
 
 
-def role_grants(
-    users: DataFrame, links: DataFrame, groups: DataFrame, roles: DataFrame
-) -> DataFrame:
-    """One row per way in which a known user holds an active role: uid, rid, role_name, gid.
+def groups_per_user(memberships: DataFrame) -> DataFrame:
+    """One row per member: uid and all_groups, which is null if none of the groups has a name."""
+    name = F.col("group_name")
+    sortable = F.when(name.isNotNull(), F.struct(F.lower(F.rtrim(name)), name))
+    names = F.sort_array(F.collect_list(sortable))["group_name"]
+    return memberships.groupBy("uid").agg(
+        F.when(F.count(name) > 0, F.array_join(names, "; ")).alias("all_groups")
+    )
+
+
+def role_grants(links: DataFrame, groups: DataFrame, roles: DataFrame) -> DataFrame:
+    """One row per way in which a uid, known or not, holds an active role: uid, rid, role_name, gid.
 
-    ``gid`` is the active group that passes the role on, or null for a direct grant.
+    ``gid`` is the active group that passes the role on, or null for a direct grant. Callers drop
+    unknown users after aggregating, when a user in very many groups is no longer a hot key.
     """
     direct = links.where(is_system_table("DWUserToRole")).select("uid", "rid").distinct()
     memberships = links.where(is_system_table("DWUserToGroup")).select("uid", "gid").distinct()
@@ -240,29 +241,32 @@ def role_grants(
     return (
         memberships.join(group_roles.hint("rebalance"), "gid")
         .unionByName(direct, allowMissingColumns=True)
-        .join(roles.where(F.col("active") == 1).select("rid", "role_name"), "rid")
-        .join(users.select("uid"), "uid")
+        .join(roles.where(F.col("active") == 1), "rid")
         .select("uid", "rid", "role_name", "gid")
     )
 
 
-def held_role_names(grants: DataFrame) -> DataFrame:
-    """Each user's distinct role names in their smallest spelling: uid, role_key, role_name."""
-    return grants.groupBy("uid", F.lower(F.rtrim("role_name")).alias("role_key")).agg(
-        F.min("role_name").alias("role_name")
-    )
-
-
 def roles_per_user(grants: DataFrame) -> DataFrame:
-    """One row per user with roles: uid, all_roles, is_administrator, is_designer."""
-    role_key = F.col("role_key")
+    """One row per holder of roles: uid, all_roles, is_administrator, is_designer.
+
+    A user's set cannot outgrow the list of roles, however many groups grant them.
+    """
+    sortable = F.transform(
+        F.collect_set("role_name"),
+        lambda name: F.struct(F.lower(F.rtrim(name)).alias("key"), name.alias("name")),
+    )
+    first_spellings = F.filter(
+        "held", lambda role, index: ~role.key.eqNullSafe(F.get("held", index - 1).key)
+    )
     return (
-        held_role_names(grants)
-        .groupBy("uid")
-        .agg(
-            _name_list("role_name").alias("all_roles"),
-            F.max(F.when(role_key == "administrator", 1).otherwise(0)).alias("is_administrator"),
-            F.max(F.when(role_key == "designer", 1).otherwise(0)).alias("is_designer"),
+        grants.groupBy("uid")
+        .agg(F.sort_array(sortable).alias("held"))
+        .withColumn("names", first_spellings["name"])
+        .select(
+            "uid",
+            F.when(F.size("names") > 0, F.array_join("names", "; ")).alias("all_roles"),
+            F.array_contains("held.key", "administrator").cast("int").alias("is_administrator"),
+            F.array_contains("held.key", "designer").cast("int").alias("is_designer"),
         )
     )
 
@@ -273,7 +277,13 @@ def effective_roles(spark: SparkSession, input_dir: str) -> DataFrame:
     links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
     groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
     roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
-    return held_role_names(role_grants(users, links, groups, roles)).select("uid", "role_name")
+    return (
+        role_grants(links, groups, roles)
+        .groupBy("uid", F.lower(F.rtrim("role_name")))
+        .agg(F.min("role_name").alias("role_name"))
+        .join(users, "uid", "left_semi")
+        .select("uid", "role_name")
+    )
 
 
 def role_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -282,7 +292,7 @@ def role_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
     groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
     roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
-    return roles_per_user(role_grants(users, links, groups, roles))
+    return roles_per_user(role_grants(links, groups, roles)).join(users, "uid", "left_semi")
 
 
 def group_summary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -290,11 +300,7 @@ def group_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
     links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
     groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    return (
-        active_memberships(users, links, groups)
-        .groupBy("uid")
-        .agg(_name_list("group_name").alias("all_groups"))
-    )
+    return groups_per_user(active_memberships(links, groups)).join(users, "uid", "left_semi")
 
 
 def role_grant_paths(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -304,12 +310,13 @@ def role_grant_paths(spark: SparkSession, input_dir: str) -> DataFrame:
     groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
     roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
     return (
-        role_grants(users, links, groups, roles)
+        role_grants(links, groups, roles)
         .groupBy("uid", "rid", "role_name")
         .agg(
             F.bool_or(F.col("gid").isNull()).alias("is_direct"),
             F.sort_array(F.collect_list("gid")).alias("via_gids"),
         )
+        .join(users, "uid", "left_semi")
         .withColumn("redundant_direct", F.col("is_direct") & (F.size("via_gids") > 0))
     )
 
@@ -325,9 +332,10 @@ def group_removal_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     # it if every administrator role of the user does.
     is_admin_role = F.lower(F.rtrim("role_name")).eqNullSafe("administrator")
     held = (
-        role_grants(users, links, groups, roles)
+        role_grants(links, groups, roles)
         .groupBy("uid", "rid", is_admin_role.alias("is_admin_role"))
         .agg(F.when(F.count("*") == 1, F.max("gid")).alias("gid"))
+        .join(users, "uid", "left_semi")
     )
     losses = (
         held.groupBy("uid", "gid")
@@ -343,7 +351,10 @@ def group_removal_impact(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     members = (
-        active_memberships(users, links, groups).groupBy("gid").agg(F.count("*").alias("members"))
+        links.where(is_system_table("DWUserToGroup"))
+        .join(users, "uid", "left_semi")
+        .groupBy("gid")
+        .agg(F.count_distinct("uid").alias("members"))
     )
     return (
         groups.where(F.col("active") == 1)
@@ -379,16 +390,11 @@ def access_audit_report(
     check_columns(groups, "group_defs")
     check_columns(roles, "role_defs")
 
-    group_lists = (
-        active_memberships(users, links, groups)
-        .groupBy("uid")
-        .agg(_name_list("group_name").alias("all_groups"))
-    )
     offset = timedelta(hours=offset_hours)
     report = (
         users.join(user_lifecycle(users, audit), "uid", "left")
-        .join(roles_per_user(role_grants(users, links, groups, roles)), "uid", "left")
-        .join(group_lists, "uid", "left")
+        .join(roles_per_user(role_grants(links, groups, roles)), "uid", "left")
+        .join(groups_per_user(active_memberships(links, groups)), "uid", "left")
         .select(
             "uid",
             F.col("shortname").alias("user_login"),
@@ -435,7 +441,7 @@ def dormant_accounts(
     roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
 
     privileged = roles.where(F.lower(F.rtrim("role_name")).isin("administrator", "designer"))
-    privileges = roles_per_user(role_grants(users, links, groups, privileged))
+    privileges = roles_per_user(role_grants(links, groups, privileged))
     cabinets = (
         links.where(is_system_table(OWNERSHIP_TABLE))
         .groupBy("uid")
@@ -469,7 +475,11 @@ def cabinets_without_admin_owner(spark: SparkSession, input_dir: str) -> DataFra
     docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
 
     admin_roles = roles.where(F.lower(F.rtrim("role_name")) == "administrator")
-    administrators = roles_per_user(role_grants(users, links, groups, admin_roles))
+    administrators = (
+        role_grants(links, groups, admin_roles)
+        .select("uid", F.lit(1).alias("is_administrator"))
+        .distinct()
+    )
     active_users = users.join(administrators, "uid", "left")
     owners = (
         links.where(is_system_table(OWNERSHIP_TABLE) & F.col("cabinet_id").isNotNull())

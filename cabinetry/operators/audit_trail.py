@@ -36,7 +36,9 @@ def modify_events(audit: DataFrame) -> DataFrame:
     """Each modify event that has a payload, once, with its ``entries``; null if it is malformed."""
     return (
         audit.where((F.col("event_type") == MODIFY) & F.col("event_data").isNotNull())
-        .select("event_id", "object_type", "object_name", "user_initiated", "logged_at", "event_data")
+        .select(
+            "event_id", "object_type", "object_name", "user_initiated", "logged_at", "event_data"
+        )
         .distinct()
         .withColumn("entries", xml_elements(F.col("event_data"), "AuditEntryValue"))
     )
@@ -69,13 +71,11 @@ def audit_property_changes(
     output_dir = output_dir or scratch_dir(spark, "audit_property_changes")
 
     events = modify_events(audit).persist()
-    try:
-        changes = property_changes(events).drop("user_initiated")
-        changes.write.parquet(f"{output_dir}/property_changes.parquet")
-        malformed = events.where(F.col("entries").isNull()).drop("entries")
-        malformed.write.parquet(f"{output_dir}/malformed_events.parquet")
-    finally:
-        events.unpersist()
+    changes = property_changes(events).drop("user_initiated")
+    changes.write.parquet(f"{output_dir}/property_changes.parquet")
+    malformed = events.where(F.col("entries").isNull()).drop("entries")
+    malformed.write.parquet(f"{output_dir}/malformed_events.parquet")
+    events.unpersist()
     return spark.read.parquet(f"{output_dir}/property_changes.parquet")
 
 
@@ -224,7 +224,8 @@ def change_login_context(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
     latest = ["last_login_at", "last_logout_at"]
-    not_ended = F.col("last_logout_at").isNull() | (F.col("last_logout_at") < F.col("last_login_at"))
+    last_login, last_logout = F.col("last_login_at"), F.col("last_logout_at")
+    in_session = last_login.isNotNull() & (last_logout.isNull() | (last_logout < last_login))
     return (
         running_max(events, "initiator_key", ["logged_at", "turn"], latest)
         .where(is_change)
@@ -233,7 +234,7 @@ def change_login_context(spark: SparkSession, input_dir: str) -> DataFrame:
             "initiator_key",
             F.col("logged_at").alias("changed_at"),
             "last_login_at",
-            (F.col("last_login_at").isNotNull() & not_ended).alias("in_session"),
+            in_session.alias("in_session"),
         )
     )
 

@@ -320,7 +320,8 @@ def settings_edits(
         .when(F.lower("edited") == F.lower("old_tag"), "AlreadyCompliant")
         .otherwise("Patched")
     )
-    new_tag = F.when(F.col("patch_status") == "Patched", F.col("edited")).otherwise(F.col("old_tag"))
+    is_patched = F.col("patch_status") == "Patched"
+    new_tag = F.when(is_patched, F.col("edited")).otherwise(F.col("old_tag"))
     return (
         locate_tag_by_context(documents)
         .withColumn("edited", edited)
@@ -412,7 +413,8 @@ def recommended_values(files: DataFrame) -> DataFrame:
         )
         for name, desired in RECOMMENDED_ATTRIBUTES.items()
     ]
-    return locate_tag_by_context(decode_documents(files)).select("*", F.inline(F.array(*attributes)))
+    located = locate_tag_by_context(decode_documents(files))
+    return located.select("*", F.inline(F.array(*attributes)))
 
 
 def config_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
         found = (
             frontier.join(edges, "name")
             .where(F.col("former") != F.col("start"))
-            .select("start", F.col("former").alias("name"), F.try_add("hops", "length").alias("via"))
+            .withColumn("via", F.try_add("hops", "length"))
+            .select("start", F.col("former").alias("name"), "via")
         )
         merged = (
             reached.unionByName(found, allowMissingColumns=True)
@@ -119,7 +120,9 @@ def user_name_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     taken = renames.select(
         F.col("new_key").alias("name"), "logged_at", ended_spell.alias("previous")
     )
-    given_up = renames.select(F.col("old_key").alias("name"), "logged_at", ended_spell.alias("spell"))
+    given_up = renames.select(
+        F.col("old_key").alias("name"), "logged_at", ended_spell.alias("spell")
+    )
     name_events = taken.unionByName(given_up, allowMissingColumns=True).withColumn(
         "is_taken", F.col("spell").isNull()
     )

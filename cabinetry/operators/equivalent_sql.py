@@ -121,7 +121,8 @@ FROM grants GROUP BY uid, rid, role_name
 
 GROUP_REMOVAL_IMPACT = f"""{_WITH_GRANTS}, lost AS (
     SELECT * FROM grants g WHERE NOT EXISTS (
-        SELECT 1 FROM grants o WHERE o.uid = g.uid AND o.rid = g.rid AND o.gid IS DISTINCT FROM g.gid
+        SELECT 1 FROM grants o
+        WHERE o.uid = g.uid AND o.rid = g.rid AND o.gid IS DISTINCT FROM g.gid
     )
 ), demoted AS (
     SELECT * FROM grants g WHERE role_key = 'administrator' AND NOT EXISTS (
@@ -146,7 +147,8 @@ SELECT cabinet_id,
        (SELECT count(uid) FROM owners o WHERE o.cabinet_id = c.cabinet_id) AS owner_count,
        (SELECT count(*) FROM owners o WHERE o.cabinet_id = c.cabinet_id AND active = 1)
            AS active_owners,
-       (SELECT count(*) FROM cabinet_docs d WHERE d.cabinet_id = c.cabinet_id AND trashed_at IS NULL)
+       (SELECT count(*) FILTER (trashed_at IS NULL) FROM cabinet_docs d
+        WHERE d.cabinet_id = c.cabinet_id)
            AS live_docs
 FROM (
     SELECT cabinet_id FROM owners UNION SELECT cabinet_id FROM cabinet_docs
@@ -424,7 +426,8 @@ WITH files AS (
 ), managed AS (
     SELECT c.host_name, c.file_path, c.file_bytes,
            b.file_path AS backup_path, b.file_bytes AS backup_bytes
-    FROM files c LEFT JOIN files b ON b.host_name = c.host_name AND b.path_key = c.path_key || '.bak'
+    FROM files c
+    LEFT JOIN files b ON b.host_name = c.host_name AND b.path_key = c.path_key || '.bak'
     WHERE ends_with(c.path_key, '\dms.dal.dll.config')
       AND EXISTS (SELECT 1 FROM roots WHERE starts_with(c.path_key, root))
       AND EXISTS (SELECT 1 FROM files l

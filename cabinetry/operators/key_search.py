@@ -197,7 +197,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "purge_leftovers":
         purge_leftovers(spark, args.input_dir, args.tables).write.parquet(args.output_dir)
     else:
-        found = search_key_by_schema(spark, args.input_dir, args.tables, [(args.column, args.value)])
+        searches = [(args.column, args.value)]
+        found = search_key_by_schema(spark, args.input_dir, args.tables, searches)
         found.write.parquet(args.output_dir)
 
 

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.operators.access import rename_entries, role_grants, user_aliases
@@ -42,7 +42,10 @@ WILDCARD = "<*>"
 # Parts of a log line that always vary: quoted text, and words with digits such as addresses.
 QUOTED_TEXT = r"""(?U)(?<!\w)(?:'[^']*'|"[^"]*")(?!\w)"""
 NUMBER_LIKE = r"(?U)\b(?=\w*\d)\w++(?:[.:,/-]++\w++)*+"
-MIN_VARIANTS = 5
+# Three or more words up to a colon, after which a message may go on in free text.
+LEAD_IN = r"\A(?:[^ :]++ ){2,}+[^ :]*+: "
+# A template must merge this many shapes of line, or fewer that are all about equally common.
+MIN_VARIANTS, MIN_EVEN_VARIANTS = 5, 3
 RARE_SHARE = 0.01
 NEW_WITHIN_DAYS = 7
 
@@ -80,7 +83,8 @@ def import_volume_forecast(
         F.lit(0.0),
     )
     return (
-        series.withColumns({"hour": F.hour("hour_start"), "is_weekend": F.weekday("hour_start") > 4})
+        series.withColumn("hour", F.hour("hour_start"))
+        .withColumn("is_weekend", F.weekday("hour_start") > 4)
         .select("hour_start", "actual_files", forecast.alias("forecast_files"))
         .where(F.col("hour_start") >= start)
     )
@@ -151,14 +155,16 @@ def access_profiles(
     work_dir = scratch_dir(spark, "access_profiles")
 
     (
-        role_grants(users, links, groups, roles)
+        role_grants(links, groups, roles)
         .groupBy("uid")
         .agg(F.sort_array(F.collect_set("rid")).alias("rids"))
+        .join(users, "uid", "left_semi")
         .write.parquet(f"{work_dir}/holders")
     )
     holders = spark.read.parquet(f"{work_dir}/holders")
     if holders.isEmpty():
-        return spark.createDataFrame([], "uid long, role_count int, profile_no int, deviation double")
+        schema = "uid bigint, role_count int, profile_no int, deviation double"
+        return spark.createDataFrame([], schema)
 
     hasher = HashingTF(inputCol="rids", outputCol="features", numFeatures=FEATURE_COUNT)
     k_means = KMeans(k=profile_count, weightCol="users", predictionCol="profile_no", seed=1)
@@ -211,7 +217,7 @@ def unusual_logins(
         .groupBy("name_key")
         .agg(F.when(F.min("uid") == F.max("uid"), F.min("uid")).alias("uid"))
     )
-    account = F.struct("uid", F.when(F.col("uid").isNull(), F.col("name_key")).alias("name_key"))
+    account = F.coalesce(F.col("uid").cast("string"), F.concat(F.lit("name "), "name_key"))
     (
         logins.groupBy("name_key", "day", "hour")
         .agg(F.count("*").alias("logins"))
@@ -222,43 +228,38 @@ def unusual_logins(
     hours = spark.read.parquet(f"{work_dir}/hours")
 
     is_history = F.col("day") < F.lit(score_from).cast("date")
-    past_days = F.collect_set(F.when(is_history, F.col("day")))
-    past_logins = [F.when(is_history & (F.col("hour") == h), F.col("logins")) for h in range(24)]
-    hour_columns = [f"at_{hour}" for hour in range(24)]
-    counts = hours.groupBy("account").agg(
-        F.size(past_days).alias("active_days"),
-        *[F.sum(past).alias(column) for past, column in zip(past_logins, hour_columns)],
+    past_logins = F.when(is_history, F.col("logins")).otherwise(0)
+    days = hours.groupBy("account", "day").agg(F.sum("logins").alias("logins"))
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "logins"))).alias("by_hour")
+    own_hours = (
+        hours.groupBy("account", "hour")
+        .agg(F.sum(past_logins).alias("logins"))
+        .groupBy("account")
+        .agg(by_hour, F.sum("logins").alias("earlier_logins"))
     )
-    counts = counts.fillna(0)
-    # Counting from 1 leaves no hour impossible, even without any history.
-    totals = [F.coalesce(F.sum(column), F.lit(0)) + 1 for column in ["active_days", *hour_columns]]
-    everybody = counts.agg(F.struct(totals[0].alias("days"), F.array(*totals[1:]).alias("by_hour")))
-
-    def total(by_hour):
-        return F.aggregate(by_hour, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-
-    def with_neighbours(_, hour):
-        before, at, after = (F.col("blended")[(hour + step) % 24] for step in (23, 0, 1))
-        return before + 2 * at + after
-
-    blended = F.zip_with(
-        F.array(*hour_columns),
-        "common.by_hour",
-        lambda own, common: own + PRIOR_LOGINS * common / F.col("common_logins"),
+    own_days = days.groupBy("account").agg(F.count_if(is_history).alias("active_days"))
+    common_hours = (
+        hours.groupBy("hour")
+        .agg(F.sum(past_logins).alias("logins"))
+        .agg(F.struct(by_hour, F.sum("logins").alias("logins")))
     )
-    common_per_day = F.col("common_logins") / F.col("common.days")
+    common_per_day = days.where(is_history).agg(F.coalesce(F.avg("logins"), F.lit(1.0))).scalar()
+
+    def blended(hour: Column) -> Column:
+        # Counting everybody's logins from 1 leaves no hour impossible, even without any history.
+        own, common = (F.coalesce(F.col(c)[hour], F.lit(0)) for c in ("by_hour", "common.by_hour"))
+        return own + PRIOR_LOGINS * (common + 1) / (F.col("common.logins") + 24)
+
+    def with_neighbours(weight: Column, hour: Column) -> Column:
+        return F.get("blended", (hour + 23) % 24) + 2 * weight + F.get("blended", (hour + 1) % 24)
+
+    usual_per_day = (F.col("earlier_logins") + common_per_day) / (F.col("active_days") + 1)
     habits = (
-        counts.withColumn("common", everybody.scalar())
-        .withColumn("common_logins", total("common.by_hour"))
-        .withColumns({"blended": blended, "earlier_logins": total(F.array(*hour_columns))})
-        .select(
-            "account",
-            "earlier_logins",
-            F.transform("blended", with_neighbours).alias("hour_weights"),
-            ((F.col("earlier_logins") + common_per_day) / (F.col("active_days") + 1)).alias(
-                "usual_per_day"
-            ),
-        )
+        own_hours.join(own_days, "account")
+        .withColumn("common", common_hours.scalar())
+        .withColumn("blended", F.transform(F.sequence(F.lit(0), F.lit(23)), blended))
+        .withColumn("hour_weights", F.transform("blended", with_neighbours))
+        .withColumn("usual_per_day", usual_per_day)
     )
 
     hour_surprise = F.log2(F.array_max("hour_weights") / F.get("hour_weights", "hour"))
@@ -267,8 +268,8 @@ def unusual_logins(
     excess_logins = F.greatest(F.col("logins_that_day") - F.col("usual_per_day"), F.lit(0.0))
     scores = (
         hours.where(~is_history)
+        .join(days.withColumnRenamed("logins", "logins_that_day"), ["account", "day"])
         .join(habits, "account")
-        .withColumn("logins_that_day", F.sum("logins").over(Window.partitionBy("account", "day")))
         .withColumn("hour_surprise", hour_surprise)
         .withColumn("volume_surprise", bits_per_login * excess_logins)
         .withColumn("score", F.col("hour_surprise") + F.col("volume_surprise"))
@@ -294,11 +295,12 @@ def unusual_logins(
 
 
 def learn_templates(shapes: DataFrame) -> DataFrame:
-    """Give each distinct ``shape`` of log line a ``template``, with wildcards for varying words.
+    """Give each distinct ``shape`` of log line, with its ``lines`` and ``sites``, a ``template``.
 
     Among shapes of equal length, a fixed word recurs at its position in every variant of its
-    message, while a varying word is far rarer than the words around it. A wildcard is only kept
-    if it merges several shapes, so that a 'failed' does not vanish among the 'finished'.
+    message, while a varying word is far rarer than the words around it and becomes a wildcard.
+    Failing that, a shape that only one site has may be a lead-in followed by free text. Either
+    proposal must merge several shapes, so that a 'failed' does not vanish among the 'finished'.
     """
     identified = shapes.withColumn("shape_id", F.unhex(F.md5("shape")))
     words = identified.withColumn("words", F.split("shape", " ")).select(
@@ -312,20 +314,27 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
         "words",
         lambda w: F.when(w.support * 2 < F.col("median_support"), WILDCARD).otherwise(w.word),
     )
+    lead_in = F.get(F.regexp_extract_all("shape", F.lit(LEAD_IN), 0), 0)
+    with_free_text = F.when(F.col("sites") == 1, F.concat(lead_in, F.lit(WILDCARD)))
+    in_order_of_preference = F.array(F.array_join(generalized, " "), with_free_text)
     proposals = (
         words.join(supports.hint("rebalance"), slot)
         .groupBy("shape_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("words"))
         .withColumn("supports", fixed_supports)
         .withColumn("median_support", F.get("supports", (F.size("supports") / 2).cast("int")))
-        .select("shape_id", F.array_join(generalized, " ").alias("proposal"))
+        .join(identified, "shape_id")
+        .select("shape", "lines", F.posexplode(in_order_of_preference).alias("rank", "proposal"))
     )
-    variants = proposals.groupBy("proposal").agg(F.count("*").alias("variants"))
-    template = F.when(F.col("variants") >= MIN_VARIANTS, F.col("proposal")).otherwise(F.col("shape"))
+
+    variants, are_even = F.count("*"), F.min("lines") * 2 >= F.max("lines")
+    merges_enough = (variants >= MIN_VARIANTS) | ((variants >= MIN_EVEN_VARIANTS) & are_even)
+    verdicts = proposals.groupBy("rank", "proposal").agg(merges_enough.alias("accepted"))
+    best_proposal = F.min_by("proposal", F.when(F.col("accepted"), F.col("rank")))
     return (
-        proposals.join(variants.hint("rebalance"), "proposal")
-        .join(identified, "shape_id")
-        .select("shape", template.alias("template"))
+        proposals.join(verdicts.hint("rebalance"), ["rank", "proposal"], "left")
+        .groupBy("shape")
+        .agg(F.coalesce(best_proposal, "shape").alias("template"))
     )
 
 
@@ -353,9 +362,11 @@ def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     site_shapes = spark.read.parquet(f"{work_dir}/site_shapes")
 
-    templates = learn_templates(site_shapes.select("shape").distinct())
+    shapes = site_shapes.groupBy("shape").agg(
+        F.sum("line_count").alias("lines"), F.count("*").alias("sites")
+    )
     (
-        site_shapes.join(templates, "shape")
+        site_shapes.join(learn_templates(shapes).hint("rebalance"), "shape")
         .groupBy("site_id", "template")
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -66,7 +66,9 @@ def table_totals(catalog: DataFrame) -> DataFrame:
 
     def total(amount_of):
         zero = F.lit(0).cast("bigint")
-        summed = F.aggregate("partition_list", zero, lambda n, p: n + F.coalesce(amount_of(p), zero))
+        summed = F.aggregate(
+            "partition_list", zero, lambda so_far, part: so_far + F.coalesce(amount_of(part), zero)
+        )
         return F.coalesce(summed, zero)
 
     return catalog.withColumns(

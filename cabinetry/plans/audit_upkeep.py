@@ -92,35 +92,24 @@ def merge_lifecycle_batch(
     applied = published_snapshots(spark, f"{store_dir}/batches")
     if any(snapshot.label == batch_name for snapshot in applied):
         return False
-    batch_id = len(applied)
 
-    names = name_activity(batch).withColumn("batch_id", F.lit(batch_id))
-    renames = rename_entries(batch).select("new_key", "old_key", F.lit(batch_id).alias("batch_id"))
+    names, renames = name_activity(batch), rename_entries(batch).drop("logged_at")
     if applied:
-        previous = applied[-1].path
-        names = names.unionByName(spark.read.schema(names.schema).parquet(f"{previous}/names"))
-        renames = renames.unionByName(
-            spark.read.schema(renames.schema).parquet(f"{previous}/renames")
-        )
+        earlier_names = spark.read.schema(names.schema).parquet(f"{applied[-1].path}/names")
+        earlier_renames = spark.read.schema(renames.schema).parquet(f"{applied[-1].path}/renames")
+        names = merge_activity(names.unionByName(earlier_names), "name_key")
+        renames = renames.unionByName(earlier_renames)
 
+    table_dir, batch_id = f"{store_dir}/account_lifecycle", len(applied)
     with new_snapshot(spark, f"{store_dir}/batches", batch_name) as snapshot:
-        last_changed = F.max("batch_id").alias("batch_id")
-        merge_activity(names, "name_key", last_changed).write.parquet(f"{snapshot}/names")
-        renames.groupBy("new_key", "old_key").agg(last_changed).write.parquet(f"{snapshot}/renames")
+        names.write.parquet(f"{snapshot}/names")
+        renames.distinct().write.parquet(f"{snapshot}/renames")
         names = spark.read.schema(names.schema).parquet(f"{snapshot}/names")
         renames = spark.read.schema(renames.schema).parquet(f"{snapshot}/renames")
 
-        former_names = users.join(renames, F.lower(F.rtrim("user_name")) == F.col("new_key")).select(
-            "uid", F.col("old_key").alias("name_key"), F.col("batch_id").alias("renamed_in")
-        )
-        aliases = user_aliases(users).unionByName(former_names, allowMissingColumns=True)
-        is_touched = F.bool_or(F.greatest("batch_id", "renamed_in") == batch_id)
-        changes = (
-            merge_activity(aliases.join(names, "name_key"), "uid", is_touched.alias("is_touched"))
-            .where(F.col("is_touched"))
-            .drop("is_touched")
-        )
-        upsert(changes, batch_id, f"{store_dir}/account_lifecycle", ["uid"])
+        lifecycle = merge_activity(user_aliases(users, renames).join(names, "name_key"), "uid")
+        before = current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA, before_batch=batch_id)
+        upsert(lifecycle.subtract(before), batch_id, table_dir, ["uid"])
     return True
 
 
@@ -137,7 +126,7 @@ def main(argv: list[str] | None = None) -> None:
     jobs = parser.add_subparsers(dest="job", required=True)
 
     compact = jobs.add_parser("compact_audit_log", parents=[folders])
-    compact.add_argument("--archive-before", default=ARCHIVE_BEFORE, help="in UTC")
+    compact.add_argument("--archive-before", required=True, help="in UTC")
     merge = jobs.add_parser("merge_lifecycle_batch", parents=[folders])
     merge.add_argument("--batch", required=True, help="Parquet file or folder of audit events")
     merge.add_argument("--batch-name", required=True, help="for example 2026-05")

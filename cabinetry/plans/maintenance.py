@@ -168,13 +168,10 @@ def clean_orphan_links(
 
     is_orphan = F.size("missing_ids") > 0
     checked.persist()
-    try:
-        with new_snapshot(spark, output_dir, "clean_orphan_links") as snapshot:
-            kept = checked.where(~is_orphan).drop("missing_ids")
-            kept.write.parquet(f"{snapshot}/link_rows.parquet")
-            checked.where(is_orphan).write.parquet(f"{snapshot}/orphan_links.parquet")
-    finally:
-        checked.unpersist()
+    with new_snapshot(spark, output_dir, "clean_orphan_links") as snapshot:
+        checked.where(~is_orphan).drop("missing_ids").write.parquet(f"{snapshot}/link_rows.parquet")
+        checked.where(is_orphan).write.parquet(f"{snapshot}/orphan_links.parquet")
+    checked.unpersist()
 
     return (
         spark.read.parquet(f"{snapshot}/orphan_links.parquet")
@@ -338,14 +335,14 @@ def main(argv: list[str] | None = None) -> None:
     by_range.add_argument("--tables", nargs="+", default=USER_TABLES)
     by_range.set_defaults(job=purge_uid_range)
     inactive = jobs.add_parser("purge_inactive_accounts", parents=[folders])
-    inactive.add_argument("--inactive-since", default=INACTIVE_SINCE, help="in UTC")
+    inactive.add_argument("--inactive-since", required=True, help="in UTC")
     inactive.set_defaults(job=purge_inactive_accounts)
     for job in (change_cabinet_owner, grant_cabinet_owner, hand_over_cabinets):
         ownership = jobs.add_parser(job.__name__, parents=[folders])
-        ownership.add_argument("--owner-uid", type=int, default=ADMINISTRATOR_UID)
+        ownership.add_argument("--owner-uid", type=int, required=True)
         ownership.set_defaults(job=job)
     trash = jobs.add_parser("expire_trash_bin", parents=[folders])
-    trash.add_argument("--run-time", default=EXPIRY_RUN_TIME, help="in UTC")
+    trash.add_argument("--run-time", required=True, help="in UTC")
     trash.add_argument("--retention-days", type=int, default=TRASH_RETENTION_DAYS)
     trash.set_defaults(job=expire_trash_bin)
     for job in (clean_orphan_links, purge_retried_tasks):

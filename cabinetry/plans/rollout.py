@@ -28,7 +28,12 @@ from cabinetry.operators.configs import (
     settings_edits,
 )
 from cabinetry.operators.health import SERVER_PATH, restore_statement
-from cabinetry.sources.snapshots import new_snapshot, published_snapshots, scratch_dir
+from cabinetry.sources.snapshots import (
+    insert_missing,
+    new_snapshot,
+    published_snapshots,
+    scratch_dir,
+)
 
 OUTCOME_SCHEMA = (
     "patch_status string, encoding_status string, bom_type string, from_encoding string, "
@@ -119,14 +124,11 @@ def enforce_provider_flag(
     )
 
 
-def backup_once(configs: DataFrame, backup_dir: str) -> None:
-    """Append the original bytes of readable configs that have no backup, on their host or here."""
-    originals = configs.where(F.col("file_bytes").isNotNull() & ~F.col("has_backup")).select(
+def missing_backups(configs: DataFrame) -> DataFrame:
+    """A backup file with the original bytes for each readable config whose host has none."""
+    return configs.where(F.col("file_bytes").isNotNull() & ~F.col("has_backup")).select(
         "host_name", F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"), "file_bytes"
     )
-    originals.limit(0).write.mode("ignore").parquet(backup_dir)
-    saved = configs.sparkSession.read.schema(originals.schema).parquet(backup_dir)
-    originals.join(saved, FILE_KEY, "left_anti").write.mode("append").parquet(backup_dir)
 
 
 def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
@@ -179,11 +181,14 @@ def enforce_config_timeouts(
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_config_timeouts")
 
-    configs = managed_configs(files, roots, library_name)
+    configs = managed_configs(files, roots, library_name).drop("backup_bytes")
     results = enforce_settings(configs, desired)
-    backup_once(configs, f"{output_dir}/backups.parquet")
+
+    configs.persist()
+    insert_missing(missing_backups(configs), f"{output_dir}/backups.parquet", FILE_KEY)
     with new_snapshot(spark, output_dir, "timeouts") as snapshot:
         stored = record_run(results, "timeouts", snapshot)
+    configs.unpersist()
     return stored.drop("run_time", "new_bytes")
 
 
@@ -199,11 +204,14 @@ def enforce_timeouts_keep_encoding(
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_timeouts_keep_encoding")
 
-    configs = managed_configs(files, roots, library_name)
+    configs = managed_configs(files, roots, library_name).drop("backup_bytes")
     results = enforce_settings(configs, desired, convert_to_utf8=False)
-    backup_once(configs, f"{output_dir}/backups.parquet")
+
+    configs.persist()
+    insert_missing(missing_backups(configs), f"{output_dir}/backups.parquet", FILE_KEY)
     with new_snapshot(spark, output_dir, "timeouts_keep_encoding") as snapshot:
         stored = record_run(results, "timeouts", snapshot)
+    configs.unpersist()
 
     new_size = F.length("new_bytes").cast("bigint").alias("new_size_bytes")
     return stored.select(*FILE_KEY, "patch_status", "encoding_status", new_size, "new_sha256")
@@ -225,11 +233,14 @@ def enforce_check_version(
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_check_version")
 
-    configs = managed_configs(files, roots, library_name)
+    configs = managed_configs(files, roots, library_name).drop("backup_bytes")
     results = enforce_provider_flag(configs, provider, value)
-    backup_once(configs, f"{output_dir}/backups.parquet")
+
+    configs.persist()
+    insert_missing(missing_backups(configs), f"{output_dir}/backups.parquet", FILE_KEY)
     with new_snapshot(spark, output_dir, "check_version") as snapshot:
         stored = record_run(results, "check_version", snapshot)
+    configs.unpersist()
     return stored.drop("run_time", "new_bytes")
 
 
@@ -285,15 +296,16 @@ def config_full_rollout(
         label = f"rollout_{job_name}"
         if label not in finished:
             files = spark.read.parquet(f"{fleet_dir}/host_files.parquet")
-            configs = managed_configs(files)
-            backups = configs.where(F.col("file_bytes").isNotNull() & ~F.col("has_backup")).select(
-                "host_name", F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"), "file_bytes"
-            )
+            configs = managed_configs(files).drop("backup_bytes").persist()
             with new_snapshot(spark, output_dir, label) as snapshot:
                 stored = record_run(enforce(configs), job_name, snapshot)
                 changed = stored.where((F.col("patch_status") == "Patched") | is_converted)
-                fleet = replace_configs(files, changed).unionByName(backups, allowMissingColumns=True)
-                fleet.write.parquet(f"{snapshot}/host_files.parquet")
+                (
+                    replace_configs(files, changed)
+                    .unionByName(missing_backups(configs), allowMissingColumns=True)
+                    .write.parquet(f"{snapshot}/host_files.parquet")
+                )
+            configs.unpersist()
             finished[label] = snapshot
         fleet_dir = finished[label]
         log = spark.read.schema(RUN_LOG_SCHEMAS[job_name]).parquet(f"{fleet_dir}/configs.parquet")
@@ -407,11 +419,8 @@ def migrate_database_servers(
         planned.write.parquet(f"{snapshot}/changes.parquet")
         changes = spark.read.parquet(f"{snapshot}/changes.parquet")
 
-        restore_dir = f"{output_dir}/restore_statements.parquet"
         statements = changes.select(*key, "query_text")
-        statements.limit(0).write.mode("ignore").parquet(restore_dir)
-        saved = spark.read.schema(statements.schema).parquet(restore_dir)
-        statements.join(saved, key, "left_anti").write.mode("append").parquet(restore_dir)
+        insert_missing(statements, f"{output_dir}/restore_statements.parquet", key)
 
         updated = (
             settings.where(may_change)

@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.functions.xml_fragments import xml_elements
-from cabinetry.operators.configs import (
-    FILE_KEY,
-    INSTALL_ROOTS,
-    LIBRARY_NAME,
-    library_files,
-)
-from cabinetry.sources.snapshots import new_snapshot, scratch_dir
+from cabinetry.operators.configs import FILE_KEY, INSTALL_ROOTS, LIBRARY_NAME, library_files
+from cabinetry.sources.snapshots import insert_missing, new_snapshot, scratch_dir
 from cabinetry.sources.tables import SCHEMAS
 
 # A task lists at most so many folders below each of its starting points and hands the rest on.
@@ -65,40 +60,18 @@ def load_audit_exports(
     work_dir = scratch_dir(spark, "load_audit_exports")
     audit_verdicts(exports).write.parquet(work_dir)
     events = spark.read.parquet(work_dir)
+
     clean_dir = f"{output_dir}/audit_log.parquet"
+    clean = events.where(F.col("verdict") == "ok").drop("verdict")
+    dated = clean.withColumn("log_date", F.to_date("logged_at"))
+    insert_missing(dated, clean_dir, ["event_id"], partition_by="log_date")
     quarantine_dir = f"{output_dir}/audit_quarantine.parquet"
+    insert_missing(events.where(F.col("verdict") != "ok"), quarantine_dir, ["event_id"])
 
-    faulty = events.where(F.col("verdict") != "ok")
-    faulty.limit(0).write.mode("ignore").parquet(quarantine_dir)
-    quarantined = spark.read.schema(faulty.schema).parquet(quarantine_dir)
-    faulty.join(quarantined, "event_id", "left_anti").write.mode("append").parquet(quarantine_dir)
-
-    # Copies of an event have the same date, so only the delivered dates are searched for them.
-    clean = events.where(F.col("verdict") == "ok").select(
-        *exports.columns, F.to_date("logged_at").alias("log_date")
-    )
-    clean.limit(0).write.mode("ignore").partitionBy("log_date").parquet(clean_dir)
-    first_date, last_date = clean.agg(F.min("log_date"), F.max("log_date")).first()
-    loaded = (
-        spark.read.schema(clean.schema)
-        .parquet(clean_dir)
-        .where(F.col("log_date").between(first_date, last_date))
-    )
-    # Ranges give most dates a single file and spread a very busy date over several tasks.
-    write_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        clean.join(loaded, "event_id", "left_anti")
-        .repartitionByRange(write_tasks, "log_date", "event_id")
-        .write.mode("append")
-        .partitionBy("log_date")
-        .parquet(clean_dir)
-    )
-
+    loaded = spark.read.schema(clean.schema).parquet(clean_dir).withColumn("verdict", F.lit("ok"))
+    quarantined = spark.read.schema(events.schema).parquet(quarantine_dir)
     return (
-        spark.read.schema(clean.schema)
-        .parquet(clean_dir)
-        .select(*exports.columns, F.lit("ok").alias("verdict"))
-        .unionByName(spark.read.schema(faulty.schema).parquet(quarantine_dir))
+        loaded.unionByName(quarantined, allowMissingColumns=True)
         .withColumn("payload_chars", F.coalesce(F.length("event_data"), F.lit(0)))
         .select("event_id", "verdict", "object_name", "logged_at", "payload_chars")
     )
@@ -167,7 +140,8 @@ def load_config_folders(
     """Scan collected host folders and publish their managed configs as a ``host_files`` table.
 
     Each scan is a snapshot of the whole tree. It also has the configs' backups and, without its
-    bytes, the library, so the config jobs can take it as input. Returns each config's size and hash.
+    bytes, the library, so the config jobs can take it as input. Returns the configs' sizes and
+    hashes.
     """
     tree = spark._jvm.org.apache.hadoop.fs.Path(tree_dir)
     hadoop_file_system = tree.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -1,4 +1,4 @@
-"""All-or-nothing publishing and upserts on plain Parquet folders.
+"""All-or-nothing publishing, repeatable inserts and upserts on plain Parquet folders.
 
 Parquet has no transactions, so a job that changes tables writes them to a new *snapshot* folder
 and then creates one empty marker file::
@@ -18,6 +18,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import reduce
 from typing import NamedTuple
 
@@ -83,6 +84,31 @@ def new_snapshot(spark: SparkSession, store_dir: str, label: str) -> Iterator[st
     file_system.create(marker, False).close()
 
 
+def insert_missing(
+    rows: DataFrame, table_dir: str, keys: list[str], partition_by: str | None = None
+) -> None:
+    """Add the rows whose key is not in the table yet, so that the first version of a key stays.
+
+    Each call writes a ``load_id`` partition of its own. A plain append would not be safe to repeat:
+    its commit also picks up the task files that a killed run left in the table's folder.
+    ``partition_by`` must be determined by the key; only its delivered range is searched.
+    """
+    spark, columns = rows.sparkSession, rows.columns
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    if table.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(table):
+        stored = spark.read.schema(rows.schema).parquet(table_dir)
+        if partition_by:
+            first, last = rows.agg(F.min(partition_by), F.max(partition_by)).first()
+            stored = stored.where(F.col(partition_by).between(first, last))
+        rows = rows.join(stored, keys, "left_anti").select(*columns)
+    if partition_by:
+        # Ranges give most partitions a single file and spread a very large one over many tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(tasks, partition_by, *keys)
+    load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(f"{table_dir}/load_id={load_id}", partitionBy=partition_by)
+
+
 def upsert(changes: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
     """Insert or update rows by key in the table that `current_rows` reads.
 

@@ -176,10 +176,12 @@ def stream_inactive_logins(
     own_names = F.array(*[F.lower(F.rtrim(name)) for name in ("user_name", "email", "shortname")])
     names = users.withColumn("name_key", F.explode(F.array_distinct(own_names)))
     is_active = F.col("active").eqNullSafe(1)
+    # The hint lets adaptive execution split a name that very many accounts share.
+    names_in_use = names.where(is_active).select("name_key").distinct().hint("rebalance")
     watch_dir = scratch_dir(spark, "watched_names")
     (
         names.where(~is_active & (F.col("name_key") != ""))
-        .join(names.where(is_active).select("name_key").distinct(), "name_key", "left_anti")
+        .join(names_in_use, "name_key", "left_anti")
         .select("name_key", "uid", F.explode(F.lit(list(range(NAME_SALTS)))).alias("salt"))
         .write.parquet(watch_dir)
     )
@@ -288,7 +290,7 @@ def stream_login_sessions(
         arrived = session_events(batch).withColumns(
             {"batch_id": F.lit(batch_id), "day": day, "month": F.trunc(day, "month")}
         )
-        first_day, last_day = batch.agg(F.date_sub(F.min(day), 1), F.date_add(F.max(day), 1)).first()
+        first_day, last_day = batch.agg(F.min(day) - 1, F.max(day) + 1).first()
         arrived.write.mode("append").partitionBy("month").parquet(events_dir)
 
         stored = (
@@ -360,11 +362,12 @@ def stream_config_compliance(
     relevant = library_files(files, INSTALL_ROOTS, LIBRARY_NAME).withColumn(
         "file_bytes", F.when(is_config, F.col("file_bytes"))
     )
+    verdict = F.when(is_config, F.struct("file_path", "patch_status"))
     managed_folders = (
         settings_edits(decode_documents(relevant))
         .groupBy(*folder_key)
         .agg(
-            F.collect_set(F.when(is_config, F.struct("file_path", "patch_status"))).alias("configs"),
+            F.collect_set(verdict).alias("configs"),
             F.bool_or(F.col("role") == "library").alias("has_library"),
         )
         .where(F.col("has_library") & (F.size("configs") > 0))

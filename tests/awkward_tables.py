@@ -62,7 +62,8 @@ class Dice(random.Random):
 
     def time(self):
         step = timedelta(seconds=self.choice(STEP_SECONDS) * self.one_of(1, 1, -1))
-        return self.choice(LANDMARKS) + step + timedelta(microseconds=self.one_of(0, 0, 0, 1, -1, 999))
+        nudge = timedelta(microseconds=self.one_of(0, 0, 0, 1, -1, 999))
+        return self.choice(LANDMARKS) + step + nudge
 
     def with_repeats(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 5)
@@ -110,7 +111,8 @@ def audit_event(dice, event_id):
 
 def connection_element(dice):
     def child(tag, *texts):
-        text = dice.one_of(*texts, *texts, "", " \r\n", "\u00a0", "<!--c-->late", "a<!--c-->b", "<i/>")
+        blank_or_split = ["", " \r\n", "\u00a0", "<!--c-->late", "a<!--c-->b", "<i/>"]
+        text = dice.one_of(*texts, *texts, *blank_or_split)
         return dice.maybe(f"<{tag}>{text}</{tag}{dice.one_of('', ' ')}>", 0.2) or ""
 
     servers = ["db.old.example", "DB😀.OLD.Example", "db.old.example ", "db.bold.example"]
@@ -234,12 +236,15 @@ def db_catalog(dice):
         for schema in ("dbo", "archive", "s]%s{table}"):
             for table in tables:
                 columns = [
-                    (dice.one_of("UID", "uid", "UID ", None), dice.one_of("int", "INT", "bigint", None))
+                    (
+                        dice.one_of("UID", "uid", "UID ", None),
+                        dice.one_of("int", "INT", "bigint", None),
+                    )
                     for _ in range(dice.randrange(6))
                 ]
                 sizes = [0, 7, 4096, 65_535, 65_536, 131_071, 10**13]
                 partitions = [
-                    dice.maybe(tuple(dice.maybe(v) for v in (dice.randrange(4), 100, dice.choice(sizes))))
+                    dice.maybe(tuple(map(dice.maybe, (dice.randrange(4), 100, dice.choice(sizes)))))
                     for _ in range(dice.randrange(4))
                 ]
                 rows.append((database, schema, table, columns, dice.maybe(partitions)))
@@ -249,7 +254,8 @@ def db_catalog(dice):
 def system_row(dice):
     source = dice.one_of("DWOrgDBVersion", "DWOrganizationDB", "DWSystemUser", "DWServerSetup", "x")
     versions = ["7.10.0.1", "7.010.0.1", "7.9.0.5", "7.9.0", "9.9.9.9\n", "1234567890.1.1.1", "v8"]
-    value = dice.choice(versions) if source == "DWOrgDBVersion" else dice.spelled(dice.choice(NAMES[:17]))
+    is_version = source == "DWOrgDBVersion"
+    value = dice.choice(versions) if is_version else dice.spelled(dice.choice(NAMES[:17]))
     uid = dice.maybe(dice.one_of(4, dice.randrange(70)))
     return (dice.randrange(10), source, dice.maybe(dice.name()), dice.maybe(value), uid)
 
@@ -263,7 +269,8 @@ def log_line(dice):
         "Started in 12 ms",
         "",
     )
-    return (dice.randrange(3, 12), dice.maybe(dice.time()), "Server", dice.maybe(dice.spelled(text)))
+    site, time = dice.randrange(3, 12), dice.maybe(dice.time())
+    return (site, time, "Server", dice.maybe(dice.spelled(text)))
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -288,11 +295,19 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for uid in range(1, 64)
         ],
         "role_defs": [(rid, role_name, flag()) for rid, role_name in enumerate(role_names)],
-        "group_defs": [(gid, maybe(dice.spelled(dice.choice(NAMES[:13]))), flag()) for gid in range(32)],
+        "group_defs": [
+            (gid, maybe(dice.spelled(dice.choice(NAMES[:13]))), flag()) for gid in range(32)
+        ],
         "link_rows": link_rows(dice),
         "audit_log": dice.with_repeats([audit_event(dice, event_id) for event_id in range(1500)]),
         "cabinet_docs": [
-            (doc_id, dice.one_of(1, dice.randrange(60)), maybe(time()), maybe(doc_id**3), maybe(time(), 0.6))
+            (
+                doc_id,
+                dice.one_of(1, dice.randrange(60)),
+                maybe(time()),
+                maybe(doc_id**3),
+                maybe(time(), 0.6),
+            )
             for doc_id in range(700)
         ],
         "db_catalog": db_catalog(dice),

@@ -89,6 +89,6 @@ def stopped_after_writing(path_part: str):
         if path_part in path:
             raise InterruptedError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(DataFrameWriter, "parquet", write_and_stop)
         yield

@@ -58,7 +58,8 @@ def test_access_audit_report(spark, dataset):
 
     expected = []
     for user in dataset["user_accounts"]:
-        login, logout, created, *creation = brute_force.lifecycles(dataset).get(user.uid, [None] * 5)
+        lifecycle = brute_force.lifecycles(dataset).get(user.uid, [None] * 5)
+        login, logout, created, *creation = lifecycle
         all_roles, *flags = roles.get(user.uid, (None, 0, 0))
         expected.append(
             (
@@ -75,7 +76,9 @@ def test_access_audit_report(spark, dataset):
 
 def test_dormant_accounts(spark, dataset):
     flags = {row.uid: row[2:] for row in dataset.sql(equivalent_sql.ROLE_SUMMARY)}
-    ownership = [r for r in dataset["link_rows"] if r[:3] == ("dwsystem", "dbo", "DWFCProfileToUser")]
+    ownership = [
+        row for row in dataset["link_rows"] if row[:3] == ("dwsystem", "dbo", "DWFCProfileToUser")
+    ]
 
     def age(time):
         return time and (date(2026, 7, 1) - time.date()).days
@@ -86,7 +89,8 @@ def test_dormant_accounts(spark, dataset):
         if user.active == 1 and all(not t or t < datetime(2026, 4, 2) for t in (login, created)):
             kind = ACCOUNT_TYPES[flags.get(user.uid, (0, 0))]
             owned = {row.cabinet_id for row in ownership if row.uid == user.uid} - {None}
-            expected.append((user.uid, kind, login, age(login), age(user.password_change), len(owned)))
+            ages = age(login), age(user.password_change)
+            expected.append((user.uid, kind, login, *ages, len(owned)))
     assert_rows(access.dormant_accounts(spark, dataset.dir), expected)
 
 
@@ -158,7 +162,7 @@ def test_the_command_writes_the_report_in_order(spark, awkward, tmp_path):
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     order = [(r["user_name"] is not None, fold(r["user_name"]), r["account_type"]) for r in rows]
     assert len(rows) == len(awkward["user_accounts"]) and order == sorted(order)
-    shifts = {row["last_login_cdt"] - row["last_login_utc"] for row in rows if row["last_login_utc"]}
+    shifts = {r["last_login_cdt"] - r["last_login_utc"] for r in rows if r["last_login_utc"]}
     assert shifts == {timedelta(hours=2)}
 
 

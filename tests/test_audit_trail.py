@@ -112,13 +112,14 @@ def assert_busiest(rows, initiators):
 
 
 def test_busiest_initiators(spark, dataset):
-    initiators = [fold(e.user_initiated) for e in dataset["audit_log"] if e.user_initiated is not None]
+    names = [event.user_initiated for event in dataset["audit_log"]]
+    initiators = [fold(name) for name in names if name is not None]
     assert_busiest(audit_trail.approx_busiest_initiators(spark, dataset.dir).collect(), initiators)
 
 
 def test_busiest_initiators_with_more_names_than_the_sketch_has_counters(spark, tmp_path):
     initiators = [f"busy{n % 100}" if n % 5 == 0 else f"rare{n}" for n in range(60_000)]
     initiators += ["borderline"] * 121
-    events = [{"event_id": n, "user_initiated": name} for n, name in enumerate(reversed(initiators))]
+    events = [{"event_id": n, "user_initiated": name} for n, name in enumerate(initiators[::-1])]
     data = write_tables(tmp_path, audit_log=events)
     assert_busiest(audit_trail.approx_busiest_initiators(spark, data.dir).collect(), initiators)

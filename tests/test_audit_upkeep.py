@@ -22,7 +22,8 @@ def test_compaction_loses_no_event_and_changes_no_lifecycle(spark, awkward, tmp_
     with stopped_after_writing("audit_archive"):
         audit_upkeep.compact_audit_log(spark, awkward.dir, str(tmp_path))
     assert published_snapshots(spark, str(tmp_path)) == []
-    audit_upkeep.main(["compact_audit_log", awkward.dir, str(tmp_path)])
+    options = ["--archive-before", "2026-05-01"]
+    audit_upkeep.main(["compact_audit_log", awkward.dir, str(tmp_path), *options])
 
     kept = published(spark, tmp_path, "audit_log")
     archived = published(spark, tmp_path, "audit_archive").drop("log_month")

@@ -42,7 +42,8 @@ def test_decoding(spark, dataset):
 
 
 def test_masking_keeps_all_positions(spark, dataset):
-    expected = [(*key, text and brute_force.masked(text)) for key, text in managed_texts(dataset).items()]
+    texts = managed_texts(dataset)
+    expected = [(*key, text and brute_force.masked(text)) for key, text in texts.items()]
     masked = configs.active_config_text(spark, dataset.dir)
     assert_rows(masked.select("host_name", "file_path", "masked_text"), expected)
 

@@ -110,7 +110,8 @@ def test_connection_port_check(spark, dataset):
 
 def test_site_triage(spark, dataset):
     sites = {row.site_id for table in SITE_TABLES for row in dataset[table]}
-    retried = grouped([t for t in dataset["task_queue"] if (t.trycount or 0) > 0], lambda t: t.site_id)
+    retried_tasks = [task for task in dataset["task_queue"] if (task.trycount or 0) > 0]
+    retried = grouped(retried_tasks, lambda task: task.site_id)
     broken = [d.site_id for d in dataset["system_settings"] if d.settings and not parse(d.settings)]
     versions = [
         ([int(number) for number in row.entry_value.split(".")], row.entry_value, row.site_id)
@@ -125,7 +126,8 @@ def test_site_triage(spark, dataset):
         is_behind = max(own)[0] < max(versions)[0] if own else None
         stuck = len(retried[site])
         rank = 1 + sum(len(retried[other]) > stuck for other in sites)
-        expected.append((site, newest, is_behind, stuck, broken.count(site), site in listeners, rank))
+        listens = site in listeners
+        expected.append((site, newest, is_behind, stuck, broken.count(site), listens, rank))
     assert_rows(health.site_triage(spark, dataset.dir), expected)
 
 
@@ -187,7 +189,8 @@ def test_an_unreadable_log_does_not_stop_the_report(spark, tmp_path, fault):
     if fault == "missing":
         log.unlink()
     else:
-        log.write_bytes(b"junk" if fault == "not parquet" else b"PAR1" + b"\xff" * 96 + content[100:])
+        damaged = b"PAR1" + b"\xff" * 96 + content[100:]
+        log.write_bytes(b"junk" if fault == "not parquet" else damaged)
 
     report = {row.source_table: row for row in health.health_report(spark, data.dir).collect()}
 

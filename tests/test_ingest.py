@@ -28,6 +28,13 @@ def verdict(event):
     return next((name for name, applies in faults.items() if applies), "ok")
 
 
+def expected_verdicts(events):
+    return [
+        (e.event_id, verdict(e), e.object_name or None, e.logged_at, len(e.event_data or ""))
+        for e in set(events)
+    ]
+
+
 @pytest.mark.parametrize("line_separator", ["\n", "\r\n"])
 def test_overlapping_exports_load_every_event_once(spark, awkward, tmp_path, line_separator):
     events, exports, store = awkward["audit_log"], tmp_path / "exports", tmp_path / "store"
@@ -42,19 +49,13 @@ def test_overlapping_exports_load_every_event_once(spark, awkward, tmp_path, lin
         load()
     report = load()
 
-    assert_rows(
-        report,
-        [
-            (e.event_id, verdict(e), e.object_name or None, e.logged_at, len(e.event_data or ""))
-            for e in set(events)
-        ],
-    )
+    assert_rows(report, expected_verdicts(events))
     clean = [
         (*[None if value == "" else value for value in event], event.logged_at.date())
         for event in set(events)
         if verdict(event) == "ok"
     ]
-    assert_rows(spark.read.parquet(f"{store}/audit_log.parquet"), clean)
+    assert_rows(spark.read.parquet(f"{store}/audit_log.parquet").drop("load_id"), clean)
 
 
 def test_an_export_without_events_is_fine(spark, tmp_path):
@@ -70,7 +71,7 @@ def test_an_export_that_breaks_the_schema_adds_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("folders_per_walk", [3, ingest.FOLDERS_PER_WALK])
-def test_scanning_finds_the_managed_configs(spark, awkward, tmp_path, monkeypatch, folders_per_walk):
+def test_a_scan_finds_the_managed_configs(spark, awkward, tmp_path, monkeypatch, folders_per_walk):
     monkeypatch.setattr(ingest, "FOLDERS_PER_WALK", folders_per_walk)
     tree, store = tmp_path / "collected hosts", str(tmp_path / "store")
     files = {key: content for key, content in fleet(awkward).items() if content is not None}

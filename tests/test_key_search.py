@@ -51,7 +51,7 @@ def test_only_top_level_integer_columns_are_searched(spark, tmp_path):
         pq.write_table(table, tmp_path / f"{name}.parquet")
 
     def search(column, value):
-        return key_search.search_key_by_schema(spark, str(tmp_path), list(tables), [(column, value)])
+        return key_search.search_key_by_schema(spark, str(tmp_path), [*tables], [(column, value)])
 
     assert_rows(search("KEY", 4), [("KEY", "narrow", 4, 2)])
     assert_rows(search("KEY", 2**40), [("KEY", "narrow", 2**40, 0)])

@@ -23,7 +23,9 @@ def directory_table(table, row):
 def assert_purged(spark, store, data, uids, tables=USER_TABLES):
     for table in PURGED_INPUTS:
         survivors = [
-            row for row in data[table] if row.uid not in uids or directory_table(table, row) not in tables
+            row
+            for row in data[table]
+            if row.uid not in uids or directory_table(table, row) not in tables
         ]
         assert_rows(published(spark, store, table), survivors)
 
@@ -102,7 +104,7 @@ def test_kept_and_orphaned_links_make_up_the_input(spark, awkward, tmp_path):
 def test_changing_the_owner_touches_nothing_else(spark, awkward, tmp_path):
     maintenance.main(["change_cabinet_owner", awkward.dir, str(tmp_path), "--owner-uid", "7"])
 
-    expected = [(*r[:3], 7, *r[4:]) if r[:3] == OWNERSHIP else tuple(r) for r in awkward["link_rows"]]
+    expected = [(*r[:3], 7, *r[4:]) if r[:3] == OWNERSHIP else r for r in awkward["link_rows"]]
     assert_rows(published(spark, tmp_path, "link_rows"), expected)
 
 

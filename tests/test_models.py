@@ -106,7 +106,9 @@ def test_logins_are_judged_by_their_own_accounts_habits(spark, tmp_path):
     data = write_tables(
         tmp_path,
         user_accounts=[(1, "day", None, "day@example.com"), (2, "night")],
-        audit_log=[(n, 2, 3, name, None, at) for n, (name, at) in enumerate(logins + usual + unusual)],
+        audit_log=[
+            (n, 2, 3, name, None, at) for n, (name, at) in enumerate(logins + usual + unusual)
+        ],
     )
 
     scored = models.unusual_logins(spark, data.dir).select("name_key", "logged_at", "is_unusual")
@@ -128,6 +130,7 @@ def test_templates_merge_varying_words_but_keep_a_rare_outcome_apart(spark, tmp_
     lines = [(1, may, None, f"Sweep {n} of {trays[n % 6]} is done") for n in range(120)]
     lines += [(site, may, None, "Backup of 'a b' to 192.0.2.1:80 finished") for site in (1, 2, 2)]
     lines += [(1, june, None, "Backup of 'c' to 192.0.2.7:81 failed"), (3, june, None, None)]
+    lines += [(2, may, None, f"Locks held by {n}: {' '.join(trays[:n])}") for n in range(1, 7)]
 
     found = models.log_message_templates(spark, write_tables(tmp_path, server_log=lines).dir)
 
@@ -138,6 +141,7 @@ def test_templates_merge_varying_words_but_keep_a_rare_outcome_apart(spark, tmp_
             (1, "Backup of <*> to <*> finished", 1, 2, True, False),
             (2, "Backup of <*> to <*> finished", 2, 2, False, False),
             (1, "Backup of <*> to <*> failed", 1, 1, True, True),
+            (2, "Locks held by <*>: <*>", 6, 1, False, False),
             (3, "", 1, 1, False, False),
         ],
     )

@@ -52,7 +52,7 @@ def test_log_contents_and_backups_of_a_run(spark, dataset, tmp_path, job, edit,
     contents = published(spark, tmp_path, "configs").select("host_name", "file_path", "new_bytes")
     assert_rows(contents, [(*key, row[-1]) for key, row in expected.items()])
     backups = [(key[0], f"{key[1]}.bak", files[key]) for key, row in expected.items() if row[-2]]
-    assert_rows(spark.read.parquet(f"{tmp_path}/backups.parquet"), backups)
+    assert_rows(spark.read.parquet(f"{tmp_path}/backups.parquet").drop("load_id"), backups)
 
 
 def test_keeping_the_encoding(spark, dataset):
@@ -72,7 +72,7 @@ def test_the_first_backup_survives_a_stop_and_a_changed_file(spark, tmp_path):
 
     rollout.enforce_config_timeouts(spark, one_config(tmp_path / "b", b"second"), store)
 
-    backups = spark.read.parquet(f"{store}/backups.parquet")
+    backups = spark.read.parquet(f"{store}/backups.parquet").drop("load_id")
     assert_rows(backups, [("host", f"{LIBRARY}.config.bak", b"first")])
 
 
@@ -82,7 +82,8 @@ def test_the_command_takes_roots_library_and_attributes(spark, tmp_path):
     options += ["--attribute", "A", "1", "--attribute", "B", "2"]
     rollout.main(["enforce_config_timeouts", input_dir, str(tmp_path), *options])
 
-    assert published(spark, tmp_path, "configs").first().new_bytes == b"<dataSettings a='1' B=\"2\"/>"
+    patched = published(spark, tmp_path, "configs").first()
+    assert patched.new_bytes == b"<dataSettings a='1' B=\"2\"/>"
     (run,) = published_snapshots(spark, str(tmp_path))
     assert spark.read.csv(f"{run.path}/run_log.csv", header=True).first().run_time
     summary = spark.read.csv(f"{run.path}/run_summary.csv", header=True, inferSchema=True)
@@ -102,25 +103,30 @@ def test_only_known_providers_and_booleans_are_accepted(spark, tmp_path):
     assert published(spark, store, "configs").first().new_bytes == tag.replace(b"false", b"true")
 
 
-def test_summarizing_both_csv_logs(spark, awkward, tmp_path):
-    rollout.enforce_config_timeouts(spark, awkward.dir, str(tmp_path))
-    rollout.enforce_check_version(spark, awkward.dir, str(tmp_path))
-    logs = [f"{run.path}/run_log.csv" for run in published_snapshots(spark, str(tmp_path))]
-
-    expected = []
+def expected_run_summary(data):
     for job_name, edit in (("timeouts", edit_timeouts), ("check_version", edit_check_version)):
-        log = run_log(fleet(awkward), edit)
+        log = run_log(fleet(data), edit)
         for host, configs in grouped(log, lambda config: config[0]).items():
             count = [status for config in configs for status in set(log[config][:2])].count
-            no_tag = count("MissingDataSettings") + count("MissingSelectedDataProvider")
-            expected.append(
-                (
-                    *(job_name, host, len(configs), count("Patched"), count("AlreadyCompliant")),
-                    *(no_tag, count("MissingCheckVersion"), count("Converted_ToUtf8NoBOM")),
-                    *(count("Skipped_NoBOM"), count("Error")),
-                )
+            yield (
+                job_name,
+                host,
+                len(configs),
+                count("Patched"),
+                count("AlreadyCompliant"),
+                count("MissingDataSettings") + count("MissingSelectedDataProvider"),
+                count("MissingCheckVersion"),
+                count("Converted_ToUtf8NoBOM"),
+                count("Skipped_NoBOM"),
+                count("Error"),
             )
-    assert_rows(rollout.summarize_run_logs(spark, *logs), expected)
+
+
+def test_summarizing_both_csv_logs(spark, awkward, tmp_path):
+    rollout.enforce_config_timeouts(spark, awkward.dir, str(tmp_path))
+    rollout.enforce_check_version(spark, awkward.dir, str(tmp_path))
+    logs = [f"{run.path}/run_log.csv" for run in published_snapshots(spark, str(tmp_path))]
+    assert_rows(rollout.summarize_run_logs(spark, *logs), expected_run_summary(awkward))
 
 
 def expected_rollout(files):
@@ -159,7 +165,8 @@ def test_a_rollout_resumes_without_redoing_its_first_step(spark, dataset, tmp_pa
 
 
 def test_a_rollout_can_be_undone(spark, tmp_path):
-    original = "\ufeff<dataSettings><dataProvider name='SqlClient' checkVersion='1'>".encode("utf-16-be")
+    text = "\ufeff<dataSettings><dataProvider name='SqlClient' checkVersion='1'>"
+    original = text.encode("utf-16-be")
     rollout.config_full_rollout(spark, one_config(tmp_path / "in", original), str(tmp_path))
     rolled_out = published_snapshots(spark, str(tmp_path))[-1].path
 
@@ -202,13 +209,16 @@ def test_migration_changes_only_server_endings(spark, dataset, tmp_path):
 
     report = rollout.migrate_database_servers(spark, dataset.dir, str(tmp_path))
 
-    assert_rows(report, [(d.site_id, d.guid, *new) for d, new in zip(documents, outcomes) if new[0]])
+    changes = [(d.site_id, d.guid, *new) for d, new in zip(documents, outcomes) if new[0]]
+    assert_rows(report, changes)
     stored = published(spark, tmp_path, "system_settings")
     assert_rows(stored, [(*d[:3], text) for d, (_, text) in zip(documents, outcomes)])
 
 
 def test_later_migrations_keep_the_first_restore_statement(spark, tmp_path):
-    document = "<DatabaseConnection><Connection><Server>o'db.a</Server></Connection></DatabaseConnection>"
+    document = (
+        "<DatabaseConnection><Connection><Server>o'db.a</Server></Connection></DatabaseConnection>"
+    )
     input_dir = write_tables(tmp_path / "in", system_settings=[("g", 1, None, document * 2)]).dir
     with stopped_after_writing("system_settings.parquet"):
         rollout.migrate_database_servers(spark, input_dir, str(tmp_path), ".a", ".längér")

@@ -16,7 +16,8 @@ def test_only_finished_snapshots_are_published(spark, tmp_path):
         raise InterruptedError
     with snapshots.new_snapshot(spark, store, "next") as second:
         pass
-    assert snapshots.published_snapshots(spark, store) == [(1, "2026-01", first), (2, "next", second)]
+    expected = [(1, "2026-01", first), (2, "next", second)]
+    assert snapshots.published_snapshots(spark, store) == expected
 
 
 def test_a_writer_that_was_overtaken_does_not_publish(spark, tmp_path):
@@ -32,6 +33,18 @@ def test_a_label_cannot_leave_the_store(spark, tmp_path):
         pass
 
 
+def test_an_insert_keeps_first_versions_and_ignores_a_killed_runs_files(spark, tmp_path):
+    def insert(*rows):
+        snapshots.insert_missing(spark.createDataFrame(rows, SCHEMA), str(tmp_path), ["key"])
+
+    insert((1, "first"))
+    leftover = f"{tmp_path}/load_id=killed/_temporary/0/task_202601010000_0001_m_000000"
+    spark.createDataFrame([(2, "never committed")], SCHEMA).write.parquet(leftover)
+    insert((1, "second"), (2, "second"))
+
+    assert_rows(spark.read.parquet(str(tmp_path)).drop("load_id"), [(1, "first"), (2, "second")])
+
+
 def test_upserts_across_rewrites_and_repeated_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "BATCHES_PER_REWRITE", 3)
     table, states = str(tmp_path), {-1: {}}
@@ -52,6 +65,7 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         snapshots.scratch_dir(SimpleNamespace(sparkContext=cluster, conf={}), "job")
 
-    session = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    session = SimpleNamespace(sparkContext=cluster, conf=settings)
     folders = {snapshots.scratch_dir(session, "job") for _ in range(2)}
     assert len(folders) == 2 and all(name.startswith("hdfs:///shared/job-") for name in folders)

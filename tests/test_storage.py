@@ -34,7 +34,8 @@ def test_the_command_applies_given_rules_and_writes_the_largest_first(spark, tmp
             ("dwdata", "dbo", "x_AUD", [], [(0, 1, 1)]),
         ],
     )
-    rules = ["--rule", "B", "tmp%", "temp", "DROP TABLE {table}", "--rule", "a", "log", "log", "Ask"]
+    rules = ["--rule", "B", "tmp%", "temp", "DROP TABLE {table}"]
+    rules += ["--rule", "a", "log", "log", "Ask"]
     storage.main(["storage_space_report", data.dir, f"{tmp_path}/out", *rules])
 
     assert [tuple(row.values()) for row in pq.read_table(tmp_path / "out").to_pylist()] == [
