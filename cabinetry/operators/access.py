@@ -23,6 +23,7 @@ from cabinetry.sources.tables import (
     LOGOUT,
     MODIFY,
     OWNERSHIP_TABLE,
+    TABLE_KEY,
     USER_OBJECT,
     check_columns,
     is_system_table,
@@ -352,9 +353,11 @@ def group_removal_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     members = (
         links.where(is_system_table("DWUserToGroup"))
+        .select("uid", "gid")
+        .distinct()
         .join(users, "uid", "left_semi")
         .groupBy("gid")
-        .agg(F.count_distinct("uid").alias("members"))
+        .agg(F.count("*").alias("members"))
     )
     return (
         groups.where(F.col("active") == 1)
@@ -385,8 +388,8 @@ def access_audit_report(
     groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
     roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
     check_columns(users, "user_accounts")
-    check_columns(audit, "audit_log", unused=["event_id"])
-    check_columns(links, "link_rows", unused=["cabinet_id", "detail"])
+    check_columns(audit, "audit_log")
+    check_columns(links, "link_rows", [*TABLE_KEY, "uid", "gid", "rid"])
     check_columns(groups, "group_defs")
     check_columns(roles, "role_defs")
 

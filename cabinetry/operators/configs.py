@@ -264,11 +264,13 @@ def locate_tag_by_attribute(
     documents: DataFrame, name: str, attribute: str, value: Column
 ) -> DataFrame:
     """Locate the first uncommented tag whose attribute has a value: tag_start, tag_end, old_tag."""
-    has_value = F.concat(
-        F.lit(rf"""{FLAGS}\s\Q{attribute}\E\s*=\s*(["'])\Q"""), value, F.lit(r"\E\1")
-    )
-    matching = F.filter(_active_tags(name), lambda tag: F.rlike(tag.text, has_value))
-    return _with_first_tag(mask_comments(documents), matching)
+    pattern = F.lit(FLAGS + ATTRIBUTE.format(name=attribute))
+
+    def has_value(tag: Column) -> Column:
+        values = F.regexp_extract_all(F.lower(tag.text), pattern, ATTRIBUTE_VALUE_GROUP)
+        return F.array_contains(values, F.lower(value))
+
+    return _with_first_tag(mask_comments(documents), F.filter(_active_tags(name), has_value))
 
 
 def attribute_value(tag: Column, name: str) -> Column:

@@ -66,32 +66,34 @@ def connections(settings: DataFrame) -> DataFrame:
     are parsed once for both kinds, and malformed ones give no row.
     """
 
-    def first(path, value_of, length):
-        with_value = F.filter("elements", lambda e: (e.path == path) & value_of(e).isNotNull())
-        return F.substring(value_of(F.get(with_value, 0)), 1, length)
-
-    web = {
-        column: first("WebConnection", lambda e, name=name: e.attributes[name], length)
-        for column, (name, length) in WEB_ATTRIBUTES.items()
-    }
-    database = {
-        column: first(path, lambda e: e.text, length)
-        for column, (path, length) in DATABASE_ELEMENTS.items()
-    }
-    paths = ["WebConnection", "DatabaseConnection", *[p for p, _ in DATABASE_ELEMENTS.values()]]
-    kinds = F.array(
-        F.when(F.array_contains("elements.path", "WebConnection"), "web"),
-        F.when(F.array_contains("elements.path", "DatabaseConnection"), "database"),
-    )
+    def first_attribute(name: str, length: int) -> Column:
+        web = F.filter("elements", lambda element: element.path == "WebConnection")
+        values = F.transform(web, lambda element: element.attributes[name])
+        return F.substring(F.get(F.array_compact(values), 0), 1, length)
+
+    def first_text(path: str, length: int) -> Column:
+        texts = F.filter("elements", lambda element: element.path == path).text
+        return F.substring(F.get(F.array_compact(texts), 0), 1, length)
+
+    web = {column: first_attribute(*source) for column, source in WEB_ATTRIBUTES.items()}
+    database = {column: first_text(*source) for column, source in DATABASE_ELEMENTS.items()}
     is_database = F.col("kind") == "database"
     machine = F.when(is_database, database["machine"]).otherwise(web["machine"])
     details = ["connection_name", "database_name", "db_port", "db_login"]
     information = F.format_string(
-        "Name=%s; Database=%s; Port=%s; Login=%s", *[F.coalesce(d, F.lit("")) for d in details]
+        "Name=%s; Database=%s; Port=%s; Login=%s",
+        *[F.coalesce(detail, F.lit("")) for detail in details],
+    )
+
+    text_paths = [path for path, _ in DATABASE_ELEMENTS.values()]
+    elements = xml_elements(F.col("settings"), "WebConnection", "DatabaseConnection", *text_paths)
+    kinds = F.array(
+        F.when(F.array_contains("elements.path", "WebConnection"), "web"),
+        F.when(F.array_contains("elements.path", "DatabaseConnection"), "database"),
     )
     return (
         settings.where(F.col("settings").contains("Connection"))
-        .withColumn("elements", xml_elements(F.col("settings"), *paths))
+        .withColumn("elements", elements)
         .withColumn("kind", F.explode(F.array_compact(kinds)))
         .withColumns({**web, **database, "machine": machine})
         .withColumn("connection_information", F.when(is_database, information))
@@ -234,17 +236,6 @@ def connection_port_check(spark: SparkSession, input_dir: str) -> DataFrame:
 # Task queues
 
 
-def site_task_totals(tasks: DataFrame) -> DataFrame:
-    """Each site's total and retried tasks; ``tasks`` may be a batch or a stream."""
-    is_retried = F.col("trycount") > 0
-    return tasks.groupBy("site_id").agg(
-        F.count("*").alias("total_tasks"),
-        F.count_if(is_retried).alias("retried_tasks"),
-        F.min(F.when(is_retried, F.col("created_at"))).alias("oldest_retried_at"),
-        F.max("created_at").alias("newest_task_at"),
-    )
-
-
 def task_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which task types are stuck at which site, and their share of the site's retried tasks."""
     tasks = spark.read.parquet(f"{input_dir}/task_queue.parquet")
@@ -299,15 +290,16 @@ def health_report(
     tasks = spark.read.parquet(f"{input_dir}/task_queue.parquet")
     check_columns(system_rows, "system_rows")
     check_columns(settings, "system_settings")
-    check_columns(tasks, "task_queue", unused=["task_id", "task_type", "payload_bytes"])
+    check_columns(tasks, "task_queue", ["site_id", "trycount"])
     output_dir = output_dir or scratch_dir(spark, "health_report")
 
     # The digests are written first, so that a damaged log file fails here and nowhere else.
+    digest_dir = scratch_dir(spark, "listening_digest")
     try:
         log = spark.read.parquet(f"{input_dir}/server_log.parquet")
-        check_columns(log, "server_log", unused=["process_info"])
-        site_digests(log).write.parquet(f"{output_dir}/listening_digest.parquet")
-        digests = spark.read.parquet(f"{output_dir}/listening_digest.parquet")
+        check_columns(log, "server_log", ["site_id", "log_date", "log_text"])
+        site_digests(log).write.parquet(digest_dir)
+        digests = spark.read.parquet(digest_dir)
         no_digest = NO_LISTENER_TEXT
     except (PySparkException, Py4JJavaError, ValueError) as error:
         logger.warning("Reporting without the server log: %s", error)
@@ -321,7 +313,12 @@ def health_report(
         .unionByName(digests.select("site_id"))
         .distinct()
     )
-    queues = site_task_totals(tasks).join(sites, "site_id", "full").fillna(0)
+    queues = (
+        tasks.groupBy("site_id")
+        .agg(F.count("*").alias("total"), F.count_if(F.col("trycount") > 0).alias("retried"))
+        .join(sites, "site_id", "full")
+        .fillna(0)
+    )
 
     source_table = F.col("source_table")
     entry_name, entry_value, guid, setting_type = (
@@ -344,8 +341,8 @@ def health_report(
         report_section(
             queues,
             "DWTasks",
-            info_and_guids=F.format_string("Total task count: %d", "total_tasks"),
-            info=F.format_string("Tasks where TRYCOUNT > 0: %d", "retried_tasks"),
+            info_and_guids=F.format_string("Total task count: %d", "total"),
+            info=F.format_string("Tasks where TRYCOUNT > 0: %d", "retried"),
             query_text=F.lit(PURGE_TASKS_STATEMENT),
         ),
         report_section(
@@ -405,7 +402,7 @@ def site_triage(spark: SparkSession, input_dir: str) -> DataFrame:
     listeners = log.groupBy("site_id").agg(
         F.bool_or(F.lower("log_text").contains(LISTENING_PHRASE)).alias("has_listener")
     )
-    queues = site_task_totals(tasks).select("site_id", "retried_tasks")
+    queues = tasks.groupBy("site_id").agg(F.count_if(F.col("trycount") > 0).alias("retried_tasks"))
 
     # Only the distinct counts are ranked in one task: n of them take n^2 / 2 queued tasks. The
     # extra row ranks the sites that have no queue.

@@ -2,7 +2,7 @@
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.operators.access import merge_activity, name_activity, rename_entries, user_aliases
@@ -39,19 +39,21 @@ def compact_audit_log(
     output_dir = output_dir or scratch_dir(spark, "compact_audit_log")
 
     log_month = F.trunc(F.to_date("logged_at"), "month").alias("log_month")
-    session_events = audit.where(
-        (F.col("object_type") == USER_OBJECT) & F.col("event_type").isin(LOGIN, LOGOUT)
-    ).withColumn("name_key", F.lower(F.rtrim("object_name")))
-    latest = session_events.groupBy("name_key", "event_type").agg(
-        F.max("logged_at").alias("latest_at")
+    session_events = (
+        audit.where((F.col("object_type") == USER_OBJECT) & F.col("event_type").isin(LOGIN, LOGOUT))
+        .where(F.col("object_name").isNotNull())
+        .withColumns({"name_key": F.lower(F.rtrim("object_name")), "day": F.to_date("logged_at")})
+    )
+    # The latest time is handed out per day, which salts the join for the busiest names.
+    latest = session_events.groupBy("name_key", "event_type", "day").agg(
+        F.max(F.max("logged_at")).over(Window.partitionBy("name_key", "event_type")).alias("latest")
     )
     superseded = (
         session_events.where(F.col("logged_at") < F.lit(archive_before).cast("timestamp_ntz"))
-        # The hint lets adaptive execution split the busiest names' share of this join.
-        .join(latest.hint("rebalance"), ["name_key", "event_type"])
-        .where(F.col("logged_at") < F.col("latest_at"))
-        .select(*audit.columns, log_month)
         .distinct()
+        .join(latest, ["name_key", "event_type", "day"])
+        .where(F.col("logged_at") < F.col("latest"))
+        .select(*audit.columns, log_month)
     )
 
     with new_snapshot(spark, output_dir, "compact_audit_log") as snapshot:
@@ -80,18 +82,18 @@ def compact_audit_log(
 
 def merge_lifecycle_batch(
     users: DataFrame, batch: DataFrame, batch_name: str, store_dir: str
-) -> bool:
+) -> DataFrame:
     """Bring the stored account lifecycle up to date with one batch of audit events.
 
     Earlier events are never read again. Their summary is kept per name and not only per user,
     because a later rename can hand a name's past to a user. That summary is published last, under
     the batch's name, and so doubles as the record of applied batches: a stopped merge is redone,
-    and a finished one is skipped. Returns whether the batch was applied.
+    and a finished one is skipped. Returns the stored table.
     """
-    spark = batch.sparkSession
+    spark, table_dir = batch.sparkSession, f"{store_dir}/account_lifecycle"
     applied = published_snapshots(spark, f"{store_dir}/batches")
     if any(snapshot.label == batch_name for snapshot in applied):
-        return False
+        return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)
 
     names, renames = name_activity(batch), rename_entries(batch).drop("logged_at")
     if applied:
@@ -100,7 +102,7 @@ def merge_lifecycle_batch(
         names = merge_activity(names.unionByName(earlier_names), "name_key")
         renames = renames.unionByName(earlier_renames)
 
-    table_dir, batch_id = f"{store_dir}/account_lifecycle", len(applied)
+    batch_id = len(applied)
     with new_snapshot(spark, f"{store_dir}/batches", batch_name) as snapshot:
         names.write.parquet(f"{snapshot}/names")
         renames.distinct().write.parquet(f"{snapshot}/renames")
@@ -110,12 +112,7 @@ def merge_lifecycle_batch(
         lifecycle = merge_activity(user_aliases(users, renames).join(names, "name_key"), "uid")
         before = current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA, before_batch=batch_id)
         upsert(lifecycle.subtract(before), batch_id, table_dir, ["uid"])
-    return True
-
-
-def stored_lifecycle(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Read the table that `merge_lifecycle_batch` maintains."""
-    return current_rows(spark, f"{store_dir}/account_lifecycle", ["uid"], LIFECYCLE_SCHEMA)
+    return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -24,6 +24,9 @@ REHEARSAL_UIDS = (20, 60)
 INACTIVE_SINCE = "2026-04-01 00:00:00"
 EXPIRY_RUN_TIME = "2026-07-01 00:00:00"
 
+# The rows of one id are salted over this many tasks when link rows have to be shuffled.
+ID_SALTS = 1024
+
 
 # Users
 
@@ -142,36 +145,49 @@ def clean_orphan_links(
 ) -> DataFrame:
     """Move links to deleted users, groups or roles from ``link_rows`` to ``orphan_links``.
 
-    Returns the missing ids with their number of rows per source table.
+    The missing ids are found first, from the id columns alone. They are usually few enough to be
+    broadcast, and the link rows are then sorted out without a shuffle. Returns these ids with
+    their number of rows per source table.
     """
     links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
+    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
+    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
+    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
     output_dir = output_dir or scratch_dir(spark, "clean_orphan_links")
-    targets = {"uid": "user_accounts", "gid": "group_defs", "rid": "role_defs"}
-
-    # Each join shuffles both sides or broadcasts a small one, so adaptive execution can split hot
-    # ids. That includes the null id, which most rows have in two of the three columns.
-    checked = links
-    for id_column, table in targets.items():
-        existing = spark.read.parquet(f"{input_dir}/{table}.parquet")
-        found = existing.select(id_column, F.lit(True).alias(f"{id_column}_exists"))
-        checked = checked.join(found, id_column, "left")
-    missing_ids = F.array(
-        *[
-            F.when(
-                F.col(column).isNotNull() & F.col(f"{column}_exists").isNull(),
-                F.struct(F.lit(column).alias("id_column"), F.col(column).alias("missing_id")),
-            )
-            for column in targets
-        ]
+
+    # A row's place in its file is the same in every read, and it tells even equal rows apart.
+    salted = links.withColumn("salt", F.col("_metadata.row_index") % ID_SALTS)
+    id_columns = ["uid", "gid", "rid"]
+    existing = (
+        users.select(F.lit("uid").alias("id_column"), F.col("uid").alias("id"))
+        .union(groups.select(F.lit("gid"), "gid"))
+        .union(roles.select(F.lit("rid"), "rid"))
     )
-    checked = checked.select(*links.columns, F.array_compact(missing_ids).alias("missing_ids"))
+    work_dir = scratch_dir(spark, "missing_ids")
+    (
+        salted.unpivot("salt", id_columns, "id_column", "id")
+        .where(F.col("id").isNotNull())
+        .distinct()
+        .join(existing, ["id_column", "id"], "left_anti")
+        .write.parquet(work_dir)
+    )
+    missing = spark.read.parquet(work_dir)
+
+    checked = salted
+    for column in id_columns:
+        finding = F.struct("id_column", F.col("id").alias("missing_id"))
+        findings = missing.where(F.col("id_column") == column).select(
+            F.col("id").alias(column), "salt", finding.alias(f"missing_{column}")
+        )
+        checked = checked.join(findings, [column, "salt"], "left")
+    missing_ids = F.array_compact(F.array("missing_uid", "missing_gid", "missing_rid"))
+    is_orphan = F.coalesce("missing_uid", "missing_gid", "missing_rid").isNotNull()
 
-    is_orphan = F.size("missing_ids") > 0
-    checked.persist()
     with new_snapshot(spark, output_dir, "clean_orphan_links") as snapshot:
-        checked.where(~is_orphan).drop("missing_ids").write.parquet(f"{snapshot}/link_rows.parquet")
-        checked.where(is_orphan).write.parquet(f"{snapshot}/orphan_links.parquet")
-    checked.unpersist()
+        kept = checked.where(~is_orphan).select(*links.columns)
+        kept.write.parquet(f"{snapshot}/link_rows.parquet")
+        orphans = checked.where(is_orphan).select(*links.columns, missing_ids.alias("missing_ids"))
+        orphans.write.parquet(f"{snapshot}/orphan_links.parquet")
 
     return (
         spark.read.parquet(f"{snapshot}/orphan_links.parquet")

@@ -71,16 +71,16 @@ def is_system_table(*table_names: str) -> Column:
     )
 
 
-def check_columns(table: DataFrame, name: str, unused: Collection[str] = ()) -> None:
-    """Raise a ValueError that lists every declared column which is missing or of another type.
+def check_columns(table: DataFrame, name: str, needed: Collection[str] | None = None) -> None:
+    """Raise a ValueError that lists every needed column which is missing or of another type.
 
-    Extra columns are fine, and so is anything about the columns that a job leaves ``unused``.
+    By default all declared columns are needed. Extra columns are fine.
     """
     found = {column.lower(): data_type for column, data_type in table.dtypes}
     problems = []
     for field in StructType.fromDDL(SCHEMAS[name]):
         expected = field.dataType.simpleString()
-        if field.name in unused:
+        if needed is not None and field.name not in needed:
             continue
         if field.name not in found:
             problems.append(f"{field.name} is missing")

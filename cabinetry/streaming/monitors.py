@@ -24,7 +24,6 @@ from cabinetry.operators.configs import (
     library_files,
     settings_edits,
 )
-from cabinetry.operators.health import site_task_totals
 from cabinetry.operators.imports import LOCAL_OFFSET_HOURS, MEASURE_SINCE, hourly_throughput
 from cabinetry.sources.snapshots import current_rows, scratch_dir, upsert
 from cabinetry.sources.tables import CREATE, DELETE, LOGIN, LOGOUT, MODIFY, SCHEMAS, USER_OBJECT
@@ -35,7 +34,9 @@ FILES_PER_BATCH = 1000
 LONGEST_SESSION = timedelta(hours=12)
 BULK_CHANGE_COUNT = 10
 
-# Stateful streams run without adaptive execution, so a busy name is salted over so many tasks.
+# A watch list up to this size is broadcast. A larger one is joined with every name salted,
+# because stateful streams run without the adaptive execution that would split a busy name.
+BROADCAST_BYTES = 16 * 1024**2
 NAME_SALTS = 32
 
 LAST_SEEN_SCHEMA = (
@@ -103,7 +104,13 @@ def stream_task_backlog(
         .parquet(input_dir + "/{task_queue.parquet}")
     )
 
-    sites = site_task_totals(tasks)
+    is_retried = F.col("trycount") > 0
+    sites = tasks.groupBy("site_id").agg(
+        F.count("*").alias("total_tasks"),
+        F.count_if(is_retried).alias("retried_tasks"),
+        F.min(F.when(is_retried, F.col("created_at"))).alias("oldest_retried_at"),
+        F.max("created_at").alias("newest_task_at"),
+    )
 
     query = (
         sites.writeStream.outputMode("update")
@@ -182,20 +189,22 @@ def stream_inactive_logins(
     (
         names.where(~is_active & (F.col("name_key") != ""))
         .join(names_in_use, "name_key", "left_anti")
-        .select("name_key", "uid", F.explode(F.lit(list(range(NAME_SALTS)))).alias("salt"))
+        .select("name_key", "uid")
         .write.parquet(watch_dir)
     )
-    watched_names = spark.read.parquet(watch_dir)
-
+    watched = spark.read.parquet(watch_dir)
+    watched_bytes = watched.agg(F.sum(F.octet_length("name_key") + 8)).first()[0] or 0
+
+    is_login = (F.col("object_type") == USER_OBJECT) & (F.col("event_type") == LOGIN)
+    logins = audit.where(is_login).withColumn("name_key", F.lower(F.rtrim("object_name")))
+    if watched_bytes <= BROADCAST_BYTES:
+        matches = logins.join(F.broadcast(watched), "name_key")
+    else:
+        salted_logins = logins.withColumn("salt", F.pmod(F.hash("event_id"), NAME_SALTS))
+        salted_names = watched.withColumn("salt", F.explode(F.lit(list(range(NAME_SALTS)))))
+        matches = salted_logins.join(salted_names.hint("merge"), ["name_key", "salt"])
     # Repeats are dropped after the join, so the state holds alerts and not all logins.
-    alerts = (
-        audit.where((F.col("object_type") == USER_OBJECT) & (F.col("event_type") == LOGIN))
-        .withColumn("name_key", F.lower(F.rtrim("object_name")))
-        .withColumn("salt", F.pmod(F.hash("event_id"), NAME_SALTS))
-        .join(watched_names, ["name_key", "salt"])
-        .select("event_id", "uid", "object_name", "logged_at")
-        .dropDuplicates(["event_id", "uid"])
-    )
+    alerts = matches.select("event_id", "uid", "object_name", "logged_at").distinct()
 
     query = (
         alerts.writeStream.format("parquet")

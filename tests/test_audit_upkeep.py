@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cabinetry.operators.access import user_lifecycle
 from cabinetry.plans import audit_upkeep, equivalent_sql
-from cabinetry.sources.snapshots import published_snapshots
+from cabinetry.sources.snapshots import current_rows, published_snapshots
 from tests import brute_force
 from tests.support import assert_rows, published, rename_xml, stopped_after_writing, write_tables
 
@@ -40,12 +40,15 @@ def test_batches_in_any_order_with_stops_and_replays_give_the_full_result(spark,
         batch = audit.where(F.col("event_id") % 3 == number)
         return audit_upkeep.merge_lifecycle_batch(users, batch, f"part-{number}", str(tmp_path))
 
-    assert merge(2)
+    merge(2)
     with stopped_after_writing("account_lifecycle"):
         merge(0)
-    assert merge(1) and merge(0) and not merge(2)
+    merge(1)
+    merge(0)
 
-    assert_rows(audit_upkeep.stored_lifecycle(spark, str(tmp_path)), expected_lifecycles(awkward))
+    assert_rows(merge(2), expected_lifecycles(awkward))
+    applied = published_snapshots(spark, f"{tmp_path}/batches")
+    assert [batch.label for batch in applied] == ["part-2", "part-1", "part-0"]
 
 
 def test_a_later_rename_credits_earlier_events_without_reading_them(spark, tmp_path):
@@ -55,7 +58,8 @@ def test_a_later_rename_credits_earlier_events_without_reading_them(spark, tmp_p
         data = write_tables(tmp_path / "in", user_accounts=[(1, None, "new")], audit_log=[event])
         batch = ["--batch", f"{data.dir}/audit_log.parquet", "--batch-name", name]
         audit_upkeep.main(["merge_lifecycle_batch", data.dir, store, *batch])
-        return audit_upkeep.stored_lifecycle(spark, store)
+        table_dir = f"{store}/account_lifecycle"
+        return current_rows(spark, table_dir, ["uid"], audit_upkeep.LIFECYCLE_SCHEMA)
 
     assert_rows(merge("january", (1, 2, 3, "old", None, login_time)), [])
     assert_rows(

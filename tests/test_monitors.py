@@ -68,6 +68,25 @@ def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(spark, awkward, tm
     assert_rows(result, awkward.sql(equivalent_sql.LAST_SEEN))
 
 
+def test_a_watch_list_too_large_to_broadcast_gives_the_same_alerts(spark, awkward, monkeypatch):
+    monkeypatch.setattr(monitors, "BROADCAST_BYTES", 0)
+    alerts = monitors.stream_inactive_logins(spark, awkward.dir)
+    assert_rows(alerts, awkward.sql(equivalent_sql.INACTIVE_LOGINS))
+
+
+def test_the_command_keeps_its_state_in_rocksdb(spark, awkward, tmp_path):
+    settings_before = set(spark.conf.getAll)
+    try:
+        monitors.main(["stream_task_backlog", awkward.dir, str(tmp_path)])
+    finally:
+        for setting in set(spark.conf.getAll) - settings_before:
+            spark.conf.unset(setting)
+
+    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    caught_up = monitors.stream_task_backlog(spark, awkward.dir, str(tmp_path))
+    assert_rows(caught_up, awkward.sql(equivalent_sql.SITE_TASK_TOTALS))
+
+
 def test_late_events_complete_and_break_pairs(spark, tmp_path):
     def deliver(event_id, event_type, *time):
         event = (event_id, 2, event_type, "ann", None, datetime(2026, *time))
