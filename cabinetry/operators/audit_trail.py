@@ -72,10 +72,12 @@ def audit_property_changes(
 
     events = modify_events(audit).persist()
     changes = property_changes(events).drop("user_initiated")
-    changes.write.parquet(f"{output_dir}/property_changes.parquet")
     malformed = events.where(F.col("entries").isNull()).drop("entries")
-    malformed.write.parquet(f"{output_dir}/malformed_events.parquet")
-    events.unpersist()
+    try:
+        changes.write.parquet(f"{output_dir}/property_changes.parquet")
+        malformed.write.parquet(f"{output_dir}/malformed_events.parquet")
+    finally:
+        events.unpersist()
     return spark.read.parquet(f"{output_dir}/property_changes.parquet")
 
 

@@ -14,7 +14,7 @@ import itertools
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.functions.timelines import running_max
@@ -26,6 +26,8 @@ MIN_SIMILARITY = 0.8
 
 # Equally rare users are spread over this many cells, the units in which groups are cut.
 CELLS_PER_RARITY = 1024
+# The matching on one user is salted over one task per so many of their groups.
+GROUPS_PER_SALT = 1000
 
 
 def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -260,19 +262,20 @@ def duplicate_account_clusters(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs of sets with a Jaccard similarity of at least ``threshold``, exactly.
+    """All pairs of sets with a Jaccard similarity of at least ``threshold``: set_a, set_b, shared.
 
-    ``members`` has the columns set_id, size and uid; the result has set_a, set_b and shared. With
-    users ordered from rare to common, two similar sets must meet within the first few members of
-    each (prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). Only those are matched, so common users bring no candidates.
+    ``members`` has a row per set_id and uid, with the set's size and parity bits. With users
+    ordered from rare to common, two similar sets must meet within the first few members of each
+    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Only those are
+    matched, so common users bring no candidates. Every filter here is exact.
     """
-    above, below = threshold.numerator, threshold.denominator
+    numerator, denominator = threshold.numerator, threshold.denominator
 
     # Users are ordered by cell, so a set's window has a bounded number of rows at any size.
     rarity = F.floor(F.log2(F.count("*")) * 4)
     user_cells = members.groupBy("uid").agg(
-        (rarity * CELLS_PER_RARITY + F.pmod(F.xxhash64("uid"), CELLS_PER_RARITY)).alias("cell")
+        (rarity * CELLS_PER_RARITY + F.pmod(F.xxhash64("uid"), CELLS_PER_RARITY)).alias("cell"),
+        F.ceil(F.count("*") / GROUPS_PER_SALT).alias("salts"),
     )
     placed = members.join(user_cells.hint("rebalance"), "uid")
     from_the_end = Window.partitionBy("set_id").orderBy(F.desc("cell"))
@@ -280,21 +283,35 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         placed.groupBy("set_id", "size", "cell")
         .agg(F.count("*").alias("users"))
         .withColumn("remaining", F.sum("users").over(from_the_end))
-        .where(F.col("remaining") * below >= F.col("size") * above)
+        .where(F.col("remaining") * denominator >= F.col("size") * numerator)
         .select("set_id", "cell", "remaining")
     )
     prefixes = placed.join(leading_cells, ["set_id", "cell"])
 
+    both_sizes = F.col("a.size") + F.col("b.size")
+
+    def is_enough(shared: Column, total_size: Column) -> Column:
+        return shared * denominator >= (total_size - shared) * numerator
+
     # Similar sets have similar sizes: the larger is in the smaller's size class or in the next.
     size_class = F.floor(F.log("size") / math.log(1.01 / threshold))
-    smaller = prefixes.withColumn("size_class", F.explode(F.array(size_class, size_class + 1)))
-    larger = prefixes.withColumn("size_class", size_class)
-    both_sizes = F.col("a.size") + F.col("b.size")
+    smaller = prefixes.withColumns(
+        {
+            "size_class": F.explode(F.array(size_class, size_class + 1)),
+            "salt": F.pmod(F.xxhash64("set_id"), "salts"),
+        }
+    )
+    larger = prefixes.withColumns(
+        {"size_class": size_class, "salt": F.explode(F.sequence(F.lit(0), F.col("salts") - 1))}
+    )
+    # Each differing parity bit proves a member that is not shared.
+    unshared = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    shared_at_most = F.least("a.remaining", "b.remaining", (both_sizes - unshared) / 2)
     candidates = (
         smaller.alias("a")
-        .join(larger.alias("b"), ["uid", "size_class"])
+        .join(larger.alias("b").hint("merge"), ["uid", "size_class", "salt"])
+        .where(is_enough(shared_at_most, both_sizes))
         .where(F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id"))
-        .where(F.least("a.remaining", "b.remaining") * (above + below) >= both_sizes * above)
         .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
         .distinct()
     )
@@ -303,7 +320,7 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
         .join(members.withColumnRenamed("set_id", "set_b").alias("b"), ["set_b", "uid"])
         .groupBy("set_a", "set_b", both_sizes.alias("both_sizes"))
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") * (above + below) >= F.col("both_sizes") * above)
+        .where(is_enough(F.col("shared"), F.col("both_sizes")))
         .drop("both_sizes")
     )
 
@@ -327,17 +344,20 @@ def similar_groups(
         .join(users.select("uid"), "uid")
     )
 
-    # Groups with equal members, known by a 128-bit fingerprint, are compared as one set.
+    # Groups with equal members, known by a 128-bit fingerprint, are compared as one set. Each
+    # member also flips one of 64 parity bits, which rule out most unlike sets at a glance.
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("uid"), 64))
     fingerprint = ["size", "hash_1", "hash_2"]
     fingerprints = memberships.groupBy("gid").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64(F.lit(1), "uid")).alias("hash_1"),
         F.bit_xor(F.xxhash64(F.lit(2), "uid")).alias("hash_2"),
+        F.bit_xor(own_bit).alias("parities"),
     )
     first_groups = fingerprints.groupBy(*fingerprint).agg(F.min("gid").alias("set_id"))
     (
         fingerprints.join(first_groups.hint("rebalance"), fingerprint)
-        .select("set_id", "gid", "size")
+        .select("set_id", "gid", "size", "parities")
         .write.parquet(f"{work_dir}/group_sets")
     )
     group_sets = spark.read.parquet(f"{work_dir}/group_sets")

@@ -2,7 +2,7 @@
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinetry.operators.access import merge_activity, name_activity, rename_entries, user_aliases
@@ -39,20 +39,22 @@ def compact_audit_log(
     output_dir = output_dir or scratch_dir(spark, "compact_audit_log")
 
     log_month = F.trunc(F.to_date("logged_at"), "month").alias("log_month")
+    is_old = F.col("logged_at") < F.lit(archive_before).cast("timestamp_ntz")
     session_events = (
         audit.where((F.col("object_type") == USER_OBJECT) & F.col("event_type").isin(LOGIN, LOGOUT))
         .where(F.col("object_name").isNotNull())
-        .withColumns({"name_key": F.lower(F.rtrim("object_name")), "day": F.to_date("logged_at")})
+        .withColumn("name_key", F.lower(F.rtrim("object_name")))
     )
-    # The latest time is handed out per day, which salts the join for the busiest names.
-    latest = session_events.groupBy("name_key", "event_type", "day").agg(
-        F.max(F.max("logged_at")).over(Window.partitionBy("name_key", "event_type")).alias("latest")
+    old_but_latest = (
+        session_events.groupBy("name_key", "event_type")
+        .agg(F.max("logged_at").alias("logged_at"))
+        .where(is_old)
     )
+    # The time is part of the join key, so even the busiest name is spread over all tasks.
     superseded = (
-        session_events.where(F.col("logged_at") < F.lit(archive_before).cast("timestamp_ntz"))
+        session_events.where(is_old)
         .distinct()
-        .join(latest, ["name_key", "event_type", "day"])
-        .where(F.col("logged_at") < F.col("latest"))
+        .join(old_but_latest, ["name_key", "event_type", "logged_at"], "left_anti")
         .select(*audit.columns, log_month)
     )
 

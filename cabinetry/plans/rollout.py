@@ -1,12 +1,13 @@
 """Change settings across the fleet, always with a way back: config files and database servers.
 
 The jobs work on the collected table of files, not on the hosts. They publish new contents by host
-and path in a snapshot below ``output_dir``, for a deployment tool to ship; a stopped run publishes
-nothing and is simply started again. Without ``output_dir`` they write to a scratch folder.
+and path in a snapshot below ``output_dir``, for a deployment tool to ship along with the backups.
+A stopped run publishes nothing and is simply started again. Without ``output_dir`` they write to a
+scratch folder.
 """
 
 import argparse
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -165,6 +166,23 @@ def record_run(results: DataFrame, job_name: str, snapshot: str) -> DataFrame:
     return stored
 
 
+def back_up_and_publish(
+    configs: DataFrame, results: DataFrame, job_name: str, store_dir: str
+) -> DataFrame:
+    """Save the originals of ``configs``, and only then publish their patched ``results``.
+
+    The backups live in ``backups.parquet`` beside the snapshots, so they outlast a stopped run
+    and no later run replaces them. Returns the published results.
+    """
+    configs.persist()
+    try:
+        insert_missing(missing_backups(configs), f"{store_dir}/backups.parquet", FILE_KEY)
+        with new_snapshot(configs.sparkSession, store_dir, job_name) as snapshot:
+            return record_run(results, job_name, snapshot)
+    finally:
+        configs.unpersist()
+
+
 def enforce_config_timeouts(
     spark: SparkSession,
     input_dir: str,
@@ -183,12 +201,7 @@ def enforce_config_timeouts(
 
     configs = managed_configs(files, roots, library_name).drop("backup_bytes")
     results = enforce_settings(configs, desired)
-
-    configs.persist()
-    insert_missing(missing_backups(configs), f"{output_dir}/backups.parquet", FILE_KEY)
-    with new_snapshot(spark, output_dir, "timeouts") as snapshot:
-        stored = record_run(results, "timeouts", snapshot)
-    configs.unpersist()
+    stored = back_up_and_publish(configs, results, "timeouts", output_dir)
     return stored.drop("run_time", "new_bytes")
 
 
@@ -206,12 +219,7 @@ def enforce_timeouts_keep_encoding(
 
     configs = managed_configs(files, roots, library_name).drop("backup_bytes")
     results = enforce_settings(configs, desired, convert_to_utf8=False)
-
-    configs.persist()
-    insert_missing(missing_backups(configs), f"{output_dir}/backups.parquet", FILE_KEY)
-    with new_snapshot(spark, output_dir, "timeouts_keep_encoding") as snapshot:
-        stored = record_run(results, "timeouts", snapshot)
-    configs.unpersist()
+    stored = back_up_and_publish(configs, results, "timeouts", output_dir)
 
     new_size = F.length("new_bytes").cast("bigint").alias("new_size_bytes")
     return stored.select(*FILE_KEY, "patch_status", "encoding_status", new_size, "new_sha256")
@@ -235,12 +243,7 @@ def enforce_check_version(
 
     configs = managed_configs(files, roots, library_name).drop("backup_bytes")
     results = enforce_provider_flag(configs, provider, value)
-
-    configs.persist()
-    insert_missing(missing_backups(configs), f"{output_dir}/backups.parquet", FILE_KEY)
-    with new_snapshot(spark, output_dir, "check_version") as snapshot:
-        stored = record_run(results, "check_version", snapshot)
-    configs.unpersist()
+    stored = back_up_and_publish(configs, results, "check_version", output_dir)
     return stored.drop("run_time", "new_bytes")
 
 
@@ -275,6 +278,39 @@ def replace_configs(files: DataFrame, replacements: DataFrame) -> DataFrame:
     return files.where(~is_config).unionByName(replaced)
 
 
+def rollout_step(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    job_name: str,
+    enforce: Callable[[DataFrame], DataFrame],
+) -> str:
+    """Publish the file table with one job's new contents and backups, unless that is done already.
+
+    Returns the snapshot, which also holds the job's run log.
+    """
+    label = f"rollout_{job_name}"
+    for finished in published_snapshots(spark, store_dir):
+        if finished.label == label:
+            return finished.path
+
+    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    configs = managed_configs(files).drop("backup_bytes").persist()
+    is_converted = F.col("encoding_status") == "Converted_ToUtf8NoBOM"
+    try:
+        with new_snapshot(spark, store_dir, label) as snapshot:
+            stored = record_run(enforce(configs), job_name, snapshot)
+            changed = stored.where((F.col("patch_status") == "Patched") | is_converted)
+            (
+                replace_configs(files, changed)
+                .unionByName(missing_backups(configs), allowMissingColumns=True)
+                .write.parquet(f"{snapshot}/host_files.parquet")
+            )
+    finally:
+        configs.unpersist()
+    return snapshot
+
+
 def config_full_rollout(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -285,50 +321,29 @@ def config_full_rollout(
     Returns both statuses of each config and the hashes of its final bytes and of its backup.
     """
     output_dir = output_dir or scratch_dir(spark, "config_full_rollout")
-    finished = {step.label: step.path for step in published_snapshots(spark, output_dir)}
-    is_converted = F.col("encoding_status") == "Converted_ToUtf8NoBOM"
 
-    fleet_dir, logs = input_dir, []
-    for job_name, enforce in (
-        ("timeouts", enforce_settings),
-        ("check_version", enforce_provider_flag),
-    ):
-        label = f"rollout_{job_name}"
-        if label not in finished:
-            files = spark.read.parquet(f"{fleet_dir}/host_files.parquet")
-            configs = managed_configs(files).drop("backup_bytes").persist()
-            with new_snapshot(spark, output_dir, label) as snapshot:
-                stored = record_run(enforce(configs), job_name, snapshot)
-                changed = stored.where((F.col("patch_status") == "Patched") | is_converted)
-                (
-                    replace_configs(files, changed)
-                    .unionByName(missing_backups(configs), allowMissingColumns=True)
-                    .write.parquet(f"{snapshot}/host_files.parquet")
-                )
-            configs.unpersist()
-            finished[label] = snapshot
-        fleet_dir = finished[label]
-        log = spark.read.schema(RUN_LOG_SCHEMAS[job_name]).parquet(f"{fleet_dir}/configs.parquet")
-        logs.append(log.withColumn("converted", is_converted).alias(job_name))
-
-    final = managed_configs(spark.read.parquet(f"{fleet_dir}/host_files.parquet")).select(
+    halfway = rollout_step(spark, input_dir, output_dir, "timeouts", enforce_settings)
+    finished = rollout_step(spark, halfway, output_dir, "check_version", enforce_provider_flag)
+
+    first = spark.read.parquet(f"{halfway}/configs.parquet")
+    second = spark.read.parquet(f"{finished}/configs.parquet")
+    fleet = managed_configs(spark.read.parquet(f"{finished}/host_files.parquet")).select(
         *FILE_KEY,
-        F.sha2("file_bytes", 256).alias("final_sha256"),
+        F.sha2("file_bytes", 256).alias("new_sha256"),
         F.sha2("backup_bytes", 256).alias("backup_sha256"),
     )
+    converted = F.lit("Converted_ToUtf8NoBOM").isin(first.encoding_status, second.encoding_status)
     return (
-        final.join(logs[0], FILE_KEY)
-        .join(logs[1], FILE_KEY)
+        fleet.join(first, FILE_KEY)
+        .join(second, FILE_KEY)
         .select(
             *FILE_KEY,
-            F.col("timeouts.patch_status").alias("timeouts_status"),
-            F.col("check_version.patch_status").alias("check_version_status"),
-            *[
-                (F.col(f"timeouts.{flag}") | F.col(f"check_version.{flag}")).alias(flag)
-                for flag in ("converted", "backup_created")
-            ],
-            F.col("final_sha256").alias("new_sha256"),
-            "backup_sha256",
+            first.patch_status.alias("timeouts_status"),
+            second.patch_status.alias("check_version_status"),
+            converted.alias("converted"),
+            (first.backup_created | second.backup_created).alias("backup_created"),
+            fleet.new_sha256,
+            fleet.backup_sha256,
         )
     )
 

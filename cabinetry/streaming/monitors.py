@@ -7,6 +7,9 @@ that it has not seen, stops and returns the stored result, so it can be run on a
 Rows come days late and must count however late they are, so there are no watermarks and no state
 is ever dropped. `main` therefore keeps the state on disk, in RocksDB. A table's path is given in
 braces because the file source accepts a single file only as a pattern.
+
+In the batch joins, a ``rebalance`` hint marks a side that is already grouped by the join key.
+Without it, adaptive execution could not split the other side's hot keys.
 """
 
 import argparse
@@ -183,7 +186,6 @@ def stream_inactive_logins(
     own_names = F.array(*[F.lower(F.rtrim(name)) for name in ("user_name", "email", "shortname")])
     names = users.withColumn("name_key", F.explode(F.array_distinct(own_names)))
     is_active = F.col("active").eqNullSafe(1)
-    # The hint lets adaptive execution split a name that very many accounts share.
     names_in_use = names.where(is_active).select("name_key").distinct().hint("rebalance")
     watch_dir = scratch_dir(spark, "watched_names")
     (
@@ -238,16 +240,14 @@ def stream_last_seen(
     is_online = last_login.isNotNull() & (last_logout.isNull() | (last_logout < last_login))
 
     def add_batch(new_events: DataFrame, batch_id: int) -> None:
-        # Going through a table hands the joins to the outer session, which knows the batch's
-        # size and may use adaptive execution.
-        batch_dir = scratch_dir(spark, "last_seen_batch")
         per_name = new_events.groupBy("name_key").agg(
             F.max(F.when(is_login, F.col("logged_at"))).alias("last_login_utc"),
             F.max(F.when(~is_login, F.col("logged_at"))).alias("last_logout_utc"),
             F.count_if(is_login).alias("logins"),
         )
-        per_name.write.parquet(batch_dir)
-        arrived = names.join(spark.read.schema(per_name.schema).parquet(batch_dir), "name_key")
+        # The stream's state only advances if the whole batch is computed, which a join may skip.
+        per_name.persist().count()
+        arrived = names.join(per_name.hint("rebalance"), "name_key")
 
         # Starting from the table as it was before this batch keeps a repeat from counting twice.
         before = current_rows(spark, table_dir, ["uid"], LAST_SEEN_SCHEMA, before_batch=batch_id)
@@ -263,6 +263,7 @@ def stream_last_seen(
             .withColumn("is_online", is_online)
         )
         upsert(changes, batch_id, table_dir, ["uid"])
+        per_name.unpersist()
 
     query = (
         session_events(audit)
@@ -357,7 +358,8 @@ def stream_config_compliance(
     """Keep each host's count of compliant, unpatched and faulty configs current.
 
     A config is judged on arrival, and only its status enters the state of its folder. There it
-    waits until the library is seen, which may be before or after.
+    waits until the library is seen, which may be before or after. Hosts whose folders changed are
+    then counted again from a stored table of folders.
     """
     output_dir = output_dir or scratch_dir(spark, "stream_config_compliance")
     table_dir, folders_dir = f"{output_dir}/compliance", f"{output_dir}/folders"
@@ -371,6 +373,7 @@ def stream_config_compliance(
     relevant = library_files(files, INSTALL_ROOTS, LIBRARY_NAME).withColumn(
         "file_bytes", F.when(is_config, F.col("file_bytes"))
     )
+    # A folder's set has one verdict per spelling of the config's name, however often it is scanned.
     verdict = F.when(is_config, F.struct("file_path", "patch_status"))
     managed_folders = (
         settings_edits(decode_documents(relevant))
@@ -381,23 +384,23 @@ def stream_config_compliance(
         )
         .where(F.col("has_library") & (F.size("configs") > 0))
     )
+    counts = [
+        F.count_if(F.col("patch_status") == status).alias(column)
+        for column, status in COMPLIANCE_COUNTS.items()
+    ]
 
     def count_batch(changed_folders: DataFrame, batch_id: int) -> None:
-        stamped = changed_folders.withColumn("batch_id", F.lit(batch_id))
-        upsert(stamped, batch_id, folders_dir, folder_key)
-        counts = [
-            F.count_if(F.col("patch_status") == status).alias(column)
-            for column, status in COMPLIANCE_COUNTS.items()
-        ]
-        changed_hosts = (
-            current_rows(spark, folders_dir, folder_key, stamped.schema)
-            .select("host_name", "batch_id", F.inline("configs"))
+        upsert(changed_folders.persist(), batch_id, folders_dir, folder_key)
+        changed_hosts = changed_folders.select("host_name").distinct().hint("rebalance")
+        changes = (
+            current_rows(spark, folders_dir, folder_key, changed_folders.schema)
+            .join(changed_hosts, "host_name", "left_semi")
+            .select("host_name", F.inline("configs"))
             .groupBy("host_name")
-            .agg(F.count("*").alias("config_count"), *counts, F.max("batch_id").alias("batch_id"))
-            .where(F.col("batch_id") == batch_id)
-            .drop("batch_id")
+            .agg(F.count("*").alias("config_count"), *counts)
         )
-        upsert(changed_hosts, batch_id, table_dir, ["host_name"])
+        upsert(changes, batch_id, table_dir, ["host_name"])
+        changed_folders.unpersist()
 
     query = (
         managed_folders.writeStream.outputMode("update")

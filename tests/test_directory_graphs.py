@@ -85,7 +85,8 @@ def test_a_long_shuffled_path_is_one_component_after_few_passes(spark, tmp_path)
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
-def test_no_similar_pair_is_missed_at_any_threshold(spark, tmp_path, percent):
+def test_no_similar_pair_is_missed_at_any_threshold(spark, tmp_path, monkeypatch, percent):
+    monkeypatch.setattr(directory_graphs, "GROUPS_PER_SALT", 10)
     dice = random.Random(percent)
     teams = [range(start, start + size) for start, size in ((0, 5), (3, 10), (10, 40), (0, 200))]
     members = {
