@@ -70,14 +70,20 @@ def audit_property_changes(
     audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
     output_dir = output_dir or scratch_dir(spark, "audit_property_changes")
 
-    events = modify_events(audit).persist()
+    # Both tables come from one parse. Only the payloads that it rejects are carried along.
+    is_malformed = F.col("entries").isNull()
+    parsed_dir = scratch_dir(spark, "modify_events")
+    (
+        modify_events(audit)
+        .withColumn("event_data", F.when(is_malformed, F.col("event_data")))
+        .write.parquet(parsed_dir)
+    )
+    events = spark.read.parquet(parsed_dir)
+
     changes = property_changes(events).drop("user_initiated")
-    malformed = events.where(F.col("entries").isNull()).drop("entries")
-    try:
-        changes.write.parquet(f"{output_dir}/property_changes.parquet")
-        malformed.write.parquet(f"{output_dir}/malformed_events.parquet")
-    finally:
-        events.unpersist()
+    changes.write.parquet(f"{output_dir}/property_changes.parquet")
+    malformed = events.where(is_malformed).drop("entries")
+    malformed.write.parquet(f"{output_dir}/malformed_events.parquet")
     return spark.read.parquet(f"{output_dir}/property_changes.parquet")
 
 

@@ -172,6 +172,7 @@ def access_profiles(
     model = Pipeline(stages=[hasher, k_means]).fit(role_sets.sortWithinPartitions("rids"))
     assigned = model.transform(holders)
 
+    # Every user has exactly one role in position 0, so counting those counts the users.
     profile_size = F.sum(F.count_if(F.col("position") == 0)).over(Window.partitionBy("profile_no"))
     centres = (
         assigned.select("profile_no", F.posexplode("rids").alias("position", "rid"))
@@ -195,6 +196,52 @@ def access_profiles(
     )
 
 
+def login_habits(history: DataFrame) -> DataFrame:
+    """Learn each account's earlier_logins, usual_per_day and 24 hour_weights.
+
+    ``history`` has ``logins`` per account, day and hour; a null count only makes an account known.
+    Own counts are blended with everybody's, which decide for accounts with little history.
+    """
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "logins"))).alias("by_hour")
+    total = F.coalesce(F.sum("logins"), F.lit(0))
+    own_hours = (
+        history.groupBy("account", "hour")
+        .agg(total.alias("logins"))
+        .groupBy("account")
+        .agg(by_hour, total.alias("earlier_logins"))
+    )
+    common_hours = (
+        history.groupBy("hour")
+        .agg(total.alias("logins"))
+        .agg(F.struct(by_hour, total.alias("logins")))
+    )
+    days = history.groupBy("account", "day").agg(F.sum("logins").alias("logins"))
+    own_days = days.groupBy("account").agg(F.count("logins").alias("active_days"))
+    common_per_day = days.agg(F.coalesce(F.avg("logins"), F.lit(1.0))).scalar()
+
+    def blended(hour: Column) -> Column:
+        own = F.coalesce(F.col("by_hour")[hour], F.lit(0))
+        # Counting from 1 leaves no hour impossible, even without any history.
+        common = F.coalesce(F.col("common.by_hour")[hour], F.lit(0)) + 1
+        return own + PRIOR_LOGINS * common / (F.col("common.logins") + 24)
+
+    def with_neighbours(weight: Column, hour: Column) -> Column:
+        return F.get("blended", (hour + 23) % 24) + 2 * weight + F.get("blended", (hour + 1) % 24)
+
+    usual_per_day = (F.col("earlier_logins") + common_per_day) / (F.col("active_days") + 1)
+    return (
+        own_hours.join(own_days, "account")
+        .withColumn("common", common_hours.scalar())
+        .withColumn("blended", F.transform(F.sequence(F.lit(0), F.lit(23)), blended))
+        .select(
+            "account",
+            "earlier_logins",
+            usual_per_day.alias("usual_per_day"),
+            F.transform("blended", with_neighbours).alias("hour_weights"),
+        )
+    )
+
+
 def unusual_logins(
     spark: SparkSession, input_dir: str, score_from: str = SCORE_LOGINS_FROM
 ) -> DataFrame:
@@ -202,8 +249,8 @@ def unusual_logins(
 
     Both scores are in bits. ``hour_surprise`` grows as the hour gets rarer than the account's most
     usual one, and ``volume_surprise`` as the day's logins exceed those of its usual active day.
-    Accounts with little history are mostly held to everybody's habits. A name that is nobody's,
-    or that several users share, counts as an account of its own and has a null uid.
+    A name that is nobody's, or that several users share, counts as an account of its own and has
+    a null uid. All learning runs on counts per name and clock hour, never on single logins.
     """
     users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
     audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
@@ -228,39 +275,7 @@ def unusual_logins(
     hours = spark.read.parquet(f"{work_dir}/hours")
 
     is_history = F.col("day") < F.lit(score_from).cast("date")
-    past_logins = F.when(is_history, F.col("logins")).otherwise(0)
-    days = hours.groupBy("account", "day").agg(F.sum("logins").alias("logins"))
-    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "logins"))).alias("by_hour")
-    own_hours = (
-        hours.groupBy("account", "hour")
-        .agg(F.sum(past_logins).alias("logins"))
-        .groupBy("account")
-        .agg(by_hour, F.sum("logins").alias("earlier_logins"))
-    )
-    own_days = days.groupBy("account").agg(F.count_if(is_history).alias("active_days"))
-    common_hours = (
-        hours.groupBy("hour")
-        .agg(F.sum(past_logins).alias("logins"))
-        .agg(F.struct(by_hour, F.sum("logins").alias("logins")))
-    )
-    common_per_day = days.where(is_history).agg(F.coalesce(F.avg("logins"), F.lit(1.0))).scalar()
-
-    def blended(hour: Column) -> Column:
-        # Counting everybody's logins from 1 leaves no hour impossible, even without any history.
-        own, common = (F.coalesce(F.col(c)[hour], F.lit(0)) for c in ("by_hour", "common.by_hour"))
-        return own + PRIOR_LOGINS * (common + 1) / (F.col("common.logins") + 24)
-
-    def with_neighbours(weight: Column, hour: Column) -> Column:
-        return F.get("blended", (hour + 23) % 24) + 2 * weight + F.get("blended", (hour + 1) % 24)
-
-    usual_per_day = (F.col("earlier_logins") + common_per_day) / (F.col("active_days") + 1)
-    habits = (
-        own_hours.join(own_days, "account")
-        .withColumn("common", common_hours.scalar())
-        .withColumn("blended", F.transform(F.sequence(F.lit(0), F.lit(23)), blended))
-        .withColumn("hour_weights", F.transform("blended", with_neighbours))
-        .withColumn("usual_per_day", usual_per_day)
-    )
+    habits = login_habits(hours.withColumn("logins", F.when(is_history, F.col("logins"))))
 
     hour_surprise = F.log2(F.array_max("hour_weights") / F.get("hour_weights", "hour"))
     # If logins per day are geometric, each further login takes this many bits off the chance.
@@ -268,8 +283,8 @@ def unusual_logins(
     excess_logins = F.greatest(F.col("logins_that_day") - F.col("usual_per_day"), F.lit(0.0))
     scores = (
         hours.where(~is_history)
-        .join(days.withColumnRenamed("logins", "logins_that_day"), ["account", "day"])
         .join(habits, "account")
+        .withColumn("logins_that_day", F.sum("logins").over(Window.partitionBy("account", "day")))
         .withColumn("hour_surprise", hour_surprise)
         .withColumn("volume_surprise", bits_per_login * excess_logins)
         .withColumn("score", F.col("hour_surprise") + F.col("volume_surprise"))

@@ -125,10 +125,29 @@ def enforce_provider_flag(
     )
 
 
-def missing_backups(configs: DataFrame) -> DataFrame:
-    """A backup file with the original bytes for each readable config whose host has none."""
-    return configs.where(F.col("file_bytes").isNotNull() & ~F.col("has_backup")).select(
-        "host_name", F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"), "file_bytes"
+def stage_run(results: DataFrame, job_name: str) -> DataFrame:
+    """Compute a patch run once, into a scratch table from which all its outputs are written.
+
+    The table has the job's log columns, new_bytes and, where a backup is due, original_bytes.
+    """
+    spark = results.sparkSession
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    staged = results.withColumn("run_time", F.lit(now).cast("timestamp_ntz")).select(
+        *StructType.fromDDL(RUN_LOG_SCHEMAS[job_name]).names,
+        "new_bytes",
+        F.when(F.col("backup_created"), F.col("file_bytes")).alias("original_bytes"),
+    )
+    work_dir = scratch_dir(spark, job_name)
+    staged.write.parquet(work_dir)
+    return spark.read.schema(staged.schema).parquet(work_dir)
+
+
+def new_backups(run: DataFrame) -> DataFrame:
+    """The backup files that a staged run creates, as rows of the file table."""
+    return run.where(F.col("backup_created")).select(
+        "host_name",
+        F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"),
+        F.col("original_bytes").alias("file_bytes"),
     )
 
 
@@ -148,39 +167,12 @@ def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def record_run(results: DataFrame, job_name: str, snapshot: str) -> DataFrame:
-    """Write a patch run's ``configs`` with their new bytes, its ``run_log`` and ``run_summary``.
-
-    The log and the summary are made from the stored configs, which are returned.
-    """
-    log_columns = StructType.fromDDL(RUN_LOG_SCHEMAS[job_name]).names
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    configs = results.withColumn("run_time", F.lit(now).cast("timestamp_ntz")).select(
-        *log_columns, "new_bytes"
-    )
-    configs.write.parquet(f"{snapshot}/configs.parquet")
-
-    stored = results.sparkSession.read.schema(configs.schema).parquet(f"{snapshot}/configs.parquet")
-    stored.select(*log_columns).write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_log.csv")
-    run_log_summary(stored).write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_summary.csv")
-    return stored
-
-
-def back_up_and_publish(
-    configs: DataFrame, results: DataFrame, job_name: str, store_dir: str
-) -> DataFrame:
-    """Save the originals of ``configs``, and only then publish their patched ``results``.
-
-    The backups live in ``backups.parquet`` beside the snapshots, so they outlast a stopped run
-    and no later run replaces them. Returns the published results.
-    """
-    configs.persist()
-    try:
-        insert_missing(missing_backups(configs), f"{store_dir}/backups.parquet", FILE_KEY)
-        with new_snapshot(configs.sparkSession, store_dir, job_name) as snapshot:
-            return record_run(results, job_name, snapshot)
-    finally:
-        configs.unpersist()
+def record_run(run: DataFrame, snapshot: str) -> None:
+    """Write a run's ``configs`` with their new bytes, its ``run_log`` and ``run_summary``."""
+    run.drop("original_bytes").write.parquet(f"{snapshot}/configs.parquet")
+    log = run.drop("original_bytes", "new_bytes")
+    log.write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_log.csv")
+    run_log_summary(log).write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_summary.csv")
 
 
 def enforce_config_timeouts(
@@ -193,16 +185,20 @@ def enforce_config_timeouts(
 ) -> DataFrame:
     """Set the desired timeout attributes in every managed config, and return the run log.
 
-    Originals are first saved to ``backups.parquet`` in the store. Files with a byte-order mark
-    become plain UTF-8. An unreadable or empty file is logged as an error and left as it is.
+    Originals are first saved to ``backups.parquet`` in the store, where no later run replaces
+    them. Files with a byte-order mark become plain UTF-8. An unreadable or empty file is logged as
+    an error and left as it is.
     """
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_config_timeouts")
 
-    configs = managed_configs(files, roots, library_name).drop("backup_bytes")
-    results = enforce_settings(configs, desired)
-    stored = back_up_and_publish(configs, results, "timeouts", output_dir)
-    return stored.drop("run_time", "new_bytes")
+    configs = managed_configs(files, roots, library_name)
+    run = stage_run(enforce_settings(configs, desired), "timeouts")
+
+    insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
+    with new_snapshot(spark, output_dir, "timeouts") as snapshot:
+        record_run(run, snapshot)
+    return run.drop("run_time", "new_bytes", "original_bytes")
 
 
 def enforce_timeouts_keep_encoding(
@@ -217,12 +213,15 @@ def enforce_timeouts_keep_encoding(
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_timeouts_keep_encoding")
 
-    configs = managed_configs(files, roots, library_name).drop("backup_bytes")
-    results = enforce_settings(configs, desired, convert_to_utf8=False)
-    stored = back_up_and_publish(configs, results, "timeouts", output_dir)
+    configs = managed_configs(files, roots, library_name)
+    run = stage_run(enforce_settings(configs, desired, convert_to_utf8=False), "timeouts")
+
+    insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
+    with new_snapshot(spark, output_dir, "timeouts") as snapshot:
+        record_run(run, snapshot)
 
     new_size = F.length("new_bytes").cast("bigint").alias("new_size_bytes")
-    return stored.select(*FILE_KEY, "patch_status", "encoding_status", new_size, "new_sha256")
+    return run.select(*FILE_KEY, "patch_status", "encoding_status", new_size, "new_sha256")
 
 
 def enforce_check_version(
@@ -241,10 +240,13 @@ def enforce_check_version(
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_check_version")
 
-    configs = managed_configs(files, roots, library_name).drop("backup_bytes")
-    results = enforce_provider_flag(configs, provider, value)
-    stored = back_up_and_publish(configs, results, "check_version", output_dir)
-    return stored.drop("run_time", "new_bytes")
+    configs = managed_configs(files, roots, library_name)
+    run = stage_run(enforce_provider_flag(configs, provider, value), "check_version")
+
+    insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
+    with new_snapshot(spark, output_dir, "check_version") as snapshot:
+        record_run(run, snapshot)
+    return run.drop("run_time", "new_bytes", "original_bytes")
 
 
 def summarize_run_logs(spark: SparkSession, timeouts_log: str, check_version_log: str) -> DataFrame:
@@ -295,19 +297,14 @@ def rollout_step(
             return finished.path
 
     files = spark.read.parquet(f"{input_dir}/host_files.parquet")
-    configs = managed_configs(files).drop("backup_bytes").persist()
+    run = stage_run(enforce(managed_configs(files)), job_name)
     is_converted = F.col("encoding_status") == "Converted_ToUtf8NoBOM"
-    try:
-        with new_snapshot(spark, store_dir, label) as snapshot:
-            stored = record_run(enforce(configs), job_name, snapshot)
-            changed = stored.where((F.col("patch_status") == "Patched") | is_converted)
-            (
-                replace_configs(files, changed)
-                .unionByName(missing_backups(configs), allowMissingColumns=True)
-                .write.parquet(f"{snapshot}/host_files.parquet")
-            )
-    finally:
-        configs.unpersist()
+    changed = run.where((F.col("patch_status") == "Patched") | is_converted)
+    fleet = replace_configs(files, changed).unionByName(new_backups(run), allowMissingColumns=True)
+
+    with new_snapshot(spark, store_dir, label) as snapshot:
+        fleet.write.parquet(f"{snapshot}/host_files.parquet")
+        record_run(run, snapshot)
     return snapshot
 
 
