@@ -108,7 +108,10 @@ def enforce_settings(
 
 
 def enforce_provider_flag(
-    configs: DataFrame, provider: str = "SqlClient", value: str = "false"
+    configs: DataFrame,
+    provider: str = "SqlClient",
+    value: str = "false",
+    convert_to_utf8: bool = True,
 ) -> DataFrame:
     """Set one provider's checkVersion in each of `managed_configs`."""
     value = value.lower()
@@ -120,7 +123,7 @@ def enforce_provider_flag(
 
     selected = F.lit(known_as[provider.lower()])
     edits = check_version_edits(decode_documents(configs), selected, value)
-    return encode_documents(edits, convert_to_utf8=True).withColumns(
+    return encode_documents(edits, convert_to_utf8).withColumns(
         {"selected_provider": selected, "desired_check_version": F.lit(value)}
     )
 
@@ -232,6 +235,7 @@ def enforce_check_version(
     library_name: str = LIBRARY_NAME,
     provider: str = "SqlClient",
     value: str = "false",
+    convert_to_utf8: bool = True,
 ) -> DataFrame:
     """Switch a database provider's version check in every managed config; return the run log.
 
@@ -241,7 +245,8 @@ def enforce_check_version(
     output_dir = output_dir or scratch_dir(spark, "enforce_check_version")
 
     configs = managed_configs(files, roots, library_name)
-    run = stage_run(enforce_provider_flag(configs, provider, value), "check_version")
+    results = enforce_provider_flag(configs, provider, value, convert_to_utf8)
+    run = stage_run(results, "check_version")
 
     insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
     with new_snapshot(spark, output_dir, "check_version") as snapshot:
@@ -469,6 +474,7 @@ def main(argv: list[str] | None = None) -> None:
     flag = jobs.add_parser("enforce_check_version", parents=[discovery])
     flag.add_argument("--provider", required=True, help=" or ".join(PROVIDERS))
     flag.add_argument("--value", required=True, type=str.lower, choices=["true", "false"])
+    flag.add_argument("--keep-encoding", dest="convert_to_utf8", action="store_false")
     flag.set_defaults(job=enforce_check_version)
     rollout = jobs.add_parser("config_full_rollout", parents=[folders])
     rollout.set_defaults(job=config_full_rollout)

@@ -91,14 +91,14 @@ def test_the_command_takes_roots_library_and_attributes(spark, tmp_path):
 
 
 def test_only_known_providers_and_booleans_are_accepted(spark, tmp_path):
-    tag = b"<dataProvider name='MySQLClient' checkVersion='false'/>"
+    tag = b"\xef\xbb\xbf<dataProvider name='MySQLClient' checkVersion='false'/>"
     input_dir, store = one_config(tmp_path / "in", tag), tmp_path / "store"
     for wrong in ({"provider": "Other"}, {"value": "yes"}):
         with pytest.raises(ValueError):
             rollout.enforce_check_version(spark, input_dir, str(store), **wrong)
     assert not store.exists()
 
-    options = ["--provider", "MySQLClient", "--value", "TRUE"]
+    options = ["--provider", "MySQLClient", "--value", "TRUE", "--keep-encoding"]
     rollout.main(["enforce_check_version", input_dir, str(store), *options])
     assert published(spark, store, "configs").first().new_bytes == tag.replace(b"false", b"true")
 
