@@ -28,6 +28,8 @@ MIN_SIMILARITY = 0.8
 CELLS_PER_RARITY = 1024
 # The matching on one user is salted over one task per so many of their groups.
 GROUPS_PER_SALT = 1000
+# The pairs among groups with equal members are written out by up to this many tasks.
+PAIR_SALTS = 64
 
 
 def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -368,12 +370,22 @@ def similar_groups(
     with_itself = sets.select("set_id", "gid", "size").toDF("set_a", "set_b", "shared")
     set_pairs = similar_sets(members, Fraction(str(min_similarity))).unionByName(with_itself)
 
-    groups_of_set = group_sets.select("set_id", F.struct("gid", "size").alias("group"))
+    # Every group of one set pairs with every group of the other. Few rows can make very many here,
+    # which adaptive execution cannot foresee, so the salt and the number of tasks are explicit.
+    group = F.struct("gid", "size")
+    ones = group_sets.select(F.col("set_id").alias("set_a"), group.alias("one"))
+    others = group_sets.select(
+        F.col("set_id").alias("set_b"),
+        group.alias("other"),
+        F.pmod(F.hash("gid"), PAIR_SALTS).alias("salt"),
+    )
     first, second = F.least("one", "other"), F.greatest("one", "other")
     in_either = F.col("one.size") + F.col("other.size") - F.col("shared")
     return (
-        set_pairs.join(groups_of_set.toDF("set_a", "one"), "set_a")
-        .join(groups_of_set.toDF("set_b", "other"), "set_b")
+        set_pairs.join(others.select("set_b", "salt").distinct(), "set_b")
+        .join(ones, "set_a")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "set_b", "salt")
+        .join(others, ["set_b", "salt"])
         .where((F.col("set_a") != F.col("set_b")) | (F.col("one.gid") < F.col("other.gid")))
         .select(
             first["gid"].alias("gid_a"),

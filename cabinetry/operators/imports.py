@@ -3,6 +3,9 @@
 One cabinet can take in a large part of all documents, so no job here sorts a cabinet's documents
 in one task. They are first counted per stretch of time; the windows that follow see one row per
 stretch, a number that the calendar bounds.
+
+Durations are intervals divided by a unit with ``div``. That is exact, and unlike a cast to epoch
+seconds it does not involve the session's time zone.
 """
 
 import argparse
