@@ -53,8 +53,11 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
         .write.parquet(f"{work_dir}/steps")
     )
     edges = spark.read.parquet(f"{work_dir}/steps")
-    forks = edges.groupBy("name").count().where(F.col("count") > 1)
-    shortcuts = edges.join(forks, "name", "left_anti").hint("rebalance")
+    shortcuts = (
+        edges.groupBy("name", "length")
+        .agg(F.min("former").alias("former"), F.count("*").alias("predecessors"))
+        .where(F.col("predecessors") == 1)
+    )
     reached = (
         starts.select("start")
         .distinct()
@@ -126,7 +129,7 @@ def user_name_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     given_up = renames.select(
         F.col("old_key").alias("name"), "logged_at", ended_spell.alias("spell")
-    )
+    ).distinct()
     name_events = taken.unionByName(given_up, allowMissingColumns=True).withColumn(
         "is_taken", F.col("spell").isNull()
     )

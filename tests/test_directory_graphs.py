@@ -65,6 +65,19 @@ def test_a_long_chain_a_ring_and_a_hub(spark, tmp_path, job, expected):
     assert_rows(job(spark, data.dir), expected(data))
 
 
+def test_a_name_given_up_twice_at_one_instant_is_one_spell(spark, tmp_path):
+    renames = [(1, "first", "second"), (2, "second", "ann"), (2, "second", "bob")]
+    data = write_tables(
+        tmp_path,
+        user_accounts=[(1, None, "ann"), (2, None, "bob")],
+        audit_log=[
+            (n, 2, 1, new, None, datetime(2026, 1, day), rename_xml(old, new))
+            for n, (day, old, new) in enumerate(renames)
+        ],
+    )
+    assert_rows(directory_graphs.user_name_timeline(spark, data.dir), timeline(data))
+
+
 @pytest.mark.parametrize(
     "job", [directory_graphs.duplicate_account_clusters, directory_graphs.similar_groups]
 )
