@@ -180,16 +180,20 @@ def site_digests(log: DataFrame) -> DataFrame:
         "site_id",
         F.when(is_listening, F.col("log_date")).alias("logged_at"),
         F.when(is_listening, F.col("log_text")).alias("text"),
-    ).agg(F.count_if(is_listening).alias("repeats"))
-
-    repeated = F.concat_ws("\r\n", F.array_repeat("text", F.col("repeats").cast("int")))
-    line = F.struct("logged_at", F.lower(F.rtrim("text")), "text", repeated.alias("repeated"))
-    in_order = F.sort_array(F.collect_list(F.when(F.col("repeats") > 0, line)))
-    return lines.groupBy("site_id").agg(
-        F.sum("repeats").alias("line_count"),
-        F.when(F.sum("repeats") > 0, F.array_join(in_order["repeated"], "\r\n"))
-        .otherwise(NO_LISTENER_TEXT)
-        .alias("digest"),
+    ).agg(F.count_if(is_listening).alias("line_count"))
+
+    # A site's lines are sorted day by day, so the last step only strings its days together.
+    repeated = F.concat_ws("\r\n", F.array_repeat("text", F.col("line_count").cast("int")))
+    line = F.struct("logged_at", F.lower(F.rtrim("text")), "text", repeated.alias("passage"))
+    has_lines, line_count = F.col("line_count") > 0, F.sum("line_count").alias("line_count")
+    lines_in_order = F.sort_array(F.collect_list(F.when(has_lines, line)))
+    days_in_order = F.sort_array(F.collect_list(F.when(has_lines, F.struct("day", "passage"))))
+    return (
+        lines.groupBy("site_id", F.to_date("logged_at").alias("day"))
+        .agg(line_count, F.array_join(lines_in_order["passage"], "\r\n").alias("passage"))
+        .groupBy("site_id")
+        .agg(line_count, F.array_join(days_in_order["passage"], "\r\n").alias("digest"))
+        .withColumn("digest", F.when(has_lines, F.col("digest")).otherwise(NO_LISTENER_TEXT))
     )
 
 

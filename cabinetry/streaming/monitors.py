@@ -13,8 +13,10 @@ Without it, adaptive execution could not split the other side's hot keys.
 """
 
 import argparse
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,21 @@ COMPLIANCE_SCHEMA = (
 )
 
 
+def thin_out_copies(events: DataFrame) -> DataFrame:
+    """Drop the equal rows that lie close together in a task's input, without a shuffle.
+
+    On a stream, ``dropDuplicates`` shuffles every row before it drops any. An event that was
+    delivered a great many times would all go to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return events.mapInArrow(distinct_rows, events.schema)
+
+
 def stream_import_speed(
     spark: SparkSession,
     input_dir: str,
@@ -146,6 +163,7 @@ def stream_bulk_change_alerts(
         .where(F.col("event_type").isin(CREATE, MODIFY, DELETE))
         .where(F.col("user_initiated").isNotNull() & F.col("logged_at").isNotNull())
         .select("event_id", "event_type", "user_initiated", "logged_at")
+        .transform(thin_out_copies)
         .dropDuplicates(["event_id"])
         .groupBy(
             F.lower(F.rtrim("user_initiated")).alias("initiator_key"),
@@ -197,8 +215,12 @@ def stream_inactive_logins(
     watched = spark.read.parquet(watch_dir)
     watched_bytes = watched.agg(F.sum(F.octet_length("name_key") + 8)).first()[0] or 0
 
-    is_login = (F.col("object_type") == USER_OBJECT) & (F.col("event_type") == LOGIN)
-    logins = audit.where(is_login).withColumn("name_key", F.lower(F.rtrim("object_name")))
+    logins = (
+        audit.where((F.col("object_type") == USER_OBJECT) & (F.col("event_type") == LOGIN))
+        .select("event_id", "object_name", "logged_at")
+        .transform(thin_out_copies)
+        .withColumn("name_key", F.lower(F.rtrim("object_name")))
+    )
     if watched_bytes <= BROADCAST_BYTES:
         matches = logins.join(F.broadcast(watched), "name_key")
     else:
@@ -233,6 +255,14 @@ def stream_last_seen(
         .parquet(input_dir + "/{audit_log.parquet}")
     )
 
+    events = (
+        audit.where((F.col("object_type") == USER_OBJECT) & F.col("event_type").isin(LOGIN, LOGOUT))
+        .where(F.col("object_name").isNotNull() & F.col("logged_at").isNotNull())
+        .select("event_id", "event_type", "object_name", "logged_at")
+        .transform(thin_out_copies)
+        .dropDuplicates(["event_id"])
+    )
+
     own_names = F.array(*[F.lower(F.rtrim(name)) for name in ("user_name", "email", "shortname")])
     names = users.select("uid", F.explode(F.array_distinct(own_names)).alias("name_key"))
     is_login = F.col("event_type") == LOGIN
@@ -240,14 +270,15 @@ def stream_last_seen(
     is_online = last_login.isNotNull() & (last_logout.isNull() | (last_logout < last_login))
 
     def add_batch(new_events: DataFrame, batch_id: int) -> None:
-        per_name = new_events.groupBy("name_key").agg(
+        per_name = new_events.groupBy(F.lower(F.rtrim("object_name")).alias("name_key")).agg(
             F.max(F.when(is_login, F.col("logged_at"))).alias("last_login_utc"),
             F.max(F.when(~is_login, F.col("logged_at"))).alias("last_logout_utc"),
             F.count_if(is_login).alias("logins"),
         )
-        # The stream's state only advances if the whole batch is computed, which a join may skip.
-        per_name.persist().count()
-        arrived = names.join(per_name.hint("rebalance"), "name_key")
+        # Computing the batch advances the stream's state, so it is done once, by writing it.
+        batch_dir = scratch_dir(spark, "last_seen_batch")
+        per_name.write.parquet(batch_dir)
+        arrived = names.join(spark.read.schema(per_name.schema).parquet(batch_dir), "name_key")
 
         # Starting from the table as it was before this batch keeps a repeat from counting twice.
         before = current_rows(spark, table_dir, ["uid"], LAST_SEEN_SCHEMA, before_batch=batch_id)
@@ -263,11 +294,9 @@ def stream_last_seen(
             .withColumn("is_online", is_online)
         )
         upsert(changes, batch_id, table_dir, ["uid"])
-        per_name.unpersist()
 
     query = (
-        session_events(audit)
-        .writeStream.foreachBatch(add_batch)
+        events.writeStream.foreachBatch(add_batch)
         .trigger(**trigger)
         .start(checkpointLocation=f"{output_dir}/checkpoint")
     )
@@ -389,8 +418,13 @@ def stream_config_compliance(
         for column, status in COMPLIANCE_COUNTS.items()
     ]
 
-    def count_batch(changed_folders: DataFrame, batch_id: int) -> None:
-        upsert(changed_folders.persist(), batch_id, folders_dir, folder_key)
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        # Computing the batch advances the stream's state, so it is done once, by writing it.
+        batch_dir = scratch_dir(spark, "compliance_batch")
+        batch.write.parquet(batch_dir)
+        changed_folders = spark.read.schema(batch.schema).parquet(batch_dir)
+        upsert(changed_folders, batch_id, folders_dir, folder_key)
+
         changed_hosts = changed_folders.select("host_name").distinct().hint("rebalance")
         changes = (
             current_rows(spark, folders_dir, folder_key, changed_folders.schema)
@@ -400,7 +434,6 @@ def stream_config_compliance(
             .agg(F.count("*").alias("config_count"), *counts)
         )
         upsert(changes, batch_id, table_dir, ["host_name"])
-        changed_folders.unpersist()
 
     query = (
         managed_folders.writeStream.outputMode("update")

@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabinetry.operators.equivalent_sql import HOURLY_IMPORT_SPEED
 from cabinetry.sources import snapshots
@@ -68,6 +69,11 @@ def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(spark, awkward, tm
     assert_rows(result, awkward.sql(equivalent_sql.LAST_SEEN))
 
 
+def test_copies_are_thinned_out_within_each_task(spark):
+    rows = spark.range(0, 1000, numPartitions=2).select((F.col("id") % 3).alias("event_id"))
+    assert_rows(monitors.thin_out_copies(rows), [(0,), (1,), (2,)] * 2)
+
+
 def test_a_watch_list_too_large_to_broadcast_gives_the_same_alerts(spark, awkward, monkeypatch):
     monkeypatch.setattr(monitors, "BROADCAST_BYTES", 0)
     alerts = monitors.stream_inactive_logins(spark, awkward.dir)
