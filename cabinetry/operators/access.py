@@ -127,11 +127,33 @@ def name_activity(audit: DataFrame) -> DataFrame:
     return merge_activity(per_spelling, "name_key")
 
 
-def user_lifecycle(users: DataFrame, audit: DataFrame) -> DataFrame:
-    """The lifecycle columns for each uid with events. A shared alias credits all its users."""
-    aliases = user_aliases(users, rename_entries(audit))
-    credited = aliases.join(name_activity(audit).hint("rebalance"), "name_key")
-    return merge_activity(credited, "uid")
+def user_lifecycle(users: DataFrame, activity: DataFrame, renames: DataFrame) -> DataFrame:
+    """Credit `name_activity` to every user with that alias; one row per uid with events.
+
+    Former names are first merged under the name that followed them. When thousands of accounts
+    are renamed to one placeholder, each then meets a single row and not every former name.
+    """
+    inherited = (
+        renames.select("new_key", F.col("old_key").alias("name_key"))
+        .distinct()
+        .join(activity.hint("rebalance"), "name_key")
+        .transform(merge_activity, "new_key")
+        .withColumnRenamed("new_key", "name_key")
+        .withColumn("is_inherited", F.lit(True))
+    )
+    by_name = activity.withColumn("is_inherited", F.lit(False)).unionByName(inherited)
+
+    def lookup(name: Column, is_inherited: bool) -> Column:
+        name_key = F.lower(F.rtrim(name))
+        return F.struct(name_key.alias("name_key"), F.lit(is_inherited).alias("is_inherited"))
+
+    own_names = [F.substring(name, 1, ALIAS_LENGTH) for name in ("user_name", "email", "shortname")]
+    lookups = [lookup(name, False) for name in own_names] + [lookup(F.col("user_name"), True)]
+    return (
+        users.select("uid", F.inline(F.array(*lookups)))
+        .join(by_name, ["name_key", "is_inherited"])
+        .transform(merge_activity, "uid")
+    )
 
 
 def rename_history(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -157,7 +179,7 @@ def account_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
     """When each account was created and by whom, and when it last logged in and out."""
     users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
     audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
-    return user_lifecycle(users, audit)
+    return user_lifecycle(users, name_activity(audit), rename_entries(audit))
 
 
 def ambiguous_audit_names(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -393,9 +415,10 @@ def access_audit_report(
     check_columns(groups, "group_defs")
     check_columns(roles, "role_defs")
 
+    lifecycle = user_lifecycle(users, name_activity(audit), rename_entries(audit))
     offset = timedelta(hours=offset_hours)
     report = (
-        users.join(user_lifecycle(users, audit), "uid", "left")
+        users.join(lifecycle, "uid", "left")
         .join(roles_per_user(role_grants(links, groups, roles)), "uid", "left")
         .join(groups_per_user(active_memberships(links, groups)), "uid", "left")
         .select(
@@ -443,6 +466,7 @@ def dormant_accounts(
     groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
     roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
 
+    lifecycle = user_lifecycle(users, name_activity(audit), rename_entries(audit))
     privileged = roles.where(F.lower(F.rtrim("role_name")).isin("administrator", "designer"))
     privileges = roles_per_user(role_grants(links, groups, privileged))
     cabinets = (
@@ -454,7 +478,7 @@ def dormant_accounts(
     now = F.lit(review_time).cast("timestamp_ntz")
     last_sign_of_life = F.greatest("last_login_utc", "creation_date_utc")
     return (
-        users.join(user_lifecycle(users, audit), "uid", "left")
+        users.join(lifecycle, "uid", "left")
         .where(last_sign_of_life.isNull() | (last_sign_of_life < now - timedelta(dormant_days)))
         .join(privileges, "uid", "left")
         .join(cabinets, "uid", "left")

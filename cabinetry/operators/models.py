@@ -259,8 +259,15 @@ def unusual_logins(
     logins = session_events(audit.where(F.col("event_type") == LOGIN)).withColumns(
         {"day": F.to_date("logged_at"), "hour": F.hour("logged_at")}
     )
+    # A rename to a shared name does not say whose the old name was.
+    sole_names = (
+        users.groupBy(F.lower(F.rtrim("user_name")).alias("new_key"))
+        .count()
+        .where(F.col("count") == 1)
+    )
+    renames = rename_entries(audit).join(sole_names.hint("rebalance"), "new_key", "left_semi")
     owners = (
-        user_aliases(users, rename_entries(audit))
+        user_aliases(users, renames)
         .groupBy("name_key")
         .agg(F.when(F.min("uid") == F.max("uid"), F.min("uid")).alias("uid"))
     )

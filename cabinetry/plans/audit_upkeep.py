@@ -5,7 +5,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinetry.operators.access import merge_activity, name_activity, rename_entries, user_aliases
+from cabinetry.operators.access import merge_activity, name_activity, rename_entries, user_lifecycle
 from cabinetry.sources.snapshots import (
     current_rows,
     new_snapshot,
@@ -97,7 +97,7 @@ def merge_lifecycle_batch(
     if any(snapshot.label == batch_name for snapshot in applied):
         return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)
 
-    names, renames = name_activity(batch), rename_entries(batch).drop("logged_at")
+    names, renames = name_activity(batch), rename_entries(batch).select("old_key", "new_key")
     if applied:
         earlier_names = spark.read.schema(names.schema).parquet(f"{applied[-1].path}/names")
         earlier_renames = spark.read.schema(renames.schema).parquet(f"{applied[-1].path}/renames")
@@ -111,7 +111,7 @@ def merge_lifecycle_batch(
         names = spark.read.schema(names.schema).parquet(f"{snapshot}/names")
         renames = spark.read.schema(renames.schema).parquet(f"{snapshot}/renames")
 
-        lifecycle = merge_activity(user_aliases(users, renames).join(names, "name_key"), "uid")
+        lifecycle = user_lifecycle(users, names, renames)
         before = current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA, before_batch=batch_id)
         upsert(lifecycle.subtract(before), batch_id, table_dir, ["uid"])
     return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinetry.operators.access import user_lifecycle
+from cabinetry.operators.access import name_activity, rename_entries, user_lifecycle
 from cabinetry.operators.key_search import USER_TABLES, uid_rows
 from cabinetry.operators.storage import TRASH_RETENTION_DAYS
 from cabinetry.sources.snapshots import new_snapshot, scratch_dir
@@ -107,9 +107,10 @@ def purge_inactive_accounts(
     output_dir = output_dir or scratch_dir(spark, "purge_inactive_accounts")
 
     deactivated = users.where(F.col("active") == 0)
+    lifecycle = user_lifecycle(deactivated, name_activity(audit), rename_entries(audit))
     last_login = F.col("last_login_utc")
     due = (
-        deactivated.join(user_lifecycle(deactivated, audit), "uid", "left")
+        deactivated.join(lifecycle, "uid", "left")
         .where(last_login.isNull() | (last_login < F.lit(inactive_since).cast("timestamp_ntz")))
         .select("uid", "user_name", "last_login_utc")
     )

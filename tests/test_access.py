@@ -155,6 +155,19 @@ def test_a_worked_example(spark, tmp_path):
     )
 
 
+def test_many_accounts_renamed_to_one_placeholder(spark, tmp_path):
+    # Pairing each of these users with each former name would take ten billion rows.
+    count, start = 100_000, datetime(2026, 1, 1)
+    renames = [(n, 2, 1, None, None, None, rename_xml(f"user{n}", "removed")) for n in range(count)]
+    logins = [(-1 - n, 2, 3, f"user{n}", None, start - timedelta(seconds=n)) for n in range(count)]
+    users = [(uid, None, "Removed") for uid in range(count)]
+    data = write_tables(tmp_path, user_accounts=users, audit_log=renames + logins)
+
+    lifecycle = access.account_lifecycle(spark, data.dir)
+
+    assert_rows(lifecycle.groupBy("last_login_utc").count(), [(start, count)])
+
+
 def test_the_command_writes_the_report_in_order(spark, awkward, tmp_path):
     access.main(["access_audit_report", awkward.dir, f"{tmp_path}/out", "--offset-hours", "2"])
 

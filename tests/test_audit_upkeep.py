@@ -2,7 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from cabinetry.operators.access import user_lifecycle
+from cabinetry.operators.access import name_activity, rename_entries, user_lifecycle
 from cabinetry.plans import audit_upkeep, equivalent_sql
 from cabinetry.sources.snapshots import current_rows, published_snapshots
 from tests import brute_force
@@ -29,7 +29,8 @@ def test_compaction_loses_no_event_and_changes_no_lifecycle(spark, awkward, tmp_
     archived = published(spark, tmp_path, "audit_archive").drop("log_month")
     assert_rows(kept.union(archived), set(awkward["audit_log"]))
     users = spark.read.parquet(f"{awkward.dir}/user_accounts.parquet")
-    assert_rows(user_lifecycle(users, kept), expected_lifecycles(awkward))
+    lifecycle = user_lifecycle(users, name_activity(kept), rename_entries(kept))
+    assert_rows(lifecycle, expected_lifecycles(awkward))
 
 
 def test_batches_in_any_order_with_stops_and_replays_give_the_full_result(spark, awkward, tmp_path):

@@ -99,7 +99,8 @@ def test_a_name_that_all_users_share_is_split_over_tasks(cluster_like, sample, c
         *[F.lit("svc_import").alias(name) for name in ("user_name", "email", "shortname")],
     )
 
-    result = access.user_lifecycle(users, audit).agg(F.count("last_login_utc"))
+    activity, renames = access.name_activity(audit), access.rename_entries(audit)
+    result = access.user_lifecycle(users, activity, renames).agg(F.count("last_login_utc"))
 
     assert result.collect()[0][0] == 200_000
     assert "skew=true" in plan_of(result, capsys)
