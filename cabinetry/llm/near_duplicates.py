@@ -172,7 +172,8 @@ def tfidf_vectors(
         whole = np.add.reduceat(weights, offsets[:-1], dtype=np.float64)
         shared = np.add.reduceat(weights * is_shared, offsets[:-1], dtype=np.float64)
         hopeful = np.flatnonzero(shared >= threshold * whole - 1e-9)
-        kept = [offsets[i] + np.flatnonzero(is_shared[offsets[i] : offsets[i + 1]]) for i in hopeful]
+        bounds = zip(offsets[hopeful], offsets[hopeful + 1])
+        kept = [start + np.flatnonzero(is_shared[start:end]) for start, end in bounds]
         columns = [
             shard["text_key"].take(hopeful),
             [shingles[entries].tobytes() for entries in kept],
@@ -204,8 +205,8 @@ def weighted_samples(
     """Improved consistent weighted samples of the vectors that begin at ``starts``, a row each.
 
     Every element draws r and c from Gamma(2, 1) and beta from Uniform(0, 1), seeded by itself.
-    With ``t = floor(ln(weight) / r + beta)``, the one with the least ``c / exp(r * (t - beta + 1))``
-    wins, and the sample is a hash of that element and its t.
+    With t = floor(ln(weight) / r + beta), the one with the least c / exp(r * (t - beta + 1)) wins,
+    and the sample is a hash of that element and its t.
     """
     log_weights = np.log(weights)
     seeds = mix(np.arange(1, 5 * n_samples + 1)).reshape(n_samples, 5, 1)
@@ -362,7 +363,8 @@ def similarity_components(
     classed = (
         members.join(split_buckets, "bucket")
         .join(roots, F.col("text_id") == F.col("high"), "left")
-        .select("bucket", "centre", "text_id", "load", F.coalesce("low", "text_id").alias("class_id"))
+        .withColumn("class_id", F.coalesce("low", "text_id"))
+        .drop("high", "low")
         .join(roots, F.col("centre") == F.col("high"), "left")
         .withColumn("is_outside", F.col("class_id") != F.coalesce("low", "centre"))
         .select("bucket", "text_id", "class_id", "load", "is_outside")
