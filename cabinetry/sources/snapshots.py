@@ -11,25 +11,32 @@ and then creates one empty marker file::
 Readers only follow markers. A run that stops early leaves a folder that nobody reads, and its
 rerun starts another. Nothing is renamed, overwritten or deleted, which makes this safe on object
 stores too. A store takes one writer at a time.
+
+A snapshot holds only the tables that its job changed. `current_table` finds each table's newest
+version, so that the changes of several jobs add up.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 MARKER_FOLDER = "_published"
+# In a snapshot, this folder notes which state of the input each of its tables descends from.
+SOURCE_FOLDER = "_sources"
 
 # An upserted table is rewritten whole at every so many batches, which bounds what readers merge.
 BATCHES_PER_REWRITE = 16
+# An upserted row that is true in this optional column deletes its key.
+IS_DELETED = "is_deleted"
 
 
 class Snapshot(NamedTuple):
@@ -38,6 +45,11 @@ class Snapshot(NamedTuple):
     path: str
 
 
+@cache
+def _local_scratch_root() -> str:
+    return tempfile.mkdtemp(prefix="cabinetry-")
+
+
 def scratch_dir(spark: SparkSession, job_name: str) -> str:
     """Name a new folder that all executors can reach, below ``spark.checkpoint.dir``.
 
@@ -48,40 +60,123 @@ def scratch_dir(spark: SparkSession, job_name: str) -> str:
     if shared is None:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="cabinetry-")
-        context.setCheckpointDir(shared)
+        shared = _local_scratch_root()
     return f"{shared.rstrip('/')}/{job_name}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that Spark would read a path from, and the path as its object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+# Snapshots
+
+
 def published_snapshots(spark: SparkSession, store_dir: str) -> list[Snapshot]:
     """List the complete snapshots of a store, oldest first."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(store_dir, MARKER_FOLDER)
-    file_system = markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not file_system.exists(markers):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(markers)]
+    names = _names_in(spark, f"{store_dir}/{MARKER_FOLDER}")
     matches = [re.fullmatch(r"(\d+)-(.+)-[0-9a-f]{8}", name) for name in names]
     return sorted(
         Snapshot(int(match[1]), match[2], f"{store_dir}/{match[0]}") for match in matches if match
     )
 
 
+def _source_mark(spark: SparkSession, folder: str, table: str, own: list[Snapshot]) -> str:
+    """Identify an input table by the names, sizes and times of its files.
+
+    A table in one of the store's ``own`` snapshots has the mark of the input it descends from.
+    """
+    if any(snapshot.path == folder for snapshot in own):
+        for mark in _names_in(spark, f"{folder}/{SOURCE_FOLDER}"):
+            if mark.startswith(f"{table}-"):
+                return mark
+    files = spark.read.load(f"{folder}/{table}", format="binaryFile", recursiveFileLookup=True)
+    file_hash = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    return f"{table}-{files.agg(F.sum(file_hash.cast('decimal(20)'))).first()[0]}"
+
+
 @contextmanager
-def new_snapshot(spark: SparkSession, store_dir: str, label: str) -> Iterator[str]:
-    """Yield a new folder to write tables to, and publish it if the block ends without error."""
+def new_snapshot(
+    spark: SparkSession, store_dir: str, label: str, input_dir: str | None = None
+) -> Iterator[str]:
+    """Yield a new folder to write tables to, and publish it if the block ends without error.
+
+    For tables that are new versions of those in ``input_dir``, it notes the state of that input.
+    """
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"A label may only hold letters, digits, '_', '.' and '-': {label!r}")
     before = published_snapshots(spark, store_dir)
     number = before[-1].number + 1 if before else 1
     name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
+    folder = f"{store_dir}/{name}"
 
-    yield f"{store_dir}/{name}"
+    yield folder
 
+    changed = {*_names_in(spark, folder)} & {*_names_in(spark, input_dir)} if input_dir else ()
+    marks = [_source_mark(spark, input_dir, table, before) for table in changed]
     if published_snapshots(spark, store_dir)[-1:] != before[-1:]:
         raise RuntimeError(f"Another run published to {store_dir} meanwhile; {name} is left out")
-    marker = spark._jvm.org.apache.hadoop.fs.Path(store_dir, f"{MARKER_FOLDER}/{name}")
-    file_system = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    file_system.create(marker, False).close()
+    sources = [f"{folder}/{SOURCE_FOLDER}/{mark}" for mark in marks]
+    for empty_file in [*sources, f"{store_dir}/{MARKER_FOLDER}/{name}"]:
+        file_system, location = hadoop_path(spark, empty_file)
+        file_system.create(location, False).close()
+
+
+def current_table(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    name: str,
+    before: Snapshot | None = None,
+    accept_new_input: bool = False,
+) -> str:
+    """The path of a table in the newest snapshot that has it, or else in the input.
+
+    If the store changed a different or older input, either choice would silently lose something:
+    the new rows, or the changes. That is an error, unless ``accept_new_input`` starts afresh.
+    """
+    table, published = f"{name}.parquet", published_snapshots(spark, store_dir)
+    for snapshot in reversed(published):
+        if (before and snapshot >= before) or not _exists(spark, f"{snapshot.path}/{table}"):
+            continue
+        source = _source_mark(spark, snapshot.path, table, published)
+        if source == _source_mark(spark, input_dir, table, published):
+            return f"{snapshot.path}/{table}"
+        if accept_new_input:
+            break
+        raise ValueError(f"{store_dir} holds changes to another export of {name}; use a new store")
+    return f"{input_dir}/{table}"
+
+
+def finished_steps(spark: SparkSession, store_dir: str, labels: Sequence[str]) -> int:
+    """How many of a run's steps, given by their labels, the store's newest snapshots are."""
+    published = [snapshot.label for snapshot in published_snapshots(spark, store_dir)]
+    counts = range(len(labels), 0, -1)
+    return next((count for count in counts if published[-count:] == list(labels[:count])), 0)
+
+
+# Tables that only grow
+
+
+def inserted_rows(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """Read a table that `insert_missing` fills; empty if never written."""
+    if not _exists(spark, table_dir):
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(table_dir)
 
 
 def insert_missing(
@@ -91,15 +186,14 @@ def insert_missing(
 
     Each call writes a ``load_id`` partition of its own. A plain append would not be safe to repeat:
     its commit also picks up the task files that a killed run left in the table's folder.
-    ``partition_by`` must be determined by the key; only its delivered range is searched.
+    ``partition_by`` must be a date that the key determines; only the delivered dates are searched.
     """
     spark, columns = rows.sparkSession, rows.columns
-    table = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    if table.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(table):
+    if _exists(spark, table_dir):
         stored = spark.read.schema(rows.schema).parquet(table_dir)
         if partition_by:
-            first, last = rows.agg(F.min(partition_by), F.max(partition_by)).first()
-            stored = stored.where(F.col(partition_by).between(first, last))
+            dates = rows.agg(F.collect_set(partition_by)).first()[0]
+            stored = stored.where(F.col(partition_by).isin(dates))
         rows = rows.join(stored, keys, "left_anti").select(*columns)
     if partition_by:
         # Ranges give most partitions a single file and spread a very large one over many tasks.
@@ -109,19 +203,24 @@ def insert_missing(
     rows.write.parquet(f"{table_dir}/load_id={load_id}", partitionBy=partition_by)
 
 
-def upsert(changes: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
-    """Insert or update rows by key in the table that `current_rows` reads.
+# Tables that change by key
+
 
-    ``changes`` has one row per key. Most batches store only these rows, so their cost does not
-    grow with the table. Applying the last batch again, as a restarted stream does, is harmless.
+def upsert(changes: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> DataFrame:
+    """Insert, update or delete rows by key in the table that `current_rows` reads.
+
+    ``changes`` has one row per key and is computed once; the result reads it back. Most batches
+    store only these rows, so their cost does not grow with the table. Applying the last batch
+    again, as a restarted stream does, replaces its first attempt.
     """
     spark = changes.sparkSession
-    rows, kind = changes, "changes"
+    with new_snapshot(spark, table_dir, f"changes_{batch_id}") as stored_changes:
+        changes.write.parquet(stored_changes)
     if batch_id > 0 and batch_id % BATCHES_PER_REWRITE == 0:
-        stored = current_rows(spark, table_dir, keys, changes.schema, before_batch=batch_id)
-        rows, kind = _newest_per_key([stored, changes], keys), "whole"
-    with new_snapshot(spark, table_dir, f"{kind}_{batch_id}") as snapshot:
-        rows.write.parquet(snapshot)
+        whole = current_rows(spark, table_dir, keys, changes.drop(IS_DELETED).schema)
+        with new_snapshot(spark, table_dir, f"whole_{batch_id}") as snapshot:
+            whole.write.parquet(snapshot)
+    return spark.read.schema(changes.schema).parquet(stored_changes)
 
 
 def current_rows(
@@ -130,30 +229,31 @@ def current_rows(
     keys: list[str],
     schema: StructType | str,
     before_batch: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Read an upserted table as it is now, or as it was before a batch; empty if never written."""
-    paths = {}
+    """Read an upserted table as it is now, or as it was before a batch; empty if never written.
+
+    ``only`` has some of the key columns. The stored batches are cut down to its values before
+    they are merged, so that looking up a few keys does not shuffle the table.
+    """
+    attempts = {}
     for snapshot in published_snapshots(spark, table_dir):
         kind, batch_id = snapshot.label.split("_")
-        if before_batch is not None and int(batch_id) >= before_batch:
-            continue
-        if kind == "whole":
-            paths.clear()
-        paths[batch_id] = snapshot.path
+        if before_batch is None or int(batch_id) < before_batch:
+            attempts[batch_id] = (kind, snapshot.path)
+    paths = []
+    for kind, path in attempts.values():
+        paths = [path] if kind == "whole" else [*paths, path]
     if not paths:
-        # The limit tells the optimizer that there are no rows, so it drops joins with them.
         return spark.createDataFrame([], schema).limit(0)
-    return _newest_per_key([spark.read.schema(schema).parquet(p) for p in paths.values()], keys)
-
-
-def _newest_per_key(layers: list[DataFrame], keys: list[str]) -> DataFrame:
-    """For each key, take the row of the last layer that has it."""
-    if len(layers) == 1:
-        return layers[0]
-    numbered = [layer.withColumn("layer_no", F.lit(number)) for number, layer in enumerate(layers)]
-    return (
-        reduce(DataFrame.unionByName, numbered)
-        .groupBy(*keys)
-        .agg(F.max_by(F.struct(*layers[0].columns), "layer_no").alias("newest"))
-        .select("newest.*")
-    )
+
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.schema(StructType([*schema, StructField(IS_DELETED, BooleanType())]))
+    layers = [reader.parquet(path).withColumn("layer_no", F.lit(n)) for n, path in enumerate(paths)]
+    rows = reduce(DataFrame.unionByName, layers)
+    if only is not None:
+        rows = rows.join(only, only.columns, "left_semi")
+    if len(layers) > 1:
+        newest = F.max_by(F.struct(*schema.names, IS_DELETED), "layer_no")
+        rows = rows.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
+    return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).select(*schema.names)

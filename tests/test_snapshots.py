@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -60,6 +61,26 @@ def test_upserts_across_rewrites_and_repeated_batches(spark, tmp_path, monkeypat
     assert len({file.rsplit("/", 1)[0] for file in current.inputFiles()}) == 2
 
 
+def test_deleted_keys_stay_deleted_across_rewrites(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "BATCHES_PER_REWRITE", 2)
+    batches = [
+        ([(1, "a", False), (2, "b", None), (3, None, True)], [(1, "a"), (2, "b")]),
+        ([(1, None, True)], [(2, "b")]),
+        ([(2, None, True), (3, "c", False)], [(3, "c")]),
+        ([(1, "again", False)], [(1, "again"), (3, "c")]),
+    ]
+    for batch_id, (changes, expected) in enumerate(batches):
+        rows = spark.createDataFrame(changes, f"{SCHEMA}, {snapshots.IS_DELETED} boolean")
+        snapshots.upsert(rows, batch_id, str(tmp_path), ["key"])
+        assert_rows(snapshots.current_rows(spark, str(tmp_path), ["key"], SCHEMA), expected)
+
+
+def test_a_local_session_gets_a_scratch_folder_but_no_new_setting():
+    local = mock.Mock(master="local[2]", getCheckpointDir=lambda: None)
+    assert snapshots.scratch_dir(SimpleNamespace(sparkContext=local, conf={}), "job")
+    local.setCheckpointDir.assert_not_called()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
