@@ -41,6 +41,12 @@ RECOMMENDED_ATTRIBUTES = {
 }
 PROVIDERS = ("SqlClient", "MySQLClient")
 
+# The service's own application pools, the account they should run as, and the identity type that
+# means "a named account".
+POOL_PREFIX = "Dms"
+SERVICE_ACCOUNT = r"CORP\svc_dms"
+NAMED_ACCOUNT = 3
+
 # The dataSettings tag in use is the first that dataProviders follows within so many characters.
 LOOKAHEAD_CHARS = 20_000
 
@@ -453,6 +459,45 @@ def config_backup_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+# Application pools
+
+
+def plan_app_pool_identity(
+    spark: SparkSession,
+    input_dir: str,
+    account: str = SERVICE_ACCOUNT,
+    pool_prefix: str = POOL_PREFIX,
+) -> DataFrame:
+    """Preview running the service's web application pools as ``account``; no pool is changed.
+
+    Every pool whose name starts with ``pool_prefix`` is listed, and is ``changed`` unless it runs
+    as that account already. Both compare ignoring case but not padding. No password is involved.
+    """
+    pools = spark.read.parquet(f"{input_dir}/app_pools.parquet")
+
+    has_account = F.lower("old_user_name").eqNullSafe(F.lower(F.lit(account)))
+    touched = (
+        pools.where(F.lower("pool_name").startswith(F.lower(F.lit(pool_prefix))))
+        .select(
+            "host_name",
+            "pool_name",
+            F.col("identity_type").alias("old_identity_type"),
+            F.col("user_name").alias("old_user_name"),
+        )
+        .distinct()
+        .withColumns(
+            {
+                "new_identity_type": F.lit(NAMED_ACCOUNT),
+                "new_user_name": F.lit(account),
+                "changed": ~(F.col("old_identity_type").eqNullSafe(NAMED_ACCOUNT) & has_account),
+            }
+        )
+    )
+    # The hint lets adaptive execution split a host with very many pools.
+    hosts = touched.groupBy("host_name").agg(F.count("*").alias("host_pool_count"))
+    return touched.join(hosts.hint("rebalance"), "host_name")
+
+
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
     folders.add_argument("input_dir", help="folder of the exported tables")
@@ -464,6 +509,10 @@ def main(argv: list[str] | None = None) -> None:
     discover.add_argument("--roots", nargs="+", default=INSTALL_ROOTS)
     discover.add_argument("--library-name", default=LIBRARY_NAME)
     discover.set_defaults(job=discover_config_files)
+    pools = jobs.add_parser("plan_app_pool_identity", parents=[folders])
+    pools.add_argument("--account", required=True, help=r"for example DOMAIN\name")
+    pools.add_argument("--pool-prefix", default=POOL_PREFIX)
+    pools.set_defaults(job=plan_app_pool_identity)
     for job in (
         decode_config_files,
         active_config_text,

@@ -440,3 +440,39 @@ SELECT host_name, file_path, octet_length(file_bytes) AS size_bytes,
        backup_path IS NOT NULL AS has_backup
 FROM managed
 """
+
+APP_POOL_CHANGES = r"""
+SELECT host_name, pool_name, identity_type AS old_identity_type, user_name AS old_user_name,
+       3 AS new_identity_type, 'CORP\svc_dms' AS new_user_name,
+       NOT coalesce(identity_type = 3 AND lower(user_name) = 'corp\svc_dms', false) AS changed,
+       count(*) OVER (PARTITION BY host_name) AS host_pool_count
+FROM (SELECT DISTINCT * FROM app_pools WHERE starts_with(lower(pool_name), 'dms'))
+"""
+
+LISTENING_PORT_CHANGES = """
+WITH lines AS (
+    SELECT site_id, log_date, contains(lower(log_text), 'service is listening on') AS is_service,
+           [n::INT FOR n IN regexp_extract_all(lower(log_text), ' port ([0-9]+)', 1)
+            IF length(n) <= 5] AS ports,
+           log_date - lag(log_date) OVER (PARTITION BY site_id ORDER BY log_date) AS pause
+    FROM server_log WHERE log_date IS NOT NULL AND contains(lower(log_text), 'listening on')
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 60 SECOND)
+              OVER (PARTITION BY site_id ORDER BY log_date) AS start_no
+    FROM lines
+), starts AS (
+    SELECT site_id, min(log_date) AS started_at, count(*) AS line_count,
+           list_sort(list_distinct(flatten(list(ports)))) AS listening_ports,
+           list_sort(list_distinct(flatten(list(if(is_service, ports, []))))) AS service_ports
+    FROM numbered GROUP BY site_id, start_no
+), compared AS (
+    SELECT *, (
+        SELECT arg_max(e.service_ports, e.started_at) FROM starts e
+        WHERE e.site_id = s.site_id AND e.started_at < s.started_at AND len(e.service_ports) > 0
+    ) AS previous_service_ports
+    FROM starts s
+)
+SELECT *, coalesce(len(service_ports) > 0 AND service_ports <> previous_service_ports, false)
+          AS port_changed
+FROM compared
+"""

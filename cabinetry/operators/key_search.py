@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType
 
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import (
-    SCHEMAS,
+    STANDARD_TABLES,
     SYSTEM_DATABASE,
     SYSTEM_SCHEMA,
     TABLE_KEY,
@@ -155,7 +155,7 @@ def key_occurrences(tables: Mapping[str, DataFrame], column: str, value: int) ->
 def search_key_by_schema(
     spark: SparkSession,
     input_dir: str,
-    tables: Sequence[str] = tuple(SCHEMAS),
+    tables: Sequence[str] = STANDARD_TABLES,
     searches: Sequence[tuple[str, int]] = KEY_SEARCHES,
 ) -> DataFrame:
     """Count each (column, value) of ``searches`` in the tables whose schema has such a column.
@@ -185,7 +185,7 @@ def main(argv: list[str] | None = None) -> None:
     search = jobs.add_parser("search_key_by_schema", parents=[folders])
     search.add_argument("--column", required=True)
     search.add_argument("--value", type=int, required=True)
-    search.add_argument("--tables", nargs="+", default=tuple(SCHEMAS))
+    search.add_argument("--tables", nargs="+", default=STANDARD_TABLES)
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(args.job).getOrCreate()

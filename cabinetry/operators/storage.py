@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.sources.snapshots import scratch_dir
-from cabinetry.sources.tables import SCHEMAS, TABLE_KEY
+from cabinetry.sources.tables import STANDARD_TABLES, TABLE_KEY
 
 PAGE_BYTES = 8192
 GB_PER_PAGE = Decimal(PAGE_BYTES) / 1024**3
@@ -191,7 +191,7 @@ def table_footprint(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def data_file_stats(
-    spark: SparkSession, input_dir: str, tables: Sequence[str] = tuple(SCHEMAS)
+    spark: SparkSession, input_dir: str, tables: Sequence[str] = STANDARD_TABLES
 ) -> DataFrame:
     """Rows, bytes and pages of every data file of the tables, in the catalog's own measures.
 
@@ -285,7 +285,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         by_rules.set_defaults(job=job)
     files = jobs.add_parser("data_file_stats", parents=[folders])
-    files.add_argument("--tables", nargs="+", default=tuple(SCHEMAS))
+    files.add_argument("--tables", nargs="+", default=STANDARD_TABLES)
     files.set_defaults(job=data_file_stats)
     growth = jobs.add_parser("cabinet_storage_growth", parents=[folders])
     growth.add_argument("--retention-days", type=int, default=TRASH_RETENTION_DAYS)

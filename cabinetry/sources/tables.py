@@ -45,7 +45,10 @@ SCHEMAS = {
     ),
     "server_log": "site_id bigint, log_date timestamp_ntz, process_info string, log_text string",
     "host_files": "host_name string, file_path string, file_bytes binary",
+    "app_pools": "host_name string, pool_name string, identity_type int, user_name string",
 }
+# Every export has these; the scan of application pools is optional.
+STANDARD_TABLES = tuple(name for name in SCHEMAS if name != "app_pools")
 
 # audit_log.object_type of a user, and the values of audit_log.event_type.
 USER_OBJECT = 2

@@ -326,4 +326,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
         ],
         "server_log": dice.with_repeats([log_line(dice) for _ in range(40)]),
         "host_files": host_files(dice),
+        "app_pools": dice.with_repeats(
+            [
+                (host, pool, maybe(dice.one_of(3, 3, 3, 4)), maybe(dice.spelled(r"CORP\svc_dms")))
+                for host in ("web", "WEB", "mail", "scan")
+                for pool in ("Dms Web", "DMS WEB", "Dmsight", " Dms", "Old Dms Portal", "Dm")
+            ]
+        ),
     }

@@ -135,3 +135,14 @@ def test_attribute_edits_worked_by_hand(spark, tag, value, expected):
 def test_attributes_that_would_break_the_tag_are_refused(spark, name, value):
     with pytest.raises(ValueError):
         configs.set_attribute(F.lit("<t>"), name, value, insert=True)
+
+
+def test_planned_pool_identities_equal_their_sql(spark, dataset):
+    expected = dataset.sql(equivalent_sql.APP_POOL_CHANGES)
+    assert_rows(configs.plan_app_pool_identity(spark, dataset.dir), expected)
+
+
+def test_the_account_and_the_pools_can_be_chosen(spark, awkward):
+    plan = configs.plan_app_pool_identity(spark, awkward.dir, "svc@example.com", "old d")
+    chosen = plan.select("pool_name", "new_user_name", "changed", "host_pool_count")
+    assert_rows(chosen, [("Old Dms Portal", "svc@example.com", True, 1)] * 4)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabinetry.operators import equivalent_sql, storage
-from cabinetry.sources.tables import SCHEMAS
+from cabinetry.sources.tables import STANDARD_TABLES
 from tests.support import assert_rows, write_rows, write_tables
 
 
@@ -51,7 +51,10 @@ def file_stats(folder, table, path, rows):
 
 
 def test_data_file_stats_of_single_files(spark, dataset):
-    expected = [file_stats(dataset.dir, t, f"{t}.parquet", len(dataset[t])) for t in SCHEMAS]
+    expected = [
+        file_stats(dataset.dir, name, f"{name}.parquet", len(dataset[name]))
+        for name in STANDARD_TABLES
+    ]
     assert_rows(storage.data_file_stats(spark, dataset.dir), expected)
 
 
