@@ -6,6 +6,7 @@ runs them. Restore statements embed whole settings documents and are as sensitiv
 
 import argparse
 import logging
+from datetime import timedelta
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -44,6 +45,13 @@ DATABASE_ELEMENTS = {
     "db_login": ("DatabaseConnection/Connection/Login/UserName", 200),
 }
 
+# A port has at most five digits, which bounds every set of them.
+PORT_NUMBER = r" port ([0-9]{1,5})(?![0-9])"
+# The lines of the database service itself; side channels come and go.
+SERVICE_PHRASE = "service is listening on"
+# A server writes the listening lines of one start with no longer pause than this.
+LONGEST_START_PAUSE = timedelta(seconds=60)
+
 CELL_LENGTH = 255
 REPORT_CELLS = (
     "info_and_guids",
@@ -206,9 +214,8 @@ def connection_port_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check each configured database port against those on which the site's server listens."""
     log = spark.read.parquet(f"{input_dir}/server_log.parquet")
 
-    # A port has at most five digits, which bounds each site's set.
     text = F.lower("log_text")
-    ports = F.regexp_extract_all(text, F.lit(r" port ([0-9]{1,5})(?![0-9])"))
+    ports = F.regexp_extract_all(text, F.lit(PORT_NUMBER))
     listeners = (
         log.where(text.contains(LISTENING_PHRASE))
         .select("site_id", F.explode(ports.cast("array<int>")).alias("port"))
@@ -237,6 +244,55 @@ def connection_port_check(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def listening_port_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per start of a site's server, with its ports and whether the service's changed.
+
+    A start is a run of dated listening lines without a pause of over a minute. The service's ports
+    are compared with those of the site's latest earlier start that named any.
+    """
+    log = spark.read.parquet(f"{input_dir}/server_log.parquet")
+
+    # The lines of one clock minute are of one start, so the windows below see minutes, not lines.
+    text = F.lower("log_text")
+    ports = F.regexp_extract_all(text, F.lit(PORT_NUMBER)).cast("array<int>")
+    minutes = (
+        log.where(F.col("log_date").isNotNull() & text.contains(LISTENING_PHRASE))
+        .select("site_id", "log_date", "log_text", F.posexplode_outer(ports).alias("nth", "port"))
+        .groupBy("site_id", F.window("log_date", "1 minute"))
+        .agg(
+            F.min("log_date").alias("first_at"),
+            F.max("log_date").alias("last_at"),
+            F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("line_count"),
+            F.collect_set("port").alias("listening_ports"),
+            F.collect_set(F.when(text.contains(SERVICE_PHRASE), F.col("port"))).alias("service"),
+        )
+    )
+
+    def all_ports(column: str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column))))
+
+    in_time = Window.partitionBy("site_id").orderBy("first_at")
+    continues = F.col("first_at") <= F.lag("last_at").over(in_time) + LONGEST_START_PAUSE
+    starts = (
+        minutes.withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_at")))
+        .withColumn("started_at", F.max("opened_at").over(in_time))
+        .groupBy("site_id", "started_at")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            all_ports("listening_ports").alias("listening_ports"),
+            all_ports("service").alias("service_ports"),
+        )
+    )
+
+    by_start = Window.partitionBy("site_id").orderBy("started_at")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    named = F.when(F.size("service_ports") > 0, F.col("service_ports"))
+    previous = F.last(named, ignorenulls=True).over(earlier)
+    return starts.withColumn("previous_service_ports", previous).withColumn(
+        "port_changed", F.coalesce(named != F.col("previous_service_ports"), F.lit(False))
+    )
+
+
 # Task queues
 
 
@@ -298,18 +354,22 @@ def health_report(
     output_dir = output_dir or scratch_dir(spark, "health_report")
 
     # The digests are written first, so that a damaged log file fails here and nowhere else.
-    digest_dir = scratch_dir(spark, "listening_digest")
+    digest_dir, is_log_open = scratch_dir(spark, "listening_digest"), False
     try:
         log = spark.read.parquet(f"{input_dir}/server_log.parquet")
         check_columns(log, "server_log", ["site_id", "log_date", "log_text"])
+        is_log_open = True
         site_digests(log).write.parquet(digest_dir)
-        digests = spark.read.parquet(digest_dir)
-        no_digest = NO_LISTENER_TEXT
     except (PySparkException, Py4JJavaError, ValueError) as error:
+        # Once the log is open, only a file that cannot be read is its fault; a failed write is not.
+        if is_log_open and "FAILED_READ_FILE" not in str(error):
+            raise
         logger.warning("Reporting without the server log: %s", error)
         digests = spark.createDataFrame([], "site_id bigint, digest string")
         reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
         no_digest = f"{UNREADABLE_LOG_TEXT} {reason}".splitlines()[0]
+    else:
+        digests, no_digest = spark.read.parquet(digest_dir), NO_LISTENER_TEXT
 
     sites = (
         system_rows.select("site_id")
@@ -454,6 +514,7 @@ def main(argv: list[str] | None = None) -> None:
         duplicate_guids,
         listening_digest,
         connection_port_check,
+        listening_port_changes,
         task_backlog,
         server_setup_section,
         site_triage,

@@ -1,5 +1,6 @@
 import csv
 import re
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -60,6 +61,7 @@ def listening_lines(data):
         health.task_backlog,
         health.server_setup_section,
         health.duplicate_guids,
+        health.listening_port_changes,
     ],
 )
 def test_sections_equal_their_sql(spark, dataset, job):
@@ -196,3 +198,34 @@ def test_an_unreadable_log_does_not_stop_the_report(spark, tmp_path, fault):
 
     assert set(report) == {"DWOrgDBVersion", "DWTasks"}
     assert report["DWOrgDBVersion"].info.startswith(health.UNREADABLE_LOG_TEXT)
+
+
+def test_a_failed_scratch_write_is_not_blamed_on_the_log(spark, awkward, tmp_path):
+    (tmp_path / "a file").touch()
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "a file"))
+
+    with pytest.raises(Exception, match="a file"):
+        health.health_report(session, awkward.dir, str(tmp_path / "report"))
+    assert not (tmp_path / "report").exists()
+
+
+def test_starts_and_port_changes(spark, tmp_path):
+    first = datetime(2026, 5, 1, 0, 0, 30)
+    lines = [
+        (0, "Service is listening on port 1433 and port 80"),
+        (60, "Admin listening on port 1434"),
+        (60, "Admin listening on port 1434"),
+        (120.000001, "Admin listening on a pipe"),
+        (500, "SERVICE IS LISTENING ON PORT 80, PORT 1433"),
+        (900, "Service is listening on port 80"),
+    ]
+    log = [(1, first + timedelta(seconds=seconds), None, text) for seconds, text in lines]
+    starts = health.listening_port_changes(spark, write_tables(tmp_path, server_log=log).dir)
+    assert [start[2:] for start in sorted(starts.collect())] == [
+        (3, [80, 1433, 1434], [80, 1433], None, False),
+        (1, [], [], [80, 1433], False),
+        (1, [80, 1433], [80, 1433], [80, 1433], False),
+        (1, [80], [80], [80, 1433], True),
+    ]
