@@ -4,20 +4,37 @@ No job touches its input. Each writes the changed tables, with all their columns
 own names, to a new snapshot below ``output_dir``. The snapshot is published as a whole or not at
 all, so a stopped run is simply started again. Without ``output_dir`` a job is a rehearsal whose
 snapshot goes to a scratch folder.
+
+A job reads each table as the store's earlier jobs left it, so changes add up in any order. A store
+belongs to one export: a job refuses a table whose input differs from the one the store changed.
 """
 
 import argparse
+import zlib
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinetry.operators.access import name_activity, rename_entries, user_lifecycle
 from cabinetry.operators.key_search import USER_TABLES, uid_rows
 from cabinetry.operators.storage import TRASH_RETENTION_DAYS
-from cabinetry.sources.snapshots import new_snapshot, scratch_dir
-from cabinetry.sources.tables import OWNERSHIP_TABLE, TABLE_KEY, is_system_table
+from cabinetry.sources.snapshots import (
+    current_table,
+    finished_steps,
+    new_snapshot,
+    published_snapshots,
+    scratch_dir,
+)
+from cabinetry.sources.tables import (
+    OWNERSHIP_TABLE,
+    SYSTEM_DATABASE,
+    SYSTEM_SCHEMA,
+    TABLE_KEY,
+    is_system_table,
+)
 
 ADMINISTRATOR_UID = 1
 REHEARSAL_UIDS = (20, 60)
@@ -31,6 +48,11 @@ ID_SALTS = 1024
 # Users
 
 
+def _purge_label(first_uid: int, last_uid: int, tables: Sequence[str]) -> str:
+    table_list = zlib.crc32(",".join(sorted(tables)).encode())
+    return f"purge_uid_range.{first_uid}.{last_uid}.{table_list:08x}"
+
+
 def purge_uid_range(
     spark: SparkSession,
     input_dir: str,
@@ -45,9 +67,9 @@ def purge_uid_range(
     """
     if first_uid is None or last_uid is None or first_uid > last_uid:
         raise ValueError(f"A purge needs both bounds, in order; got {first_uid} and {last_uid}")
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
+    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
+    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
+    system_rows = spark.read.parquet(current_table(spark, input_dir, output_dir, "system_rows"))
 
     in_range = F.col("uid").isNotNull() & F.col("uid").between(first_uid, last_uid)
     is_listed_link = is_system_table(*set(tables) - {"DWUser", "DWSystemUser"})
@@ -57,7 +79,8 @@ def purge_uid_range(
         "link_rows": links.where(~(in_range & is_listed_link)),
         "system_rows": system_rows.where(~(in_range & is_listed_system_row)),
     }
-    with new_snapshot(spark, output_dir, "purge_uid_range") as snapshot:
+    label = _purge_label(first_uid, last_uid, tables)
+    with new_snapshot(spark, output_dir, label, input_dir) as snapshot:
         for name, rows in survivors.items():
             rows.write.parquet(f"{snapshot}/{name}.parquet")
 
@@ -89,6 +112,12 @@ def rehearse_uid_purge(
     return purge_uid_range(spark, input_dir, scratch_dir(spark, "purge_uid_range"), *uids)
 
 
+def without_users(rows: DataFrame, is_user_table: Column, purged: DataFrame) -> DataFrame:
+    """Delete the ``purged`` uids from some rows; the others are copied without passing the join."""
+    at_risk = is_user_table & F.col("uid").isNotNull()
+    return rows.where(~at_risk).unionByName(rows.where(at_risk).join(purged, "uid", "left_anti"))
+
+
 def purge_inactive_accounts(
     spark: SparkSession,
     input_dir: str,
@@ -100,11 +129,11 @@ def purge_inactive_accounts(
     A login under any alias protects a user, even under a shared one. Returns the purged users
     with the number of rows and tables that each was deleted from.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
     output_dir = output_dir or scratch_dir(spark, "purge_inactive_accounts")
+    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
+    audit = spark.read.parquet(current_table(spark, input_dir, output_dir, "audit_log"))
+    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
+    system_rows = spark.read.parquet(current_table(spark, input_dir, output_dir, "system_rows"))
 
     deactivated = users.where(F.col("active") == 0)
     lifecycle = user_lifecycle(deactivated, name_activity(audit), rename_entries(audit))
@@ -121,14 +150,11 @@ def purge_inactive_accounts(
         ("link_rows", links, is_user_link),
         ("system_rows", system_rows, F.col("source_table") == "DWSystemUser"),
     ]
-    with new_snapshot(spark, output_dir, "purge_inactive_accounts") as snapshot:
+    with new_snapshot(spark, output_dir, "purge_inactive_accounts", input_dir) as snapshot:
         due.write.parquet(f"{snapshot}/purged_accounts.parquet")
         purged = spark.read.schema(due.schema).parquet(f"{snapshot}/purged_accounts.parquet")
         for name, rows, is_user_table in purged_parts:
-            # Rows that cannot be affected are copied without passing through the join.
-            at_risk = is_user_table & F.col("uid").isNotNull()
-            spared = rows.where(at_risk).join(purged, "uid", "left_anti")
-            rows.where(~at_risk).unionByName(spared).write.parquet(f"{snapshot}/{name}.parquet")
+            without_users(rows, is_user_table, purged).write.parquet(f"{snapshot}/{name}.parquet")
 
     footprints = (
         uid_rows(users, links.where(is_user_link), system_rows)
@@ -147,14 +173,15 @@ def clean_orphan_links(
     """Move links to deleted users, groups or roles from ``link_rows`` to ``orphan_links``.
 
     The missing ids are found first, from the id columns alone. They are usually few enough to be
-    broadcast, and the link rows are then sorted out without a shuffle. Returns these ids with
+    broadcast, and the link rows are then sorted out without a shuffle. The quarantine also keeps
+    what earlier runs on the store put there, under ``run_no``. Returns this run's missing ids with
     their number of rows per source table.
     """
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
     output_dir = output_dir or scratch_dir(spark, "clean_orphan_links")
+    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
+    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
+    groups = spark.read.parquet(current_table(spark, input_dir, output_dir, "group_defs"))
+    roles = spark.read.parquet(current_table(spark, input_dir, output_dir, "role_defs"))
 
     # A row's place in its file is the same in every read, and it tells even equal rows apart.
     salted = links.withColumn("salt", F.col("_metadata.row_index") % ID_SALTS)
@@ -184,14 +211,23 @@ def clean_orphan_links(
     missing_ids = F.array_compact(F.array("missing_uid", "missing_gid", "missing_rid"))
     is_orphan = F.coalesce("missing_uid", "missing_gid", "missing_rid").isNotNull()
 
-    with new_snapshot(spark, output_dir, "clean_orphan_links") as snapshot:
+    label = "clean_orphan_links"
+    earlier_runs = [run for run in published_snapshots(spark, output_dir) if run.label == label]
+    run_no = F.lit(len(earlier_runs) + 1)
+    orphans = checked.where(is_orphan).select(
+        *links.columns, missing_ids.alias("missing_ids"), run_no.alias("run_no")
+    )
+    if earlier_runs:
+        quarantine = spark.read.parquet(f"{earlier_runs[-1].path}/orphan_links.parquet")
+        orphans = orphans.unionByName(quarantine)
+    with new_snapshot(spark, output_dir, label, input_dir) as snapshot:
         kept = checked.where(~is_orphan).select(*links.columns)
         kept.write.parquet(f"{snapshot}/link_rows.parquet")
-        orphans = checked.where(is_orphan).select(*links.columns, missing_ids.alias("missing_ids"))
         orphans.write.parquet(f"{snapshot}/orphan_links.parquet")
 
     return (
         spark.read.parquet(f"{snapshot}/orphan_links.parquet")
+        .where(F.col("run_no") == run_no)
         .select(*TABLE_KEY, F.inline("missing_ids"))
         .groupBy(*TABLE_KEY, "id_column", "missing_id")
         .agg(F.count("*").alias("orphan_rows"))
@@ -211,12 +247,12 @@ def change_cabinet_owner(
 
     Rows are not merged: a cabinet that had two owners keeps two rows.
     """
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
     output_dir = output_dir or scratch_dir(spark, "change_cabinet_owner")
+    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
 
     is_ownership, owner = is_system_table(OWNERSHIP_TABLE), F.lit(owner_uid).cast("bigint")
     updated = links.withColumn("uid", F.when(is_ownership, owner).otherwise(F.col("uid")))
-    with new_snapshot(spark, output_dir, "change_cabinet_owner") as snapshot:
+    with new_snapshot(spark, output_dir, "change_cabinet_owner", input_dir) as snapshot:
         updated.write.parquet(f"{snapshot}/link_rows.parquet")
 
     return links.where(is_ownership).select(
@@ -234,8 +270,8 @@ def grant_cabinet_owner(
 
     Returns all ownership rows, with the new ones marked as ``added``.
     """
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
     output_dir = output_dir or scratch_dir(spark, "grant_cabinet_owner")
+    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
 
     ownership = links.where(is_system_table(OWNERSHIP_TABLE))
     new_rows = (
@@ -245,7 +281,7 @@ def grant_cabinet_owner(
         .where(F.col("own_rows") == 0)
         .select(*TABLE_KEY, "cabinet_id", F.lit(owner_uid).cast("bigint").alias("uid"))
     )
-    with new_snapshot(spark, output_dir, "grant_cabinet_owner") as snapshot:
+    with new_snapshot(spark, output_dir, "grant_cabinet_owner", input_dir) as snapshot:
         updated = links.unionByName(new_rows, allowMissingColumns=True)
         updated.write.parquet(f"{snapshot}/link_rows.parquet")
 
@@ -254,6 +290,24 @@ def grant_cabinet_owner(
     )
 
 
+def next_owners(ownership: DataFrame, users: DataFrame, owner_uid: int) -> DataFrame:
+    """Give the stale ownership rows to one user and merge them: cabinet_id, uid, row, stale_rows.
+
+    Of the rows that merge, one that was not stale supplies the other columns if there is any.
+    """
+    is_stale = ~(F.col("uid").eqNullSafe(owner_uid) | F.col("active").eqNullSafe(1))
+    return (
+        ownership.join(users.select("uid", "active"), "uid", "left")
+        .withColumn("is_stale", is_stale)
+        .withColumn("uid", F.when(F.col("is_stale"), owner_uid).otherwise(F.col("uid")))
+        .groupBy("cabinet_id", "uid")
+        .agg(
+            F.min(F.struct("is_stale", *ownership.columns)).alias("row"),
+            F.count_if("is_stale").alias("stale_rows"),
+        )
+    )
+
+
 def hand_over_cabinets(
     spark: SparkSession,
     input_dir: str,
@@ -265,26 +319,14 @@ def hand_over_cabinets(
     One row is left per cabinet and owner. Returns these, each 'kept' or 'added', with the number
     of stale rows that it replaces.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
     output_dir = output_dir or scratch_dir(spark, "hand_over_cabinets")
+    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
+    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
 
     is_ownership = is_system_table(OWNERSHIP_TABLE) & F.col("cabinet_id").isNotNull()
-    is_stale = ~(F.col("uid").eqNullSafe(owner_uid) | F.col("active").eqNullSafe(1))
-    # Of the rows that merge, one that was not stale supplies the other columns if there is any.
-    owners = (
-        links.where(is_ownership)
-        .join(users.select("uid", "active"), "uid", "left")
-        .withColumn("is_stale", is_stale)
-        .withColumn("uid", F.when(F.col("is_stale"), owner_uid).otherwise(F.col("uid")))
-        .groupBy("cabinet_id", "uid")
-        .agg(
-            F.min(F.struct("is_stale", *links.columns)).alias("row"),
-            F.count_if("is_stale").alias("stale_rows"),
-        )
-    )
+    owners = next_owners(links.where(is_ownership), users, owner_uid)
 
-    with new_snapshot(spark, output_dir, "hand_over_cabinets") as snapshot:
+    with new_snapshot(spark, output_dir, f"hand_over_cabinets.{owner_uid}", input_dir) as snapshot:
         owners.write.parquet(f"{snapshot}/cabinet_owners.parquet")
         owners = spark.read.parquet(f"{snapshot}/cabinet_owners.parquet")
         updated = links.where(~is_ownership).unionByName(owners.select("row.*").drop("is_stale"))
@@ -294,6 +336,82 @@ def hand_over_cabinets(
     return owners.select("cabinet_id", "uid", outcome.alias("outcome"), "stale_rows")
 
 
+# The whole clean-up
+
+
+def directory_cleanup_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    first_uid: int,
+    last_uid: int,
+    owner_uid: int = ADMINISTRATOR_UID,
+) -> DataFrame:
+    """Purge a range of users, then remove orphan links, then hand over cabinets, in one store.
+
+    A purged user's links outside the directory tables thus become orphans, and ownership rows
+    that were deleted are not handed over. A rerun continues after the last published step.
+    Returns, per source table, the rows at the start, those that each step took, and those left.
+    """
+    labels = [
+        _purge_label(first_uid, last_uid, USER_TABLES),
+        "clean_orphan_links",
+        f"hand_over_cabinets.{owner_uid}",
+    ]
+    finished = finished_steps(spark, output_dir, labels)
+    if finished < 1:
+        purge_uid_range(spark, input_dir, output_dir, first_uid, last_uid)
+    if finished < 2:
+        clean_orphan_links(spark, input_dir, output_dir)
+    if finished < 3:
+        hand_over_cabinets(spark, input_dir, output_dir, owner_uid)
+    steps = published_snapshots(spark, output_dir)[-3:]
+
+    # The rows of the three changing tables before each step, and after the last.
+    directory = [F.lit(SYSTEM_DATABASE), F.lit(SYSTEM_SCHEMA)]
+    states = []
+    for state_no, step in enumerate([*steps, None]):
+        links, users, system_rows = (
+            spark.read.parquet(current_table(spark, input_dir, output_dir, name, before=step))
+            for name in ("link_rows", "user_accounts", "system_rows")
+        )
+        system_users = system_rows.where(F.col("source_table") == "DWSystemUser")
+        states.append(
+            links.select(*TABLE_KEY)
+            .union(users.select(*directory, F.lit("DWUser")))
+            .union(system_users.select(*directory, "source_table"))
+            .withColumn("state_no", F.lit(state_no))
+        )
+
+    at_start, purged, cleaned, at_end = (F.count_if(F.col("state_no") == n) for n in range(4))
+    owners = spark.read.parquet(f"{steps[-1].path}/cabinet_owners.parquet")
+    handed_over = (
+        owners.select("row.*", "stale_rows")
+        .groupBy(*TABLE_KEY)
+        .agg(F.sum("stale_rows").alias("stale_rows"))
+    )
+    return (
+        reduce(DataFrame.unionByName, states)
+        .unionByName(handed_over, allowMissingColumns=True)
+        .groupBy(*TABLE_KEY)
+        .agg(
+            at_start.alias("rows_before"),
+            (at_start - purged).alias("rows_purged"),
+            (purged - cleaned).alias("rows_orphaned"),
+            F.coalesce(F.sum("stale_rows"), F.lit(0)).alias("rows_handed_over"),
+            (cleaned - at_end).alias("rows_merged"),
+            at_end.alias("rows_after"),
+        )
+    )
+
+
+def rehearse_directory_cleanup(
+    spark: SparkSession, input_dir: str, uids: tuple[int, int] = REHEARSAL_UIDS
+) -> DataFrame:
+    """Run `directory_cleanup_run` into a scratch folder, to see its counts first."""
+    return directory_cleanup_run(spark, input_dir, scratch_dir(spark, "directory_cleanup"), *uids)
+
+
 # Tasks and trash
 
 
@@ -301,11 +419,11 @@ def purge_retried_tasks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clear stuck queues by deleting every task that has been retried; return the queue left."""
-    tasks = spark.read.parquet(f"{input_dir}/task_queue.parquet")
     output_dir = output_dir or scratch_dir(spark, "purge_retried_tasks")
+    tasks = spark.read.parquet(current_table(spark, input_dir, output_dir, "task_queue"))
 
     survivors = tasks.where(F.col("trycount").isNull() | (F.col("trycount") <= 0))
-    with new_snapshot(spark, output_dir, "purge_retried_tasks") as snapshot:
+    with new_snapshot(spark, output_dir, "purge_retried_tasks", input_dir) as snapshot:
         survivors.write.parquet(f"{snapshot}/task_queue.parquet")
     return spark.read.parquet(f"{snapshot}/task_queue.parquet")
 
@@ -318,14 +436,14 @@ def expire_trash_bin(
     retention_days: int = TRASH_RETENTION_DAYS,
 ) -> DataFrame:
     """Delete documents whose time in the trash bin is over; return the space freed per cabinet."""
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
     output_dir = output_dir or scratch_dir(spark, "expire_trash_bin")
+    docs = spark.read.parquet(current_table(spark, input_dir, output_dir, "cabinet_docs"))
 
     expired_until = F.lit(run_time).cast("timestamp_ntz") - timedelta(days=retention_days)
     is_live = F.col("trashed_at").isNull()
     is_waiting = F.col("trashed_at") > expired_until
     is_expired = F.col("trashed_at") <= expired_until
-    with new_snapshot(spark, output_dir, "expire_trash_bin") as snapshot:
+    with new_snapshot(spark, output_dir, "expire_trash_bin", input_dir) as snapshot:
         docs.where(is_live | is_waiting).write.parquet(f"{snapshot}/cabinet_docs.parquet")
 
     size = F.coalesce("size_bytes", F.lit(0))
@@ -351,6 +469,11 @@ def main(argv: list[str] | None = None) -> None:
     by_range.add_argument("--last-uid", type=int, required=True)
     by_range.add_argument("--tables", nargs="+", default=USER_TABLES)
     by_range.set_defaults(job=purge_uid_range)
+    cleanup = jobs.add_parser("directory_cleanup_run", parents=[folders])
+    cleanup.add_argument("--first-uid", type=int, required=True)
+    cleanup.add_argument("--last-uid", type=int, required=True)
+    cleanup.add_argument("--owner-uid", type=int, required=True)
+    cleanup.set_defaults(job=directory_cleanup_run)
     inactive = jobs.add_parser("purge_inactive_accounts", parents=[folders])
     inactive.add_argument("--inactive-since", required=True, help="in UTC")
     inactive.set_defaults(job=purge_inactive_accounts)

@@ -1,13 +1,13 @@
-import shutil
+from collections import Counter
 from datetime import datetime
 
 import pytest
 
 from cabinetry.operators.key_search import USER_TABLES
 from cabinetry.plans import equivalent_sql, maintenance
-from cabinetry.sources.snapshots import published_snapshots
+from cabinetry.sources.snapshots import current_table, published_snapshots
 from tests import brute_force
-from tests.support import assert_rows, published, stopped_after_writing
+from tests.support import assert_rows, link, published, stopped_after_writing, write_tables
 
 PURGED_INPUTS = ("user_accounts", "link_rows", "system_rows")
 OWNERSHIP = ("dwsystem", "dbo", "DWFCProfileToUser")
@@ -95,10 +95,11 @@ def test_kept_and_orphaned_links_make_up_the_input(spark, awkward, tmp_path):
     kept = published(spark, tmp_path, "link_rows")
     orphans = published(spark, tmp_path, "orphan_links").select(*kept.columns)
     assert_rows(kept.union(orphans), awkward["link_rows"])
-    (cleaned,) = published_snapshots(spark, str(tmp_path))
-    for table in ("user_accounts", "group_defs", "role_defs"):
-        shutil.copy(f"{awkward.dir}/{table}.parquet", cleaned.path)
-    assert not orphans.isEmpty() and maintenance.clean_orphan_links(spark, cleaned.path).isEmpty()
+    assert not orphans.isEmpty()
+
+    assert maintenance.clean_orphan_links(spark, awkward.dir, str(tmp_path)).isEmpty()
+    quarantine = published(spark, tmp_path, "orphan_links").select(*kept.columns)
+    assert_rows(quarantine, orphans.collect())
 
 
 def test_changing_the_owner_touches_nothing_else(spark, awkward, tmp_path):
@@ -130,9 +131,7 @@ def test_a_second_hand_over_changes_nothing(spark, awkward, tmp_path):
     others = [row for row in awkward["link_rows"] if not is_ownership(row)]
     assert_rows([row for row in links if not is_ownership(row)], others)
 
-    (handed_over,) = published_snapshots(spark, str(tmp_path))
-    shutil.copy(f"{awkward.dir}/user_accounts.parquet", handed_over.path)
-    maintenance.hand_over_cabinets(spark, handed_over.path, str(tmp_path))
+    maintenance.hand_over_cabinets(spark, awkward.dir, str(tmp_path))
     assert_rows(published(spark, tmp_path, "link_rows"), links)
 
 
@@ -144,3 +143,61 @@ def test_trash_expires_on_the_last_instant_of_its_retention(spark, awkward, tmp_
     assert any(doc.trashed_at == limit for doc in docs)
     survivors = [doc for doc in docs if doc.trashed_at is None or doc.trashed_at > limit]
     assert_rows(published(spark, tmp_path, "cabinet_docs"), survivors)
+
+
+def cleaned_up(data):
+    """The report of a whole clean-up, and the link rows that it leaves, by their ids."""
+
+    def is_purged(table, row):
+        return row.uid in range(20, 61) and directory_table(table, row) in USER_TABLES
+
+    purged = {t: [row for row in data[t] if not is_purged(t, row)] for t in PURGED_INPUTS}
+    ids = [purged["user_accounts"], data["group_defs"], data["role_defs"]]
+    ids = [{None, *(row[0] for row in rows)} for rows in ids]
+    linked = [r for r in purged["link_rows"] if all(map(set.__contains__, ids, r[3:6]))]
+    owners = [r for r in linked if r[:3] == OWNERSHIP and r.cabinet_id is not None]
+    active = {1, *(user.uid for user in purged["user_accounts"] if user.active == 1)}
+    links = [(*r[:4], r.cabinet_id) for r in linked if r[:3] != OWNERSHIP or r.cabinet_id is None]
+    links += {(*OWNERSHIP, r.uid if r.uid in active else 1, r.cabinet_id) for r in owners}
+
+    def counted(tables, link_rows):
+        names = ["DWUser"] * len(tables["user_accounts"])
+        names += [r.source_table for r in tables["system_rows"] if r.source_table == "DWSystemUser"]
+        return Counter([row[:3] for row in link_rows] + [("dwsystem", "dbo", n) for n in names])
+
+    a = counted(data, data["link_rows"])
+    b, c, d = (counted(purged, rows) for rows in (purged["link_rows"], linked, links))
+    stale = Counter(row[:3] for row in owners if row.uid not in active)
+    return [(*k, a[k], a[k] - b[k], b[k] - c[k], stale[k], c[k] - d[k], d[k]) for k in a], links
+
+
+def test_a_clean_up_resumes_and_its_steps_add_up(spark, dataset, tmp_path):
+    with stopped_after_writing("cabinet_owners"):
+        maintenance.directory_cleanup_run(spark, dataset.dir, str(tmp_path), 20, 60)
+    report = maintenance.directory_cleanup_run(spark, dataset.dir, str(tmp_path), 20, 60)
+
+    expected_report, expected_links = cleaned_up(dataset)
+    assert len(published_snapshots(spark, str(tmp_path))) == 3
+    assert_rows(report, expected_report)
+    links = published(spark, tmp_path, "link_rows").drop("gid", "rid", "detail")
+    assert_rows(links, expected_links)
+
+
+def test_jobs_started_alone_bring_no_purged_row_back(spark, awkward, tmp_path):
+    maintenance.purge_uid_range(spark, awkward.dir, str(tmp_path), 20, 60)
+    maintenance.hand_over_cabinets(spark, awkward.dir, str(tmp_path))
+    maintenance.clean_orphan_links(spark, awkward.dir, str(tmp_path))
+
+    for table in ("user_accounts", "link_rows"):
+        rows = spark.read.parquet(current_table(spark, awkward.dir, str(tmp_path), table))
+        assert not rows.isEmpty() and rows.where(rows.uid.between(20, 60)).isEmpty()
+
+
+def test_a_store_refuses_another_export_even_in_the_same_place(spark, tmp_path):
+    def change_owner(cabinet_id):
+        data = write_tables(tmp_path / "in", link_rows=[link(OWNERSHIP[2], cabinet_id=cabinet_id)])
+        maintenance.change_cabinet_owner(spark, data.dir, str(tmp_path / "store"))
+
+    change_owner(1)
+    with pytest.raises(ValueError, match="another export"):
+        change_owner(2)

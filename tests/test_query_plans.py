@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabinetry.operators import access, audit_trail, configs, health, imports, key_search, storage
+from cabinetry.plans import maintenance
+from cabinetry.sources import snapshots
 
 
 def plan_of(result, capsys, mode="simple"):
@@ -104,3 +106,37 @@ def test_a_name_that_all_users_share_is_split_over_tasks(cluster_like, sample, c
 
     assert result.collect()[0][0] == 200_000
     assert "skew=true" in plan_of(result, capsys)
+
+
+def links_with_a_busy_uid(session, busy_uid):
+    uid = F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(busy_uid)
+    return session.range(50_000).select(uid.alias("uid"), F.xxhash64("id").alias("cabinet_id"))
+
+
+def test_a_purge_splits_the_links_of_a_busy_account(cluster_like, capsys):
+    purged = cluster_like.range(1, 2001, 1999).toDF("uid")
+    result = maintenance.without_users(links_with_a_busy_uid(cluster_like, 4), F.lit(True), purged)
+
+    assert len(result.collect()) == 49_999
+    assert "skew=true" in plan_of(result, capsys)
+
+
+@pytest.mark.parametrize("busy_uid", [1, None])
+def test_a_hand_over_splits_the_cabinets_of_one_owner_or_of_none(cluster_like, capsys, busy_uid):
+    users = cluster_like.range(10).toDF("uid").withColumn("active", F.lit(1))
+    result = maintenance.next_owners(links_with_a_busy_uid(cluster_like, busy_uid), users, 1)
+
+    assert len(result.collect()) == 50_000
+    assert "skew=true" in plan_of(result, capsys)
+
+
+def test_a_lookup_filters_the_stored_batches_before_it_shuffles_them(spark, tmp_path, capsys):
+    rows = spark.range(1000).withColumn("value", F.lit(1))
+    for batch_id in range(2):
+        snapshots.upsert(rows, batch_id, str(tmp_path), ["id"])
+
+    result = snapshots.current_rows(spark, str(tmp_path), ["id"], rows.schema, only=spark.range(3))
+
+    plan = plan_of(result, capsys)
+    assert plan.count("LeftSemi") == 2 and plan.rindex("Exchange hash") < plan.index("LeftSemi")
+    assert result.count() == 3
