@@ -4,10 +4,14 @@ The jobs work on the collected table of files, not on the hosts. They publish ne
 and path in a snapshot below ``output_dir``, for a deployment tool to ship along with the backups.
 A stopped run publishes nothing and is simply started again. Without ``output_dir`` they write to a
 scratch folder.
+
+Each config job also publishes the file table with its changes and backups, and the next job on the
+store starts from that. So edits add up and can be undone. A new scan of the fleet starts afresh.
 """
 
 import argparse
-from collections.abc import Callable, Mapping, Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -30,7 +34,10 @@ from cabinetry.operators.configs import (
 )
 from cabinetry.operators.health import SERVER_PATH, restore_statement
 from cabinetry.sources.snapshots import (
+    current_table,
+    finished_steps,
     insert_missing,
+    inserted_rows,
     new_snapshot,
     published_snapshots,
     scratch_dir,
@@ -128,32 +135,6 @@ def enforce_provider_flag(
     )
 
 
-def stage_run(results: DataFrame, job_name: str) -> DataFrame:
-    """Compute a patch run once, into a scratch table from which all its outputs are written.
-
-    The table has the job's log columns, new_bytes and, where a backup is due, original_bytes.
-    """
-    spark = results.sparkSession
-    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    staged = results.withColumn("run_time", F.lit(now).cast("timestamp_ntz")).select(
-        *StructType.fromDDL(RUN_LOG_SCHEMAS[job_name]).names,
-        "new_bytes",
-        F.when(F.col("backup_created"), F.col("file_bytes")).alias("original_bytes"),
-    )
-    work_dir = scratch_dir(spark, job_name)
-    staged.write.parquet(work_dir)
-    return spark.read.schema(staged.schema).parquet(work_dir)
-
-
-def new_backups(run: DataFrame) -> DataFrame:
-    """The backup files that a staged run creates, as rows of the file table."""
-    return run.where(F.col("backup_created")).select(
-        "host_name",
-        F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"),
-        F.col("original_bytes").alias("file_bytes"),
-    )
-
-
 def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
     """Count a run log's outcomes, per ``keys`` or in total."""
     patch, encoding = F.col("patch_status"), F.col("encoding_status")
@@ -170,12 +151,58 @@ def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def record_run(run: DataFrame, snapshot: str) -> None:
-    """Write a run's ``configs`` with their new bytes, its ``run_log`` and ``run_summary``."""
-    run.drop("original_bytes").write.parquet(f"{snapshot}/configs.parquet")
+def replace_configs(files: DataFrame, replacements: DataFrame) -> DataFrame:
+    """The file table with ``new_bytes`` in every row of the given configs.
+
+    Libraries make up most of the table's bytes; they are copied without passing the join.
+    """
+    is_config = F.lower("file_path").endswith(".config")
+    replaced = (
+        files.where(is_config)
+        .join(replacements.select(*FILE_KEY, "new_bytes"), FILE_KEY, "left")
+        .withColumn("file_bytes", F.coalesce("new_bytes", "file_bytes"))
+        .drop("new_bytes")
+    )
+    return files.where(~is_config).unionByName(replaced)
+
+
+def record_run(
+    files: DataFrame, results: DataFrame, job_name: str, store_dir: str, snapshot: str
+) -> DataFrame:
+    """Write all that a patch run leaves behind, and return its ``configs``.
+
+    That table has the job's log columns, new_bytes and, where a backup is due, original_bytes.
+    From it come the store's ``backups``, and then the new ``host_files``, ``run_log`` and
+    ``run_summary``.
+    """
+    spark = results.sparkSession
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    run = results.withColumn("run_time", F.lit(now).cast("timestamp_ntz")).select(
+        *StructType.fromDDL(RUN_LOG_SCHEMAS[job_name]).names,
+        "new_bytes",
+        F.when(F.col("backup_created"), F.col("file_bytes")).alias("original_bytes"),
+    )
+    run.write.parquet(f"{snapshot}/configs.parquet")
+    run = spark.read.schema(run.schema).parquet(f"{snapshot}/configs.parquet")
+
+    due = run.where(F.col("backup_created")).select(
+        "host_name",
+        F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"),
+        F.col("original_bytes").alias("file_bytes"),
+    )
+    insert_missing(due, f"{store_dir}/backups.parquet", FILE_KEY)
+    first_backups = inserted_rows(spark, f"{store_dir}/backups.parquet", due.schema)
+    backups = first_backups.join(due, FILE_KEY, "left_semi").select(*due.columns)
+
+    is_converted = F.col("encoding_status") == "Converted_ToUtf8NoBOM"
+    changed = run.where((F.col("patch_status") == "Patched") | is_converted)
+    fleet = replace_configs(files, changed).unionByName(backups, allowMissingColumns=True)
+    fleet.write.parquet(f"{snapshot}/host_files.parquet")
+
     log = run.drop("original_bytes", "new_bytes")
     log.write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_log.csv")
     run_log_summary(log).write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_summary.csv")
+    return run
 
 
 def enforce_config_timeouts(
@@ -192,15 +219,15 @@ def enforce_config_timeouts(
     them. Files with a byte-order mark become plain UTF-8. An unreadable or empty file is logged as
     an error and left as it is.
     """
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_config_timeouts")
+    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
+    files = spark.read.parquet(fleet_dir)
 
     configs = managed_configs(files, roots, library_name)
-    run = stage_run(enforce_settings(configs, desired), "timeouts")
+    results = enforce_settings(configs, desired)
 
-    insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
-    with new_snapshot(spark, output_dir, "timeouts") as snapshot:
-        record_run(run, snapshot)
+    with new_snapshot(spark, output_dir, "timeouts", input_dir) as snapshot:
+        run = record_run(files, results, "timeouts", output_dir, snapshot)
     return run.drop("run_time", "new_bytes", "original_bytes")
 
 
@@ -213,15 +240,15 @@ def enforce_timeouts_keep_encoding(
     desired: Mapping[str, str] = RECOMMENDED_ATTRIBUTES,
 ) -> DataFrame:
     """Like `enforce_config_timeouts`, but every file keeps its encoding and byte-order mark."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_timeouts_keep_encoding")
+    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
+    files = spark.read.parquet(fleet_dir)
 
     configs = managed_configs(files, roots, library_name)
-    run = stage_run(enforce_settings(configs, desired, convert_to_utf8=False), "timeouts")
+    results = enforce_settings(configs, desired, convert_to_utf8=False)
 
-    insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
-    with new_snapshot(spark, output_dir, "timeouts") as snapshot:
-        record_run(run, snapshot)
+    with new_snapshot(spark, output_dir, "timeouts", input_dir) as snapshot:
+        run = record_run(files, results, "timeouts", output_dir, snapshot)
 
     new_size = F.length("new_bytes").cast("bigint").alias("new_size_bytes")
     return run.select(*FILE_KEY, "patch_status", "encoding_status", new_size, "new_sha256")
@@ -241,16 +268,15 @@ def enforce_check_version(
 
     Backups, encodings and errors are handled as in `enforce_config_timeouts`.
     """
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "enforce_check_version")
+    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
+    files = spark.read.parquet(fleet_dir)
 
     configs = managed_configs(files, roots, library_name)
     results = enforce_provider_flag(configs, provider, value, convert_to_utf8)
-    run = stage_run(results, "check_version")
 
-    insert_missing(new_backups(run), f"{output_dir}/backups.parquet", FILE_KEY)
-    with new_snapshot(spark, output_dir, "check_version") as snapshot:
-        record_run(run, snapshot)
+    with new_snapshot(spark, output_dir, "check_version", input_dir) as snapshot:
+        run = record_run(files, results, "check_version", output_dir, snapshot)
     return run.drop("run_time", "new_bytes", "original_bytes")
 
 
@@ -267,69 +293,49 @@ def summarize_run_logs(spark: SparkSession, timeouts_log: str, check_version_log
     return run_log_summary(log, "job_name", "host_name")
 
 
-# Changing the stored fleet
+# Several jobs on one stored fleet
 
 
-def replace_configs(files: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The file table with ``new_bytes`` in every row of the given configs.
-
-    Libraries make up most of the table's bytes; they are copied without passing the join.
-    """
-    is_config = F.lower("file_path").endswith(".config")
-    replaced = (
-        files.where(is_config)
-        .join(replacements.select(*FILE_KEY, "new_bytes"), FILE_KEY, "left")
-        .withColumn("file_bytes", F.coalesce("new_bytes", "file_bytes"))
-        .drop("new_bytes")
-    )
-    return files.where(~is_config).unionByName(replaced)
-
-
-def rollout_step(
+def config_full_rollout(
     spark: SparkSession,
     input_dir: str,
-    store_dir: str,
-    job_name: str,
-    enforce: Callable[[DataFrame], DataFrame],
-) -> str:
-    """Publish the file table with one job's new contents and backups, unless that is done already.
-
-    Returns the snapshot, which also holds the job's run log.
-    """
-    label = f"rollout_{job_name}"
-    for finished in published_snapshots(spark, store_dir):
-        if finished.label == label:
-            return finished.path
-
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
-    run = stage_run(enforce(managed_configs(files)), job_name)
-    is_converted = F.col("encoding_status") == "Converted_ToUtf8NoBOM"
-    changed = run.where((F.col("patch_status") == "Patched") | is_converted)
-    fleet = replace_configs(files, changed).unionByName(new_backups(run), allowMissingColumns=True)
-
-    with new_snapshot(spark, store_dir, label) as snapshot:
-        fleet.write.parquet(f"{snapshot}/host_files.parquet")
-        record_run(run, snapshot)
-    return snapshot
-
-
-def config_full_rollout(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    output_dir: str | None = None,
+    roots: Sequence[str] = INSTALL_ROOTS,
+    library_name: str = LIBRARY_NAME,
+    desired: Mapping[str, str] = RECOMMENDED_ATTRIBUTES,
+    provider: str = "SqlClient",
+    value: str = "false",
 ) -> DataFrame:
-    """Apply the timeouts and then switch off the version check, in one stored copy of the fleet.
+    """Apply the timeouts and then set the version check, in one stored copy of the fleet.
 
     Each step publishes the whole file table, with new contents and new backups, together with
-    its run log. A store holds one rollout: a rerun continues after the last published step.
-    Returns both statuses of each config and the hashes of its final bytes and of its backup.
+    its run log. A rerun with the same input and settings continues after the last published step;
+    with others it is a new rollout. Returns both statuses of each config and the hashes of its
+    final bytes and of the backup that a restore would use.
     """
     output_dir = output_dir or scratch_dir(spark, "config_full_rollout")
-
-    halfway = rollout_step(spark, input_dir, output_dir, "timeouts", enforce_settings)
-    finished = rollout_step(spark, halfway, output_dir, "check_version", enforce_provider_flag)
-
+    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
+
+    steps = {
+        "timeouts": lambda configs: enforce_settings(configs, desired),
+        "check_version": lambda configs: enforce_provider_flag(configs, provider, value),
+    }
+    settings = repr([list(roots), library_name, dict(desired), provider, value])
+    labels = [f"rollout_{job_name}.{zlib.crc32(settings.encode()):08x}" for job_name in steps]
+    is_new_scan = fleet_dir == f"{input_dir}/host_files.parquet"
+    steps_done = 0 if is_new_scan else finished_steps(spark, output_dir, labels)
+
+    for label, job_name in list(zip(labels, steps))[steps_done:]:
+        files = spark.read.parquet(fleet_dir)
+        results = steps[job_name](managed_configs(files, roots, library_name))
+        with new_snapshot(spark, output_dir, label, input_dir) as snapshot:
+            record_run(files, results, job_name, output_dir, snapshot)
+        fleet_dir = f"{snapshot}/host_files.parquet"
+
+    halfway, finished = (step.path for step in published_snapshots(spark, output_dir)[-2:])
     first = spark.read.parquet(f"{halfway}/configs.parquet")
     second = spark.read.parquet(f"{finished}/configs.parquet")
-    fleet = managed_configs(spark.read.parquet(f"{finished}/host_files.parquet")).select(
+    fleet = managed_configs(spark.read.parquet(fleet_dir), roots, library_name).select(
         *FILE_KEY,
         F.sha2("file_bytes", 256).alias("new_sha256"),
         F.sha2("backup_bytes", 256).alias("backup_sha256"),
@@ -359,10 +365,12 @@ def restore_configs_from_backup(
 ) -> DataFrame:
     """Publish the file table with every managed config rolled back to the bytes of its backup.
 
-    The backups stay. Returns each config's status and the hash of the bytes that it ends with.
+    These are the scan's own backups and those that the store's jobs made. The backups stay.
+    Returns each config's status and the hash of the bytes that it ends with.
     """
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
     output_dir = output_dir or scratch_dir(spark, "restore_configs_from_backup")
+    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
+    files = spark.read.parquet(fleet_dir)
 
     status = (
         F.when(~F.col("has_backup"), "NoBackup")
@@ -377,7 +385,7 @@ def restore_configs_from_backup(
         F.when(status == "Restored", F.col("backup_bytes")).alias("new_bytes"),
     )
 
-    with new_snapshot(spark, output_dir, "restore") as snapshot:
+    with new_snapshot(spark, output_dir, "restore", input_dir) as snapshot:
         outcomes.write.parquet(f"{snapshot}/configs.parquet")
         stored = spark.read.parquet(f"{snapshot}/configs.parquet")
         restored = stored.where(F.col("restore_status") == "Restored")
@@ -385,6 +393,36 @@ def restore_configs_from_backup(
     return stored.drop("new_bytes")
 
 
+def undo_config_jobs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Try the way back before a change is shipped: run both config jobs, and then the restore.
+
+    Returns the hash of each config as scanned, patched and restored, and whether it is back at its
+    scanned bytes. A config that already had a backup returns to that one, which may be older.
+    """
+    output_dir = output_dir or scratch_dir(spark, "undo_config_jobs")
+    scanned = managed_configs(spark.read.parquet(f"{input_dir}/host_files.parquet"))
+
+    enforce_config_timeouts(spark, input_dir, output_dir)
+    patched = enforce_check_version(spark, input_dir, output_dir)
+    restored = restore_configs_from_backup(spark, input_dir, output_dir)
+
+    return (
+        scanned.select(*FILE_KEY, F.sha2("file_bytes", 256).alias("input_sha256"))
+        .join(patched.withColumnRenamed("new_sha256", "patched_sha256"), FILE_KEY)
+        .join(restored.withColumnRenamed("new_sha256", "restored_sha256"), FILE_KEY)
+        .select(
+            *FILE_KEY,
+            "input_sha256",
+            "patched_sha256",
+            "restored_sha256",
+            "restore_status",
+            F.col("restored_sha256").eqNullSafe(F.col("input_sha256")).alias("is_original"),
+        )
+    )
+
+
 # Database servers
 
 
@@ -402,8 +440,8 @@ def migrate_database_servers(
     """
     if not old_ending or set(old_ending + new_ending) & set("<>&"):
         raise ValueError("The old ending must not be empty, and neither may hold '<', '>' or '&'")
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
     output_dir = output_dir or scratch_dir(spark, "migrate_database_servers")
+    settings = spark.read.parquet(current_table(spark, input_dir, output_dir, "system_settings"))
     key = ["site_id", "guid"]
 
     # The parser's offsets count bytes. Replacing from the end keeps the earlier ones valid.
@@ -432,7 +470,7 @@ def migrate_database_servers(
         )
     )
 
-    with new_snapshot(spark, output_dir, "migrate_database_servers") as snapshot:
+    with new_snapshot(spark, output_dir, "migrate_database_servers", input_dir) as snapshot:
         planned.write.parquet(f"{snapshot}/changes.parquet")
         changes = spark.read.parquet(f"{snapshot}/changes.parquet")
 
@@ -457,27 +495,30 @@ def main(argv: list[str] | None = None) -> None:
     discovery = argparse.ArgumentParser(add_help=False, parents=[folders])
     discovery.add_argument("--roots", nargs="+", default=INSTALL_ROOTS)
     discovery.add_argument("--library-name", default=LIBRARY_NAME)
+    attributes = argparse.ArgumentParser(add_help=False, parents=[discovery])
+    attributes.add_argument(
+        "--attribute",
+        dest="desired",
+        action="append",
+        nargs=2,
+        metavar=("NAME", "VALUE"),
+        help="replaces the recommended attributes; may be repeated",
+    )
     parser = argparse.ArgumentParser(description="Change settings across the fleet.")
     jobs = parser.add_subparsers(required=True)
 
     for job in (enforce_config_timeouts, enforce_timeouts_keep_encoding):
-        timeouts = jobs.add_parser(job.__name__, parents=[discovery])
-        timeouts.add_argument(
-            "--attribute",
-            dest="desired",
-            action="append",
-            nargs=2,
-            metavar=("NAME", "VALUE"),
-            help="replaces the recommended attributes; may be repeated",
-        )
-        timeouts.set_defaults(job=job)
+        jobs.add_parser(job.__name__, parents=[attributes]).set_defaults(job=job)
     flag = jobs.add_parser("enforce_check_version", parents=[discovery])
     flag.add_argument("--provider", required=True, help=" or ".join(PROVIDERS))
     flag.add_argument("--value", required=True, type=str.lower, choices=["true", "false"])
     flag.add_argument("--keep-encoding", dest="convert_to_utf8", action="store_false")
     flag.set_defaults(job=enforce_check_version)
-    rollout = jobs.add_parser("config_full_rollout", parents=[folders])
+    rollout = jobs.add_parser("config_full_rollout", parents=[attributes])
+    rollout.add_argument("--provider", default="SqlClient", help=" or ".join(PROVIDERS))
+    rollout.add_argument("--value", default="false", type=str.lower, choices=["true", "false"])
     rollout.set_defaults(job=config_full_rollout)
+    jobs.add_parser("undo_config_jobs", parents=[folders]).set_defaults(job=undo_config_jobs)
     restore = jobs.add_parser("restore_configs_from_backup", parents=[discovery])
     restore.set_defaults(job=restore_configs_from_backup)
     migrate = jobs.add_parser("migrate_database_servers", parents=[folders])
@@ -497,6 +538,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(job.__name__).getOrCreate()
     if job is summarize_run_logs:
         job(spark, **options).write.parquet(output_dir)
+    elif job is undo_config_jobs:
+        outcomes = job(spark, output_dir=output_dir, **options)
+        outcomes.groupBy("restore_status", "is_original").count().show()
     else:
         job(spark, output_dir=output_dir, **options)
 

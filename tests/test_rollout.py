@@ -66,7 +66,7 @@ def test_keeping_the_encoding(spark, dataset):
 
 def test_the_first_backup_survives_a_stop_and_a_changed_file(spark, tmp_path):
     store = str(tmp_path / "store")
-    with stopped_after_writing("configs.parquet"):
+    with stopped_after_writing("host_files.parquet"):
         rollout.enforce_config_timeouts(spark, one_config(tmp_path / "a", b"first"), store)
     assert published_snapshots(spark, store) == []
 
@@ -74,6 +74,7 @@ def test_the_first_backup_survives_a_stop_and_a_changed_file(spark, tmp_path):
 
     backups = spark.read.parquet(f"{store}/backups.parquet").drop("load_id")
     assert_rows(backups, [("host", f"{LIBRARY}.config.bak", b"first")])
+    assert backups.subtract(published(spark, store, "host_files")).isEmpty()
 
 
 def test_the_command_takes_roots_library_and_attributes(spark, tmp_path):
@@ -123,9 +124,10 @@ def expected_run_summary(data):
 
 
 def test_summarizing_both_csv_logs(spark, awkward, tmp_path):
-    rollout.enforce_config_timeouts(spark, awkward.dir, str(tmp_path))
-    rollout.enforce_check_version(spark, awkward.dir, str(tmp_path))
-    logs = [f"{run.path}/run_log.csv" for run in published_snapshots(spark, str(tmp_path))]
+    stores = [f"{tmp_path}/timeouts", f"{tmp_path}/check_version"]
+    rollout.enforce_config_timeouts(spark, awkward.dir, stores[0])
+    rollout.enforce_check_version(spark, awkward.dir, stores[1])
+    logs = [f"{published_snapshots(spark, store)[0].path}/run_log.csv" for store in stores]
     assert_rows(rollout.summarize_run_logs(spark, *logs), expected_run_summary(awkward))
 
 
@@ -175,6 +177,50 @@ def test_a_rollout_can_be_undone(spark, tmp_path):
     assert_rows(report, [("host", f"{LIBRARY}.config", "Restored", sha256(original))])
 
 
+def test_a_used_store_rolls_out_a_new_scan_and_new_settings(spark, tmp_path):
+    def roll_out(input_dir, value):
+        store = str(tmp_path / "store")
+        report = rollout.config_full_rollout(spark, input_dir, store, desired={"a": value})
+        return report.first().new_sha256
+
+    first_scan = one_config(tmp_path / "in", b"<dataSettings a='0' old='1'/>")
+    assert roll_out(first_scan, "1") == sha256(b"<dataSettings a='1' old='1'/>")
+    second_scan = one_config(tmp_path / "in", b"<dataSettings a='0' new='1'/>")
+    assert roll_out(second_scan, "1") == sha256(b"<dataSettings a='1' new='1'/>")
+    assert roll_out(second_scan, "2") == sha256(b"<dataSettings a='2' new='1'/>")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        rollout.enforce_config_timeouts,
+        rollout.enforce_timeouts_keep_encoding,
+        rollout.enforce_check_version,
+    ],
+)
+def test_any_single_job_can_be_undone(spark, tmp_path, job):
+    original = "\ufeff<dataSettings><dataProvider name='SqlClient' checkVersion='1'>".encode()
+    input_dir = one_config(tmp_path / "in", original)
+    job(spark, input_dir, str(tmp_path))
+
+    report = rollout.restore_configs_from_backup(spark, input_dir, str(tmp_path))
+
+    assert_rows(report, [("host", f"{LIBRARY}.config", "Restored", sha256(original))])
+
+
+def test_separate_jobs_add_up_and_are_undone_together(spark, dataset):
+    scanned, patched, expected = fleet(dataset), fleet(dataset), []
+    expected_rollout(patched)
+    for config, backup in managed(patched).items():
+        saved = patched.get(backup)
+        status = "Unchanged" if saved == patched[config] else "Restored"
+        if saved is None:
+            saved, status = patched[config], "Error" if backup else "NoBackup"
+        hashes = map(sha256, (scanned[config], patched[config], saved))
+        expected.append((*config, *hashes, status, saved == scanned[config]))
+    assert_rows(rollout.undo_config_jobs(spark, dataset.dir), expected)
+
+
 def test_restoring_changes_only_the_managed_configs(spark, dataset, tmp_path):
     report = rollout.restore_configs_from_backup(spark, dataset.dir, str(tmp_path))
 
