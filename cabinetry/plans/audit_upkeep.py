@@ -5,8 +5,15 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinetry.operators.access import merge_activity, name_activity, rename_entries, user_lifecycle
+from cabinetry.operators.access import (
+    ALIAS_LENGTH,
+    merge_activity,
+    name_activity,
+    rename_entries,
+    user_lifecycle,
+)
 from cabinetry.sources.snapshots import (
+    IS_DELETED,
     current_rows,
     new_snapshot,
     published_snapshots,
@@ -88,32 +95,70 @@ def merge_lifecycle_batch(
     """Bring the stored account lifecycle up to date with one batch of audit events.
 
     Earlier events are never read again. Their summary is kept per name and not only per user,
-    because a later rename can hand a name's past to a user. That summary is published last, under
-    the batch's name, and so doubles as the record of applied batches: a stopped merge is redone,
-    and a finished one is skipped. Returns the stored table.
+    because a later rename can hand a name's past to a user. Only the names that the batch changes
+    are written, and only their users are recomputed, along with users who were added, renamed or
+    purged since the last batch.
+
+    Every batch is merged, even under a name seen before: it may bring late rows, and repeated
+    events change nothing. It is recorded under ``batches`` last, so a stopped merge is redone.
+    Returns the stored table.
     """
-    spark, table_dir = batch.sparkSession, f"{store_dir}/account_lifecycle"
-    applied = published_snapshots(spark, f"{store_dir}/batches")
-    if any(snapshot.label == batch_name for snapshot in applied):
-        return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)
-
-    names, renames = name_activity(batch), rename_entries(batch).select("old_key", "new_key")
-    if applied:
-        earlier_names = spark.read.schema(names.schema).parquet(f"{applied[-1].path}/names")
-        earlier_renames = spark.read.schema(renames.schema).parquet(f"{applied[-1].path}/renames")
-        names = merge_activity(names.unionByName(earlier_names), "name_key")
-        renames = renames.unionByName(earlier_renames)
-
-    batch_id = len(applied)
-    with new_snapshot(spark, f"{store_dir}/batches", batch_name) as snapshot:
-        names.write.parquet(f"{snapshot}/names")
-        renames.distinct().write.parquet(f"{snapshot}/renames")
-        names = spark.read.schema(names.schema).parquet(f"{snapshot}/names")
-        renames = spark.read.schema(renames.schema).parquet(f"{snapshot}/renames")
-
-        lifecycle = user_lifecycle(users, names, renames)
-        before = current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA, before_batch=batch_id)
-        upsert(lifecycle.subtract(before), batch_id, table_dir, ["uid"])
+    spark, log_dir = batch.sparkSession, f"{store_dir}/batches"
+    names_dir, renames_dir, accounts_dir, table_dir = (
+        f"{store_dir}/{table}" for table in ("names", "renames", "accounts", "account_lifecycle")
+    )
+    name_key, rename_key = ["name_key"], ["old_key", "new_key"]
+    own_names = ["user_name", "email", "shortname"]
+    batch_id = len(published_snapshots(spark, log_dir))
+
+    with new_snapshot(spark, log_dir, batch_name) as record:
+        activity = name_activity(batch)
+        activity.write.parquet(f"{record}/names")
+        arrived = spark.read.schema(activity.schema).parquet(f"{record}/names")
+        earlier = current_rows(
+            spark, names_dir, name_key, activity.schema, batch_id, only=arrived.select("name_key")
+        )
+        merged = merge_activity(arrived.unionByName(earlier), "name_key")
+        changed_names = upsert(merged.subtract(earlier), batch_id, names_dir, name_key)
+
+        steps = rename_entries(batch).select(*rename_key).dropna().distinct()
+        new_steps = upsert(steps, batch_id, renames_dir, rename_key)
+
+        accounts = users.select("uid", F.xxhash64(F.to_json(F.array(*own_names))).alias("names"))
+        known = current_rows(spark, accounts_dir, ["uid"], accounts.schema, batch_id)
+        differences = (
+            accounts.join(known.withColumnRenamed("names", "known_names"), "uid", "full")
+            .where(~F.col("names").eqNullSafe(F.col("known_names")))
+            .select("uid", "names", F.col("names").isNull().alias(IS_DELETED))
+        )
+        changed_accounts = upsert(differences, batch_id, accounts_dir, ["uid"])
+
+        # A changed name concerns those who have it, and those whose name directly followed it.
+        given_up = changed_names.select(F.col("name_key").alias("old_key"))
+        followed = current_rows(spark, renames_dir, rename_key, steps.schema, only=given_up)
+        concerned = changed_names.select("name_key").union(
+            followed.unionByName(new_steps).select("new_key")
+        )
+        spellings = [F.substring(name, 1, ALIAS_LENGTH) for name in own_names] + ["user_name"]
+        aliases = F.explode(F.array(*[F.lower(F.rtrim(name)) for name in spellings]))
+        touched = (
+            users.select("uid", aliases.alias("name_key"))
+            .join(concerned, "name_key", "left_semi")
+            .select("uid")
+            .union(changed_accounts.select("uid"))
+            .distinct()
+            .join(users.select("uid", *own_names), "uid", "left")
+        )
+        touched.write.parquet(f"{record}/users")
+        touched = spark.read.schema(touched.schema).parquet(f"{record}/users")
+
+        taken = touched.select(F.lower(F.rtrim("user_name")).alias("new_key"))
+        renames = current_rows(spark, renames_dir, rename_key, steps.schema, only=taken)
+        needed = touched.select(aliases.alias("name_key")).union(renames.select("old_key"))
+        names = current_rows(spark, names_dir, name_key, activity.schema, only=needed.distinct())
+        lifecycle = user_lifecycle(touched, names, renames).withColumn(IS_DELETED, F.lit(False))
+        changes = touched.select("uid").join(lifecycle, "uid", "left").fillna({IS_DELETED: True})
+        upsert(changes, batch_id, table_dir, ["uid"])
     return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)
 
 

@@ -49,7 +49,7 @@ def test_batches_in_any_order_with_stops_and_replays_give_the_full_result(spark,
 
     assert_rows(merge(2), expected_lifecycles(awkward))
     applied = published_snapshots(spark, f"{tmp_path}/batches")
-    assert [batch.label for batch in applied] == ["part-2", "part-1", "part-0"]
+    assert [batch.label for batch in applied] == ["part-2", "part-1", "part-0", "part-2"]
 
 
 def test_a_later_rename_credits_earlier_events_without_reading_them(spark, tmp_path):
@@ -67,3 +67,28 @@ def test_a_later_rename_credits_earlier_events_without_reading_them(spark, tmp_p
         merge("february", (2, 2, 1, None, None, None, rename_xml("old", "new"))),
         [(1, login_time, None, None, None, None)],
     )
+
+
+def test_a_merge_writes_only_what_changed_and_misses_no_change(spark, tmp_path):
+    users = [(uid, f"login{uid}", f"name{uid}") for uid in range(20)]
+    january = [(uid, 2, 3, f"login{uid}", None, datetime(2026, 1, 5)) for uid in range(21)]
+    late_login = (99, 2, 3, "LOGIN7", None, datetime(2026, 1, 30))
+    changed_users = [*users[:3], (4, "other", "name4"), *users[5:], (20, "login20")]
+
+    def merge(number, accounts, events):
+        data = write_tables(tmp_path / f"in{number}", user_accounts=accounts, audit_log=events)
+        tables = [f"{data.dir}/{name}.parquet" for name in ("user_accounts", "audit_log")]
+        stored = audit_upkeep.merge_lifecycle_batch(
+            *map(spark.read.parquet, tables), "2026-01", f"{tmp_path}/store"
+        )
+        assert_rows(stored, expected_lifecycles(data))
+
+    def keys_written(table):
+        newest = published_snapshots(spark, f"{tmp_path}/store/{table}")[-1]
+        return sorted(row[0] for row in spark.read.parquet(newest.path).collect())
+
+    merge(1, users, january)
+    merge(2, users, [*january, late_login])
+    assert (keys_written("names"), keys_written("account_lifecycle")) == (["login7"], [7])
+    merge(3, changed_users, [*january, late_login])
+    assert (keys_written("names"), keys_written("account_lifecycle")) == ([], [3, 4, 20])
