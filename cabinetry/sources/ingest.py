@@ -1,12 +1,13 @@
 """Load raw deliveries into tables: CSV exports of the audit log and folders collected from hosts.
 
-Both loads can be repeated, also after a stop, without adding anything twice.
+Both loads can be repeated, also after a stop, without adding anything twice. Neither stops at a
+damaged record or an unreadable folder; they are listed in tables of their own.
 """
 
 import argparse
 import itertools
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -15,11 +16,21 @@ from pyspark.sql import functions as F
 
 from cabinetry.functions.xml_fragments import xml_elements
 from cabinetry.operators.configs import FILE_KEY, INSTALL_ROOTS, LIBRARY_NAME, library_files
-from cabinetry.sources.snapshots import insert_missing, new_snapshot, scratch_dir
+from cabinetry.sources.snapshots import (
+    hadoop_path,
+    insert_missing,
+    inserted_rows,
+    new_snapshot,
+    scratch_dir,
+)
 from cabinetry.sources.tables import SCHEMAS
 
 # A task lists at most so many folders below each of its starting points and hands the rest on.
 FOLDERS_PER_WALK = 1000
+ENTRY = pa.struct([(name, pa.string()) for name in ("relative_path", "kind", "error")])
+
+# Turns a URI into a file system and the path in it, on an executor.
+Connect = Callable[[str], tuple[FileSystem, str]]
 
 
 def audit_verdicts(exports: DataFrame) -> DataFrame:
@@ -43,29 +54,51 @@ def load_audit_exports(
 ) -> DataFrame:
     """Add the events of CSV exports to ``audit_log``, by date, or to ``audit_quarantine``.
 
-    Events that are already stored are skipped. A file that does not fit the schema stops the load
+    Events that are already stored are skipped. A record without an id, or whose cells do not fit
+    the schema, goes to ``damaged_records`` as text. Only a file with another header stops the load,
     before anything is added. ``line_separator`` must be the one between the records; guessing it
     would alter line breaks inside cells. Returns the verdict of every event stored so far.
     """
-    exports = spark.read.csv(
+    records = spark.read.csv(
         export_dir,
-        schema=SCHEMAS["audit_log"],
+        schema=f"{SCHEMAS['audit_log']}, damaged_text string",
+        columnNameOfCorruptRecord="damaged_text",
         header=True,
         enforceSchema=False,
         escape='"',
         multiLine=True,
         lineSep=line_separator,
-        mode="FAILFAST",
+    )
+    clean_dir = f"{output_dir}/audit_log.parquet"
+    quarantine_dir = f"{output_dir}/audit_quarantine.parquet"
+
+    cells = F.struct(*records.drop("damaged_text").columns)
+    is_damaged = F.col("damaged_text").isNotNull() | F.col("event_id").isNull()
+    damage = F.struct(
+        F.col("_metadata.file_path").alias("export_file"),
+        F.coalesce("damaged_text", F.to_csv(cells)).alias("record_text"),
+    )
+    stored_ids = (
+        inserted_rows(spark, clean_dir, "event_id bigint")
+        .select("event_id")
+        .union(inserted_rows(spark, quarantine_dir, "event_id bigint").select("event_id"))
+    )
+    unseen = (
+        records.withColumn("damage", F.when(is_damaged, damage))
+        .withColumn("event_id", F.when(~is_damaged, F.col("event_id")))
+        .drop("damaged_text")
+        .join(stored_ids, "event_id", "left_anti")
     )
     work_dir = scratch_dir(spark, "load_audit_exports")
-    audit_verdicts(exports).write.parquet(work_dir)
-    events = spark.read.parquet(work_dir)
+    audit_verdicts(unseen).write.parquet(work_dir)
+    checked = spark.read.parquet(work_dir)
 
-    clean_dir = f"{output_dir}/audit_log.parquet"
+    damaged = checked.where(F.col("damage").isNotNull()).select("damage.*")
+    insert_missing(damaged, f"{output_dir}/damaged_records.parquet", damaged.columns)
+    events = checked.where(F.col("damage").isNull()).drop("damage")
     clean = events.where(F.col("verdict") == "ok").drop("verdict")
     dated = clean.withColumn("log_date", F.to_date("logged_at"))
     insert_missing(dated, clean_dir, ["event_id"], partition_by="log_date")
-    quarantine_dir = f"{output_dir}/audit_quarantine.parquet"
     insert_missing(events.where(F.col("verdict") != "ok"), quarantine_dir, ["event_id"])
 
     loaded = spark.read.schema(clean.schema).parquet(clean_dir).withColumn("verdict", F.lit("ok"))
@@ -77,8 +110,12 @@ def load_audit_exports(
     )
 
 
-def list_collected_files(spark: SparkSession, tree_uri: str, roots: Sequence[str]) -> DataFrame:
-    """List the files in and above the roots of a tree laid out as ``host/drive letter/folders``.
+def walk_collected_tree(
+    spark: SparkSession, tree_uri: str, roots: Sequence[str], connect: Connect
+) -> DataFrame:
+    """List what is in and above the roots of a tree laid out as ``host/drive letter/folders``.
+
+    An entry's ``kind`` is 'file', 'folder', or 'skipped' for a folder whose listing gave ``error``.
 
     Spark's own listing gathers all paths on the driver, and it skips empty files and names that
     start with '_'. Here the executors walk the tree. What one walk does not finish is spread over
@@ -91,42 +128,84 @@ def list_collected_files(spark: SparkSession, tree_uri: str, roots: Sequence[str
         return any(f"{r}/".startswith(on_host) or on_host.startswith(f"{r}/") for r in root_paths)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(tree_uri)
-        for batch in batches:
-            for start in batch["relative_path"].to_pylist():
-                files, folders = [], deque([start])
-                for _ in range(FOLDERS_PER_WALK):
-                    selector = FileSelector(f"{base}/{folders.popleft()}")
-                    for entry in file_system.get_file_info(selector):
-                        relative_path = entry.path[len(base) + 1 :]
-                        if entry.type == FileType.File:
-                            files.append(relative_path)
-                        elif entry.type == FileType.Directory and leads_to_root(relative_path):
-                            folders.append(relative_path)
-                    if not folders:
-                        break
-                paths = pa.array([*files, *folders], pa.string())
-                is_folder = pa.array([False] * len(files) + [True] * len(folders), pa.bool_())
-                yield pa.record_batch({"relative_path": paths, "is_folder": is_folder})
-
-    work_dir = scratch_dir(spark, "list_collected_files")
-    schema = "relative_path string, is_folder boolean"
+        file_system, base = connect(tree_uri)
+        for start in (path for batch in batches for path in batch["relative_path"].to_pylist()):
+            entries, folders = [], deque([start])
+            for _ in range(FOLDERS_PER_WALK):
+                folder = folders.popleft()
+                try:
+                    children = file_system.get_file_info(FileSelector(f"{base}/{folder}"))
+                    entries.append((folder, "folder", None))
+                except OSError as error:
+                    # Without the tree itself, the scan would publish an empty fleet.
+                    if not folder:
+                        raise
+                    children = []
+                    entries.append((folder, "skipped", str(error)))
+                for child in children:
+                    relative_path = child.path[len(base) + 1 :]
+                    if child.type == FileType.File:
+                        entries.append((relative_path, "file", None))
+                    elif child.type == FileType.Directory and leads_to_root(relative_path):
+                        folders.append(relative_path)
+                if not folders:
+                    break
+            entries += [(folder, "pending", None) for folder in folders]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, ENTRY))
+
+    work_dir = scratch_dir(spark, "walk_collected_tree")
+    schema = "relative_path string, kind string, error string"
     pending = spark.range(1).select(F.lit("").alias("relative_path"))
     for pass_no in itertools.count():
         spread = pending.repartition(spark.sparkContext.defaultParallelism, "relative_path")
         spread.mapInArrow(walk, schema).write.parquet(f"{work_dir}/pass_no={pass_no}")
         listed = spark.read.schema(schema).parquet(f"{work_dir}/pass_no={pass_no}")
-        pending = listed.where(F.col("is_folder"))
+        pending = listed.where(F.col("kind") == "pending")
         if pending.isEmpty():
             break
 
     parts = F.split("relative_path", "/", 3)
-    windows_path = F.concat(F.get(parts, 1), F.lit(":\\"), F.translate(F.get(parts, 2), "/", "\\"))
+    drive, below = F.concat(F.get(parts, 1), F.lit(":")), F.translate(F.get(parts, 2), "/", "\\")
     return (
         spark.read.schema(schema)
         .parquet(work_dir)
-        .where(~F.col("is_folder"))
-        .select(parts[0].alias("host_name"), windows_path.alias("file_path"), "relative_path")
+        .where((F.col("kind") != "pending") & (F.col("relative_path") != ""))
+        .select(
+            parts[0].alias("host_name"),
+            F.concat_ws("\\", drive, below).alias("file_path"),
+            "relative_path",
+            "kind",
+            "error",
+        )
+    )
+
+
+def scan_coverage(entries: DataFrame, configs: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """Per host and root: the configs found, the folders skipped, and a ``root_status``.
+
+    A root is 'partial' if a folder in or above it was skipped, else 'complete' or 'missing'.
+    """
+    kind, path = F.col("kind"), F.lower("file_path")
+    folder = F.when(path == "", "").otherwise(F.concat(path, F.lit("\\")))
+    root = F.concat(F.lower(F.rtrim("root_path", F.lit("\\"))), F.lit("\\"))
+    status = (
+        F.when(F.bool_or(kind == "skipped"), "partial")
+        .when(F.bool_or(folder == root), "complete")
+        .otherwise("missing")
+    )
+    # A host's own folder lies above every root, which gives the host a row for each.
+    return (
+        entries.where(kind != "file")
+        .select(*FILE_KEY, "kind")
+        .union(configs.select(*FILE_KEY, F.lit("config")))
+        .withColumn("root_path", F.explode(F.lit(list(roots))))
+        .where(folder.startswith(root) | root.startswith(folder))
+        .groupBy("host_name", "root_path")
+        .agg(
+            status.alias("root_status"),
+            F.count_if(kind == "config").alias("config_count"),
+            F.sort_array(F.collect_set(F.when(kind == "skipped", path))).alias("skipped_folders"),
+        )
     )
 
 
@@ -136,21 +215,22 @@ def load_config_folders(
     output_dir: str,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
+    connect: Connect = FileSystem.from_uri,
 ) -> DataFrame:
     """Scan collected host folders and publish their managed configs as a ``host_files`` table.
 
     Each scan is a snapshot of the whole tree. It also has the configs' backups and, without its
-    bytes, the library, so the config jobs can take it as input. Returns the configs' sizes and
-    hashes.
+    bytes, the library, so the config jobs can take it as input. A folder that is denied or has
+    vanished is passed over with all below it. The snapshot lists those in ``skipped_folders``, and
+    has `scan_coverage`. Returns the configs' sizes and hashes.
     """
-    tree = spark._jvm.org.apache.hadoop.fs.Path(tree_dir)
-    hadoop_file_system = tree.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    hadoop_file_system, tree = hadoop_path(spark, tree_dir)
     tree_uri = hadoop_file_system.makeQualified(tree).toUri().toASCIIString()
     tree_uri = tree_uri.replace("s3a://", "s3://")
 
     @F.arrow_udf("binary")
     def read_bytes(relative_paths: pa.Array) -> pa.Array:
-        file_system, base = FileSystem.from_uri(tree_uri)
+        file_system, base = connect(tree_uri)
 
         def read(path: str) -> bytes | None:
             try:
@@ -161,10 +241,14 @@ def load_config_folders(
 
         return pa.array([path and read(path) for path in relative_paths.to_pylist()], pa.binary())
 
+    entries = walk_collected_tree(spark, tree_uri, roots, connect)
+    skipped = entries.where(F.col("kind") == "skipped").select(
+        "host_name", F.col("file_path").alias("folder_path"), "error"
+    )
     role, in_folder = F.col("role"), Window.partitionBy("host_name", "folder")
     # Paths are small but reading is slow, so the number of tasks is not left to their size.
     files = (
-        library_files(list_collected_files(spark, tree_uri, roots), roots, library_name)
+        library_files(entries.where(F.col("kind") == "file"), roots, library_name)
         .repartition(spark.sparkContext.defaultParallelism, "host_name", "folder")
         .withColumn("has_library", F.bool_or(role == "library").over(in_folder))
         .withColumn("has_config", F.bool_or(role == "config").over(in_folder))
@@ -174,15 +258,15 @@ def load_config_folders(
     )
     with new_snapshot(spark, output_dir, "scan") as snapshot:
         files.write.parquet(f"{snapshot}/host_files.parquet")
-
-    return (
-        spark.read.parquet(f"{snapshot}/host_files.parquet")
-        .where(F.lower("file_path").endswith(".config"))
-        .select(
-            *FILE_KEY,
-            F.length("file_bytes").cast("bigint").alias("size_bytes"),
-            F.sha2("file_bytes", 256).alias("sha256"),
-        )
+        stored = spark.read.parquet(f"{snapshot}/host_files.parquet")
+        configs = stored.where(F.lower("file_path").endswith(".config"))
+        skipped.write.parquet(f"{snapshot}/skipped_folders.parquet")
+        scan_coverage(entries, configs, roots).write.parquet(f"{snapshot}/scan_coverage.parquet")
+
+    return configs.select(
+        *FILE_KEY,
+        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        F.sha2("file_bytes", 256).alias("sha256"),
     )
 
 

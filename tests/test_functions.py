@@ -50,6 +50,10 @@ def test_sliced_windows_equal_plain_ones(spark, events):
         ("<?xml version='1.0' encoding='utf-16'?><a><b>é&lt;<![CDATA[&]]></b></a>", ["é<&"]),
         ("<a><b> <c>inner</c>first<!-- -->second</b></a>", ["first"]),
         ("<!--<a><b>1</b></a>-->", []),
+        ("text without any element", []),
+        ("<a><b>1</b></a>text after it", ["1"]),
+        ("text with a stray < sign", None),
+        ("<!DOCTYPE a><a><b>1</b></a>", None),
         (None, None),
         ("<a><b>1</b>", None),
         ("<a><b>&unknown;</b></a>", None),

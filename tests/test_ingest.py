@@ -1,12 +1,14 @@
 import csv
+from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import FileSystem
 
 from cabinetry.operators.configs import discover_config_files
 from cabinetry.sources import ingest
 from cabinetry.sources.snapshots import published_snapshots
 from tests.brute_force import fleet, managed, parse, sha256
-from tests.support import assert_rows, stopped_after_writing
+from tests.support import assert_rows, published, stopped_after_writing
 
 HEADER = "event_id,object_type,event_type,object_name,user_initiated,logged_at,event_data"
 
@@ -63,13 +65,30 @@ def test_an_export_without_events_is_fine(spark, tmp_path):
     assert ingest.load_audit_exports(spark, f"{tmp_path}/exports", f"{tmp_path}/store").isEmpty()
 
 
-def test_an_export_that_breaks_the_schema_adds_nothing(spark, tmp_path):
-    write_export(tmp_path / "exports" / "1.csv", [("not a number", 2, 3, "a", "a", "", "")])
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+def test_an_export_with_another_header_adds_nothing(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "1.csv").write_text(HEADER.replace("event_id", "id") + "\n1,,,,,,\n")
+    with pytest.raises(Exception, match="header"):
         ingest.main(["load_audit_exports", f"{tmp_path}/exports", f"{tmp_path}/store"])
     assert not (tmp_path / "store").exists()
 
 
+def test_damaged_records_are_set_aside_once_and_the_rest_loads(spark, tmp_path):
+    # The damage is made up for the test.
+    good = (2, 3, "a", "a", "2026-01-01 00:00:00", "")
+    damaged = [("not a number", *good), ("", *good), (2, 2, 3), (3, *good[:4], "yesterday", "")]
+    write_export(tmp_path / "exports" / "1.csv", [(1, *good), *damaged, (3, *good)])
+
+    for _ in range(2):
+        report = ingest.load_audit_exports(spark, f"{tmp_path}/exports", f"{tmp_path}/store")
+
+    assert_rows(report.select("event_id", "verdict"), [(1, "ok"), (3, "ok")])
+    set_aside = spark.read.parquet(f"{tmp_path}/store/damaged_records.parquet").collect()
+    assert all(record.export_file.endswith("1.csv") for record in set_aside)
+    texts = sorted(record.record_text.strip() for record in set_aside)
+    assert [text.split(",")[0] for text in texts] == ["", "2", "3", "not a number"]
+
+
 @pytest.mark.parametrize("folders_per_walk", [3, ingest.FOLDERS_PER_WALK])
 def test_a_scan_finds_the_managed_configs(spark, awkward, tmp_path, monkeypatch, folders_per_walk):
     monkeypatch.setattr(ingest, "FOLDERS_PER_WALK", folders_per_walk)
@@ -87,3 +106,42 @@ def test_a_scan_finds_the_managed_configs(spark, awkward, tmp_path, monkeypatch,
     assert_rows(report, [(*key, len(files[key]), sha256(files[key])) for key in configs])
     discovered = discover_config_files(spark, published_snapshots(spark, store)[-1].path)
     assert_rows(discovered, [(*key, len(files[key]), bool(configs[key])) for key in configs])
+
+
+def test_a_scan_goes_on_past_denied_and_vanished_folders(spark, tmp_path):
+    for folder in ("a/C/Web/x", "a/C/web/Denied/x", "a/C/Web/gone", "b/C/Tools", "Denied/C/Web"):
+        (tmp_path / "tree" / folder).mkdir(parents=True)
+        for name in ("Dms.DAL.dll", "Dms.DAL.dll.config"):
+            (tmp_path / "tree" / folder / name).touch()
+
+    def connect(uri):
+        file_system, base = FileSystem.from_uri(uri)
+
+        def get_file_info(selector):
+            for name, error in (("Denied", PermissionError), ("gone", FileNotFoundError)):
+                if selector.base_dir.endswith(name):
+                    raise error(name)
+            return file_system.get_file_info(selector)
+
+        opener = file_system.open_input_stream
+        return SimpleNamespace(get_file_info=get_file_info, open_input_stream=opener), base
+
+    web, tools, store = r"C:\Web", r"C:\Tools", tmp_path / "store"
+    found = ingest.load_config_folders(
+        spark, f"{tmp_path}/tree", str(store), [web, tools], connect=connect
+    )
+
+    assert sorted(row.host_name for row in found.collect()) == ["a", "b"]
+    skipped = [("a", r"C:\web\Denied", "Denied"), ("a", r"C:\Web\gone", "gone")]
+    assert_rows(published(spark, store, "skipped_folders"), [*skipped, ("Denied", "", "Denied")])
+    assert_rows(
+        published(spark, store, "scan_coverage"),
+        [
+            ("a", web, "partial", 1, [r"c:\web\denied", r"c:\web\gone"]),
+            ("a", tools, "missing", 0, []),
+            ("b", web, "missing", 0, []),
+            ("b", tools, "complete", 1, []),
+            ("Denied", web, "partial", 0, [""]),
+            ("Denied", tools, "partial", 0, [""]),
+        ],
+    )
