@@ -5,8 +5,7 @@ that it has not seen, stops and returns the stored result, so it can be run on a
 ``trigger`` keeps it running. After a stop the last batch is repeated, which every sink tolerates.
 
 Rows come days late and must count however late they are, so there are no watermarks and no state
-is ever dropped. `main` therefore keeps the state on disk, in RocksDB. A table's path is given in
-braces because the file source accepts a single file only as a pattern.
+is ever dropped. The jobs therefore keep their state on disk, in RocksDB or in tables.
 
 In the batch joins, a ``rebalance`` hint marks a side that is already grouped by the join key.
 Without it, adaptive execution could not split the other side's hot keys.
@@ -14,11 +13,13 @@ Without it, adaptive execution could not split the other side's hot keys.
 
 import argparse
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabinetry.functions.timelines import with_next
 from cabinetry.operators.audit_trail import session_events
@@ -30,7 +31,14 @@ from cabinetry.operators.configs import (
     settings_edits,
 )
 from cabinetry.operators.imports import LOCAL_OFFSET_HOURS, MEASURE_SINCE, hourly_throughput
-from cabinetry.sources.snapshots import current_rows, scratch_dir, upsert
+from cabinetry.sources.snapshots import (
+    current_rows,
+    hadoop_path,
+    insert_missing,
+    inserted_rows,
+    scratch_dir,
+    upsert,
+)
 from cabinetry.sources.tables import CREATE, DELETE, LOGIN, LOGOUT, MODIFY, SCHEMAS, USER_OBJECT
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -39,11 +47,14 @@ FILES_PER_BATCH = 1000
 LONGEST_SESSION = timedelta(hours=12)
 BULK_CHANGE_COUNT = 10
 
-# A watch list up to this size is broadcast. A larger one is joined with every name salted,
-# because stateful streams run without the adaptive execution that would split a busy name.
-BROADCAST_BYTES = 16 * 1024**2
-NAME_SALTS = 32
+ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
+ALERT_SCHEMA = "event_id bigint, uid bigint, object_name string, logged_at timestamp_ntz"
 LAST_SEEN_SCHEMA = (
     "uid bigint, last_login_utc timestamp_ntz, last_logout_utc timestamp_ntz, logins bigint, "
     "is_online boolean"
@@ -65,6 +76,34 @@ COMPLIANCE_SCHEMA = (
 )
 
 
+def table_stream(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Follow an exported table, be it one file, a folder of files or a partitioned folder.
+
+    The file source accepts a single file only as a pattern, and partitions only in a plain path.
+    """
+    file_system, location = hadoop_path(spark, f"{input_dir}/{name}.parquet")
+    entry = "{" + name + ".parquet}" if file_system.isFile(location) else f"{name}.parquet"
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        .parquet(f"{input_dir}/{entry}")
+        .select(*StructType.fromDDL(SCHEMAS[name]).names)
+    )
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let the streams started in the block use RocksDB, unless the session names another store."""
+    unset = [key for key in ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, ROCKSDB_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def thin_out_copies(events: DataFrame) -> DataFrame:
     """Drop the equal rows that lie close together in a task's input, without a shuffle.
 
@@ -91,20 +130,17 @@ def stream_import_speed(
     """Keep each cabinet's hourly import speed current; late documents count in their own hour."""
     output_dir = output_dir or scratch_dir(spark, "stream_import_speed")
     table_dir, keys = f"{output_dir}/import_speed", ["cabinet_id", "import_date", "import_hour"]
-    docs = (
-        spark.readStream.schema(SCHEMAS["cabinet_docs"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{cabinet_docs.parquet}")
-    )
+    docs = table_stream(spark, input_dir, "cabinet_docs")
 
     hours = hourly_throughput(docs, since, offset_hours)
 
-    query = (
-        hours.writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: upsert(changes, batch_id, table_dir, keys))
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/checkpoint")
-    )
+    with state_on_disk(spark):
+        query = (
+            hours.writeStream.outputMode("update")
+            .foreachBatch(lambda changes, batch_id: upsert(changes, batch_id, table_dir, keys))
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{output_dir}/checkpoint")
+        )
     query.awaitTermination()
     return current_rows(spark, table_dir, keys, hours.schema)
 
@@ -118,11 +154,7 @@ def stream_task_backlog(
     """Keep each site's total and retried tasks current."""
     output_dir = output_dir or scratch_dir(spark, "stream_task_backlog")
     table_dir, keys = f"{output_dir}/task_backlog", ["site_id"]
-    tasks = (
-        spark.readStream.schema(SCHEMAS["task_queue"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{task_queue.parquet}")
-    )
+    tasks = table_stream(spark, input_dir, "task_queue")
 
     is_retried = F.col("trycount") > 0
     sites = tasks.groupBy("site_id").agg(
@@ -132,12 +164,13 @@ def stream_task_backlog(
         F.max("created_at").alias("newest_task_at"),
     )
 
-    query = (
-        sites.writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: upsert(changes, batch_id, table_dir, keys))
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/checkpoint")
-    )
+    with state_on_disk(spark):
+        query = (
+            sites.writeStream.outputMode("update")
+            .foreachBatch(lambda changes, batch_id: upsert(changes, batch_id, table_dir, keys))
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{output_dir}/checkpoint")
+        )
     query.awaitTermination()
     return current_rows(spark, table_dir, keys, sites.schema)
 
@@ -151,11 +184,7 @@ def stream_bulk_change_alerts(
     """Flag initiators who create, change or delete at least ten accounts within ten minutes."""
     output_dir = output_dir or scratch_dir(spark, "stream_bulk_change_alerts")
     table_dir, keys = f"{output_dir}/bulk_changes", ["initiator_key", "period_start"]
-    audit = (
-        spark.readStream.schema(SCHEMAS["audit_log"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{audit_log.parquet}")
-    )
+    audit = table_stream(spark, input_dir, "audit_log")
 
     # Counts only grow, so a period that has raised an alert never has to take it back.
     alerts = (
@@ -176,12 +205,13 @@ def stream_bulk_change_alerts(
         .where(F.col("change_count") >= BULK_CHANGE_COUNT)
     )
 
-    query = (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(lambda changes, batch_id: upsert(changes, batch_id, table_dir, keys))
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/checkpoint")
-    )
+    with state_on_disk(spark):
+        query = (
+            alerts.writeStream.outputMode("update")
+            .foreachBatch(lambda changes, batch_id: upsert(changes, batch_id, table_dir, keys))
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{output_dir}/checkpoint")
+        )
     query.awaitTermination()
     return current_rows(spark, table_dir, keys, alerts.schema)
 
@@ -192,14 +222,14 @@ def stream_inactive_logins(
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Append an alert for every login under a name that only deactivated accounts have."""
+    """Append an alert for every login under a name that only deactivated accounts have.
+
+    The stored alerts are the only state: a login that is delivered again is found among them.
+    """
     output_dir = output_dir or scratch_dir(spark, "stream_inactive_logins")
+    table_dir, keys = f"{output_dir}/inactive_logins", ["event_id", "uid"]
     users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = (
-        spark.readStream.schema(SCHEMAS["audit_log"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{audit_log.parquet}")
-    )
+    audit = table_stream(spark, input_dir, "audit_log")
 
     own_names = F.array(*[F.lower(F.rtrim(name)) for name in ("user_name", "email", "shortname")])
     names = users.withColumn("name_key", F.explode(F.array_distinct(own_names)))
@@ -213,30 +243,25 @@ def stream_inactive_logins(
         .write.parquet(watch_dir)
     )
     watched = spark.read.parquet(watch_dir)
-    watched_bytes = watched.agg(F.sum(F.octet_length("name_key") + 8)).first()[0] or 0
 
-    logins = (
-        audit.where((F.col("object_type") == USER_OBJECT) & (F.col("event_type") == LOGIN))
-        .select("event_id", "object_name", "logged_at")
-        .transform(thin_out_copies)
-        .withColumn("name_key", F.lower(F.rtrim("object_name")))
-    )
-    if watched_bytes <= BROADCAST_BYTES:
-        matches = logins.join(F.broadcast(watched), "name_key")
-    else:
-        salted_logins = logins.withColumn("salt", F.pmod(F.hash("event_id"), NAME_SALTS))
-        salted_names = watched.withColumn("salt", F.explode(F.lit(list(range(NAME_SALTS)))))
-        matches = salted_logins.join(salted_names.hint("merge"), ["name_key", "salt"])
-    # Repeats are dropped after the join, so the state holds alerts and not all logins.
-    alerts = matches.select("event_id", "uid", "object_name", "logged_at").distinct()
+    logins = audit.where((F.col("object_type") == USER_OBJECT) & (F.col("event_type") == LOGIN))
+
+    # As a batch join, this one is planned by the true sizes of both sides and splits busy names.
+    def append_alerts(batch: DataFrame, batch_id: int) -> None:
+        named = batch.distinct().withColumn("name_key", F.lower(F.rtrim("object_name")))
+        alerts = watched.join(named, "name_key").select(*keys, "object_name", "logged_at").persist()
+        raised = current_rows(spark, table_dir, keys, ALERT_SCHEMA, batch_id, alerts.select(*keys))
+        upsert(alerts.join(raised, keys, "left_anti"), batch_id, table_dir, keys)
+        alerts.unpersist()
 
     query = (
-        alerts.writeStream.format("parquet")
+        logins.select("event_id", "object_name", "logged_at")
+        .writeStream.foreachBatch(append_alerts)
         .trigger(**trigger)
-        .start(f"{output_dir}/inactive_logins", checkpointLocation=f"{output_dir}/checkpoint")
+        .start(checkpointLocation=f"{output_dir}/checkpoint")
     )
     query.awaitTermination()
-    return spark.read.schema(alerts.schema).parquet(f"{output_dir}/inactive_logins")
+    return current_rows(spark, table_dir, keys, ALERT_SCHEMA)
 
 
 def stream_last_seen(
@@ -247,13 +272,9 @@ def stream_last_seen(
 ) -> DataFrame:
     """Keep each user's last login, last logout, number of logins and online state current."""
     output_dir = output_dir or scratch_dir(spark, "stream_last_seen")
-    table_dir = f"{output_dir}/last_seen"
+    table_dir, keys = f"{output_dir}/last_seen", ["uid"]
     users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = (
-        spark.readStream.schema(SCHEMAS["audit_log"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{audit_log.parquet}")
-    )
+    audit = table_stream(spark, input_dir, "audit_log")
 
     events = (
         audit.where((F.col("object_type") == USER_OBJECT) & F.col("event_type").isin(LOGIN, LOGOUT))
@@ -275,15 +296,14 @@ def stream_last_seen(
             F.max(F.when(~is_login, F.col("logged_at"))).alias("last_logout_utc"),
             F.count_if(is_login).alias("logins"),
         )
-        # Computing the batch advances the stream's state, so it is done once, by writing it.
-        batch_dir = scratch_dir(spark, "last_seen_batch")
-        per_name.write.parquet(batch_dir)
-        arrived = names.join(spark.read.schema(per_name.schema).parquet(batch_dir), "name_key")
+        # The stream's state only advances if all of the batch is computed, which a join may skip.
+        per_name.persist().count()
+        arrived = names.join(per_name, "name_key").persist()
+        arrived.count()
 
         # Starting from the table as it was before this batch keeps a repeat from counting twice.
-        before = current_rows(spark, table_dir, ["uid"], LAST_SEEN_SCHEMA, before_batch=batch_id)
         changes = (
-            before.join(arrived, "uid", "left_semi")
+            current_rows(spark, table_dir, keys, LAST_SEEN_SCHEMA, batch_id, arrived.select(*keys))
             .unionByName(arrived, allowMissingColumns=True)
             .groupBy("uid")
             .agg(
@@ -293,15 +313,18 @@ def stream_last_seen(
             )
             .withColumn("is_online", is_online)
         )
-        upsert(changes, batch_id, table_dir, ["uid"])
-
-    query = (
-        events.writeStream.foreachBatch(add_batch)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/checkpoint")
-    )
+        upsert(changes, batch_id, table_dir, keys)
+        arrived.unpersist()
+        per_name.unpersist()
+
+    with state_on_disk(spark):
+        query = (
+            events.writeStream.foreachBatch(add_batch)
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{output_dir}/checkpoint")
+        )
     query.awaitTermination()
-    return current_rows(spark, table_dir, ["uid"], LAST_SEEN_SCHEMA)
+    return current_rows(spark, table_dir, keys, LAST_SEEN_SCHEMA)
 
 
 def stream_login_sessions(
@@ -313,41 +336,32 @@ def stream_login_sessions(
     """Keep a table of logins whose very next event is a logout within twelve hours.
 
     A late event can complete or break a pair at any point of a name's history. That history is
-    too large for per-name state, so it is kept as a table. Each batch reads back the days around
-    its events and revises the logins that are new or are now followed by a new event.
+    too large for per-name state, so it is kept as a table, by day. Each batch reads back only the
+    days around its events, and revises the logins that are new or now followed by a new event.
     """
     output_dir = output_dir or scratch_dir(spark, "stream_login_sessions")
     table_dir, events_dir = f"{output_dir}/sessions", f"{output_dir}/session_events.parquet"
-    audit = (
-        spark.readStream.schema(SCHEMAS["audit_log"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{audit_log.parquet}")
-    )
+    audit = table_stream(spark, input_dir, "audit_log")
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date("logged_at")
         arrived = session_events(batch).withColumns(
-            {"batch_id": F.lit(batch_id), "day": day, "month": F.trunc(day, "month")}
-        )
-        first_day, last_day = batch.agg(F.min(day) - 1, F.max(day) + 1).first()
-        arrived.write.mode("append").partitionBy("month").parquet(events_dir)
-
-        stored = (
-            spark.read.schema(arrived.schema)
-            .parquet(events_dir)
-            .where(F.col("month").between(F.trunc(F.lit(first_day), "month"), last_day))
-            .where(F.col("day").between(first_day, last_day))
+            {"batch_id": F.lit(batch_id), "day": F.to_date("logged_at")}
         )
+        days = arrived.persist().agg(F.collect_set("day")).first()[0]
+        insert_missing(arrived, events_dir, ["event_id"], partition_by="day")
+        arrived.unpersist()
+
+        nearby_days = {day + timedelta(shift) for day in days for shift in (-1, 0, 1)}
+        history = inserted_rows(spark, events_dir, arrived.schema)
+        stored = history.where(F.col("day").isin(nearby_days))
         days_around = F.sequence(F.date_sub("day", 1), F.date_add("day", 1))
         affected = (
             stored.where(F.col("batch_id") == batch_id)
             .select("name_key", F.explode(days_around).alias("day"))
             .distinct()
         )
-        events = (
-            stored.join(affected.hint("rebalance"), ["name_key", "day"], "left_semi")
-            .groupBy("event_id", "event_type", "name_key", "logged_at")
-            .agg((F.min("batch_id") == batch_id).alias("is_new"))
+        events = stored.withColumn("is_new", F.col("batch_id") == batch_id).join(
+            affected.hint("rebalance"), ["name_key", "day"], "left_semi"
         )
 
         following = F.struct("event_id", "event_type", "logged_at", "is_new")
@@ -392,11 +406,7 @@ def stream_config_compliance(
     """
     output_dir = output_dir or scratch_dir(spark, "stream_config_compliance")
     table_dir, folders_dir = f"{output_dir}/compliance", f"{output_dir}/folders"
-    files = (
-        spark.readStream.schema(SCHEMAS["host_files"])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(input_dir + "/{host_files.parquet}")
-    )
+    files = table_stream(spark, input_dir, "host_files")
 
     is_config, folder_key = F.col("role") == "config", ["host_name", "folder"]
     relevant = library_files(files, INSTALL_ROOTS, LIBRARY_NAME).withColumn(
@@ -419,28 +429,23 @@ def stream_config_compliance(
     ]
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        # Computing the batch advances the stream's state, so it is done once, by writing it.
-        batch_dir = scratch_dir(spark, "compliance_batch")
-        batch.write.parquet(batch_dir)
-        changed_folders = spark.read.schema(batch.schema).parquet(batch_dir)
-        upsert(changed_folders, batch_id, folders_dir, folder_key)
-
+        changed_folders = upsert(batch, batch_id, folders_dir, folder_key)
         changed_hosts = changed_folders.select("host_name").distinct().hint("rebalance")
         changes = (
-            current_rows(spark, folders_dir, folder_key, changed_folders.schema)
-            .join(changed_hosts, "host_name", "left_semi")
+            current_rows(spark, folders_dir, folder_key, batch.schema, only=changed_hosts)
             .select("host_name", F.inline("configs"))
             .groupBy("host_name")
             .agg(F.count("*").alias("config_count"), *counts)
         )
         upsert(changes, batch_id, table_dir, ["host_name"])
 
-    query = (
-        managed_folders.writeStream.outputMode("update")
-        .foreachBatch(count_batch)
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{output_dir}/checkpoint")
-    )
+    with state_on_disk(spark):
+        query = (
+            managed_folders.writeStream.outputMode("update")
+            .foreachBatch(count_batch)
+            .trigger(**trigger)
+            .start(checkpointLocation=f"{output_dir}/checkpoint")
+        )
     query.awaitTermination()
     return current_rows(spark, table_dir, ["host_name"], COMPLIANCE_SCHEMA)
 
@@ -462,15 +467,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--every", help="keep running, with a batch every '5 minutes' for example")
     args = parser.parse_args(argv)
 
-    spark = (
-        SparkSession.builder.appName(args.job)
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(args.job).getOrCreate()
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
     jobs[args.job](spark, args.input_dir, args.output_dir, trigger)
 

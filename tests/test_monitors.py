@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabinetry.operators.equivalent_sql import HOURLY_IMPORT_SPEED
-from cabinetry.sources import snapshots
+from cabinetry.sources import ingest, snapshots
 from cabinetry.streaming import equivalent_sql, monitors
 from tests.brute_force import edit_timeouts, fleet, grouped, managed, patch
-from tests.support import assert_rows, stopped_after_writing, write_rows
+from tests.support import assert_rows, stopped_after_writing, write_rows, write_tables
+from tests.test_ingest import verdict, write_export
 
 
 def compliance(data):
@@ -36,8 +37,12 @@ def expected_result(data, job):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_table_in_one_batch(spark, dataset, job):
-    assert_rows(job(spark, dataset.dir), expected_result(dataset, job))
+def test_a_table_in_one_batch_with_state_in_rocksdb(spark, dataset, tmp_path, job):
+    assert_rows(job(spark, dataset.dir, str(tmp_path)), expected_result(dataset, job))
+
+    state = tmp_path / "checkpoint" / "state"
+    assert not state.exists() or any(state.rglob("*.changelog"))
+    assert not set(monitors.ROCKSDB_SETTINGS) & set(spark.conf.getAll)
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -62,6 +67,31 @@ def test_shuffled_batches_with_a_repeated_one(spark, awkward, tmp_path, monkeypa
     assert_rows(deliver(2, 3), expected)
 
 
+@pytest.mark.parametrize("job", [job for job in STREAMS if STREAMS[job][0] != "audit_log"])
+def test_a_table_partitioned_by_one_of_its_columns(spark, awkward, tmp_path, job):
+    table = STREAMS[job][0]
+    column = {"cabinet_docs": "cabinet_id", "task_queue": "site_id", "host_files": "host_name"}
+    rows = spark.read.parquet(f"{awkward.dir}/{table}.parquet")
+    rows.write.partitionBy(column[table]).parquet(f"{tmp_path}/{table}.parquet")
+    assert_rows(job(spark, str(tmp_path)), expected_result(awkward, job))
+
+
+def test_the_audit_streams_follow_the_loader_across_two_loads(spark, awkward, tmp_path):
+    events, users, tables = awkward["audit_log"], awkward["user_accounts"], tmp_path / "tables"
+    write_rows(tables / "user_accounts.parquet", "user_accounts", users)
+    jobs = [job for job in STREAMS if STREAMS[job][0] == "audit_log"]
+
+    for number in range(2):
+        write_export(tmp_path / "exports" / f"{number}.csv", events[number::2])
+        ingest.load_audit_exports(spark, f"{tmp_path}/exports", str(tables))
+        results = {job: job(spark, str(tables), f"{tmp_path}/{job.__name__}") for job in jobs}
+
+    clean = [[None if v == "" else v for v in event] for event in events if verdict(event) == "ok"]
+    loaded = write_tables(tmp_path / "loaded", audit_log=clean, user_accounts=users)
+    for job, result in results.items():
+        assert_rows(result, expected_result(loaded, job))
+
+
 def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(spark, awkward, tmp_path):
     with stopped_after_writing("changes_0"):
         monitors.stream_last_seen(spark, awkward.dir, str(tmp_path))
@@ -74,19 +104,15 @@ def test_copies_are_thinned_out_within_each_task(spark):
     assert_rows(monitors.thin_out_copies(rows), [(0,), (1,), (2,)] * 2)
 
 
-def test_a_watch_list_too_large_to_broadcast_gives_the_same_alerts(spark, awkward, monkeypatch):
-    monkeypatch.setattr(monitors, "BROADCAST_BYTES", 0)
-    alerts = monitors.stream_inactive_logins(spark, awkward.dir)
+def test_a_watch_list_too_large_to_broadcast_gives_the_same_alerts(spark, awkward):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    alerts = monitors.stream_inactive_logins(session, awkward.dir)
     assert_rows(alerts, awkward.sql(equivalent_sql.INACTIVE_LOGINS))
 
 
 def test_the_command_keeps_its_state_in_rocksdb(spark, awkward, tmp_path):
-    settings_before = set(spark.conf.getAll)
-    try:
-        monitors.main(["stream_task_backlog", awkward.dir, str(tmp_path)])
-    finally:
-        for setting in set(spark.conf.getAll) - settings_before:
-            spark.conf.unset(setting)
+    monitors.main(["stream_task_backlog", awkward.dir, str(tmp_path)])
 
     assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
     caught_up = monitors.stream_task_backlog(spark, awkward.dir, str(tmp_path))
@@ -104,3 +130,17 @@ def test_late_events_complete_and_break_pairs(spark, tmp_path):
     assert_rows(deliver(2, 4, 2, 1, 8), [(1, 2)])
     assert_rows(deliver(3, 3, 2, 1, 7), [(3, 2)])
     assert_rows(deliver(4, 4, 1, 31, 21), [(1, 4), (3, 2)])
+
+
+def test_a_batch_does_not_read_the_days_between_its_events(spark, tmp_path):
+    def deliver(*events):
+        rows = [(i, 2, kind, "ann", None, datetime(2026, *time)) for i, kind, *time in events]
+        write_rows(tmp_path / "audit_log.parquet" / f"{rows[0][0]}.parquet", "audit_log", rows)
+        sessions = monitors.stream_login_sessions(spark, str(tmp_path), f"{tmp_path}/out")
+        return sessions.select("login_event_id", "logout_event_id")
+
+    deliver((1, 3, 1, 5, 8), (2, 3, 3, 5, 8), (3, 3, 6, 5, 8))
+    # The damage is made up for the test: reading this day would now fail.
+    (march,) = tmp_path.glob("out/session_events.parquet/*/day=2026-03-05/*.parquet")
+    march.write_bytes(b"junk")
+    assert_rows(deliver((4, 4, 1, 5, 9), (5, 4, 6, 5, 9)), [(1, 4), (3, 5)])
