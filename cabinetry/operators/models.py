@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ SCORE_TASKS_FROM = "2026-06-17 00:00:00"
 SITE_EFFECT_SPREAD = 0.4
 
 PROFILE_COUNT = 8
-# Task types and roles are hashed into vectors of this size, which bounds the fitted models.
-FEATURE_COUNT = 4096
+# Every task type and role is a feature of its own; this lifts Spark's default limit on them.
+WHOLE_VOCABULARY = 2**31 - 1
 
 SCORE_LOGINS_FROM = "2026-06-01"
 # An account's own hours are blended with so many logins at everybody's hours.
@@ -46,8 +46,12 @@ NUMBER_LIKE = r"(?U)\b(?=\w*\d)\w++(?:[.:,/-]++\w++)*+"
 LEAD_IN = r"\A(?:[^ :]++ ){2,}+[^ :]*+: "
 # A template must merge this many shapes of line, or fewer that are all about equally common.
 MIN_VARIANTS, MIN_EVEN_VARIANTS = 5, 3
+# A site's share of a pattern is blended with so many lines at the fleet's share.
+PRIOR_LINES = 500
 RARE_SHARE = 0.01
 NEW_WITHIN_DAYS = 7
+# A pattern is only new if mere chance would this rarely keep it out of the site's earlier log.
+NEW_BY_CHANCE = 0.02
 
 
 def import_volume_forecast(
@@ -100,32 +104,39 @@ def task_retry_risk(
     """
     queue = spark.read.parquet(f"{input_dir}/task_queue.parquet")
 
+    log_size = F.round(F.log1p("payload_bytes"), 1)
+    task_type = F.concat_ws(" ", F.lit("type"), F.lower(F.rtrim("task_type")))
     tasks = queue.where(F.col("trycount").isNotNull()).withColumns(
         {
             "was_retried": F.col("trycount") > 0,
-            "type_key": F.lower(F.rtrim("task_type")),
-            "log_size": F.round(F.log1p("payload_bytes"), 1),
-            "has_size": F.log1p("payload_bytes").isNotNull(),
+            "traits": F.array(task_type, F.when(log_size.isNull(), "unsized").otherwise("sized")),
+            "log_size": F.coalesce(log_size, F.lit(0.0)),
         }
     )
     is_history = F.col("created_at") < F.lit(score_from).cast("timestamp_ntz")
-    features = ["type_key", "log_size", "has_size"]
+    features = ["traits", "log_size"]
     history = (
         tasks.where(is_history)
         .groupBy("site_id", *features, F.col("was_retried").cast("bigint").alias("label"))
         .agg(F.count("*").alias("tasks"))
     )
 
-    # One featureless task of each outcome keeps the fit defined for a one-sided or empty history.
-    prior = spark.range(2).select(F.col("id").alias("label"), F.lit(1).alias("tasks"))
+    # One typeless task of each outcome keeps the fit defined for a one-sided or empty history.
+    prior = spark.range(2).select(
+        F.col("id").alias("label"),
+        F.lit(1).alias("tasks"),
+        F.lit(["unsized"]).alias("traits"),
+        F.lit(0.0).alias("log_size"),
+    )
     cases = (
         history.unionByName(prior, allowMissingColumns=True)
         .groupBy(*features, "label")
         .agg(F.sum("tasks").alias("tasks"))
     )
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=FEATURE_COUNT)
+    indexer = CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=WHOLE_VOCABULARY)
+    assembler = VectorAssembler(inputCols=["flags", "log_size"], outputCol="features")
     regression = LogisticRegression(weightCol="tasks", regParam=0.001, tol=1e-4)
-    model = Pipeline(stages=[hasher, regression]).fit(cases)
+    model = Pipeline(stages=[indexer, assembler, regression]).fit(cases)
 
     # One Newton step from 0 towards the most probable shift under a normal prior.
     expected = vector_to_array("probability")[1]
@@ -159,6 +170,7 @@ def access_profiles(
         .groupBy("uid")
         .agg(F.sort_array(F.collect_set("rid")).alias("rids"))
         .join(users, "uid", "left_semi")
+        .withColumn("rids", F.col("rids").cast("array<string>"))
         .write.parquet(f"{work_dir}/holders")
     )
     holders = spark.read.parquet(f"{work_dir}/holders")
@@ -166,10 +178,10 @@ def access_profiles(
         schema = "uid bigint, role_count int, profile_no int, deviation double"
         return spark.createDataFrame([], schema)
 
-    hasher = HashingTF(inputCol="rids", outputCol="features", numFeatures=FEATURE_COUNT)
+    indexer = CountVectorizer(inputCol="rids", outputCol="features", vocabSize=WHOLE_VOCABULARY)
     k_means = KMeans(k=profile_count, weightCol="users", predictionCol="profile_no", seed=1)
     role_sets = holders.groupBy("rids").agg(F.count("*").alias("users"))
-    model = Pipeline(stages=[hasher, k_means]).fit(role_sets.sortWithinPartitions("rids"))
+    model = Pipeline(stages=[indexer, k_means]).fit(role_sets.sortWithinPartitions("rids"))
     assigned = model.transform(holders)
 
     # Every user has exactly one role in position 0, so counting those counts the users.
@@ -363,9 +375,11 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
 def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn the message patterns of all server logs, and count each pattern at each site.
 
-    A pattern ``is_rare`` at a site where it makes up under 1% of the lines. It ``is_new`` if it
-    first appeared there in the last week of the logs and the site's log goes back further. Lines
-    without text count under the empty template.
+    A pattern ``is_rare`` if it makes up under 1% of the lines. Most sites log too little to tell,
+    so the site's share is blended with the fleet's. It ``is_new`` if all its lines at the site are
+    from the last week of the logs, although the earlier log was long enough to have shown it. A
+    routine pattern, which most other sites had before that week, is neither. Lines without text
+    count under the empty template.
     """
     log = spark.read.parquet(f"{input_dir}/server_log.parquet")
     work_dir = scratch_dir(spark, "log_message_templates")
@@ -373,10 +387,14 @@ def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
     shape = F.trim(F.regexp_replace(F.coalesce("log_text", F.lit("")), r"(?U)\s+", " "))
     for varying in (QUOTED_TEXT, NUMBER_LIKE):
         shape = F.regexp_replace(shape, varying, WILDCARD)
+    last_week = log.agg(F.max("log_date") - timedelta(NEW_WITHIN_DAYS)).scalar()
     (
-        log.groupBy("site_id", shape.alias("shape"))
+        log.withColumn("is_recent", F.col("log_date") > last_week)
+        .groupBy("site_id", shape.alias("shape"))
         .agg(
             F.count("*").alias("line_count"),
+            F.count_if(~F.col("is_recent")).alias("earlier_lines"),
+            F.count_if("is_recent").alias("recent_lines"),
             F.min("log_date").alias("first_seen"),
             F.max("log_date").alias("last_seen"),
         )
@@ -392,6 +410,8 @@ def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("site_id", "template")
         .agg(
             F.sum("line_count").alias("line_count"),
+            F.sum("earlier_lines").alias("earlier_lines"),
+            F.sum("recent_lines").alias("recent_lines"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
@@ -399,25 +419,37 @@ def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     site_templates = spark.read.parquet(f"{work_dir}/site_templates")
 
+    was_known = F.col("earlier_lines") > 0
     fleet = site_templates.groupBy("template").agg(
-        F.sum("line_count").alias("fleet_lines"), F.count("*").alias("fleet_sites")
+        F.sum("line_count").alias("fleet_lines"),
+        F.count("*").alias("fleet_sites"),
+        F.count_if(was_known).alias("earlier_sites"),
     )
+    dated_lines = F.sum(F.col("earlier_lines") + F.col("recent_lines"))
     sites = site_templates.groupBy("site_id").agg(
-        F.sum("line_count").alias("site_lines"), F.min("first_seen").alias("site_first_seen")
+        F.sum("line_count").alias("site_lines"),
+        F.try_divide(F.sum("recent_lines"), dated_lines).alias("recent_share"),
     )
-    new_since = site_templates.agg(F.max("last_seen") - timedelta(NEW_WITHIN_DAYS)).scalar()
-    is_new = (F.col("first_seen") > new_since) & (F.col("site_first_seen") <= new_since)
-    site_share = F.col("line_count") / F.col("site_lines")
+    all_lines, all_sites = sites.agg(F.sum("site_lines")).scalar(), sites.agg(F.count("*")).scalar()
+
+    is_routine = 2 * (F.col("earlier_sites") - was_known.cast("int")) > all_sites - 1
+    prior_lines = PRIOR_LINES * F.col("fleet_lines") / all_lines
+    blended_share = (F.col("line_count") + prior_lines) / (F.col("site_lines") + PRIOR_LINES)
+    is_new = ~was_known & (F.pow("recent_share", "recent_lines") < NEW_BY_CHANCE)
     return (
         site_templates.join(fleet.hint("rebalance"), "template")
         .join(sites.hint("rebalance"), "site_id")
         .select(
-            *site_templates.columns,
-            site_share.alias("site_share"),
+            "site_id",
+            "template",
+            "line_count",
+            "first_seen",
+            "last_seen",
+            (F.col("line_count") / F.col("site_lines")).alias("site_share"),
             "fleet_lines",
             "fleet_sites",
-            (site_share < RARE_SHARE).alias("is_rare"),
-            F.coalesce(is_new, F.lit(False)).alias("is_new"),
+            (~is_routine & (blended_share < RARE_SHARE)).alias("is_rare"),
+            F.coalesce(~is_routine & is_new, F.lit(False)).alias("is_new"),
         )
     )
 

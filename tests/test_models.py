@@ -6,7 +6,7 @@ import pytest
 
 from cabinetry.operators import equivalent_sql, models
 from tests.brute_force import grouped
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, link, write_tables
 
 FORECAST_START = datetime(2026, 6, 24)
 SCORING_START = datetime(2026, 6, 17)
@@ -86,6 +86,31 @@ def test_profiles_fit_better_than_a_single_one(spark, sample):
     assert total <= 0.85 * sum(deviations(list(roles_by_user(sample).values())))
 
 
+def test_thousands_of_task_types_stay_apart(spark, tmp_path):
+    may = datetime(2026, 5, 1)
+    tasks = [(n, 1, f"type {n}", n % 2, may, 100) for n in range(5000)]
+    tasks += [(5000 + n, 1, f"type {n}", n % 2, SCORING_START, 100) for n in range(5000)]
+    rows = models.task_retry_risk(spark, write_tables(tmp_path, task_queue=tasks).dir).collect()
+    assert all(abs(row.retry_risk - row.was_retried) < 0.25 for row in rows)
+
+
+def test_thousands_of_roles_stay_apart(spark, tmp_path, monkeypatch):
+    fit, features = models.KMeans._fit, set()
+
+    def recording_fit(estimator, role_sets):
+        features.update(row.features.indices[0] for row in role_sets.collect())
+        return fit(estimator, role_sets)
+
+    monkeypatch.setattr(models.KMeans, "_fit", recording_fit)
+    data = write_tables(
+        tmp_path,
+        user_accounts=[(n,) for n in range(5000)],
+        role_defs=[(n, "Role", 1) for n in range(5000)],
+        link_rows=[link("DWUserToRole", uid=n, rid=n) for n in range(5000)],
+    )
+    assert models.access_profiles(spark, data.dir).count() == len(features) == 5000
+
+
 def test_every_later_login_is_scored_once(spark, dataset):
     rows = models.unusual_logins(spark, dataset.dir).collect()
 
@@ -138,10 +163,27 @@ def test_templates_merge_varying_words_but_keep_a_rare_outcome_apart(spark, tmp_
         found.select("site_id", "template", "line_count", "fleet_sites", "is_rare", "is_new"),
         [
             (1, "Sweep <*> of <*> is done", 120, 1, False, False),
-            (1, "Backup of <*> to <*> finished", 1, 2, True, False),
+            (1, "Backup of <*> to <*> finished", 1, 2, False, False),
             (2, "Backup of <*> to <*> finished", 2, 2, False, False),
             (1, "Backup of <*> to <*> failed", 1, 1, True, True),
             (2, "Locks held by <*>: <*>", 6, 1, False, False),
-            (3, "", 1, 1, False, False),
+            (3, "", 1, 1, True, False),
         ],
     )
+
+
+def test_small_sites_flag_a_rare_and_a_new_pattern_but_not_a_routine_one(spark, tmp_path):
+    days = [datetime(2026, 5, 1) + timedelta(2 * n) for n in range(30)]
+    lines = [(site, day, None, "Checkpoint done") for site in range(30) for day in days]
+    lines += [(site, days[site], None, "The server is starting up now") for site in range(30)]
+    lines += [(3, days[5], None, "Lock cycle found"), (4, days[-1], None, "Lock cycle found")]
+    lines += [(site, days[-1], None, "Disk is nearly full") for site in range(5, 10)] * 4
+
+    found = models.log_message_templates(spark, write_tables(tmp_path, server_log=lines).dir)
+
+    flagged = found.where(found.is_rare | found.is_new)
+    assert_rows(
+        flagged.select("site_id", "template", "is_rare", "is_new"),
+        [(site, "Lock cycle found", True, False) for site in (3, 4)]
+        + [(site, "Disk is nearly full", False, True) for site in range(5, 10)],
+    )
