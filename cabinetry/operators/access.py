@@ -199,7 +199,10 @@ def ambiguous_audit_names(spark: SparkSession, input_dir: str) -> DataFrame:
             F.max("logged_at").alias("last_seen"),
         )
     )
-    owners = user_aliases(users, rename_entries(audit)).select("name_key", "uid").distinct()
+    # Former names without events would only multiply the users who now share one name.
+    in_log = names.select(F.col("name_key").alias("old_key")).hint("rebalance")
+    renames = rename_entries(audit).join(in_log, "old_key", "left_semi")
+    owners = user_aliases(users, renames).select("name_key", "uid").distinct()
 
     # Owners are listed after the join, so a placeholder that never logs in builds no list.
     return (

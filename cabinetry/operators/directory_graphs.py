@@ -1,9 +1,9 @@
 """Clean-up of the user directory as graph problems: rename chains, duplicates, similar groups.
 
-The iterative jobs run until nothing changes, and cover a chain in a number of passes that grows
-with the logarithm of its length. Each pass is written as a table below ``spark.checkpoint.dir``.
-That cuts the lineage, survives the loss of executors, and gives the next pass true sizes to plan
-its joins with. Names are *folded*: in lower case and without trailing spaces.
+The iterative jobs run until nothing changes, and cover a chain without forks in a number of passes
+that grows with the logarithm of its length. Each pass is written as a table below
+``spark.checkpoint.dir``. That cuts the lineage, survives the loss of executors, and gives the next
+pass true sizes to plan its joins with. Names are *folded*: in lower case, without trailing spaces.
 
 A ``rebalance`` hint marks a join side that is already grouped by the join key. Without it,
 adaptive execution could not split the other side's hot keys.
@@ -37,7 +37,9 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
 
     This is a breadth-first search from the current names. Where names have a single predecessor,
     each pass also adds shortcuts of twice the last length, so that long chains take few passes.
-    Names with several predecessors get no shortcuts, which would multiply there.
+    Names with several predecessors get no shortcuts, which would multiply there, so a chain takes
+    one more pass for each fork on it. A pass writes only the names that it finds or brings closer,
+    and looks up only the searches that are still going on.
     """
     users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
     audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
@@ -58,15 +60,21 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.min("former").alias("former"), F.count("*").alias("predecessors"))
         .where(F.col("predecessors") == 1)
     )
-    reached = (
+    frontier = (
         starts.select("start")
         .distinct()
         .join(edges, F.col("start") == F.col("name"))
         .select("start", F.col("former").alias("name"), F.col("length").alias("hops"))
     )
-    frontier, has_shortcuts = reached, True
+    stored, has_shortcuts = spark.read.schema(frontier.schema), True
 
     for pass_no in itertools.count():
+        frontier.write.parquet(f"{work_dir}/reached/pass_no={pass_no}")
+        frontier = stored.parquet(f"{work_dir}/reached/pass_no={pass_no}")
+        reached = stored.parquet(f"{work_dir}/reached").drop("pass_no")
+        if frontier.isEmpty():
+            break
+
         if has_shortcuts:
             # Around a cycle the length would double for ever; an overflow ends such a shortcut.
             (
@@ -85,21 +93,20 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
             .withColumn("via", F.try_add("hops", "length"))
             .select("start", F.col("former").alias("name"), "via")
         )
-        merged = (
-            reached.unionByName(found, allowMissingColumns=True)
+        going_on = frontier.select("start").distinct().hint("rebalance")
+        frontier = (
+            reached.join(going_on, "start", "left_semi")
+            .unionByName(found, allowMissingColumns=True)
             .groupBy("start", "name")
-            .agg(
-                F.least(F.min("hops"), F.min("via")).alias("hops"),
-                (F.min("hops").isNull() | (F.min("via") < F.min("hops"))).alias("improved"),
-            )
+            .agg(F.min("hops").alias("known_hops"), F.min("via").alias("hops"))
+            .where(F.col("known_hops").isNull() | (F.col("hops") < F.col("known_hops")))
+            .drop("known_hops")
         )
-        merged.write.parquet(f"{work_dir}/reached_{pass_no}")
-        reached = spark.read.schema(merged.schema).parquet(f"{work_dir}/reached_{pass_no}")
-        frontier = reached.where(F.col("improved"))
-        if frontier.isEmpty():
-            break
 
-    return starts.join(reached, "start").select("uid", F.col("name").alias("former_name"), "hops")
+    shortest = reached.groupBy("start", F.col("name").alias("former_name")).agg(
+        F.min("hops").alias("hops")
+    )
+    return starts.join(shortest, "start").select("uid", "former_name", "hops")
 
 
 def user_name_timeline(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -65,6 +65,18 @@ def test_a_long_chain_a_ring_and_a_hub(spark, tmp_path, job, expected):
     assert_rows(job(spark, data.dir), expected(data))
 
 
+def test_a_forked_chain_writes_each_name_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(directory_graphs, "scratch_dir", lambda *_: f"{tmp_path}/work")
+    renames = [(f"{kind}{n}", f"chain{n + 1}") for n in range(16) for kind in ("chain", "fork")]
+    data = write_tables(
+        tmp_path,
+        user_accounts=[(1, None, "chain16")],
+        audit_log=[(n, 2, 1, "", None, None, rename_xml(*step)) for n, step in enumerate(renames)],
+    )
+    assert_rows(directory_graphs.rename_chain_closure(spark, data.dir), closure(data))
+    assert spark.read.parquet(f"{tmp_path}/work/reached").count() == len(renames)
+
+
 def test_a_name_given_up_twice_at_one_instant_is_one_spell(spark, tmp_path):
     renames = [(1, "first", "second"), (2, "second", "ann"), (2, "second", "bob")]
     data = write_tables(
