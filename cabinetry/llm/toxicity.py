@@ -1,9 +1,9 @@
 """Score documents for several categories of unwanted content with a classifier chain.
 
-The categories have an order, and each has a logistic regression over words and word stems. Later
-ones also see the probabilities of the earlier ones (Read et al., 2011). In training, those inputs
-are out-of-fold predictions: a model's scores on its own training rows are too good, and the next
-model would learn to trust them more than they deserve on new text.
+The categories have an order, and each has a logistic regression over words, word stems and runs of
+punctuation such as "!!!". Later ones also see the probabilities of the earlier ones (Read et al.,
+2011). In training, those inputs are out-of-fold predictions: a model's scores on its own training
+rows are too good, and the next model would learn to trust them more than they deserve on new text.
 
 The chain is fitted on a bounded sample of the labelled documents and applied to whole texts.
 """
@@ -61,10 +61,10 @@ class ClassifierChain(NamedTuple):
 
 
 def _feature_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the text of every word and stem, and each text's number of words."""
-    folded = fold(texts)
-    starts, ends = word_bounds(folded)
-    n_words = np.diff(np.searchsorted(starts, folded.offsets))
+    """The hash and the text of every feature, and each text's number of words."""
+    words, symbols = fold(texts), fold(texts, categories="PS")
+    starts, ends = word_bounds(words)
+    n_words = np.diff(np.searchsorted(starts, words.offsets))
     owners = np.repeat(np.arange(len(texts)), n_words)
 
     spans = [(starts, ends, owners)]
@@ -72,7 +72,10 @@ def _feature_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         longer = np.flatnonzero(ends - starts > length)
         spans.append((starts[longer], starts[longer] + length, owners[longer]))
     starts, ends, owners = map(np.concatenate, zip(*spans))
-    return span_hashes(folded.codes, starts, ends), owners, n_words
+
+    runs = word_bounds(symbols)
+    hashes = np.r_[span_hashes(words.codes, starts, ends), span_hashes(symbols.codes, *runs)]
+    return hashes, np.r_[owners, np.searchsorted(symbols.offsets, runs[0]) - 1], n_words
 
 
 def word_counts(texts: pa.Array, features: np.ndarray) -> WordCounts:

@@ -103,14 +103,17 @@ def decode(texts: pa.Array) -> list[str]:
     return [content.decode("utf-8", "replace") if content else "" for content in contents]
 
 
-def fold(texts: pa.Array) -> FoldedTexts:
-    """Code points in lower case, with 0 for all that is not a letter, a mark or a digit."""
+def fold(texts: pa.Array, categories: str = "LMN") -> FoldedTexts:
+    """Code points in lower case, with 0 for all outside the given Unicode categories.
+
+    By default those are letters, marks and digits.
+    """
     strings = decode(texts)
     joined = "".join(f" {text} " for text in strings)
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     table = np.zeros(codes.max(initial=127) + 1, np.uint32)
     for code in [*range(128), *np.unique(codes[codes > 127]).tolist()]:
-        if unicodedata.category(chr(code))[0] in "LMN":
+        if unicodedata.category(chr(code))[0] in categories:
             table[code] = ord(chr(code).lower()[0])
     return FoldedTexts(table.take(codes), np.cumsum([0, *(len(text) + 2 for text in strings)]))
 

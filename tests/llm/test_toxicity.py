@@ -19,10 +19,11 @@ def test_held_out_documents_of_a_sample_are_classified(spark, sample):
     is_held_out = F.col("doc_id") % 4 == 0
 
     chain = toxicity.fit_classifier_chain(docs, labels.where(~is_held_out), ["spam", "toxic"])
-    truth = labels.where(is_held_out).select("doc_id", F.col("toxic").alias("truth"))
+    truth = labels.where(is_held_out).select("doc_id", F.struct("spam", "toxic").alias("truth"))
     rows = toxicity.score_categories(docs.join(truth, "doc_id"), chain).drop("text").collect()
-    assert np.mean([row.toxic for row in rows if row.truth]) > 0.92
-    assert np.mean([row.toxic for row in rows if not row.truth]) < 0.005
+    assert np.mean([row.toxic for row in rows if row.truth.toxic]) > 0.92
+    assert np.mean([row.toxic for row in rows if not row.truth.toxic]) < 0.005
+    assert np.mean([row.spam == row.truth.spam for row in rows]) > 0.95
 
 
 def test_the_query_scores_every_document(spark, sample):
