@@ -38,6 +38,8 @@ BATCHES_PER_REWRITE = 16
 # An upserted row that is true in this optional column deletes its key.
 IS_DELETED = "is_deleted"
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Snapshot(NamedTuple):
     number: int
@@ -64,6 +66,20 @@ def scratch_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared.rstrip('/')}/{job_name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    Otherwise they fill the executors' disks until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that Spark would read a path from, and the path as its object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

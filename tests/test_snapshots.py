@@ -81,6 +81,13 @@ def test_a_local_session_gets_a_scratch_folder_but_no_new_setting():
     local.setCheckpointDir.assert_not_called()
 
 
+def test_shuffles_are_only_released_within_the_block(spark):
+    with pytest.raises(InterruptedError), snapshots.shuffles_released(spark):
+        assert spark.conf.get(snapshots.RELEASE_SHUFFLES) == "true"
+        raise InterruptedError
+    assert spark.conf.get(snapshots.RELEASE_SHUFFLES) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
