@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cabinetry.llm.words import chunks, hash_words, mix, ranges, span_hashes
 from cabinetry.operators.directory_graphs import connected_components
-from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.snapshots import scratch_dir, shuffles_released
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -44,8 +44,6 @@ SHARD_BYTES = 8 * 2**20
 BLOCK_SHINGLES = 250_000
 LEAST_LOAD = 100
 
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # What a shard and a counter tell each other: packed 32-bit fingerprints and their counts.
 COUNTS = pa.schema(
     [
@@ -434,12 +432,8 @@ def find_near_duplicates(
     vectors = with_buckets(weighed.join(text_ids, "text_key").drop("text_key"), threshold)
 
     # These shuffles are twice the size of the corpus, and useless once the vectors are stored.
-    released = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
+    with shuffles_released(spark):
         vectors.write.parquet(f"{work_dir}/vectors")
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, released)
     vectors = spark.read.schema(vectors.schema).parquet(f"{work_dir}/vectors")
 
     roots = similarity_components(vectors, threshold, block_shingles, work_dir)

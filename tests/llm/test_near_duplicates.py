@@ -8,6 +8,7 @@ import regex
 
 from cabinetry.llm import near_duplicates
 from cabinetry.llm.words import mix
+from cabinetry.sources.snapshots import RELEASE_SHUFFLES
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -80,12 +81,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = prose(1, 300), prose(2, 300)
     rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (9, other), (None, other), (11, None)]
     docs = with_clashing_columns(documents(spark, rows), "kept", "class_id", "text_key", "shard")
-    before = spark.conf.get(near_duplicates.RELEASE_SHUFFLES)
+    before = spark.conf.get(RELEASE_SHUFFLES)
 
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "kept"), [(i, "clash") for i in (5, 9, None, 11)])
-    assert spark.conf.get(near_duplicates.RELEASE_SHUFFLES) == before
+    assert spark.conf.get(RELEASE_SHUFFLES) == before
 
 
 def test_an_empty_table(spark):
