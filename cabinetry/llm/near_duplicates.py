@@ -64,11 +64,17 @@ VECTORS = pa.schema(
 )
 
 
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary for each run of numbers, which Spark moves far more cheaply than an array."""
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The packed numbers of all rows in one array, and the offsets of the rows in it."""
-    contents = column.to_pylist()
-    offsets = np.cumsum([0, *map(len, contents)]) // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(contents), dtype), offsets
+    offsets = np.r_[0, np.cumsum(pc.binary_length(column).to_numpy())] // np.dtype(dtype).itemsize
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype), offsets
 
 
 def _shingle_counts(shard: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,9 +105,9 @@ def tfidf_vectors(
 ) -> DataFrame:
     """Weigh the shingles of each distinct (text_key, text) that could have a near copy.
 
-    Each shard of texts counts its shingles and sends the counts to the shingles' counters. Those
-    answer only for shingles that several texts have. A hot shingle thus costs one entry per shard,
-    and no row is made per shingle. Counters tell shingles apart by 32-bit fingerprints; about one
+    Each shard of texts counts its shingles and sends the counts to the shingles' counters, in one
+    row for each counter. Those answer only for shingles that several texts have. A hot shingle thus
+    costs one entry per shard. Counters tell shingles apart by 32-bit fingerprints; about one
     shingle in 3,000 meets another's, at any size of corpus, and weighs slightly less for it.
 
     Shingles that no other text has are *private*. They can never be in an intersection, so only
@@ -117,10 +123,9 @@ def tfidf_vectors(
                 seen.update(unseen)
                 chunk = batch[rows].take(pa.array(unseen.values(), pa.int64()))
                 words = hash_words(chunk["text"])
-                hashes = words.hashes.astype(np.uint32)
-                packed = [hashes[a:b].tobytes() for a, b in itertools.pairwise(words.offsets)]
-                columns = {"text_key": chunk["text_key"], "words": pa.array(packed, pa.binary())}
-                yield pa.record_batch(columns).filter(pa.array(np.diff(words.offsets) > 0))
+                packed = _pack(words.hashes.astype(np.uint32), words.offsets)
+                hashed = pa.record_batch({"text_key": chunk["text_key"], "words": packed})
+                yield hashed.filter(pa.array(np.diff(words.offsets) > 0))
 
     def count_in_shard(shard: pa.Table) -> pa.Table:
         shingles, _, _ = _shingle_counts(shard, shingle_words)
@@ -129,8 +134,8 @@ def tfidf_vectors(
         columns = [
             np.full(len(counters), shard["shard"][0].as_py()),
             counters.astype(np.int64),
-            [part.tobytes() for part in np.split(keys.astype(np.uint32), firsts[1:])],
-            [part.tobytes() for part in np.split(counts.astype(np.float32), firsts[1:])],
+            _pack(keys.astype(np.uint32), np.r_[firsts, len(keys)]),
+            _pack(counts.astype(np.float32), np.r_[firsts, len(keys)]),
         ]
         return pa.table(columns, schema=COUNTS)
 
@@ -140,15 +145,10 @@ def tfidf_vectors(
         _, shingle = np.unique(fingerprints, return_inverse=True)
         totals = np.bincount(shingle, counts).astype(np.float32)[shingle]
         shared = np.flatnonzero(totals > 1)
-        cuts = np.searchsorted(shared, offsets[1:-1])
-        columns = [
-            counter["shard"],
-            counter["counter"],
-            [part.tobytes() for part in np.split(fingerprints[shared], cuts)],
-            [part.tobytes() for part in np.split(totals[shared], cuts)],
-        ]
-        has_answer = np.diff(np.r_[0, cuts, len(shared)]) > 0
-        return pa.table(columns, schema=COUNTS).filter(pa.array(has_answer))
+        offsets = np.searchsorted(shared, offsets)
+        answers = [_pack(fingerprints[shared], offsets), _pack(totals[shared], offsets)]
+        table = pa.table([counter["shard"], counter["counter"], *answers], schema=COUNTS)
+        return table.filter(pa.array(np.diff(offsets) > 0))
 
     def weigh(shard: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(answers):
@@ -169,17 +169,10 @@ def tfidf_vectors(
         is_shared = df > 1
         whole = np.add.reduceat(weights, offsets[:-1], dtype=np.float64)
         shared = np.add.reduceat(weights * is_shared, offsets[:-1], dtype=np.float64)
-        hopeful = np.flatnonzero(shared >= threshold * whole - 1e-9)
-        bounds = zip(offsets[hopeful], offsets[hopeful + 1])
-        kept = [start + np.flatnonzero(is_shared[start:end]) for start, end in bounds]
-        columns = [
-            shard["text_key"].take(hopeful),
-            [shingles[entries].tobytes() for entries in kept],
-            [weights[entries].tobytes() for entries in kept],
-            shared[hopeful],
-            (whole - shared)[hopeful],
-        ]
-        return pa.table(columns, schema=VECTORS)
+        offsets = np.searchsorted(np.flatnonzero(is_shared), offsets)
+        packed = [_pack(shingles[is_shared], offsets), _pack(weights[is_shared], offsets)]
+        vectors = pa.table([shard["text_key"], *packed, shared, whole - shared], schema=VECTORS)
+        return vectors.filter(pa.array(shared >= threshold * whole - 1e-9))
 
     shards = (
         texts.select("text_key", "text")
