@@ -11,6 +11,8 @@ REQUIRED_OPTIONS = {
     "find_uid": "--uid 4",
     "search_key_by_schema": "--column UID --value 4",
     "purge_uid_range": "--first-uid 1 --last-uid 2",
+    "directory_cleanup_run": "--first-uid 1 --last-uid 2 --owner-uid 3",
+    "plan_app_pool_identity": "--account svc@example.com",
     "purge_inactive_accounts": "--inactive-since 2026-01-01",
     "change_cabinet_owner": "--owner-uid 1",
     "grant_cabinet_owner": "--owner-uid 1",
