@@ -5,6 +5,9 @@ times. Instead each window is sent to the bucket of its *minimiser*, the smalles
 runs of four words. Equal windows have equal minimisers and so meet. Neighbouring windows mostly
 share theirs and travel as one string, a *super-k-mer*, which moves the corpus about three times.
 The bucket sorts its windows by their words, so hashes route windows but never decide equality.
+
+A phrase or a text that fills much of the corpus would overload its buckets. The load is therefore
+counted first, and the windows of crowded minimisers go to an ordinary aggregation instead.
 """
 
 import argparse
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from cabinetry.llm.words import SplitWords, chunks, mix, ranges, span_hashes, split_words, windows
+from cabinetry.sources.snapshots import scratch_dir
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -46,16 +50,14 @@ PARCEL = pa.schema(
         ("packed_words", pa.binary()),
     ]
 )
+SPANS = "doc_id bigint, start bigint, end bigint"
 CUT_TEXT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
 
 
-def _word_hashes(words: SplitWords) -> np.ndarray:
-    spellings = words.vocabulary.cast(pa.large_binary()).to_pylist()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.ids]
-
-
-def _minimisers(word_hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+def _minimisers(words: SplitWords, starts: np.ndarray, window: int) -> np.ndarray:
     """The minimiser of each window, scrambled again because minima are not evenly spread."""
+    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.ids]
     size = min(MINIMISER_WORDS, window)
     positions = np.arange(max(len(word_hashes) - size + 1, 0))
     smallest, covered = span_hashes(word_hashes, positions, positions + size), 1
@@ -110,7 +112,7 @@ def crowded_slots(texts: DataFrame, window: int, n_slots: int, max_windows: int)
             for rows in chunks(batch["text"], CHUNK_BYTES):
                 words = split_words(batch["text"][rows])
                 starts, _ = windows(words.offsets, window)
-                slots = _minimisers(_word_hashes(words), starts, window) % np.uint64(n_slots)
+                slots = _minimisers(words, starts, window) % np.uint64(n_slots)
                 firsts, lengths = _runs(starts, slots)
                 counts.append(pa.table({"slot": slots[firsts].astype(np.int64), "n": lengths}))
             totals = pa.concat_tables(counts).group_by("slot", use_threads=False)
@@ -131,21 +133,19 @@ def super_kmer_parcels(
 ) -> DataFrame:
     """Cut texts into super-k-mers and pack those of each chunk by bucket.
 
-    Two steps keep buckets even. A window that repeats within its chunk is settled on the spot, so
-    a popular passage travels once per chunk. A popular phrase is the minimiser of many different
-    windows; those of the ``crowded`` slots are therefore routed by the hash of all their words.
+    A window that repeats within its chunk is settled on the spot, so a popular passage travels
+    once per chunk. The windows of the ``crowded`` slots are left to `crowded_repeats`.
     """
 
     def pack(doc_ids: np.ndarray, chunk: pa.Array) -> pa.RecordBatch:
         words = split_words(chunk)
-        word_hashes = _word_hashes(words)
         starts, owners = windows(words.offsets, window)
+        routes = _minimisers(words, starts, window)
+        is_ours = ~np.isin(routes % np.uint64(n_buckets * SLOTS_PER_BUCKET), crowded)
+        starts, owners, routes = starts[is_ours], owners[is_ours], routes[is_ours]
+
         doc_ids, places = doc_ids[owners], starts - words.offsets[owners]
         settled = _is_repeat(words.ids, starts, doc_ids, places, window)
-
-        routes = _minimisers(word_hashes, starts, window)
-        alone = np.isin(routes % np.uint64(n_buckets * SLOTS_PER_BUCKET), crowded)
-        routes[alone] = span_hashes(word_hashes, starts[alone], starts[alone] + window)
         routes[settled] = mix(doc_ids[settled])
 
         # Odd parcel numbers hold settled windows, which only pass through their bucket.
@@ -182,6 +182,54 @@ def super_kmer_parcels(
     return texts.mapInArrow(pack_batches, from_arrow_schema(PARCEL))
 
 
+def crowded_repeats(texts: DataFrame, window: int, n_slots: int, crowded: np.ndarray) -> DataFrame:
+    """The spans (doc_id, start, end) of the repeats among the windows of ``crowded`` slots.
+
+    Each chunk settles its own repeats and spells out the other windows. Of those, all are repeats
+    but the earliest of each spelling, which partial aggregation finds however many there are.
+    """
+
+    def spell_out(doc_ids: np.ndarray, chunk: pa.Array) -> pa.RecordBatch:
+        words = split_words(chunk)
+        starts, owners = windows(words.offsets, window)
+        is_ours = np.isin(_minimisers(words, starts, window) % np.uint64(n_slots), crowded)
+        starts, owners = starts[is_ours], owners[is_ours]
+        doc_ids, places = doc_ids[owners], starts - words.offsets[owners]
+        is_settled = _is_repeat(words.ids, starts, doc_ids, places, window)
+
+        settled, unsettled = np.flatnonzero(is_settled), np.flatnonzero(~is_settled)
+        firsts, lengths = _runs(places[settled], owners[settled])
+        spans, lengths = np.r_[settled[firsts], unsettled], np.r_[lengths, np.ones_like(unsettled)]
+        columns = [words.vocabulary.take(words.ids[starts[unsettled] + i]) for i in range(window)]
+        spellings = pc.binary_join_element_wise(*columns, pa.scalar(" ", words.vocabulary.type))
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids[spans],
+                "start": places[spans],
+                "end": places[spans] + lengths + window - 1,
+                "spelling": pa.concat_arrays([pa.nulls(len(firsts), spellings.type), spellings]),
+            }
+        )
+
+    def spell_out_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"], CHUNK_BYTES):
+                yield spell_out(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
+
+    spark, schema = texts.sparkSession, f"{SPANS}, spelling string"
+    path = scratch_dir(spark, "crowded_windows")
+    texts.mapInArrow(spell_out_batches, schema).write.parquet(path)
+    spans = spark.read.schema(schema).parquet(path)
+
+    originals = (
+        spans.where(F.col("spelling").isNotNull())
+        .groupBy("spelling")
+        .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+        .select("earliest.*")
+    )
+    return spans.drop("spelling").join(originals, ["doc_id", "start"], "left_anti")
+
+
 def repeated_spans(
     docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -194,9 +242,8 @@ def repeated_spans(
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = n_bytes // bucket_bytes + 1
-    crowded = crowded_slots(
-        texts, window, n_buckets * SLOTS_PER_BUCKET, max_windows=bucket_bytes // BYTES_PER_WORD
-    )
+    n_slots = n_buckets * SLOTS_PER_BUCKET
+    crowded = crowded_slots(texts, window, n_slots, max_windows=bucket_bytes // BYTES_PER_WORD)
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
         run_columns = ("doc_ids", "first_windows", "window_counts")
@@ -220,11 +267,11 @@ def repeated_spans(
         )
         return pa.table({"doc_id": doc_ids, "start": places, "end": places + lengths + window - 1})
 
-    return (
-        super_kmer_parcels(texts, window, n_buckets, crowded)
-        .groupBy("bucket")
-        .applyInArrow(find_repeats, "doc_id bigint, start bigint, end bigint")
-    )
+    parcels = super_kmer_parcels(texts, window, n_buckets, crowded)
+    spans = parcels.groupBy("bucket").applyInArrow(find_repeats, SPANS)
+    if len(crowded):
+        spans = spans.unionByName(crowded_repeats(texts, window, n_slots, crowded))
+    return spans
 
 
 def remove_repeated_passages(

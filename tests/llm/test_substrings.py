@@ -78,17 +78,18 @@ def test_an_empty_table(spark):
     assert outcomes(documents(spark, [])) == []
 
 
-def test_a_popular_phrase_does_not_fill_one_bucket(spark):
+def test_a_popular_phrase_and_a_popular_text_fill_no_bucket(spark):
     phrase = prose(2, 16)
-    rows = [(i, f"{prose(10 + i, 4)} {phrase} {prose(5000 + i, 4)}") for i in range(1500)]
-    texts = documents(spark, rows).select("doc_id", "text")
+    rows = [(i, f"{prose(10 + i, 4)} {phrase} {prose(5000 + i % 7, 4)}") for i in range(1500)]
+    rows += [(-i, prose(3, 40)) for i in range(1, 800)]
+    texts = documents(spark, rows).select("doc_id", "text").repartition(3)
 
-    def largest_share(crowded):
-        parcels = substrings.super_kmer_parcels(texts, 20, 16, crowded)
+    def largest_load(crowded):
+        parcels = substrings.super_kmer_parcels(texts, 20, 16, crowded).dropna()
         runs = parcels.select("bucket", F.explode("window_counts").alias("n"))
-        loads = [row[1] for row in runs.groupBy("bucket").sum("n").collect()]
-        return max(loads) / sum(loads)
+        return max((row[1] for row in runs.groupBy("bucket").sum("n").collect()), default=0)
 
     crowded = substrings.crowded_slots(texts, 20, 16 * substrings.SLOTS_PER_BUCKET, 500)
-    assert largest_share(crowded[:0]) > 0.5
-    assert largest_share(crowded) < 0.1
+    assert largest_load(crowded[:0]) > 3000
+    assert largest_load(crowded) < 500
+    assert_rows(outcomes(texts, bucket_bytes=3000), brute_force(rows, 20))
