@@ -1,3 +1,4 @@
+import os
 import random
 
 import numpy as np
@@ -12,8 +13,8 @@ CATEGORIES = ["insult", "threat", "severe"]
 LABELS = "doc_id bigint, insult int, threat int, severe int"
 
 
-def test_held_out_documents_of_a_sample_are_classified(spark, sample):
-    folder = sample.dir.removesuffix("sf0.01") + "sf0.1"
+def test_held_out_documents_of_a_sample_are_classified(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("spam", 1 - F.col("quality"))
     is_held_out = F.col("doc_id") % 4 == 0
