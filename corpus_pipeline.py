@@ -44,7 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a mark. All rows stay, and those without one are not changed."""
-    scanned = secret_scan.scan_secrets(docs, secret_scan.fit_secret_model(docs))
+    model = secret_scan.fit_secret_model(docs, secret_scan.public_credentials(spark))
+    scanned = secret_scan.scan_secrets(docs, model)
     n_chars = F.when(F.size("secret_spans") > 0, F.length("redacted_text"))
     return scanned.withColumns(
         {"text": F.col("redacted_text"), "n_chars": n_chars.otherwise(F.col("n_chars"))}
