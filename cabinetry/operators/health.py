@@ -182,26 +182,29 @@ def duplicate_guids(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def site_digests(log: DataFrame) -> DataFrame:
     """One row per site of the log: site_id, line_count, and its listening lines as one digest."""
-    is_listening = F.lower("log_text").contains(LISTENING_PHRASE)
-    # All other lines of a site fall into one row here, and so do the repeats of a line.
-    lines = log.groupBy(
-        "site_id",
-        F.when(is_listening, F.col("log_date")).alias("logged_at"),
-        F.when(is_listening, F.col("log_text")).alias("text"),
-    ).agg(F.count_if(is_listening).alias("line_count"))
+    lines = (
+        log.where(F.lower("log_text").contains(LISTENING_PHRASE))
+        .groupBy("site_id", "log_date", "log_text")
+        .agg(F.count("*").alias("line_count"))
+    )
 
     # A site's lines are sorted day by day, so the last step only strings its days together.
-    repeated = F.concat_ws("\r\n", F.array_repeat("text", F.col("line_count").cast("int")))
-    line = F.struct("logged_at", F.lower(F.rtrim("text")), "text", repeated.alias("passage"))
-    has_lines, line_count = F.col("line_count") > 0, F.sum("line_count").alias("line_count")
-    lines_in_order = F.sort_array(F.collect_list(F.when(has_lines, line)))
-    days_in_order = F.sort_array(F.collect_list(F.when(has_lines, F.struct("day", "passage"))))
-    return (
-        lines.groupBy("site_id", F.to_date("logged_at").alias("day"))
+    repeated = F.concat_ws("\r\n", F.array_repeat("log_text", F.col("line_count").cast("int")))
+    line = F.struct("log_date", F.lower(F.rtrim("log_text")), "log_text", repeated.alias("passage"))
+    line_count = F.sum("line_count").alias("line_count")
+    lines_in_order = F.sort_array(F.collect_list(line))
+    days_in_order = F.sort_array(F.collect_list(F.struct("day", "passage")))
+    digests = (
+        lines.groupBy("site_id", F.to_date("log_date").alias("day"))
         .agg(line_count, F.array_join(lines_in_order["passage"], "\r\n").alias("passage"))
         .groupBy("site_id")
         .agg(line_count, F.array_join(days_in_order["passage"], "\r\n").alias("digest"))
-        .withColumn("digest", F.when(has_lines, F.col("digest")).otherwise(NO_LISTENER_TEXT))
+    )
+    return (
+        log.select("site_id")
+        .distinct()
+        .join(digests, "site_id", "left")
+        .fillna({"line_count": 0, "digest": NO_LISTENER_TEXT})
     )
 
 
