@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import cache, reduce
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +119,10 @@ def _source_mark(spark: SparkSession, folder: str, table: str, own: list[Snapsho
         for mark in _names_in(spark, f"{folder}/{SOURCE_FOLDER}"):
             if mark.startswith(f"{table}-"):
                 return mark
+    file_system, location = hadoop_path(spark, f"{folder}/{table}")
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{table}-{status.getLen()}-{status.getModificationTime()}"
     files = spark.read.load(f"{folder}/{table}", format="binaryFile", recursiveFileLookup=True)
     file_hash = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
     return f"{table}-{files.agg(F.sum(file_hash.cast('decimal(20)'))).first()[0]}"
@@ -264,12 +268,13 @@ def current_rows(
         return spark.createDataFrame([], schema).limit(0)
 
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(StructType([*schema, StructField(IS_DELETED, BooleanType())]))
-    layers = [reader.parquet(path).withColumn("layer_no", F.lit(n)) for n, path in enumerate(paths)]
-    rows = reduce(DataFrame.unionByName, layers)
+    with_deletions = StructType([*schema, StructField(IS_DELETED, BooleanType())])
+    snapshot_number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+\z", 1)
+    rows = spark.read.schema(with_deletions).parquet(*paths)
+    rows = rows.withColumn("layer_no", snapshot_number.cast("bigint"))
     if only is not None:
         rows = rows.join(only, only.columns, "left_semi")
-    if len(layers) > 1:
+    if len(paths) > 1:
         newest = F.max_by(F.struct(*schema.names, IS_DELETED), "layer_no")
         rows = rows.groupBy(*keys).agg(newest.alias("newest")).select("newest.*")
     return rows.where(~F.col(IS_DELETED).eqNullSafe(True)).select(*schema.names)

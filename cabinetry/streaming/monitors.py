@@ -296,10 +296,10 @@ def stream_last_seen(
             F.max(F.when(~is_login, F.col("logged_at"))).alias("last_logout_utc"),
             F.count_if(is_login).alias("logins"),
         )
-        # The stream's state only advances if all of the batch is computed, which a join may skip.
-        per_name.persist().count()
-        arrived = names.join(per_name, "name_key").persist()
-        arrived.count()
+        # The stream's state only advances if all of the batch is computed, hence the outer join.
+        matched = per_name.hint("rebalance").join(names, "name_key", "left").persist()
+        matched.count()
+        arrived = matched.where(F.col("uid").isNotNull())
 
         # Starting from the table as it was before this batch keeps a repeat from counting twice.
         changes = (
@@ -314,8 +314,7 @@ def stream_last_seen(
             .withColumn("is_online", is_online)
         )
         upsert(changes, batch_id, table_dir, keys)
-        arrived.unpersist()
-        per_name.unpersist()
+        matched.unpersist()
 
     with state_on_disk(spark):
         query = (

@@ -138,5 +138,5 @@ def test_a_lookup_filters_the_stored_batches_before_it_shuffles_them(spark, tmp_
     result = snapshots.current_rows(spark, str(tmp_path), ["id"], rows.schema, only=spark.range(3))
 
     plan = plan_of(result, capsys)
-    assert plan.count("LeftSemi") == 2 and plan.rindex("Exchange hash") < plan.index("LeftSemi")
+    assert plan.count("FileScan") == 1 and plan.rindex("Exchange hash") < plan.index("LeftSemi")
     assert result.count() == 3
