@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from cabinetry.llm.words import SplitWords, chunks, mix, ranges, span_hashes, split_words, windows
-from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.snapshots import scratch_dir, shuffles_released
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -292,6 +292,12 @@ def remove_repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_list(F.array("start", "end")).alias("n_removed"))
     )
+    # Stored, the spans outlive a lost executor, and the parcels can go before the texts move.
+    spark = docs.sparkSession
+    path = scratch_dir(spark, "repeated_spans")
+    with shuffles_released(spark):
+        spans.write.parquet(path)
+    spans = spark.read.schema(spans.schema).parquet(path)
 
     def cut(content: bytes | None, removed: list[list[int]] | None) -> tuple:
         if not content or not removed:
