@@ -182,13 +182,15 @@ def training_sample(
     docs: DataFrame, labels: DataFrame, categories: list[str], per_labelling: int, max_bytes: int
 ) -> DataFrame:
     """Draw (text, targets, weight, draw); the weight is how many labelled rows one stands for."""
+    flags = [F.max(F.col(name).cast("boolean")).cast("int") for name in categories]
     labellings = (
         labels.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.array(*(F.max(F.col(name).cast("int")) for name in categories)).alias("targets"))
+        .agg(F.array(*flags).alias("targets"))
         .where(F.exists("targets", lambda target: target.isNotNull()))
     )
-    sizes = labellings.groupBy("targets").agg(F.count("*").alias("n_labelled"))
+    # Each target is 0, 1 or null, so the number of categories bounds the size of this table.
+    sizes = F.broadcast(labellings.groupBy("targets").agg(F.count("*").alias("n_labelled")))
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     drawn = (
         labellings.join(sizes, "targets")
