@@ -188,10 +188,13 @@ def fit_quality_rules(
     with several is bad if one says so. Without both good and bad examples there are no rules.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad")).dropna()
+    # A limit alone would have every partition send that many rows to the driver.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     sample = (
         statistics.where(~fails_base_rules())
         .join(verdicts, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), *statistics.columns)
+        .where(lot * verdicts.count() < max_rows)
+        .orderBy(lot, *statistics.columns)
         .limit(max_rows)
         .select(*feature_columns().values(), "is_bad")
     )
