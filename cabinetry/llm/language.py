@@ -35,9 +35,9 @@ LEAST_STEPS = 600
 BATCH_SIZE = 32
 LEARNING_RATE = 2.0
 
-# Accepted passages must be right this often, and no score below the floor is ever accepted.
+# Accepted passages should be right this often; the score that this takes is kept within bounds.
 MIN_PRECISION = 0.99
-SCORE_FLOOR = 0.55
+SCORE_FLOOR, SCORE_CEILING = 0.55, 0.9
 # A text is in none of the languages if training saw less than this share of its subwords.
 MIN_FAMILIAR_SHARE = 0.5
 
@@ -153,7 +153,7 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, min_precision: float) -> t
     # Wrong labels put a ceiling on precision, which the surer half of the passages shows.
     accepted = np.flatnonzero(precision >= min_precision * precision[n // 2])[-1]
     cut = scores[surest_first[accepted]] if accepted < n - 1 else 0
-    return float(temperature), float(np.clip(cut, SCORE_FLOOR, 0.9))
+    return float(temperature), float(np.clip(cut, SCORE_FLOOR, SCORE_CEILING))
 
 
 def fit_language_model(

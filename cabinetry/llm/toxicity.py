@@ -22,9 +22,9 @@ from cabinetry.llm.words import chunks, fold, span_hashes, word_bounds
 # Beside each word, its first so many characters are features, which ties inflections together.
 STEM_LENGTHS = (4, 5, 7)
 
-# The training sample has this many documents of each combination of labels, and this much text,
-# at most.
+# Bounds of the training sample: documents per combination of labels, documents in all, and text.
 DOCUMENTS_PER_LABELLING = 1000
+MAX_TRAINING_ROWS = 100_000
 MAX_TRAINING_BYTES = 16 * 2**20
 
 FOLDS = 4
@@ -32,6 +32,8 @@ FOLDS = 4
 FEATURES_PER_MODEL = 5000
 MIN_G_STATISTIC = 12.0
 
+# Descent scales features by their log odds, so that one with these has the scale 1.
+TYPICAL_LOG_ODDS = 3
 DESCENT_STEPS = 150
 DESCENT_RATE = 0.3
 L2_PENALTY = 1.0
@@ -137,7 +139,7 @@ def fit_link(
     places[chosen] = np.arange(len(chosen))
     kept = places[counts.columns] >= 0
     counts = WordCounts(counts.rows[kept], places[counts.columns[kept]], counts.values[kept])
-    scales = log_odds / 3
+    scales = log_odds / TYPICAL_LOG_ODDS
 
     def link_of(parameters: np.ndarray) -> Link:
         bias, common, chain, own = np.split(parameters, [1, 2, 2 + earlier.shape[1]])
@@ -198,7 +200,7 @@ def training_sample(
         .withColumn("rank", F.row_number().over(Window.partitionBy("targets").orderBy(lot)))
         .where(F.col("rank") <= per_labelling)
         .orderBy("rank", "doc_id")
-        .limit(32 * per_labelling)
+        .limit(MAX_TRAINING_ROWS)
     )
 
     # The limit above bounds both the broadcast and the windows below.
