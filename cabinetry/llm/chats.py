@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.snapshots import scratch_dir, shuffles_released
 
 # A longer conversation is written as several parts.
 MESSAGES_PER_PART = 256
@@ -216,20 +216,25 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     work_dir = scratch_dir(spark, "threads")
 
     # Structs make join keys of ids that may be null, and messages sort in the order of writing.
+    # The cast gives the type that Parquet reads back; a join on another would shuffle once more.
     message = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         F.xxhash64("role", "text").alias("content_hash"),
-    )
+    ).cast("struct<is_unnumbered: boolean, turn: bigint, content_hash: bigint>")
     keyed = (
         messages.select("conv_id", "turn", "role", "text")
         .fillna({"role": "unknown", "text": ""})
         .select(F.struct("conv_id").alias("conversation"), message.alias("message"), "role", "text")
     )
 
+    # Stored, the conversations with quotes have a known size; if they are few, no text is shuffled.
     quoting = keyed.where(F.col("text").rlike(r"(?md)^[ \t]*>")).select("conversation").distinct()
-    passages = hashed_passages(keyed.join(quoting.hint("rebalance"), "conversation", "left_semi"))
-    passages.write.parquet(f"{work_dir}/passages")
+    quoting.write.parquet(f"{work_dir}/quoting")
+    quoting = spark.read.schema(quoting.schema).parquet(f"{work_dir}/quoting")
+    passages = hashed_passages(keyed.join(quoting, "conversation", "left_semi"))
+    with shuffles_released(spark):
+        passages.write.parquet(f"{work_dir}/passages")
     passages = spark.read.schema(passages.schema).parquet(f"{work_dir}/passages")
 
     key = ["conversation", "message"]
