@@ -248,7 +248,8 @@ def _merge_classes(tile: list[dict], threshold: float) -> set[tuple[int, int]]:
     """Compare the texts of a tile that are in different classes, and say which classes merge.
 
     With p as a text's private over its shared weight, a similarity is at most 1 / (1 + p + p').
-    Sorted by p, a text therefore only needs to meet the first few.
+    Sorted by p, a text therefore only needs to meet the first few. The most typical text goes
+    first, and after it only those that are not in its class need a turn of their own.
     """
     tile = sorted(tile, key=lambda text: text["private_weight"] / text["shared_weight"])
     ratios = np.array([text["private_weight"] / text["shared_weight"] for text in tile])
@@ -261,10 +262,11 @@ def _merge_classes(tile: list[dict], threshold: float) -> set[tuple[int, int]]:
 
     before = np.array([text["class_id"] for text in tile])
     classes, dense = before.copy(), np.zeros(len(distinct), np.float32)
-    for i in range(1, len(tile)):
-        others = min(i, reach[i])
+
+    def merge_with_similar(i: int) -> None:
+        others = reach[i]
         if (classes[:others] == classes[i]).all():
-            continue
+            return
         own, theirs = slice(offsets[i], offsets[i + 1]), slice(offsets[others])
         dense[columns[own]] = weights[own]
         smaller = np.minimum(dense[columns[theirs]], weights[theirs])
@@ -273,6 +275,10 @@ def _merge_classes(tile: list[dict], threshold: float) -> set[tuple[int, int]]:
         is_similar = common >= threshold * (totals[:others] + totals[i] - common) - 1e-9
         merging = np.append(classes[:others][is_similar], classes[i])
         classes[np.isin(classes, merging, kind="sort")] = merging.min()
+
+    merge_with_similar(0)
+    for outsider in np.flatnonzero(classes != classes[0]):
+        merge_with_similar(outsider)
     return {(old, new) for old, new in zip(before.tolist(), classes.tolist()) if old != new}
 
 
