@@ -11,8 +11,10 @@ exactly. A block's last sequence may be short, which adds well under a thousandt
 import argparse
 import math
 import os
+import string
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cabinetry.llm.words import chunks, ranges, split_words
+from cabinetry.llm.words import chunks, decode, ranges, split_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
@@ -34,6 +36,8 @@ TASK_BYTES = 256 * 2**20
 BLOCK_BYTES = 6 * 2**20
 # A task remembers the ids of about this many distinct words.
 REMEMBERED_WORDS = 1_000_000
+# The Latin, Greek and Cyrillic letters lie below this code point.
+END_OF_ALPHABETS = 0x530
 
 # A word that ends a sentence: a final mark, and any closing quotes or brackets after it.
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -52,12 +56,41 @@ class Penalties(NamedTuple):
 
 
 class WordEncoder:
-    """Tokenises each distinct word once, which is several times faster than whole texts."""
+    """Gives a tokenizer's ids, several times faster than running it on whole texts.
+
+    Each distinct word is tokenised once. Most of a tokenizer's time goes into normalising and
+    splitting, so a word of plain letters and final punctuation goes straight to its model. The
+    tokenizer itself is asked which characters are plain, and how it spells them.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.words = pa.array([], pa.binary())
-        self.ids = pa.array([], pa.list_(pa.uint32()))
+        def pieces(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        def encode_in_full(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        added_tokens = tokenizer.get_added_tokens_decoder().values()
+        reserved = {token.content[0].lower() for token in added_tokens}
+        usable = [c for c in map(chr, range(END_OF_ALPHABETS)) if c.lower() not in reserved]
+        self.spellings = {ord(c): "".join(pieces(c)) for c in usable}
+        self.letters = {
+            c for c in usable if c.isalpha() and pieces(f"a{c}a") == [f"a{self.spellings[ord(c)]}a"]
+        }
+        self.marks = "".join(
+            c for c in usable if c in string.punctuation and pieces(f"a{c}") == ["a", *pieces(c)]
+        )
+        self.model, self.encode_in_full = tokenizer.model, encode_in_full
+        self.encode_marks = lru_cache(maxsize=1024)(encode_in_full)
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode_word(self, word: str) -> list[int]:
+        core = word.rstrip(self.marks)
+        if not core or not self.letters.issuperset(core):
+            return self.encode_in_full(word)
+        tokens = self.model.tokenize(core.translate(self.spellings))
+        return [token.id for token in tokens] + self.encode_marks(word[len(core) :])
 
     def encode(self, vocabulary: pa.Array) -> pa.ListArray:
         """The token ids of each of the distinct words."""
@@ -70,9 +103,7 @@ class WordEncoder:
         rows[rows < 0] = len(self.words) + np.arange(len(new_words))
         parts = [self.ids]
         for part in chunks(new_words, 2**13):
-            words = [word.decode("utf-8", "replace") for word in new_words[part].to_pylist()]
-            encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self.ids.type))
+            parts.append(pa.array(map(self.encode_word, decode(new_words[part])), self.ids.type))
 
         ids = pa.concat_arrays(parts)
         if len(self.words) < REMEMBERED_WORDS:

@@ -99,7 +99,7 @@ def split_words(texts: pa.Array) -> SplitWords:
 
 def decode(texts: pa.Array) -> list[str]:
     """Python strings, with null as empty and bytes that are not UTF-8 as U+FFFD."""
-    contents = texts.cast(pa.large_binary()).to_pylist()
+    contents = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return [content.decode("utf-8", "replace") if content else "" for content in contents]
 
 

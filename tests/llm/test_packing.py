@@ -4,6 +4,7 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,6 +64,24 @@ def test_odd_rows_make_an_exact_round_trip(spark, length, task_bytes):
     assert max(sequence_lengths(pieces)) <= length
 
 
+def test_the_shortcut_for_plain_words_gives_the_tokenizers_own_ids():
+    rng, encoder = random.Random(0), packing.WordEncoder(TOKENIZER)
+    alphabets = [[*"aeitsSΣİ'.,<|>1", "<|endoftext|>"], [chr(code) for code in range(33, 0x600)]]
+    words = ["".join(rng.choices(rng.choice(alphabets), k=1 + n % 6)) for n in range(20_000)]
+    words += [f"{letter}{letter}." for letter in encoder.letters]
+
+    assert len(encoder.letters) > 900
+    assert [encoder.encode_word(word) + [1] for word in words] == [ids_of(word) for word in words]
+
+
+def test_words_are_encoded_alike_whether_remembered_or_not(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 150)
+    encoder = packing.WordEncoder(TOKENIZER)
+    for seed in range(6):
+        text = prose(seed, 100, "ka lo mi ne")
+        assert packing.tokenize(pa.array([text]), encoder, 1)[0].tolist() == ids_of(text)
+
+
 def test_cuts_fall_after_sentences_or_documents(spark):
     texts = [" ".join(f"{prose(9 * i + j, 3)}." for j in range(9)) for i in range(40)]
     pieces = in_order(packing.pack_documents(documents(spark, texts), TOKENIZER_PATH, 96))
