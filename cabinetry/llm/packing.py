@@ -4,8 +4,8 @@ The documents form one stream of token ids. Dynamic programming chooses where to
 the padding of all sequences plus the penalties of the cuts is least. A cut between documents is
 free, one between sentences costs a little, and one inside an overlong sentence costs more.
 
-The stream is split by ranges of ``doc_id``, and each task solves blocks of a few million tokens
-exactly. A block's last sequence may be short, which adds well under a thousandth of padding.
+The stream is split by ranges of ``doc_id``, and each task solves blocks of about a million tokens
+exactly. A block's last sequence may be short, which adds about a thousandth of padding.
 """
 
 import argparse
@@ -32,10 +32,10 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 1
 
 # A task takes up to this much text, and packs it in blocks of this size.
-TASK_BYTES = 256 * 2**20
-BLOCK_BYTES = 6 * 2**20
+TASK_BYTES = 80 * 2**20
+BLOCK_BYTES = 3 * 2**20
 # A task remembers the ids of about this many distinct words.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 # The Latin, Greek and Cyrillic letters lie below this code point.
 END_OF_ALPHABETS = 0x530
 
