@@ -12,11 +12,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # An odd base for polynomial hashes, which therefore has an inverse modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
 HASH_BASE_INVERSE = pow(HASH_BASE, -1, 2**64)
 
+# A broadcast bitmap is 32 MiB at most. Spark aggregates bitmaps in pages of 2**15 bits.
+MAX_BITMAP_BITS = 2**28
+PAGE_SHIFT = 15
+
 
 class SplitWords(NamedTuple):
     """The words of text ``i`` are ``vocabulary`` at ``ids[offsets[i] : offsets[i + 1]]``."""
@@ -133,3 +140,25 @@ def hash_words(texts: pa.Array) -> HashedWords:
     origins = np.repeat(folded.offsets[:-1] + 1, np.diff(offsets))
     hashes = span_hashes(folded.codes, starts, ends)
     return HashedWords(hashes, starts - origins, ends - origins, offsets)
+
+
+def broadcast_bitmap(rows: DataFrame, bit: Column, n_bits: int) -> Broadcast:
+    """Tell all tasks which values from 0 to below ``n_bits`` the rows have in ``bit``.
+
+    The executors build the pages, so the driver receives ``n_bits`` however many rows there are.
+    """
+    if n_bits > MAX_BITMAP_BITS:
+        raise ValueError(f"A bitmap of {n_bits} bits is too large to broadcast")
+    page_bits, page_number = 1 << PAGE_SHIFT, F.shiftright(bit, PAGE_SHIFT)
+    filled = rows.groupBy(page_number).agg(F.bitmap_construct_agg(bit % page_bits))
+
+    pages = np.zeros((-(-n_bits // page_bits), page_bits // 8), np.uint8)
+    for page, bits in filled.collect():
+        pages[page] = np.frombuffer(bits, np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(pages.ravel())
+
+
+def in_bitmap(bits: np.ndarray, bitmap: Broadcast) -> np.ndarray:
+    """Mark the values that are set in a `broadcast_bitmap`."""
+    bits = bits.astype(np.int64, copy=False)
+    return (bitmap.value[bits >> 3] >> (bits & 7) & 1).astype(bool)

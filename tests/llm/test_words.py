@@ -4,8 +4,10 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cabinetry.llm import words
 
@@ -56,3 +58,13 @@ def test_invalid_utf8_separates_words():
     texts = pa.array([b"ab\xffab"]).view(pa.string())
     first, second = words.hash_words(texts).hashes
     assert first == second
+
+
+def test_a_bitmap_holds_exactly_the_given_values_and_has_a_largest_size(spark):
+    n_bits, sevens = 100_003, spark.range(0, 100_003, 7)
+    bitmap = words.broadcast_bitmap(sevens.union(sevens), F.col("id"), n_bits)
+    values = np.arange(n_bits, dtype=np.uint64)
+    assert (words.in_bitmap(values, bitmap) == (values % 7 == 0)).all()
+
+    with pytest.raises(ValueError, match="too large"):
+        words.broadcast_bitmap(sevens, F.col("id"), words.MAX_BITMAP_BITS + 1)
