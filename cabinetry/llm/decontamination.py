@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from cabinetry.llm.words import chunks, hash_words, span_hashes, windows
+from cabinetry.llm.words import (
+    MAX_BITMAP_BITS,
+    broadcast_bitmap,
+    chunks,
+    hash_words,
+    in_bitmap,
+    span_hashes,
+    windows,
+)
 from cabinetry.sources.snapshots import scratch_dir
 
 SHORTEST_TILE = 5
@@ -32,7 +40,6 @@ KARP_RABIN_BASE, KARP_RABIN_PRIME = 1_000_003, 2**61 - 1
 # The bitmap of the benchmark's seeds is broadcast, and is 32 MiB at most. A fuller one lets more
 # text through to the join, but changes no result.
 BITS_PER_SEED = 4096
-MAX_BITMAP_BITS = 2**28
 
 # Stands between two runs of an excerpt, so that no tile bridges the words left out.
 GAP = 0
@@ -42,6 +49,7 @@ HASHED_ITEM = pa.struct([("item_words", HASHES), ("seeds", HASHES)])
 EXCERPTS = pa.schema(
     [
         ("doc_id", pa.int64()),
+        ("text_hash", pa.int64()),
         ("words", HASHES),
         ("seeds", HASHES),
         ("starts", pa.list_(pa.int32())),
@@ -171,23 +179,15 @@ def excerpts_of(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
     """Of each document, the words under seeds that may be the benchmark's, with their places."""
     n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0] or 1
     n_bits = min(1 << (n_seeds * BITS_PER_SEED).bit_length(), MAX_BITMAP_BITS)
-    bit = F.col("seed").bitwiseAND(n_bits - 1)
-    cells = (
-        items.select(F.explode("seeds").alias("seed"))
-        .groupBy(F.shiftright(bit, 15).alias("page"))
-        .agg(F.bitmap_construct_agg(bit % 2**15).alias("bits"))
-    )
-    pages = np.zeros((-(-n_bits // 2**15), 2**12), np.uint8)
-    for page, bits in cells.collect():
-        pages[page] = np.frombuffer(bits, np.uint8)
-    bitmap = docs.sparkSession.sparkContext.broadcast(pages.ravel())
+    item_seeds = items.select(F.explode("seeds").alias("seed"))
+    bitmap = broadcast_bitmap(item_seeds, F.col("seed").bitwiseAND(n_bits - 1), n_bits)
 
-    def excerpts_in(doc_ids: list[int], texts: pa.Array) -> Iterator[tuple]:
-        words = hash_words(texts)
+    def excerpts_in(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        keys = list(zip(chunk["doc_id"].to_pylist(), chunk["text_hash"].to_pylist()))
+        words = hash_words(chunk["text"])
         starts, _ = windows(words.offsets, shortest)
         seeds = span_hashes(words.hashes, starts, starts + shortest).view(np.int64)
-        bits = seeds & (n_bits - 1)
-        hits = np.flatnonzero(bitmap.value[bits >> 3] >> (bits & 7) & 1)
+        hits = np.flatnonzero(in_bitmap(seeds & (n_bits - 1), bitmap))
 
         hit_offsets = np.searchsorted(starts[hits], words.offsets)
         for row in np.flatnonzero(np.diff(hit_offsets)):
@@ -198,16 +198,16 @@ def excerpts_of(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
                 np.insert(values[covered], gaps, GAP).tolist()
                 for values in (words.hashes.view(np.int64), words.starts, words.ends)
             )
-            yield doc_ids[row], kept, np.unique(seeds[own]), first_characters, last_characters
+            yield *keys[row], kept, np.unique(seeds[own]), first_characters, last_characters
 
     def find_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                found = list(excerpts_in(batch["doc_id"][rows].to_pylist(), batch["text"][rows]))
+                found = list(excerpts_in(batch[rows]))
                 yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(EXCERPTS)))
 
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(find_excerpts, from_arrow_schema(EXCERPTS))
         .withColumn("excerpt_key", F.xxhash64("words"))
     )
@@ -222,9 +222,11 @@ def find_leaks(
     """One row for each document and item whose tiles cover ``min_coverage`` of the item's words.
 
     It has ``doc_id``, ``item_id``, ``coverage`` and ``tiles``: where each stands in the document,
-    as (start, end) in code points. Null texts and texts of fewer than ``shortest`` words match
-    nothing, on either side. A repeated item counts once and a repeated document each time. Null
-    ids are passed on, other columns are not read, and an empty table gives no rows.
+    as (start, end) in code points. ``text_hash`` tells the texts of one id apart.
+
+    Null texts and texts of fewer than ``shortest`` words match nothing, on either side. A repeated
+    item counts once and a repeated document each time. Null ids are passed on, other columns are
+    not read, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     work_dir = scratch_dir(spark, "decontamination")
@@ -262,41 +264,53 @@ def find_leaks(
             F.col("ends")[one["in_text"] + one["size"] - 1].alias("end"),
         )
 
+    places = F.sort_array(F.transform("tiles", place_of))
     return excerpts.join(tiled.hint("rebalance"), "excerpt_key").select(
-        "doc_id", "item_id", "coverage", F.sort_array(F.transform("tiles", place_of)).alias("tiles")
+        "doc_id", "item_id", "coverage", places.alias("tiles"), "text_hash"
     )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
-    """Keep the documents that leak no item. Rows with one ``doc_id``, or none, go together."""
-    leaking = find_leaks(docs, benchmark, min_coverage).select("doc_id").distinct()
+    """Keep the documents that leak no item, with all their columns.
+
+    Each row is judged by its own text, also where ``doc_id`` is repeated or null.
+    """
+    leaking = find_leaks(docs, benchmark, min_coverage).select("doc_id", "text_hash").distinct()
 
     # Stored, the few ids have a known size, and Spark need not shuffle the texts to join them.
     path = scratch_dir(docs.sparkSession, "leaking_documents")
     leaking.write.parquet(path)
     leaking = docs.sparkSession.read.schema(leaking.schema).parquet(path)
-    return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
+    same_id = docs["doc_id"].eqNullSafe(leaking["doc_id"])
+    same_text = F.xxhash64(docs["text"]) == leaking["text_hash"]
+    return docs.join(leaking, same_id & same_text, "left_anti")
 
 
 def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: whether it leaks items, how many, and the one that it covers most."""
+    """Per document: whether it leaks items, how many, and the one that it covers most.
+
+    Each row gives one row, judged by its own text. Items that share an id count as one.
+    """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{input_dir}/benchmark.parquet")
 
     leaks = (
         find_leaks(docs, benchmark)
-        .groupBy("doc_id")
+        .groupBy(F.struct("doc_id", "text_hash").alias("document"), "item_id")
+        .agg(F.max("coverage").alias("coverage"))
+        .groupBy("document")
         .agg(
             F.count("*").alias("n_items"),
             F.max("coverage").alias("coverage"),
             F.min_by("item_id", F.struct(-F.col("coverage"), "item_id")).alias("item_id"),
         )
     )
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     return (
-        docs.select("doc_id")
-        .join(leaks, "doc_id", "left")
+        docs.select("doc_id", document.alias("document"))
+        .join(leaks, "document", "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
         .fillna(0, ["n_items", "coverage"])
         .select("doc_id", "contaminated", "n_items", "coverage", "item_id")

@@ -82,13 +82,29 @@ def test_reordered_passages_are_caught_and_a_shared_instruction_is_not(spark):
     assert {row.doc_id for row in kept.collect()} == {101, 103, *range(len(ODD_TEXTS))}
 
 
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark, tmp_path):
+    item, clean = prose(1, 20), prose(2, 20)
+    rows = [(1, item), (1, item), (1, clean), (1, None), (None, item), (None, clean)]
+    docs = with_clashing_columns(documents(spark, rows), "text_hash", "document")
+    benchmark = spark.createDataFrame([(7, item)], BENCHMARK)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert_rows(kept.select("doc_id", "text"), [row for row in rows if row[1] != item])
+    assert_rows(
+        decontamination.contamination_report(spark, str(tmp_path)),
+        [(i, True, 1, 1.0, 7) if text == item else (i, False, 0, 0.0, None) for i, text in rows],
+    )
+
+
 def test_a_full_bitmap_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", 16)
     items = [(i, prose(i, 20)) for i in range(3)]
     rows = [(i, f"{prose(50 + i, 40)} {prose(i % 5, 4 * i)}") for i in range(8)]
     benchmark = spark.createDataFrame(items, BENCHMARK)
     leaks = decontamination.find_leaks(documents(spark, rows), benchmark)
-    assert_rows(leaks.drop("tiles"), brute_force(rows, items))
+    assert_rows(leaks.drop("tiles", "text_hash"), brute_force(rows, items))
 
 
 def test_empty_tables(spark):
