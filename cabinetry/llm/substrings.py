@@ -8,6 +8,9 @@ The bucket sorts its windows by their words, so hashes route windows but never d
 
 A phrase or a text that fills much of the corpus would overload its buckets. The load is therefore
 counted first, and the windows of crowded minimisers go to an ordinary aggregation instead.
+
+A window's *place* is its word's number plus its text's *origin*, a hash in the upper 32 bits. So
+several texts of one ``doc_id`` keep their own places.
 """
 
 import argparse
@@ -21,11 +24,23 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from cabinetry.llm.words import SplitWords, chunks, mix, ranges, span_hashes, split_words, windows
+from cabinetry.llm.words import (
+    MAX_BITMAP_BITS,
+    SplitWords,
+    broadcast_bitmap,
+    chunks,
+    in_bitmap,
+    mix,
+    ranges,
+    span_hashes,
+    split_words,
+    windows,
+)
 from cabinetry.sources.snapshots import scratch_dir, shuffles_released
 
 WINDOW_WORDS = 20
@@ -45,7 +60,7 @@ PARCEL = pa.schema(
     [
         ("bucket", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())),
-        ("first_windows", pa.list_(pa.int32())),
+        ("first_windows", pa.list_(pa.int64())),
         ("window_counts", pa.list_(pa.int32())),
         ("packed_words", pa.binary()),
     ]
@@ -100,11 +115,8 @@ def _runs(positions: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return firsts, np.diff(firsts, append=len(positions))
 
 
-def crowded_slots(texts: DataFrame, window: int, n_slots: int, max_windows: int) -> np.ndarray:
-    """The slots that more than ``max_windows`` windows would go to.
-
-    With a bucket's normal load as that limit, there can be about one for each bucket at most.
-    """
+def crowded_slots(texts: DataFrame, window: int, n_slots: int, max_windows: int) -> Broadcast:
+    """A bitmap of the slots that more than ``max_windows`` windows would go to."""
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,26 +137,27 @@ def crowded_slots(texts: DataFrame, window: int, n_slots: int, max_windows: int)
         .agg(F.sum("n_sum").alias("windows"))
         .where(F.col("windows") > max_windows)
     )
-    return crowded.select("slot").toArrow()["slot"].to_numpy().astype(np.uint64)
+    return broadcast_bitmap(crowded, F.col("slot"), n_slots)
 
 
 def super_kmer_parcels(
-    texts: DataFrame, window: int, n_buckets: int, crowded: np.ndarray
+    texts: DataFrame, window: int, n_buckets: int, n_slots: int, crowded: Broadcast
 ) -> DataFrame:
-    """Cut texts into super-k-mers and pack those of each chunk by bucket.
+    """Cut (doc_id, origin, text) into super-k-mers and pack those of each chunk by bucket.
 
     A window that repeats within its chunk is settled on the spot, so a popular passage travels
     once per chunk. The windows of the ``crowded`` slots are left to `crowded_repeats`.
     """
 
-    def pack(doc_ids: np.ndarray, chunk: pa.Array) -> pa.RecordBatch:
-        words = split_words(chunk)
+    def pack(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(chunk["text"])
         starts, owners = windows(words.offsets, window)
         routes = _minimisers(words, starts, window)
-        is_ours = ~np.isin(routes % np.uint64(n_buckets * SLOTS_PER_BUCKET), crowded)
+        is_ours = ~in_bitmap(routes % np.uint64(n_slots), crowded)
         starts, owners, routes = starts[is_ours], owners[is_ours], routes[is_ours]
 
-        doc_ids, places = doc_ids[owners], starts - words.offsets[owners]
+        doc_ids = chunk["doc_id"].to_numpy()[owners]
+        places = (chunk["origin"].to_numpy() - words.offsets[:-1])[owners] + starts
         settled = _is_repeat(words.ids, starts, doc_ids, places, window)
         routes[settled] = mix(doc_ids[settled])
 
@@ -165,7 +178,7 @@ def super_kmer_parcels(
         columns = [
             parcels // 2,
             pa.ListArray.from_arrays(run_offsets, doc_ids[firsts]),
-            pa.ListArray.from_arrays(run_offsets, places[firsts].astype(np.int32)),
+            pa.ListArray.from_arrays(run_offsets, places[firsts]),
             pa.ListArray.from_arrays(run_offsets, lengths.astype(np.int32)),
             [
                 None if parcel % 2 else compressor.compress(string.as_buffer())
@@ -177,24 +190,25 @@ def super_kmer_parcels(
     def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], CHUNK_BYTES):
-                yield pack(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
+                yield pack(batch[rows])
 
     return texts.mapInArrow(pack_batches, from_arrow_schema(PARCEL))
 
 
-def crowded_repeats(texts: DataFrame, window: int, n_slots: int, crowded: np.ndarray) -> DataFrame:
+def crowded_repeats(texts: DataFrame, window: int, n_slots: int, crowded: Broadcast) -> DataFrame:
     """The spans (doc_id, start, end) of the repeats among the windows of ``crowded`` slots.
 
     Each chunk settles its own repeats and spells out the other windows. Of those, all are repeats
     but the earliest of each spelling, which partial aggregation finds however many there are.
     """
 
-    def spell_out(doc_ids: np.ndarray, chunk: pa.Array) -> pa.RecordBatch:
-        words = split_words(chunk)
+    def spell_out(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        words = split_words(chunk["text"])
         starts, owners = windows(words.offsets, window)
-        is_ours = np.isin(_minimisers(words, starts, window) % np.uint64(n_slots), crowded)
+        is_ours = in_bitmap(_minimisers(words, starts, window) % np.uint64(n_slots), crowded)
         starts, owners = starts[is_ours], owners[is_ours]
-        doc_ids, places = doc_ids[owners], starts - words.offsets[owners]
+        doc_ids = chunk["doc_id"].to_numpy()[owners]
+        places = (chunk["origin"].to_numpy() - words.offsets[:-1])[owners] + starts
         is_settled = _is_repeat(words.ids, starts, doc_ids, places, window)
 
         settled, unsettled = np.flatnonzero(is_settled), np.flatnonzero(~is_settled)
@@ -214,7 +228,7 @@ def crowded_repeats(texts: DataFrame, window: int, n_slots: int, crowded: np.nda
     def spell_out_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"], CHUNK_BYTES):
-                yield spell_out(batch["doc_id"][rows].to_numpy(), batch["text"][rows])
+                yield spell_out(batch[rows])
 
     spark, schema = texts.sparkSession, f"{SPANS}, spelling string"
     path = scratch_dir(spark, "crowded_windows")
@@ -233,16 +247,19 @@ def crowded_repeats(texts: DataFrame, window: int, n_slots: int, crowded: np.nda
 def repeated_spans(
     docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Word ranges (doc_id, start, end) covered by windows that also start earlier in the corpus.
+    """Word ranges (doc_id, text_hash, start, end) covered by windows that also start earlier.
 
     Earlier means in a document with a smaller id, or further ahead in the same one. Ranges may
     overlap, and ``end`` is exclusive. A bucket needs about sixty times ``bucket_bytes`` of memory;
     larger buckets make larger parcels, which compress better.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    origin = F.shiftleft(F.hash("text").cast("long"), 32)
+    texts = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long"), origin.alias("origin"), "text"
+    )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = n_bytes // bucket_bytes + 1
-    n_slots = n_buckets * SLOTS_PER_BUCKET
+    n_slots = min(n_buckets * SLOTS_PER_BUCKET, MAX_BITMAP_BITS)
     crowded = crowded_slots(texts, window, n_slots, max_windows=bucket_bytes // BYTES_PER_WORD)
 
     def find_repeats(bucket: pa.Table) -> pa.Table:
@@ -267,11 +284,16 @@ def repeated_spans(
         )
         return pa.table({"doc_id": doc_ids, "start": places, "end": places + lengths + window - 1})
 
-    parcels = super_kmer_parcels(texts, window, n_buckets, crowded)
+    parcels = super_kmer_parcels(texts, window, n_buckets, n_slots, crowded)
     spans = parcels.groupBy("bucket").applyInArrow(find_repeats, SPANS)
-    if len(crowded):
+    if crowded.value.any():
         spans = spans.unionByName(crowded_repeats(texts, window, n_slots, crowded))
-    return spans
+    return spans.select(
+        "doc_id",
+        F.shiftright("start", 32).cast("int").alias("text_hash"),
+        F.col("start").bitwiseAND(2**32 - 1).alias("start"),
+        F.col("end").bitwiseAND(2**32 - 1).alias("end"),
+    )
 
 
 def remove_repeated_passages(
@@ -284,12 +306,13 @@ def remove_repeated_passages(
     input, so the first occurrence of a passage always stays.
 
     Every row stays. Null and empty texts have no words, and they, texts shorter than a window and
-    rows without ``doc_id`` are left as they are. Rows with one ``doc_id`` count as copies of one
-    document and lose the same word positions. Columns with the added names are replaced.
+    rows without ``doc_id`` are left as they are. Repeated rows are one document and get one
+    result; different texts of one id are taken in the order of their hashes. Columns with the
+    added names are replaced.
     """
     spans = (
         repeated_spans(docs, window, bucket_bytes)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.collect_list(F.array("start", "end")).alias("n_removed"))
     )
     # Stored, the spans outlive a lost executor, and the parcels can go before the texts move.
@@ -318,9 +341,11 @@ def remove_repeated_passages(
 
     # The spans travel under the name of their count, so that they clash with no other column.
     result = cut_spans(F.col("text").cast("binary"), F.col("n_removed"))
+    is_own = (docs["doc_id"] == spans["doc_id"]) & (F.hash(docs["text"]) == spans["text_hash"])
     return (
         docs.drop("n_removed")
-        .join(spans, "doc_id", "left")
+        .join(spans, is_own, "left")
+        .drop(spans["doc_id"], spans["text_hash"])
         .withColumns(
             {
                 "n_words": result["n_words"],

@@ -68,12 +68,22 @@ def test_the_layout_of_kept_text_stays(spark):
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 30)
     docs = documents(spark, [(1, text), (1, text), (None, text), (2, text), (2, "short")])
-    docs = with_clashing_columns(docs, "n_removed", "kept_text", "start", "bucket")
+    docs = with_clashing_columns(docs, "n_removed", "kept_text", "start", "origin", "text_hash")
     whole = (30, 0, text.split())
-    expected = [(1, *whole), (1, *whole), (None, *whole), (2, 30, 30, []), (2, 1, 1, [])]
+    expected = [(1, *whole), (1, *whole), (None, *whole), (2, 30, 30, []), (2, 1, 0, ["short"])]
     assert_rows(outcomes(docs), expected)
 
 
+@pytest.mark.parametrize("bucket_bytes", [10**6, 12])
+def test_a_passage_in_several_texts_of_one_id_stays_once(spark, bucket_bytes):
+    passage, openings = prose(1, 25), [prose(10 + i, 3 + i % 2) for i in range(4)]
+    docs = documents(spark, [(1, f"{opening} {passage}") for opening in openings])
+
+    kept = [" ".join(row[3]) for row in outcomes(docs, bucket_bytes=bucket_bytes)]
+    assert sum(passage in text for text in kept) == 1
+    assert sorted(text.removesuffix(f" {passage}") for text in kept) == sorted(openings)
+
+
 def test_an_empty_table(spark):
     assert outcomes(documents(spark, [])) == []
 
@@ -82,14 +92,15 @@ def test_a_popular_phrase_and_a_popular_text_fill_no_bucket(spark):
     phrase = prose(2, 16)
     rows = [(i, f"{prose(10 + i, 4)} {phrase} {prose(5000 + i % 7, 4)}") for i in range(1500)]
     rows += [(-i, prose(3, 40)) for i in range(1, 800)]
-    texts = documents(spark, rows).select("doc_id", "text").repartition(3)
+    texts = documents(spark, rows).withColumn("origin", F.lit(0).cast("long")).repartition(3)
+    n_slots = 16 * substrings.SLOTS_PER_BUCKET
 
-    def largest_load(crowded):
-        parcels = substrings.super_kmer_parcels(texts, 20, 16, crowded).dropna()
+    def largest_load(max_windows):
+        crowded = substrings.crowded_slots(texts, 20, n_slots, max_windows)
+        parcels = substrings.super_kmer_parcels(texts, 20, 16, n_slots, crowded).dropna()
         runs = parcels.select("bucket", F.explode("window_counts").alias("n"))
         return max((row[1] for row in runs.groupBy("bucket").sum("n").collect()), default=0)
 
-    crowded = substrings.crowded_slots(texts, 20, 16 * substrings.SLOTS_PER_BUCKET, 500)
-    assert largest_load(crowded[:0]) > 3000
-    assert largest_load(crowded) < 500
+    assert largest_load(max_windows=10**9) > 3000
+    assert largest_load(max_windows=500) < 500
     assert_rows(outcomes(texts, bucket_bytes=3000), brute_force(rows, 20))
