@@ -191,7 +191,8 @@ def pack_documents(
     but have gaps.
 
     A null or empty text is the end id alone. Every row is packed: a repeated one each time, ties
-    in ``doc_id`` in the order of their texts, and null ids first. Other columns are not read.
+    in ``doc_id`` in the order of their texts' hashes, and null ids first. The hash also spreads
+    the texts of a frequent id, or of none, over many tasks. Other columns are not read.
     The tokenizer must drop white space, as word-level BPE and WordPiece do; others are refused.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -238,8 +239,9 @@ def pack_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(size / task_bytes), min(cores, size // BLOCK_BYTES), 1)
     return (
-        texts.repartitionByRange(n_tasks, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        texts.withColumn("text_hash", F.xxhash64("text"))
+        .repartitionByRange(n_tasks, "doc_id", "text_hash")
+        .sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(pack, PIECES)
     )
 

@@ -3,9 +3,11 @@ import os
 import random
 import struct
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabinetry.llm import packing
@@ -60,10 +62,22 @@ def test_odd_rows_make_an_exact_round_trip(spark, length, task_bytes):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (20, "a tie"), (20, "b tie"), (20, "b tie")]
     docs = with_clashing_columns(documents(spark, rows[::-1]), "start", "length", "sequence_id")
     pieces = in_order(packing.pack_documents(docs, TOKENIZER_PATH, length, task_bytes=task_bytes))
-    assert stream_of(pieces) == [i for _, text in rows for i in ids_of(text)]
+    ordered = docs.orderBy(F.asc_nulls_first("doc_id"), F.xxhash64("text")).collect()
+    assert stream_of(pieces) == [i for doc in ordered for i in ids_of(doc.text)]
     assert max(sequence_lengths(pieces)) <= length
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_texts_of_one_id_are_spread_over_tasks(spark, doc_id):
+    texts = [prose(i, 20) for i in range(300)]
+    docs = documents(spark, [(doc_id, text) for text in texts])
+    pieces = in_order(packing.pack_documents(docs, TOKENIZER_PATH, task_bytes=12_000))
+
+    per_task = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert per_task.total() == len(texts) and max(per_task.values()) < len(texts) / 3
+    assert sorted(stream_of(pieces)) == sorted(i for text in texts for i in ids_of(text))
+
+
 def test_the_shortcut_for_plain_words_gives_the_tokenizers_own_ids():
     rng, encoder = random.Random(0), packing.WordEncoder(TOKENIZER)
     alphabets = [[*"aeitsSΣİ'.,<|>1", "<|endoftext|>"], [chr(code) for code in range(33, 0x600)]]
