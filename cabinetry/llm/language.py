@@ -29,6 +29,8 @@ DIMENSIONS = 16
 # every length here, in characters. Short passages teach the model how unsure to be.
 DOCUMENTS_PER_LANGUAGE = 500
 PASSAGE_LENGTHS = (8, 12, 20, 32, 64, 128, 400)
+# This bounds the whole sample. A column with more values than this holds more than languages.
+MAX_LANGUAGES = 256
 
 EPOCHS = 3
 LEAST_STEPS = 600
@@ -72,10 +74,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def training_passages(docs: DataFrame, documents_per_language: int) -> DataFrame:
-    """Draw (lang, draw, passage) from distinct labelled texts, chosen by their hash."""
+def training_passages(
+    docs: DataFrame, documents_per_language: int, max_languages: int
+) -> DataFrame:
+    """Draw (lang, rank, size, passage) from distinct labelled texts, chosen by their hash."""
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    counts = labelled.groupBy("lang").count().collect()
+    counts = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(counts) > max_languages:
+        raise ValueError(f"lang has over {max_languages} values; clean it or raise max_languages")
     shares = F.map_from_arrays(
         F.lit([row["lang"] for row in counts]).cast("array<string>"),
         F.lit([3 * documents_per_language / row["count"] for row in counts]).cast("array<double>"),
@@ -160,21 +166,25 @@ def fit_language_model(
     docs: DataFrame,
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
     min_precision: float = MIN_PRECISION,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of a bounded sample of the documents.
 
     The sample has at most ``documents_per_language`` texts of each language, under 1 KB of each.
+    More than ``max_languages`` languages are refused, so that none is left out unnoticed.
     """
-    sample = training_passages(docs, documents_per_language).toArrow()
+    sample = training_passages(docs, documents_per_language, max_languages).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in ("lang", "rank", "size")])
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     if len(languages) < 2:
         no_choice = np.ones((2**BUCKET_BITS, 1), np.float32)
         return LanguageModel(languages.tolist(), no_choice, np.ones((1, 1), np.float32), 0.0)
 
-    folded = fold(sample["passage"].combine_chunks())
-    parts = np.split(subword_buckets(folded.codes), folded.offsets[1:-1], axis=1)
-    passages = [part[part > 0].astype(np.int32) for part in parts]
+    texts, passages = sample["passage"].combine_chunks(), []
+    for rows in chunks(texts):
+        folded = fold(texts[rows])
+        parts = np.split(subword_buckets(folded.codes), folded.offsets[1:-1], axis=1)
+        passages += [part[part > 0].astype(np.int32) for part in parts]
     is_held_back = sample["rank"].to_numpy() % 5 == 0
 
     fitted = [passages[i] for i in np.flatnonzero(~is_held_back)]

@@ -78,3 +78,10 @@ def test_too_little_to_choose_from(spark, texts, lang):
     docs = documents(spark, texts, lang)
     rows = language.identify_languages(docs, language.fit_language_model(docs)).collect()
     assert [(row.lang_pred, row.rejected) for row in rows] == [(lang or "und", False)] * len(texts)
+
+
+def test_more_languages_than_the_bound_are_refused(spark):
+    docs = documents(spark, ["some text"] * 4).withColumn("lang", F.col("doc_id").cast("string"))
+    assert len(language.fit_language_model(docs, max_languages=4).languages) == 4
+    with pytest.raises(ValueError, match="over 3 values"):
+        language.fit_language_model(docs, max_languages=3)
