@@ -208,20 +208,26 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
         F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
     )
     for pass_no in itertools.count():
-        edges.write.parquet(f"{work_dir}/edges_{pass_no}")
-        edges = spark.read.schema(edges.schema).parquet(f"{work_dir}/edges_{pass_no}")
-        nodes = (
+        pass_dir = f"{work_dir}/pass_{pass_no}"
+        edges.write.parquet(f"{pass_dir}/edges")
+        edges = spark.read.schema(edges.schema).parquet(f"{pass_dir}/edges")
+
+        # A node is settled if it is a centre or hangs on a single edge. Only the others are stored.
+        unsettled = (
             edges.select(F.inline(both_ends))
             .groupBy("node")
-            .agg(F.least("node", F.min("neighbour")).alias("lowest"), F.count("*").alias("degree"))
+            .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+            .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
+            .drop("degree")
         )
-        # The graph is finished when every node is a centre or hangs on a single edge.
-        if nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+        unsettled.write.parquet(f"{pass_dir}/unsettled")
+        unsettled = spark.read.schema(unsettled.schema).parquet(f"{pass_dir}/unsettled")
+        if unsettled.isEmpty():
             break
 
         # Large star: a node ties its higher neighbours to the lowest node that it knows.
-        lowered = edges.join(nodes.hint("rebalance"), F.col("low") == F.col("node")).select(
-            "high", F.col("lowest").alias("low")
+        lowered = edges.join(unsettled, F.col("low") == F.col("node"), "left").select(
+            "high", F.coalesce("lowest", "low").alias("low")
         )
         # Small star: a node ties itself and its lower neighbours to the lowest of them.
         lowest = lowered.groupBy("high").agg(F.min("low").alias("lowest"))
