@@ -89,5 +89,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert spark.conf.get(RELEASE_SHUFFLES) == before
 
 
+def test_the_texts_of_one_id_share_a_class(spark):
+    one, other = prose(1, 300), prose(2, 300)
+    rows = [(3, one), (5, edited(one, 1, 1)), (5, other), (8, other), (9, prose(3, 300))]
+    found = near_duplicates.find_near_duplicates(documents(spark, rows))
+    assert_rows(found.select("doc_id", "class_id"), [(3, 3), (5, 3), (5, 3), (8, 3), (9, 9)])
+
+
 def test_an_empty_table(spark):
     assert near_duplicates.find_near_duplicates(documents(spark, [])).collect() == []
