@@ -108,6 +108,20 @@ def test_a_name_that_all_users_share_is_split_over_tasks(cluster_like, sample, c
     assert "skew=true" in plan_of(result, capsys)
 
 
+def test_roles_and_groups_share_one_scan_of_the_memberships(cluster_like, sample, capsys):
+    links = cluster_like.read.parquet(f"{sample.dir}/link_rows.parquet")
+    groups = cluster_like.read.parquet(f"{sample.dir}/group_defs.parquet")
+    roles = cluster_like.read.parquet(f"{sample.dir}/role_defs.parquet")
+
+    held = access.roles_per_user(access.role_grants(links, groups, roles))
+    result = held.join(access.groups_per_user(access.active_memberships(links, groups)), "uid")
+
+    assert result.collect()
+    final_plan = plan_of(result, capsys).split("== Initial Plan ==")[0]
+    # Direct grants, the groups' grants and the memberships.
+    assert len(re.findall(r"FileScan parquet \[database_name", final_plan)) == 3
+
+
 def links_with_a_busy_uid(session, busy_uid):
     uid = F.when(F.col("id") % 1000 == 0, F.col("id")).otherwise(busy_uid)
     return session.range(50_000).select(uid.alias("uid"), F.xxhash64("id").alias("cabinet_id"))
