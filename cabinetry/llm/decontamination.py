@@ -11,6 +11,7 @@ shuffled. They are joined to items on shared seeds, and equal excerpts are tiled
 
 import argparse
 import heapq
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ from cabinetry.llm.words import (
     chunks,
     hash_words,
     in_bitmap,
+    ranges,
     span_hashes,
     windows,
 )
@@ -57,6 +59,14 @@ EXCERPTS = pa.schema(
     ]
 )
 TILES = pa.list_(pa.struct([(name, pa.int32()) for name in ("in_item", "in_text", "size")]))
+TILINGS = pa.schema(
+    [
+        ("excerpt_key", pa.int64()),
+        ("item_key", pa.int64()),
+        ("coverage", pa.float64()),
+        ("tiles", TILES),
+    ]
+)
 
 
 def _running_hashes(words: list[int], marked: bytearray, size: int) -> Iterator[tuple[int, int]]:
@@ -175,6 +185,12 @@ def telling_seeds(items: DataFrame, shortest: int, min_coverage: float) -> DataF
     )
 
 
+def _words_under(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that seeds at ``starts`` cover, ascending, and where among them a gap belongs."""
+    covered = np.unique(starts[:, None] + np.arange(size))
+    return covered, np.flatnonzero(np.diff(covered) > 1) + 1
+
+
 def excerpts_of(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
     """Of each document, the words under seeds that may be the benchmark's, with their places."""
     n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0] or 1
@@ -192,8 +208,7 @@ def excerpts_of(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
         hit_offsets = np.searchsorted(starts[hits], words.offsets)
         for row in np.flatnonzero(np.diff(hit_offsets)):
             own = hits[hit_offsets[row] : hit_offsets[row + 1]]
-            covered = np.unique(starts[own, None] + np.arange(shortest))
-            gaps = np.flatnonzero(np.diff(covered) > 1) + 1
+            covered, gaps = _words_under(starts[own], shortest)
             kept, first_characters, last_characters = (
                 np.insert(values[covered], gaps, GAP).tolist()
                 for values in (words.hashes.view(np.int64), words.starts, words.ends)
@@ -213,6 +228,54 @@ def excerpts_of(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
     )
 
 
+def tile_candidates(candidates: DataFrame, excerpts: DataFrame, shortest: int) -> DataFrame:
+    """Tile each (excerpt_key, item_key, item_words) with its excerpt of (excerpt_key, words).
+
+    An excerpt reaches its task once, ahead of its items, and each item meets only the words under
+    its own seeds. A document that holds a whole benchmark is thus not scanned once for every item.
+    """
+
+    def seeds_of(words: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(words) - shortest + 1)
+        return span_hashes(words.view(np.uint64), starts, starts + shortest)
+
+    def tile_excerpt(rows: Iterator[tuple]) -> Iterator[tuple]:
+        excerpt_key, _, text = next(rows)
+        seeds = seeds_of(text)
+        starts, seeds = np.argsort(seeds), np.sort(seeds)
+        for _, item_key, item in rows:
+            wanted = np.unique(seeds_of(item))
+            firsts, lasts = (np.searchsorted(seeds, wanted, side) for side in ("left", "right"))
+            covered, gaps = _words_under(starts[ranges(firsts, lasts - firsts)], shortest)
+            words, places = (np.insert(own, gaps, GAP).tolist() for own in (text[covered], covered))
+
+            tiles = greedy_string_tiling(item.tolist(), words, shortest)
+            coverage = sum(size for _, _, size in tiles) / len(item)
+            yield excerpt_key, item_key, coverage, [(i, places[j], size) for i, j, size in tiles]
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (excerpt_key.as_py(), item_key.as_py(), words.values.to_numpy())
+            for batch in batches
+            for excerpt_key, item_key, words in zip(*batch.columns)
+        )
+        tilings = (
+            tiling
+            for _, own_rows in itertools.groupby(rows, key=lambda row: row[0])
+            for tiling in tile_excerpt(own_rows)
+        )
+        while some_tilings := list(itertools.islice(tilings, 10_000)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some_tilings, pa.struct(TILINGS)))
+
+    return (
+        candidates.select("excerpt_key", "item_key", F.col("item_words").alias("words"))
+        .unionByName(excerpts.select("excerpt_key", "words"), allowMissingColumns=True)
+        .repartition("excerpt_key")
+        .sortWithinPartitions("excerpt_key", F.asc_nulls_first("item_key"))
+        .mapInArrow(tile, from_arrow_schema(TILINGS))
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -238,23 +301,18 @@ def find_leaks(
     excerpts.write.parquet(f"{work_dir}/excerpts")
     excerpts = spark.read.schema(excerpts.schema).parquet(f"{work_dir}/excerpts")
 
-    @F.arrow_udf(from_arrow_type(TILES))
-    def tile(item_words: pa.Array, words: pa.Array) -> pa.Array:
-        pairs = ((item.as_py(), text.as_py()) for item, text in zip(item_words, words))
-        return pa.array([greedy_string_tiling(*pair, shortest) for pair in pairs], TILES)
-
     distinct = excerpts.select("excerpt_key", "words", "seeds").dropDuplicates(["excerpt_key"])
-    covered_words = F.aggregate("tiles", F.lit(0), lambda total, one: total + one["size"])
-    tiled = (
+    candidates = (
         distinct.select("excerpt_key", F.explode("seeds").alias("seed"))
         .join(telling_seeds(items, shortest, min_coverage), "seed")
         .select("excerpt_key", "item_key")
         .distinct()
         .join(items, "item_key")
-        .join(distinct, "excerpt_key")
-        .withColumn("tiles", tile.asNondeterministic()("item_words", "words"))
-        .withColumn("coverage", covered_words / F.size("item_words"))
+    )
+    tiled = (
+        tile_candidates(candidates, distinct, shortest)
         .where(F.col("coverage") >= min_coverage)
+        .join(items, "item_key")
         .select("excerpt_key", "item_id", "coverage", "tiles")
     )
 

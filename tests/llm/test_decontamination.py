@@ -98,6 +98,17 @@ def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_text(spark,
     )
 
 
+def test_a_document_that_holds_a_whole_benchmark_leaks_each_item_at_its_place(spark):
+    items = [(i, prose(i, 40).rstrip(".")) for i in range(3000)]
+    dump = "\n".join(text for _, text in reversed(items))
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+
+    leaks = decontamination.find_leaks(documents(spark, [dump]), benchmark).collect()
+    assert {leak.coverage for leak in leaks} == {1.0}
+    found = [(leak.item_id, dump[start:end]) for leak in leaks for start, end in leak.tiles]
+    assert sorted(found) == items
+
+
 def test_a_full_bitmap_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", 16)
     items = [(i, prose(i, 20)) for i in range(3)]
