@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.functions.xml_fragments import xml_elements
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import (
     CREATE,
@@ -32,6 +33,8 @@ from cabinetry.sources.tables import (
 # The audited property that marks a rename, and the length at which the source cuts aliases.
 RENAME_PROPERTY = "UsernameAudit.Property"
 ALIAS_LENGTH = 256
+# A user looks up a name's own events, or those that it inherited from the names before it.
+LOOKUP_KEY = ["name_key", "is_inherited"]
 
 REPORT_OFFSET_HOURS = -5
 REVIEW_TIME = "2026-07-01 00:00:00"
@@ -127,11 +130,11 @@ def name_activity(audit: DataFrame) -> DataFrame:
     return merge_activity(per_spelling, "name_key")
 
 
-def user_lifecycle(users: DataFrame, activity: DataFrame, renames: DataFrame) -> DataFrame:
-    """Credit `name_activity` to every user with that alias; one row per uid with events.
+def credited_activity(activity: DataFrame, renames: DataFrame) -> DataFrame:
+    """`name_activity` by `LOOKUP_KEY`: each name's own, and that of the names which preceded it.
 
-    Former names are first merged under the name that followed them. When thousands of accounts
-    are renamed to one placeholder, each then meets a single row and not every former name.
+    Former names are merged under the name that followed them. When thousands of accounts are
+    renamed to one placeholder, each then meets a single row and not every former name.
     """
     inherited = (
         renames.select("new_key", F.col("old_key").alias("name_key"))
@@ -141,7 +144,11 @@ def user_lifecycle(users: DataFrame, activity: DataFrame, renames: DataFrame) ->
         .withColumnRenamed("new_key", "name_key")
         .withColumn("is_inherited", F.lit(True))
     )
-    by_name = activity.withColumn("is_inherited", F.lit(False)).unionByName(inherited)
+    return activity.withColumn("is_inherited", F.lit(False)).unionByName(inherited)
+
+
+def name_lookups(users: DataFrame) -> DataFrame:
+    """The four `LOOKUP_KEY` values under which each uid finds its events."""
 
     def lookup(name: Column, is_inherited: bool) -> Column:
         name_key = F.lower(F.rtrim(name))
@@ -149,24 +156,26 @@ def user_lifecycle(users: DataFrame, activity: DataFrame, renames: DataFrame) ->
 
     own_names = [F.substring(name, 1, ALIAS_LENGTH) for name in ("user_name", "email", "shortname")]
     lookups = [lookup(name, False) for name in own_names] + [lookup(F.col("user_name"), True)]
-    return (
-        users.select("uid", F.inline(F.array(*lookups)))
-        .join(by_name, ["name_key", "is_inherited"])
-        .transform(merge_activity, "uid")
-    )
+    return users.select("uid", F.inline(F.array(*lookups)))
 
 
-def rename_history(spark: SparkSession, input_dir: str) -> DataFrame:
+def user_lifecycle(users: DataFrame, activity: DataFrame, renames: DataFrame) -> DataFrame:
+    """Credit `name_activity` to every user with that alias; one row per uid with events."""
+    matches = name_lookups(users).join(credited_activity(activity, renames), LOOKUP_KEY)
+    return merge_activity(matches, "uid")
+
+
+def rename_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's directly preceding names. After renames from a to b to c, user c has only b."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
     return former_names(users, rename_entries(audit))
 
 
-def identity_aliases(spark: SparkSession, input_dir: str) -> DataFrame:
+def identity_aliases(spark: SparkSession, source: Source) -> DataFrame:
     """Every name under which a user can appear in the audit log, in its smallest spelling."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
     return (
         user_aliases(users, rename_entries(audit))
         .groupBy("uid", "name_key")
@@ -175,17 +184,17 @@ def identity_aliases(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def account_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """When each account was created and by whom, and when it last logged in and out."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
     return user_lifecycle(users, name_activity(audit), rename_entries(audit))
 
 
-def ambiguous_audit_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def ambiguous_audit_names(spark: SparkSession, source: Source) -> DataFrame:
     """Names in the audit log whose events are credited to nobody, or to several users."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
 
     names = (
         audit.where((F.col("object_type") == USER_OBJECT) & F.col("object_name").isNotNull())
@@ -297,12 +306,12 @@ def roles_per_user(grants: DataFrame) -> DataFrame:
     )
 
 
-def effective_roles(spark: SparkSession, input_dir: str) -> DataFrame:
+def effective_roles(spark: SparkSession, source: Source) -> DataFrame:
     """The active roles that each user holds directly or through an active group, once per name."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
     return (
         role_grants(links, groups, roles)
         .groupBy("uid", F.lower(F.rtrim("role_name")))
@@ -312,29 +321,29 @@ def effective_roles(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def role_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def role_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's roles as one list, with the administrator and designer flags."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
     return roles_per_user(role_grants(links, groups, roles)).join(users, "uid", "left_semi")
 
 
-def group_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def group_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's active groups as one list. Two groups of one name are both listed."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
     return groups_per_user(active_memberships(links, groups)).join(users, "uid", "left_semi")
 
 
-def role_grant_paths(spark: SparkSession, input_dir: str) -> DataFrame:
+def role_grant_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Why each user holds each role, marking direct grants that a group already covers."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
     return (
         role_grants(links, groups, roles)
         .groupBy("uid", "rid", "role_name")
@@ -347,12 +356,12 @@ def role_grant_paths(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def group_removal_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def group_removal_impact(spark: SparkSession, source: Source) -> DataFrame:
     """For every active group, the roles and administrators lost if it alone were deactivated."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
 
     # A role depends on a group if that group is its only source. Administrator rights depend on
     # it if every administrator role of the user does.
@@ -396,34 +405,30 @@ def group_removal_impact(spark: SparkSession, input_dir: str) -> DataFrame:
 # Review reports
 
 
-def access_audit_report(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    offset_hours: int = REPORT_OFFSET_HOURS,
-) -> DataFrame:
-    """Write and return one row per user: status, account type, groups, roles and lifecycle.
-
-    The ``_cdt`` columns are shifted by ``offset_hours`` all year. The files are written in order
-    of user name and account type.
-    """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+def read_directory(spark: SparkSession, source: Source) -> tuple[DataFrame, ...]:
+    """The users, audit log, links, groups and roles of a source, with their columns checked."""
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
     check_columns(users, "user_accounts")
     check_columns(audit, "audit_log")
     check_columns(links, "link_rows", [*TABLE_KEY, "uid", "gid", "rid"])
     check_columns(groups, "group_defs")
     check_columns(roles, "role_defs")
+    return users, audit, links, groups, roles
 
-    lifecycle = user_lifecycle(users, name_activity(audit), rename_entries(audit))
+
+def report_rows(
+    users: DataFrame, lifecycle: DataFrame, roles: DataFrame, groups: DataFrame, offset_hours: int
+) -> DataFrame:
+    """Join the users with their `user_lifecycle`, `roles_per_user` and `groups_per_user`."""
     offset = timedelta(hours=offset_hours)
-    report = (
+    return (
         users.join(lifecycle, "uid", "left")
-        .join(roles_per_user(role_grants(links, groups, roles)), "uid", "left")
-        .join(groups_per_user(active_memberships(links, groups)), "uid", "left")
+        .join(roles, "uid", "left")
+        .join(groups, "uid", "left")
         .select(
             "uid",
             F.col("shortname").alias("user_login"),
@@ -450,24 +455,48 @@ def access_audit_report(
         )
     )
 
+
+def write_report(report: DataFrame, output_dir: str) -> DataFrame:
+    """Write `report_rows` in order of user name and account type, and read them back."""
     # The uid makes the order total, and lets the sort spread users of one name over tasks.
-    output_dir = output_dir or scratch_dir(spark, "access_audit_report")
     report.orderBy(F.lower(F.rtrim("user_name")), "account_type", "uid").write.parquet(output_dir)
-    return spark.read.parquet(output_dir)
+    return report.sparkSession.read.parquet(output_dir)
+
+
+def access_audit_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    offset_hours: int = REPORT_OFFSET_HOURS,
+) -> DataFrame:
+    """Write and return one row per user: status, account type, groups, roles and lifecycle.
+
+    The ``_cdt`` columns are shifted by ``offset_hours`` all year. The files are written in order
+    of user name and account type.
+    """
+    users, audit, links, groups, roles = read_directory(spark, source)
+    report = report_rows(
+        users,
+        user_lifecycle(users, name_activity(audit), rename_entries(audit)),
+        roles_per_user(role_grants(links, groups, roles)),
+        groups_per_user(active_memberships(links, groups)),
+        offset_hours,
+    )
+    return write_report(report, output_dir or scratch_dir(spark, "access_audit_report"))
 
 
 def dormant_accounts(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     review_time: str = REVIEW_TIME,
     dormant_days: int = DORMANT_DAYS,
 ) -> DataFrame:
     """Active accounts neither used nor created lately, with privileges and cabinets at stake."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet").where(F.col("active") == 1)
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+    users = read_table(spark, source, "user_accounts").where(F.col("active") == 1)
+    audit = read_table(spark, source, "audit_log")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
 
     lifecycle = user_lifecycle(users, name_activity(audit), rename_entries(audit))
     privileged = roles.where(F.lower(F.rtrim("role_name")).isin("administrator", "designer"))
@@ -496,13 +525,13 @@ def dormant_accounts(
     )
 
 
-def cabinets_without_admin_owner(spark: SparkSession, input_dir: str) -> DataFrame:
+def cabinets_without_admin_owner(spark: SparkSession, source: Source) -> DataFrame:
     """File cabinets that no active administrator owns, with the number of documents at stake."""
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet").where(F.col("active") == 1)
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    users = read_table(spark, source, "user_accounts").where(F.col("active") == 1)
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
+    docs = read_table(spark, source, "cabinet_docs")
 
     admin_roles = roles.where(F.lower(F.rtrim("role_name")) == "administrator")
     administrators = (
@@ -536,7 +565,7 @@ def cabinets_without_admin_owner(spark: SparkSession, input_dir: str) -> DataFra
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Review who has access.")
     jobs = parser.add_subparsers(required=True)

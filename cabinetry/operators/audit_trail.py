@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabinetry.functions.timelines import SLICE_LENGTH, running_max, with_next
 from cabinetry.functions.xml_fragments import xml_elements
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import CREATE, DELETE, LOGIN, LOGOUT, MODIFY, USER_OBJECT
 
@@ -61,13 +62,13 @@ def property_changes(events: DataFrame) -> DataFrame:
 
 
 def audit_property_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Flatten all modify payloads into the table ``property_changes``, and return it.
 
     Events whose XML is malformed go to ``malformed_events`` beside it.
     """
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    audit = read_table(spark, source, "audit_log")
     output_dir = output_dir or scratch_dir(spark, "audit_property_changes")
 
     # Both tables come from one parse. Only the payloads that it rejects are carried along.
@@ -88,13 +89,13 @@ def audit_property_changes(
 
 
 def object_settings_as_of(
-    spark: SparkSession, input_dir: str, as_of: str = SETTINGS_AS_OF
+    spark: SparkSession, source: Source, as_of: str = SETTINGS_AS_OF
 ) -> DataFrame:
     """The value that every audited property of every object had at a time, and who set it.
 
     Objects are known by name, and renames are not followed.
     """
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    audit = read_table(spark, source, "audit_log")
 
     until_then = audit.where(
         (F.col("logged_at") <= F.lit(as_of).cast("timestamp_ntz"))
@@ -133,9 +134,9 @@ def session_events(audit: DataFrame) -> DataFrame:
     )
 
 
-def login_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+def login_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """One row per login, closed by the name's very next event if that is a logout."""
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    audit = read_table(spark, source, "audit_log")
 
     logout_time = F.when(F.col("event_type") == LOGOUT, F.col("logged_at"))
     duration = F.col("next") - F.col("logged_at")
@@ -152,14 +153,14 @@ def login_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def peak_concurrent_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+def peak_concurrent_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each UTC day's greatest number of open sessions and when it was first reached.
 
     The number open is a running sum of +1 at logins and -1 at logouts. It is taken in three
     tiers: within slices of a few minutes, over the slices of a day, and over the days. Each tier
     hands on one row with its net change and its highest point.
     """
-    sessions = login_sessions(spark, input_dir).where(F.col("logout_at") > F.col("login_at"))
+    sessions = login_sessions(spark, source).where(F.col("logout_at") > F.col("login_at"))
 
     opens = F.struct(F.col("login_at").alias("at"), F.lit(1).alias("change"))
     closes = F.struct(F.col("logout_at").alias("at"), F.lit(-1).alias("change"))
@@ -207,9 +208,9 @@ def peak_concurrent_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     ).where(F.col("peak_sessions") > 0)
 
 
-def change_login_context(spark: SparkSession, input_dir: str) -> DataFrame:
+def change_login_context(spark: SparkSession, source: Source) -> DataFrame:
     """Tie every change to its initiator's latest login, and say if that session was still open."""
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    audit = read_table(spark, source, "audit_log")
 
     event_type = F.col("event_type")
     is_change = event_type.isin(CREATE, MODIFY, DELETE)
@@ -250,12 +251,12 @@ def change_login_context(spark: SparkSession, input_dir: str) -> DataFrame:
 # Activity estimates
 
 
-def approx_active_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_active_names(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many distinct names log in per day and per trailing 30 days.
 
     The log is reduced to one sketch per day, and the trailing figure merges those sketches.
     """
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    audit = read_table(spark, source, "audit_log")
 
     # The sketch skips empty text, so it is given a hash of the name.
     days = (
@@ -281,13 +282,13 @@ def approx_active_names(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_initiators(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_busiest_initiators(spark: SparkSession, source: Source) -> DataFrame:
     """The initiators that flood the audit log, with their estimated number of rows.
 
     Repeated deliveries count, because they take space too. Only fixed-size sketches are shuffled,
     never the long tail of quiet names. Several tasks merge them, and their counts are added up.
     """
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    audit = read_table(spark, source, "audit_log")
 
     initiator_key, counters = F.lower(F.rtrim("user_initiated")), F.lit(FREQUENCY_COUNTERS)
     return (
@@ -304,7 +305,7 @@ def approx_busiest_initiators(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Analyse the audit log.")
     jobs = parser.add_subparsers(required=True)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
+
 # A managed config lies beside this library, at any depth under one of these folders.
 LIBRARY_NAME = "Dms.DAL.dll"
 INSTALL_ROOTS = (
@@ -125,12 +127,12 @@ def managed_configs(
 
 def discover_config_files(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
 ) -> DataFrame:
     """The managed configs of all hosts, with their size and whether they have a backup."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     return managed_configs(files, roots, library_name).select(
         *FILE_KEY, F.length("file_bytes").cast("bigint").alias("size_bytes"), "has_backup"
     )
@@ -183,9 +185,9 @@ def decode_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_config_files(spark: SparkSession, input_dir: str) -> DataFrame:
+def decode_config_files(spark: SparkSession, source: Source) -> DataFrame:
     """The byte-order mark, encoding and text of every '.config' file, managed or not."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     configs = (
         files.where(F.lower("file_path").endswith(".config"))
         .select(*FILE_KEY, "file_bytes")
@@ -361,12 +363,12 @@ def check_version_edits(documents: DataFrame, provider: Column, value: str) -> D
     )
 
 
-def active_config_text(spark: SparkSession, input_dir: str) -> DataFrame:
+def active_config_text(spark: SparkSession, source: Source) -> DataFrame:
     """Each managed config's text with comments blanked out, and how much of it they take.
 
     This is what the tag search sees, and so explains a tag that is reported as missing.
     """
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     uncommented = F.regexp_replace("decoded_text", COMMENT, "")
     return mask_comments(decode_documents(managed_configs(files))).select(
         *FILE_KEY,
@@ -376,17 +378,17 @@ def active_config_text(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def locate_settings_tag(spark: SparkSession, input_dir: str) -> DataFrame:
+def locate_settings_tag(spark: SparkSession, source: Source) -> DataFrame:
     """The position and text of the dataSettings tag in use, for every managed config."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     return locate_tag_by_context(decode_documents(managed_configs(files))).select(
         *FILE_KEY, "tag_start", "tag_end", F.col("old_tag").alias("tag_text"), "by_context"
     )
 
 
-def plan_timeout_edits(spark: SparkSession, input_dir: str) -> DataFrame:
+def plan_timeout_edits(spark: SparkSession, source: Source) -> DataFrame:
     """Preview the edit that gives each dataSettings tag the recommended attributes."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     return (
         settings_edits(decode_documents(managed_configs(files)))
         .where(F.col("old_tag").isNotNull())
@@ -395,9 +397,9 @@ def plan_timeout_edits(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def plan_check_version_edits(spark: SparkSession, input_dir: str) -> DataFrame:
+def plan_check_version_edits(spark: SparkSession, source: Source) -> DataFrame:
     """Preview switching checkVersion off, for both database providers of every readable config."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     per_provider = (
         decode_documents(managed_configs(files))
         .where(F.col("decoded_text") != "")
@@ -425,9 +427,9 @@ def recommended_values(files: DataFrame) -> DataFrame:
     return located.select("*", F.inline(F.array(*attributes)))
 
 
-def config_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def config_drift_report(spark: SparkSession, source: Source) -> DataFrame:
     """Which values the recommended attributes really have, on how many configs and hosts."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
     return (
         recommended_values(managed_configs(files))
         .where(F.col("old_tag").isNotNull())
@@ -438,9 +440,9 @@ def config_drift_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def config_backup_diff(spark: SparkSession, input_dir: str) -> DataFrame:
+def config_backup_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The recommended attributes whose values differ between a config and its backup."""
-    files = spark.read.parquet(f"{input_dir}/host_files.parquet")
+    files = read_table(spark, source, "host_files")
 
     versions = (
         managed_configs(files)
@@ -464,7 +466,7 @@ def config_backup_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def plan_app_pool_identity(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     account: str = SERVICE_ACCOUNT,
     pool_prefix: str = POOL_PREFIX,
 ) -> DataFrame:
@@ -473,7 +475,7 @@ def plan_app_pool_identity(
     Every pool whose name starts with ``pool_prefix`` is listed, and is ``changed`` unless it runs
     as that account already. Both compare ignoring case but not padding. No password is involved.
     """
-    pools = spark.read.parquet(f"{input_dir}/app_pools.parquet")
+    pools = read_table(spark, source, "app_pools")
 
     has_account = F.lower("old_user_name").eqNullSafe(F.lower(F.lit(account)))
     touched = (
@@ -500,7 +502,7 @@ def plan_app_pool_identity(
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Inspect the fleet's config files.")
     jobs = parser.add_subparsers(required=True)

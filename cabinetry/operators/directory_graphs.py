@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cabinetry.functions.timelines import running_max
 from cabinetry.operators.access import rename_entries
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import is_system_table
 
@@ -32,7 +33,7 @@ GROUPS_PER_SALT = 1000
 PAIR_SALTS = 64
 
 
-def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
+def rename_chain_closure(spark: SparkSession, source: Source) -> DataFrame:
     """All former names of every user, at any depth, with the fewest renames that lead to each.
 
     This is a breadth-first search from the current names. Where names have a single predecessor,
@@ -41,8 +42,8 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
     one more pass for each fork on it. A pass writes only the names that it finds or brings closer,
     and looks up only the searches that are still going on.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
     work_dir = scratch_dir(spark, "rename_chain_closure")
 
     starts = users.select("uid", F.lower(F.rtrim("user_name")).alias("start"))
@@ -109,15 +110,15 @@ def rename_chain_closure(spark: SparkSession, input_dir: str) -> DataFrame:
     return starts.join(shortest, "start").select("uid", "former_name", "hops")
 
 
-def user_name_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
+def user_name_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Which name each user had from when to when, going back from the current one.
 
     A *spell* is a name together with the time until which it was held. The latest earlier rename
     to that name starts the spell and points to the one before. Times only decrease, so these
     pointers form chains without cycles, which are unrolled by doubling the pointers' reach.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
     work_dir = scratch_dir(spark, "user_name_timeline")
 
     (
@@ -241,12 +242,12 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     return edges
 
 
-def duplicate_account_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def duplicate_account_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Cluster accounts that share a name, email or login, directly or through other accounts.
 
     ``keep_uid`` proposes the account to keep: the cluster's smallest active uid.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
+    users = read_table(spark, source, "user_accounts")
 
     names = (
         users.select("uid", F.explode(F.array("user_name", "email", "shortname")).alias("name"))
@@ -344,14 +345,14 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def similar_groups(
-    spark: SparkSession, input_dir: str, min_similarity: float = MIN_SIMILARITY
+    spark: SparkSession, source: Source, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Pairs of groups with nearly the same members, as candidates for merging. None is missed."""
     if not 0 < min_similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {min_similarity}")
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
     work_dir = scratch_dir(spark, "similar_groups")
 
     memberships = (
@@ -416,7 +417,7 @@ def similar_groups(
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Trace renames and duplicates in the directory.")
     jobs = parser.add_subparsers(required=True)

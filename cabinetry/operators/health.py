@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.functions.xml_fragments import xml_elements
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import check_columns
 
@@ -62,6 +63,14 @@ REPORT_CELLS = (
     "connection_information",
     "query_text",
 )
+# With these, a cell reads back exactly, with its quotes, padding and line ends.
+REPORT_CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 # Connection settings
@@ -115,9 +124,9 @@ def restore_statement() -> Column:
     return F.format_string(RESTORE_STATEMENT, *quoted)
 
 
-def web_connections(spark: SparkSession, input_dir: str) -> DataFrame:
+def web_connections(spark: SparkSession, source: Source) -> DataFrame:
     """The web connection name, HTTP root and machine of every settings document that has one."""
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
+    settings = read_table(spark, source, "system_settings")
     return (
         connections(settings.where(F.col("settings").contains("<WebConnection")))
         .where(F.col("kind") == "web")
@@ -125,9 +134,9 @@ def web_connections(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def database_connections(spark: SparkSession, input_dir: str) -> DataFrame:
+def database_connections(spark: SparkSession, source: Source) -> DataFrame:
     """The database server, name, port and login of every settings document that has them."""
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
+    settings = read_table(spark, source, "system_settings")
     return (
         connections(settings.where(F.col("settings").contains("<DatabaseConnection")))
         .where(F.col("kind") == "database")
@@ -143,9 +152,9 @@ def database_connections(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def settings_restore_statements(spark: SparkSession, input_dir: str) -> DataFrame:
+def settings_restore_statements(spark: SparkSession, source: Source) -> DataFrame:
     """For every connection setting, the statement that would bring back its current XML."""
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
+    settings = read_table(spark, source, "system_settings")
     found = xml_elements(F.col("settings"), "WebConnection", "DatabaseConnection")
     return (
         settings.where(F.col("settings").contains("Connection"))
@@ -154,10 +163,10 @@ def settings_restore_statements(spark: SparkSession, input_dir: str) -> DataFram
     )
 
 
-def duplicate_guids(spark: SparkSession, input_dir: str) -> DataFrame:
+def duplicate_guids(spark: SparkSession, source: Source) -> DataFrame:
     """Organization and settings guids that several sites share, the mark of a cloned site."""
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
+    system_rows = read_table(spark, source, "system_rows")
+    settings = read_table(spark, source, "system_settings")
 
     organizations = system_rows.where(F.col("source_table") == "DWOrganizationDB").select(
         F.lit("organization").alias("guid_kind"), F.col("entry_value").alias("guid"), "site_id"
@@ -208,14 +217,14 @@ def site_digests(log: DataFrame) -> DataFrame:
     )
 
 
-def listening_digest(spark: SparkSession, input_dir: str) -> DataFrame:
+def listening_digest(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's 'listening on' log lines as one text, in time order."""
-    return site_digests(spark.read.parquet(f"{input_dir}/server_log.parquet"))
+    return site_digests(read_table(spark, source, "server_log"))
 
 
-def connection_port_check(spark: SparkSession, input_dir: str) -> DataFrame:
+def connection_port_check(spark: SparkSession, source: Source) -> DataFrame:
     """Check each configured database port against those on which the site's server listens."""
-    log = spark.read.parquet(f"{input_dir}/server_log.parquet")
+    log = read_table(spark, source, "server_log")
 
     text = F.lower("log_text")
     ports = F.regexp_extract_all(text, F.lit(PORT_NUMBER))
@@ -234,7 +243,7 @@ def connection_port_check(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise("mismatch")
     )
     return (
-        database_connections(spark, input_dir)
+        database_connections(spark, source)
         # The hint lets adaptive execution split a site with very many settings.
         .join(listeners.hint("rebalance"), "site_id", "left")
         .select(
@@ -247,13 +256,13 @@ def connection_port_check(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def listening_port_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def listening_port_changes(spark: SparkSession, source: Source) -> DataFrame:
     """One row per start of a site's server, with its ports and whether the service's changed.
 
     A start is a run of dated listening lines without a pause of over a minute. The service's ports
     are compared with those of the site's latest earlier start that named any.
     """
-    log = spark.read.parquet(f"{input_dir}/server_log.parquet")
+    log = read_table(spark, source, "server_log")
 
     # The lines of one clock minute are of one start, so the windows below see minutes, not lines.
     text = F.lower("log_text")
@@ -299,9 +308,9 @@ def listening_port_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 # Task queues
 
 
-def task_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+def task_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Which task types are stuck at which site, and their share of the site's retried tasks."""
-    tasks = spark.read.parquet(f"{input_dir}/task_queue.parquet")
+    tasks = read_table(spark, source, "task_queue")
 
     is_retried = F.col("trycount") > 0
     per_type = tasks.groupBy("site_id", F.lower(F.rtrim("task_type")).alias("type_key")).agg(
@@ -326,9 +335,9 @@ def report_section(rows: DataFrame, source_table: str, **cells: Column) -> DataF
     )
 
 
-def server_setup_section(spark: SparkSession, input_dir: str) -> DataFrame:
+def server_setup_section(spark: SparkSession, source: Source) -> DataFrame:
     """The health report's optional section of setup keys, for server messaging problems."""
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
+    system_rows = read_table(spark, source, "system_rows")
     return report_section(
         system_rows.where(F.col("source_table") == "DWServerSetup"),
         "DWServerSetup",
@@ -339,7 +348,7 @@ def server_setup_section(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def health_report(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     with_server_setup: bool = False,
 ) -> DataFrame:
@@ -348,9 +357,9 @@ def health_report(
     It stacks versions, organizations, task counts, system users and connections. Server logs are
     often out of reach; the report is then still made, and its version rows carry the error.
     """
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
-    tasks = spark.read.parquet(f"{input_dir}/task_queue.parquet")
+    system_rows = read_table(spark, source, "system_rows")
+    settings = read_table(spark, source, "system_settings")
+    tasks = read_table(spark, source, "task_queue")
     check_columns(system_rows, "system_rows")
     check_columns(settings, "system_settings")
     check_columns(tasks, "task_queue", ["site_id", "trycount"])
@@ -359,7 +368,7 @@ def health_report(
     # The digests are written first, so that a damaged log file fails here and nowhere else.
     digest_dir, is_log_open = scratch_dir(spark, "listening_digest"), False
     try:
-        log = spark.read.parquet(f"{input_dir}/server_log.parquet")
+        log = read_table(spark, source, "server_log")
         check_columns(log, "server_log", ["site_id", "log_date", "log_text"])
         is_log_open = True
         site_digests(log).write.parquet(digest_dir)
@@ -431,26 +440,20 @@ def health_report(
         ),
     ]
     if with_server_setup:
-        sections.append(server_setup_section(spark, input_dir))
+        sections.append(server_setup_section(spark, source))
 
     reduce(DataFrame.unionByName, sections).write.parquet(f"{output_dir}/report.parquet")
     report = spark.read.parquet(f"{output_dir}/report.parquet")
-    report.write.csv(
-        f"{output_dir}/report.csv",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    report.write.options(**REPORT_CSV_FORMAT).csv(f"{output_dir}/report.csv")
     return report
 
 
-def site_triage(spark: SparkSession, input_dir: str) -> DataFrame:
+def site_triage(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all sites by retried tasks, with their version, broken settings and listener."""
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
-    settings = spark.read.parquet(f"{input_dir}/system_settings.parquet")
-    tasks = spark.read.parquet(f"{input_dir}/task_queue.parquet")
-    log = spark.read.parquet(f"{input_dir}/server_log.parquet")
+    system_rows = read_table(spark, source, "system_rows")
+    settings = read_table(spark, source, "system_settings")
+    tasks = read_table(spark, source, "task_queue")
+    log = read_table(spark, source, "server_log")
 
     # With its numbers negated, the smallest of these is the newest version, in its first spelling.
     is_version = (F.col("source_table") == "DWOrgDBVersion") & F.col("entry_value").rlike(
@@ -502,7 +505,7 @@ def site_triage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Report on the health of all sites.")
     jobs = parser.add_subparsers(required=True)

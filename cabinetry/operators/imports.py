@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.functions.timelines import with_next
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
 
 MEASURE_SINCE = "2026-05-24 04:00:00"
 LOCAL_OFFSET_HOURS = -4
@@ -54,25 +55,25 @@ def hourly_throughput(docs: DataFrame, since: str, offset_hours: int) -> DataFra
 
 def hourly_import_speed(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     table: str = "cabinet_docs",
     since: str = MEASURE_SINCE,
     offset_hours: int = LOCAL_OFFSET_HOURS,
 ) -> DataFrame:
     """Documents taken in per cabinet and local hour, with the rate per second, in time order."""
-    docs = spark.read.parquet(f"{input_dir}/{table}.parquet")
+    docs = read_table(spark, source, table)
     hours = hourly_throughput(docs, since, offset_hours)
     return hours.orderBy("cabinet_id", "import_date", "import_hour")
 
 
 def import_speed_trend(
-    spark: SparkSession, input_dir: str, offset_hours: int = LOCAL_OFFSET_HOURS
+    spark: SparkSession, source: Source, offset_hours: int = LOCAL_OFFSET_HOURS
 ) -> DataFrame:
     """The whole service's hourly series without holes, with a 24-hour mean and last week's value.
 
     The windows have no partitions on purpose: they see one row per hour, 8,760 a year.
     """
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    docs = read_table(spark, source, "cabinet_docs")
 
     local_time = F.col("stored_at") + timedelta(hours=offset_hours)
     busy_hours = (
@@ -103,13 +104,13 @@ def import_speed_trend(
 
 
 def import_runs(
-    spark: SparkSession, input_dir: str, gap_seconds: int = RUN_GAP_SECONDS
+    spark: SparkSession, source: Source, gap_seconds: int = RUN_GAP_SECONDS
 ) -> DataFrame:
     """Split each cabinet's arrivals into runs at pauses of over ``gap_seconds``.
 
     Hourly figures understate a short import. A run's own rate shows how fast it really went.
     """
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    docs = read_table(spark, source, "cabinet_docs")
     longest_gap = timedelta(seconds=gap_seconds)
 
     # No run can end inside a period as short as the gap, so each period collapses to one row.
@@ -152,14 +153,14 @@ def import_runs(
     )
 
 
-def peak_import_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+def peak_import_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Each cabinet's busiest sixty minutes, which clock hours can cut in two.
 
     The sixty minutes from a time in minute m hold the documents of minutes m to m + 59, less the
     earlier ones of minute m, plus those equally early in minute m + 60. Counts per minute narrow
     down where the peak can start; only those minutes are then examined at full precision.
     """
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    docs = read_table(spark, source, "cabinet_docs")
 
     instants = (
         docs.where(F.col("stored_at").isNotNull())
@@ -210,13 +211,13 @@ def peak_import_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def approx_import_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_import_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the milliseconds between documents.
 
     Every estimate is a real gap whose rank is within 1% of the wanted one. Documents with equal
     times are only counted, since their gaps are 0; the other gaps go into a mergeable sketch.
     """
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    docs = read_table(spark, source, "cabinet_docs")
 
     instants = (
         docs.where(F.col("stored_at").isNotNull())
@@ -248,7 +249,7 @@ def approx_import_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Measure how fast documents arrive.")
     jobs = parser.add_subparsers(required=True)

@@ -1,17 +1,21 @@
-"""Where a user id occurs, found from the catalog or from the tables' own schemas.
+"""Where a user id occurs: in an export, in a set of tables, or in the session's live catalog.
 
-The source has thousands of narrow tables, exported stacked in ``link_rows``. Searching them is one
-filtered scan and a join with the catalog, however many there are.
+The source has thousands of narrow tables. An export stacks them in ``link_rows``, so searching it
+is one filtered scan and a join with the exported catalog. Tables that are kept apart are found from
+their own schemas and counted by `key_counts`.
 """
 
 import argparse
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
+from cabinetry.functions.unions import union_all
+from cabinetry.operators.key_counts import key_occurrences
+from cabinetry.sources.catalog import TableInfo, catalog_rows, describe_tables, live_tables
+from cabinetry.sources.inputs import Source, add_source_argument, location_of, read_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import (
     STANDARD_TABLES,
@@ -24,6 +28,7 @@ from cabinetry.sources.tables import (
 SEARCHED_DATABASES = ("dwsystem", "dwdata", "dwworkflowengine", "dwnotification")
 SEARCHED_UID = 4
 KEY_SEARCHES = (("UID", SEARCHED_UID), ("SITE_ID", 1))
+INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 # The tables of the user directory from which a purge removes a user.
 USER_TABLES = (
@@ -43,18 +48,21 @@ USER_TABLES = (
 )
 
 
-def column_inventory(catalog: DataFrame, column_name: str = "UID") -> DataFrame:
+def column_inventory(
+    catalog: DataFrame,
+    column_name: str = "UID",
+    databases: Sequence[str] = SEARCHED_DATABASES,
+    *kept_columns: str,
+) -> DataFrame:
     """Every catalog column of that name, in any case, and whether the search covers it.
 
     Only ``int`` columns hold user ids; a wider or text column of the same name is something else.
     """
-    is_searched = F.lower("data_type").eqNullSafe("int") & F.lower("database_name").isin(
-        *SEARCHED_DATABASES
-    )
+    in_databases = F.lower("database_name").isin([name.lower() for name in databases])
     return (
-        catalog.select(*TABLE_KEY, F.inline("column_list"))
+        catalog.select(*TABLE_KEY, *kept_columns, F.inline("column_list"))
         .where(F.lower("column_name") == column_name.lower())
-        .select(*TABLE_KEY, "column_name", "data_type", is_searched.alias("is_searched"))
+        .withColumn("is_searched", F.lower("data_type").eqNullSafe("int") & in_databases)
     )
 
 
@@ -74,20 +82,20 @@ def uid_rows(users: DataFrame, links: DataFrame, system_rows: DataFrame) -> Data
     return links.select(*TABLE_KEY, "uid").unionByName(directory_rows)
 
 
-def uid_column_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
+def uid_column_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Every UID column of the catalog with its type, and whether `find_uid` searches it."""
-    catalog = spark.read.parquet(f"{input_dir}/db_catalog.parquet")
+    catalog = read_table(spark, source, "db_catalog")
     return column_inventory(catalog)
 
 
 def uid_search_candidates(
-    spark: SparkSession, input_dir: str, uid: int = SEARCHED_UID
+    spark: SparkSession, source: Source, uid: int = SEARCHED_UID
 ) -> DataFrame:
     """Every table that could hold a user id, with its number of rows for ``uid``, possibly 0."""
-    catalog = spark.read.parquet(f"{input_dir}/db_catalog.parquet")
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
+    catalog = read_table(spark, source, "db_catalog")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    system_rows = read_table(spark, source, "system_rows")
 
     matches = (
         uid_rows(users, links, system_rows)
@@ -99,22 +107,22 @@ def uid_search_candidates(
 
 
 def find_uid(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, uid: int = SEARCHED_UID
+    spark: SparkSession, source: Source, output_dir: str | None = None, uid: int = SEARCHED_UID
 ) -> DataFrame:
     """Return the tables in which a user id occurs, and write the list of all that were searched."""
     output_dir = output_dir or scratch_dir(spark, "find_uid")
-    uid_search_candidates(spark, input_dir, uid).write.parquet(output_dir)
+    uid_search_candidates(spark, source, uid).write.parquet(output_dir)
     return spark.read.parquet(output_dir).where(F.col("match_count") > 0)
 
 
 def purge_leftovers(
-    spark: SparkSession, input_dir: str, tables: Sequence[str] = USER_TABLES
+    spark: SparkSession, source: Source, tables: Sequence[str] = USER_TABLES
 ) -> DataFrame:
     """For every user id, the rows that a purge of ``tables`` would leave behind, and where."""
-    catalog = spark.read.parquet(f"{input_dir}/db_catalog.parquet")
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    system_rows = spark.read.parquet(f"{input_dir}/system_rows.parquet")
+    catalog = read_table(spark, source, "db_catalog")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    system_rows = read_table(spark, source, "system_rows")
 
     is_covered = is_system_table(*tables)
     leftover_table = F.when(~is_covered, F.concat_ws(".", *TABLE_KEY))
@@ -135,44 +143,81 @@ def purge_leftovers(
     )
 
 
-def key_occurrences(tables: Mapping[str, DataFrame], column: str, value: int) -> list[DataFrame]:
-    """One single-row count of ``value`` per table that has an integer column of that name."""
-    counts = []
-    for name, table in tables.items():
-        for field in table.schema:
-            if field.name.lower() == column.lower() and isinstance(field.dataType, IntegralType):
-                counts.append(
-                    table.where(F.col(f"`{field.name}`") == value).agg(
-                        F.lit(column).alias("key_column"),
-                        F.lit(name).alias("table_name"),
-                        F.lit(value).cast("bigint").alias("key_value"),
-                        F.count("*").alias("match_count"),
-                    )
-                )
-    return counts
-
-
 def search_key_by_schema(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     tables: Sequence[str] = STANDARD_TABLES,
     searches: Sequence[tuple[str, int]] = KEY_SEARCHES,
 ) -> DataFrame:
-    """Count each (column, value) of ``searches`` in the tables whose schema has such a column.
+    """Count each (column, value) of ``searches`` in the tables that have such an integer column.
+
+    This needs no exported catalog. The tables of a search share their scans, so there may be
+    thousands of them.
+    """
+    described = describe_tables(spark, [location_of(source, name) for name in tables])
+    names = {"table_name": list(tables), "location": [table.location for table in described]}
+    names = spark.createDataFrame(pa.table(names), "table_name string, location string")
+
+    def has_integers(table: TableInfo, column: str) -> bool:
+        found = table.find_column(column)
+        return found is not None and found[1] in INTEGER_TYPES
+
+    counts = [
+        key_occurrences(spark, [t for t in described if has_integers(t, column)], column, value)
+        .join(names, "location")
+        .select(
+            F.lit(column).alias("key_column"),
+            "table_name",
+            F.lit(value).cast("bigint").alias("key_value"),
+            "match_count",
+        )
+        for column, value in searches
+    ]
+    return union_all(counts)
+
+
+# The session's own catalog
+
+
+def live_column_inventory(
+    spark: SparkSession,
+    column_name: str = "UID",
+    databases: Sequence[str] = SEARCHED_DATABASES,
+    database_pattern: str = "*",
+) -> DataFrame:
+    """`column_inventory` of the tables that exist now in the matching databases."""
+    catalog = catalog_rows(spark, live_tables(spark, database_pattern))
+    return column_inventory(catalog, column_name, databases)
+
+
+def live_catalog_uid_search(
+    spark: SparkSession,
+    uid: int = SEARCHED_UID,
+    databases: Sequence[str] = SEARCHED_DATABASES,
+    database_pattern: str = "*",
+    share_scans: bool = True,
+) -> DataFrame:
+    """Search the tables that exist now for a user id; nothing has to be exported first.
 
-    This needs no catalog. Each count reads one column, and Parquet skips row groups by its value.
+    Returns every table with a UID column in the databases that match the pattern: its three names,
+    ``uid_type``, ``is_searched`` and ``match_count``. A table is searched if the column is an int
+    and its database is one of ``databases``, in any case; the others have no count. Tables go by
+    the source's names if they have a `catalog.copy_comment`, and otherwise have no schema.
     """
-    stored = {name: spark.read.parquet(f"{input_dir}/{name}.parquet") for name in tables}
-    counts = [count for search in searches for count in key_occurrences(stored, *search)]
-    if not counts:
-        schema = "key_column string, table_name string, key_value bigint, match_count bigint"
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, counts)
+    tables = live_tables(spark, database_pattern)
+    inventory = column_inventory(catalog_rows(spark, tables), "UID", databases, "location")
+
+    searched = {row.location for row in inventory.where("is_searched").select("location").collect()}
+    candidates = [table for table in tables if table.location in searched]
+    counts = key_occurrences(spark, candidates, "UID", uid, share_scans)
+    return inventory.join(counts, "location", "left").select(
+        *TABLE_KEY, F.col("data_type").alias("uid_type"), "is_searched", "match_count"
+    )
 
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Find where a key occurs.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -187,18 +232,34 @@ def main(argv: list[str] | None = None) -> None:
     search.add_argument("--value", type=int, required=True)
     search.add_argument("--tables", nargs="+", default=STANDARD_TABLES)
 
+    live = argparse.ArgumentParser(add_help=False)
+    live.add_argument("database_pattern", help="the databases to list, such as 'dw*' or '*'")
+    live.add_argument("output_dir", help="new folder for the report")
+    live.add_argument("--databases", nargs="+", default=SEARCHED_DATABASES, help="those to search")
+    live_inventory = jobs.add_parser("live_column_inventory", parents=[live])
+    live_inventory.add_argument("--column", default="UID")
+    live_search = jobs.add_parser("live_catalog_uid_search", parents=[live])
+    live_search.add_argument("--uid", type=int, required=True)
+    live_search.add_argument("--own-scans", dest="share_scans", action="store_false")
+
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(args.job).getOrCreate()
     if args.job == "uid_column_inventory":
-        inventory = uid_column_inventory(spark, args.input_dir)
+        inventory = uid_column_inventory(spark, args.source)
         inventory.orderBy(*TABLE_KEY).write.parquet(args.output_dir)
     elif args.job == "find_uid":
-        find_uid(spark, args.input_dir, args.output_dir, args.uid)
+        find_uid(spark, args.source, args.output_dir, args.uid)
     elif args.job == "purge_leftovers":
-        purge_leftovers(spark, args.input_dir, args.tables).write.parquet(args.output_dir)
+        purge_leftovers(spark, args.source, args.tables).write.parquet(args.output_dir)
+    elif args.job == "live_column_inventory":
+        inventory = live_column_inventory(spark, args.column, args.databases, args.database_pattern)
+        inventory.orderBy(*TABLE_KEY).write.parquet(args.output_dir)
+    elif args.job == "live_catalog_uid_search":
+        options = args.uid, args.databases, args.database_pattern, args.share_scans
+        live_catalog_uid_search(spark, *options).write.parquet(args.output_dir)
     else:
         searches = [(args.column, args.value)]
-        found = search_key_by_schema(spark, args.input_dir, args.tables, searches)
+        found = search_key_by_schema(spark, args.source, args.tables, searches)
         found.write.parquet(args.output_dir)
 
 

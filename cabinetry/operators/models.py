@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cabinetry.operators.access import rename_entries, role_grants, user_aliases
 from cabinetry.operators.audit_trail import session_events
+from cabinetry.sources.inputs import Source, add_source_argument, read_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.tables import LOGIN
 
@@ -55,14 +56,14 @@ NEW_BY_CHANCE = 0.02
 
 
 def import_volume_forecast(
-    spark: SparkSession, input_dir: str, forecast_from: str = FORECAST_FROM
+    spark: SparkSession, source: Source, forecast_from: str = FORECAST_FROM
 ) -> DataFrame:
     """Forecast a week of hourly imports from the hours before it, beside the actual counts.
 
     The forecast is the median of the same hour on earlier workdays, or weekend days. Bulk imports
     come without warning and would drag a mean far above what most hours bring.
     """
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    docs = read_table(spark, source, "cabinet_docs")
     start, one_hour = F.lit(forecast_from).cast("timestamp_ntz"), F.lit(timedelta(hours=1))
 
     busy_hours = (
@@ -95,14 +96,14 @@ def import_volume_forecast(
 
 
 def task_retry_risk(
-    spark: SparkSession, input_dir: str, score_from: str = SCORE_TASKS_FROM
+    spark: SparkSession, source: Source, score_from: str = SCORE_TASKS_FROM
 ) -> DataFrame:
     """Learn from earlier tasks how likely each later one is to fail and be retried.
 
     A logistic regression covers the task's type and size. Each site then shifts the log-odds by
     how its own tasks departed from that, shrunk towards 0 where it has few.
     """
-    queue = spark.read.parquet(f"{input_dir}/task_queue.parquet")
+    queue = read_table(spark, source, "task_queue")
 
     log_size = F.round(F.log1p("payload_bytes"), 1)
     task_type = F.concat_ws(" ", F.lit("type"), F.lower(F.rtrim("task_type")))
@@ -152,17 +153,17 @@ def task_retry_risk(
 
 
 def access_profiles(
-    spark: SparkSession, input_dir: str, profile_count: int = PROFILE_COUNT
+    spark: SparkSession, source: Source, profile_count: int = PROFILE_COUNT
 ) -> DataFrame:
     """Sort users into typical access profiles, and measure how far each strays from their own.
 
     K-means runs on the distinct sets of roles, weighted by their users. ``deviation`` is the
     squared distance from a user's 0/1 vector of roles to the mean vector of the profile.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    links = spark.read.parquet(f"{input_dir}/link_rows.parquet")
-    groups = spark.read.parquet(f"{input_dir}/group_defs.parquet")
-    roles = spark.read.parquet(f"{input_dir}/role_defs.parquet")
+    users = read_table(spark, source, "user_accounts")
+    links = read_table(spark, source, "link_rows")
+    groups = read_table(spark, source, "group_defs")
+    roles = read_table(spark, source, "role_defs")
     work_dir = scratch_dir(spark, "access_profiles")
 
     (
@@ -255,7 +256,7 @@ def login_habits(history: DataFrame) -> DataFrame:
 
 
 def unusual_logins(
-    spark: SparkSession, input_dir: str, score_from: str = SCORE_LOGINS_FROM
+    spark: SparkSession, source: Source, score_from: str = SCORE_LOGINS_FROM
 ) -> DataFrame:
     """Score every login from a date on by how far it departs from its account's earlier habits.
 
@@ -264,8 +265,8 @@ def unusual_logins(
     A name that is nobody's, or that several users share, counts as an account of its own and has
     a null uid. All learning runs on counts per name and clock hour, never on single logins.
     """
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
+    users = read_table(spark, source, "user_accounts")
+    audit = read_table(spark, source, "audit_log")
     work_dir = scratch_dir(spark, "unusual_logins")
 
     logins = session_events(audit.where(F.col("event_type") == LOGIN)).withColumns(
@@ -372,7 +373,7 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
     )
 
 
-def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
+def log_message_templates(spark: SparkSession, source: Source) -> DataFrame:
     """Learn the message patterns of all server logs, and count each pattern at each site.
 
     A pattern ``is_rare`` if it makes up under 1% of the lines. Most sites log too little to tell,
@@ -381,7 +382,7 @@ def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
     routine pattern, which most other sites had before that week, is neither. Lines without text
     count under the empty template.
     """
-    log = spark.read.parquet(f"{input_dir}/server_log.parquet")
+    log = read_table(spark, source, "server_log")
     work_dir = scratch_dir(spark, "log_message_templates")
 
     shape = F.trim(F.regexp_replace(F.coalesce("log_text", F.lit("")), r"(?U)\s+", " "))
@@ -456,7 +457,7 @@ def log_message_templates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the result")
     parser = argparse.ArgumentParser(description="Learn from the service's history.")
     jobs = parser.add_subparsers(required=True)

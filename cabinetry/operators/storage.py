@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.catalog import storage_path
+from cabinetry.sources.inputs import Source, add_source_argument, location_of, read_table
+from cabinetry.sources.snapshots import hadoop_path, scratch_dir
 from cabinetry.sources.tables import STANDARD_TABLES, TABLE_KEY
 
 PAGE_BYTES = 8192
@@ -82,12 +84,12 @@ def table_totals(catalog: DataFrame) -> DataFrame:
 
 def storage_space_report(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     rules: Sequence[ShrinkRule] = SHRINK_RULES,
 ) -> DataFrame:
     """Write and return the tables whose space can be reclaimed, and how, largest first."""
-    catalog = spark.read.parquet(f"{input_dir}/db_catalog.parquet")
+    catalog = read_table(spark, source, "db_catalog")
 
     bracketed_name = F.format_string(
         "[%s].[%s]",
@@ -114,10 +116,10 @@ def storage_space_report(
 
 
 def reclaimable_space_totals(
-    spark: SparkSession, input_dir: str, rules: Sequence[ShrinkRule] = SHRINK_RULES
+    spark: SparkSession, source: Source, rules: Sequence[ShrinkRule] = SHRINK_RULES
 ) -> DataFrame:
     """Total and reclaimable space by database and category, with subtotals and a grand total."""
-    catalog = spark.read.parquet(f"{input_dir}/db_catalog.parquet")
+    catalog = read_table(spark, source, "db_catalog")
 
     category = F.coalesce(_first_rule(rules)["category"], F.lit("other"))
     categories = (
@@ -150,14 +152,14 @@ def reclaimable_space_totals(
     )
 
 
-def table_footprint(spark: SparkSession, input_dir: str) -> DataFrame:
+def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
     """Every table's rows, size, share of secondary indexes and size rank within its database.
 
     Most tables are in one database, so a ``rank`` per database would sort them in one task. The
     rank is put together from counts instead: the tables in higher bands of sizes, plus the larger
     ones in the table's own band.
     """
-    tables = table_totals(spark.read.parquet(f"{input_dir}/db_catalog.parquet"))
+    tables = table_totals(read_table(spark, source, "db_catalog"))
 
     sizes = (
         tables.groupBy("database_name", "pages")
@@ -191,16 +193,17 @@ def table_footprint(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def data_file_stats(
-    spark: SparkSession, input_dir: str, tables: Sequence[str] = STANDARD_TABLES
+    spark: SparkSession, source: Source, tables: Sequence[str] = STANDARD_TABLES
 ) -> DataFrame:
     """Rows, bytes and pages of every data file of the tables, in the catalog's own measures.
 
     Sizes come from the file listing and row counts from the Parquet footers; no column is read.
     """
-    paths = {name: f"{input_dir}/{name}.parquet" for name in tables}
-    folder = spark._jvm.org.apache.hadoop.fs.Path(input_dir)
-    file_system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    prefix = file_system.makeQualified(folder).toString().rstrip("/") + "/"
+    paths = {name: storage_path(spark, location_of(source, name)) for name in tables}
+
+    def parent_length(path: str) -> int:
+        file_system, location = hadoop_path(spark, path)
+        return len(file_system.makeQualified(location).getParent().toString().rstrip("/")) + 1
 
     listings = [
         spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
@@ -208,7 +211,7 @@ def data_file_stats(
         .select(
             F.col("_metadata.file_path").alias("file_uri"),
             F.lit(name).alias("table_name"),
-            F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+            F.substr("path", F.lit(parent_length(path) + 1)).alias("file_path"),
             F.col("length").alias("size_bytes"),
         )
         for name, path in paths.items()
@@ -235,10 +238,10 @@ def data_file_stats(
 
 
 def cabinet_storage_growth(
-    spark: SparkSession, input_dir: str, retention_days: int = TRASH_RETENTION_DAYS
+    spark: SparkSession, source: Source, retention_days: int = TRASH_RETENTION_DAYS
 ) -> DataFrame:
     """Each cabinet's documents and bytes day by day, counting what the trash bin gives back."""
-    docs = spark.read.parquet(f"{input_dir}/cabinet_docs.parquet")
+    docs = read_table(spark, source, "cabinet_docs")
 
     freed_on = F.date_add(F.to_date("trashed_at"), retention_days)
     added = F.struct(F.to_date("stored_at").alias("change_date"), F.lit(1).alias("change"))
@@ -267,7 +270,7 @@ def cabinet_storage_growth(
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="new folder for the report")
     parser = argparse.ArgumentParser(description="Report where the space goes.")
     jobs = parser.add_subparsers(required=True)

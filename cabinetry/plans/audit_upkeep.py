@@ -4,7 +4,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cabinetry.functions.threads import map_in_threads
+from cabinetry.functions.unions import union_all
 from cabinetry.operators.access import (
     ALIAS_LENGTH,
     merge_activity,
@@ -12,17 +15,29 @@ from cabinetry.operators.access import (
     rename_entries,
     user_lifecycle,
 )
+from cabinetry.sources.inputs import (
+    Source,
+    add_source_argument,
+    content_mark,
+    read_location,
+    read_table,
+)
 from cabinetry.sources.snapshots import (
     IS_DELETED,
+    create_marker,
     current_rows,
+    names_in,
     new_snapshot,
     published_snapshots,
     scratch_dir,
     upsert,
 )
-from cabinetry.sources.tables import LOGIN, LOGOUT, USER_OBJECT
+from cabinetry.sources.store import Store, step_label, table_path
+from cabinetry.sources.tables import LOGIN, LOGOUT, SCHEMAS, USER_OBJECT
 
 ARCHIVE_BEFORE = "2026-04-01 00:00:00"
+# The archive is partitioned by the first of these names that the log does not use itself.
+MONTH_COLUMNS = ("log_month", "archive_month")
 
 LIFECYCLE_SCHEMA = (
     "uid bigint, last_login_utc timestamp_ntz, last_logout_utc timestamp_ntz, "
@@ -33,17 +48,20 @@ LIFECYCLE_SCHEMA = (
 
 def compact_audit_log(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     archive_before: str = ARCHIVE_BEFORE,
 ) -> DataFrame:
     """Drop repeated deliveries and archive old logins and logouts; return the counts per month.
 
     Each name keeps its latest login and logout however old they are, so the access report stays
-    the same. The new ``audit_log`` and this run's ``audit_archive`` are published together.
+    the same. The new ``audit_log`` and this run's ``audit_archive`` are published together. The log
+    is read as the store's earlier jobs left it, so no event is archived twice; `stored_archive`
+    reads the archives of all runs.
     """
-    audit = spark.read.parquet(f"{input_dir}/audit_log.parquet")
-    output_dir = output_dir or scratch_dir(spark, "compact_audit_log")
+    store = Store(spark, source, output_dir or scratch_dir(spark, "compact_audit_log"))
+    audit = store.read("audit_log")
+    month_column = next(name for name in MONTH_COLUMNS if name not in audit.columns)
 
     log_month = F.trunc(F.to_date("logged_at"), "month").alias("log_month")
     is_old = F.col("logged_at") < F.lit(archive_before).cast("timestamp_ntz")
@@ -60,24 +78,22 @@ def compact_audit_log(
     # The time is part of the join key, so even the busiest name is spread over all tasks.
     superseded = (
         session_events.where(is_old)
-        .distinct()
+        .dropDuplicates(["event_id"])
         .join(old_but_latest, ["name_key", "event_type", "logged_at"], "left_anti")
-        .select(*audit.columns, log_month)
+        .select(*audit.columns, log_month.alias(month_column))
     )
 
-    with new_snapshot(spark, output_dir, "compact_audit_log") as snapshot:
-        superseded.write.partitionBy("log_month").parquet(f"{snapshot}/audit_archive.parquet")
-        archived = spark.read.schema(superseded.schema).parquet(f"{snapshot}/audit_archive.parquet")
+    with store.change(step_label("compact_audit_log", archive_before)) as change:
+        archived = change.record("audit_archive", superseded, [month_column])
         remaining = audit.dropDuplicates(["event_id"]).join(archived, "event_id", "left_anti")
-        remaining.select(*audit.columns).write.parquet(f"{snapshot}/audit_log.parquet")
-    kept = spark.read.schema(audit.schema).parquet(f"{snapshot}/audit_log.parquet")
+        kept = change.replace("audit_log", remaining.select(*audit.columns), is_shuffled=True)
 
     rows_in, events_archived, events_kept = (
         F.count_if(F.col("side") == side) for side in ("input", "archived", "kept")
     )
     return (
         audit.select(log_month, F.lit("input").alias("side"))
-        .unionByName(archived.select("log_month", F.lit("archived").alias("side")))
+        .unionByName(archived.select(log_month, F.lit("archived").alias("side")))
         .unionByName(kept.select(log_month, F.lit("kept").alias("side")))
         .groupBy("log_month")
         .agg(
@@ -89,6 +105,24 @@ def compact_audit_log(
     )
 
 
+def stored_archive(spark: SparkSession, store_dir: str, up_to: int | None = None) -> DataFrame:
+    """The events that all compactions of a store archived, or those up to a snapshot's number.
+
+    ``archived_by`` is the number of the snapshot that holds an event.
+    """
+    months = StructType.fromDDL(", ".join(f"{name} date" for name in MONTH_COLUMNS))
+    parts = [
+        read_location(spark, table_path(run.path, "audit_archive"), months).withColumn(
+            "archived_by", F.lit(run.number)
+        )
+        for run in published_snapshots(spark, store_dir)
+        if run.label.startswith("compact_audit_log") and (up_to is None or run.number <= up_to)
+    ]
+    if not parts:
+        return spark.createDataFrame([], f"{SCHEMAS['audit_log']}, log_month date, archived_by int")
+    return union_all(parts)
+
+
 def merge_lifecycle_batch(
     users: DataFrame, batch: DataFrame, batch_name: str, store_dir: str
 ) -> DataFrame:
@@ -97,7 +131,7 @@ def merge_lifecycle_batch(
     Earlier events are never read again. Their summary is kept per name and not only per user,
     because a later rename can hand a name's past to a user. Only the names that the batch changes
     are written, and only their users are recomputed, along with users who were added, renamed or
-    purged since the last batch.
+    purged since the last batch. Accounts whose content mark is the last batch's are not compared.
 
     Every batch is merged, even under a name seen before: it may bring late rows, and repeated
     events change nothing. It is recorded under ``batches`` last, so a stopped merge is redone.
@@ -109,29 +143,42 @@ def merge_lifecycle_batch(
     )
     name_key, rename_key = ["name_key"], ["old_key", "new_key"]
     own_names = ["user_name", "email", "shortname"]
-    batch_id = len(published_snapshots(spark, log_dir))
+    merged_batches = published_snapshots(spark, log_dir)
+    batch_id = len(merged_batches)
+    activity = name_activity(batch)
+    steps = rename_entries(batch).select(*rename_key).dropna().distinct()
 
-    with new_snapshot(spark, log_dir, batch_name) as record:
-        activity = name_activity(batch)
+    def merge_names() -> DataFrame:
         activity.write.parquet(f"{record}/names")
         arrived = spark.read.schema(activity.schema).parquet(f"{record}/names")
         earlier = current_rows(
             spark, names_dir, name_key, activity.schema, batch_id, only=arrived.select("name_key")
         )
         merged = merge_activity(arrived.unionByName(earlier), "name_key")
-        changed_names = upsert(merged.subtract(earlier), batch_id, names_dir, name_key)
+        return upsert(merged.subtract(earlier), batch_id, names_dir, name_key)
 
-        steps = rename_entries(batch).select(*rename_key).dropna().distinct()
-        new_steps = upsert(steps, batch_id, renames_dir, rename_key)
+    def merge_renames() -> DataFrame:
+        return upsert(steps, batch_id, renames_dir, rename_key)
 
+    def merge_accounts() -> DataFrame:
         accounts = users.select("uid", F.xxhash64(F.to_json(F.array(*own_names))).alias("names"))
-        known = current_rows(spark, accounts_dir, ["uid"], accounts.schema, batch_id)
-        differences = (
-            accounts.join(known.withColumnRenamed("names", "known_names"), "uid", "full")
-            .where(~F.col("names").eqNullSafe(F.col("known_names")))
-            .select("uid", "names", F.col("names").isNull().alias(IS_DELETED))
+        mark = f"accounts-{content_mark(accounts)}"
+        create_marker(spark, f"{record}/{mark}")
+        if merged_batches and mark in names_in(spark, merged_batches[-1].path):
+            differences = accounts.withColumn(IS_DELETED, F.lit(False)).limit(0)
+        else:
+            known = current_rows(spark, accounts_dir, ["uid"], accounts.schema, batch_id)
+            differences = (
+                accounts.join(known.withColumnRenamed("names", "known_names"), "uid", "full")
+                .where(~F.col("names").eqNullSafe(F.col("known_names")))
+                .select("uid", "names", F.col("names").isNull().alias(IS_DELETED))
+            )
+        return upsert(differences, batch_id, accounts_dir, ["uid"])
+
+    with new_snapshot(spark, log_dir, batch_name) as record:
+        changed_names, new_steps, changed_accounts = map_in_threads(
+            spark, lambda merge: merge(), (merge_names, merge_renames, merge_accounts)
         )
-        changed_accounts = upsert(differences, batch_id, accounts_dir, ["uid"])
 
         # A changed name concerns those who have it, and those whose name directly followed it.
         given_up = changed_names.select(F.col("name_key").alias("old_key"))
@@ -164,7 +211,7 @@ def merge_lifecycle_batch(
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="store in which the results are published")
     parser = argparse.ArgumentParser(description="Keep the audit log affordable.")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -178,10 +225,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(args.job).getOrCreate()
     if args.job == "compact_audit_log":
-        months = compact_audit_log(spark, args.input_dir, args.output_dir, args.archive_before)
+        months = compact_audit_log(spark, args.source, args.output_dir, args.archive_before)
         months.orderBy("log_month").show()
     else:
-        users = spark.read.parquet(f"{args.input_dir}/user_accounts.parquet")
+        users = read_table(spark, args.source, "user_accounts")
         batch = spark.read.parquet(args.batch)
         merge_lifecycle_batch(users, batch, args.batch_name, args.output_dir)
 

@@ -95,3 +95,24 @@ SELECT host_name, file_path,
            AS new_sha256
 FROM managed
 """
+
+LOADED_TABLES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, '{partitions}' AS partition_columns,
+        '{order}' AS sort_columns, '{filters}' AS bloom_filter_columns
+    FROM {table}"""
+    for table, partitions, order, filters in [
+        ("user_accounts", "", "", "uid"),
+        ("role_defs", "", "", ""),
+        ("group_defs", "", "", ""),
+        ("link_rows", "", "database_name, schema_name, table_name", "uid"),
+        ("audit_log", "object_type, event_type", "logged_at", ""),
+        ("cabinet_docs", "", "stored_at", ""),
+        ("db_catalog", "", "", ""),
+        ("system_rows", "", "source_table, site_id", "uid"),
+        ("system_settings", "", "", ""),
+        ("task_queue", "", "site_id", ""),
+        ("server_log", "", "site_id, log_date", ""),
+        ("host_files", "", "", ""),
+    ]
+)

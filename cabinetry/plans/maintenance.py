@@ -1,33 +1,30 @@
 """Deletes and updates: purge users, tasks and trash, clean up links, change cabinet owners.
 
-No job touches its input. Each writes the changed tables, with all their columns and under their
-own names, to a new snapshot below ``output_dir``. The snapshot is published as a whole or not at
-all, so a stopped run is simply started again. Without ``output_dir`` a job is a rehearsal whose
-snapshot goes to a scratch folder.
+No job touches its input. Each writes the changed tables, with all their columns, their partitioning
+and their own names, to a new snapshot below ``output_dir``. The snapshot is published as a whole or
+not at all, so a stopped run is simply started again. Without ``output_dir`` a job is a rehearsal
+whose snapshot goes to a scratch folder.
 
 A job reads each table as the store's earlier jobs left it, so changes add up in any order. A store
 belongs to one export: a job refuses a table whose input differs from the one the store changed.
 """
 
 import argparse
-import zlib
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cabinetry.functions.threads import map_in_threads
 from cabinetry.operators.access import name_activity, rename_entries, user_lifecycle
 from cabinetry.operators.key_search import USER_TABLES, uid_rows
 from cabinetry.operators.storage import TRASH_RETENTION_DAYS
-from cabinetry.sources.snapshots import (
-    current_table,
-    finished_steps,
-    new_snapshot,
-    published_snapshots,
-    scratch_dir,
-)
+from cabinetry.sources.inputs import Source, add_source_argument
+from cabinetry.sources.snapshots import published_snapshots, scratch_dir
+from cabinetry.sources.store import Store, step_label, table_path
 from cabinetry.sources.tables import (
     OWNERSHIP_TABLE,
     SYSTEM_DATABASE,
@@ -49,13 +46,20 @@ ID_SALTS = 1024
 
 
 def _purge_label(first_uid: int, last_uid: int, tables: Sequence[str]) -> str:
-    table_list = zlib.crc32(",".join(sorted(tables)).encode())
-    return f"purge_uid_range.{first_uid}.{last_uid}.{table_list:08x}"
+    return step_label(f"purge_uid_range.{first_uid}.{last_uid}", sorted(tables))
+
+
+def _observe_tables(rows: DataFrame, source_table: Column, tables: Sequence[str]) -> tuple:
+    """The rows, and an observation that counts those of each source table as they pass by."""
+    observation = Observation()
+    counts = [F.count_if(F.col("counted_as") == table).alias(table) for table in tables]
+    observed = rows.withColumn("counted_as", source_table).observe(observation, *counts)
+    return observed.drop("counted_as"), observation
 
 
 def purge_uid_range(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str,
     first_uid: int,
     last_uid: int,
@@ -63,53 +67,47 @@ def purge_uid_range(
 ) -> DataFrame:
     """Delete the uids from ``first_uid`` to ``last_uid`` from the listed directory tables.
 
-    Rows with a null uid survive. Returns each table's rows before, deleted and as published.
+    Rows with a null uid survive. Returns each table's rows before, deleted and as published. They
+    are counted by the write itself, on both sides of its filter, so no table is read again.
     """
     if first_uid is None or last_uid is None or first_uid > last_uid:
         raise ValueError(f"A purge needs both bounds, in order; got {first_uid} and {last_uid}")
-    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
-    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
-    system_rows = spark.read.parquet(current_table(spark, input_dir, output_dir, "system_rows"))
+    store, tables = Store(spark, source, output_dir), list(dict.fromkeys(tables))
 
     in_range = F.col("uid").isNotNull() & F.col("uid").between(first_uid, last_uid)
-    is_listed_link = is_system_table(*set(tables) - {"DWUser", "DWSystemUser"})
-    is_listed_system_row = (F.col("source_table") == "DWSystemUser") & ("DWSystemUser" in tables)
-    survivors = {
-        "user_accounts": users.where(~(in_range & ("DWUser" in tables))),
-        "link_rows": links.where(~(in_range & is_listed_link)),
-        "system_rows": system_rows.where(~(in_range & is_listed_system_row)),
+    is_directory_link = is_system_table(*set(tables) - {"DWUser", "DWSystemUser"})
+    source_tables = {
+        "user_accounts": F.lit("DWUser"),
+        "link_rows": F.when(is_directory_link, F.col("table_name")),
+        "system_rows": F.when(F.col("source_table") == "DWSystemUser", F.col("source_table")),
     }
-    label = _purge_label(first_uid, last_uid, tables)
-    with new_snapshot(spark, output_dir, label, input_dir) as snapshot:
-        for name, rows in survivors.items():
-            rows.write.parquet(f"{snapshot}/{name}.parquet")
-
-    users_after, links_after, system_rows_after = (
-        spark.read.schema(rows.schema).parquet(f"{snapshot}/{name}.parquet")
-        for name, rows in survivors.items()
-    )
-    listed = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    before = uid_rows(users, links.where(is_listed_link), system_rows)
-    after = uid_rows(users_after, links_after.where(is_listed_link), system_rows_after)
-    return (
-        before.withColumn("is_before", F.lit(True))
-        .unionByName(after.withColumn("is_before", F.lit(False)))
-        .unionByName(listed, allowMissingColumns=True)
-        .where(F.col("table_name").isin(*tables))
-        .groupBy("table_name")
-        .agg(
-            F.count_if("is_before").alias("rows_before"),
-            F.count_if(F.col("is_before") & in_range).alias("rows_deleted"),
-            F.count_if(~F.col("is_before")).alias("rows_after"),
-        )
+
+    def purge(name: str) -> tuple[dict, dict]:
+        source_table = source_tables[name]
+        is_purged = in_range & source_table.isNotNull() & source_table.isin(*tables)
+        rows, read = _observe_tables(store.read(name), source_table, tables)
+        survivors, written = _observe_tables(rows.where(~is_purged), source_table, tables)
+        change.replace(name, survivors)
+        return read.get, written.get
+
+    with store.change(_purge_label(first_uid, last_uid, tables)) as change:
+        counts = map_in_threads(spark, purge, source_tables)
+
+    before, after = ([sum(part[t] for part in side) for t in tables] for side in zip(*counts))
+    totals = pa.table({"table_name": tables, "rows_before": before, "rows_after": after})
+    return spark.createDataFrame(totals).select(
+        "table_name",
+        "rows_before",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+        "rows_after",
     )
 
 
 def rehearse_uid_purge(
-    spark: SparkSession, input_dir: str, uids: tuple[int, int] = REHEARSAL_UIDS
+    spark: SparkSession, source: Source, uids: tuple[int, int] = REHEARSAL_UIDS
 ) -> DataFrame:
     """Run `purge_uid_range` into a scratch folder, to see its counts before purging for real."""
-    return purge_uid_range(spark, input_dir, scratch_dir(spark, "purge_uid_range"), *uids)
+    return purge_uid_range(spark, source, scratch_dir(spark, "purge_uid_range"), *uids)
 
 
 def without_users(rows: DataFrame, is_user_table: Column, purged: DataFrame) -> DataFrame:
@@ -120,7 +118,7 @@ def without_users(rows: DataFrame, is_user_table: Column, purged: DataFrame) ->
 
 def purge_inactive_accounts(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     inactive_since: str = INACTIVE_SINCE,
 ) -> DataFrame:
@@ -129,11 +127,11 @@ def purge_inactive_accounts(
     A login under any alias protects a user, even under a shared one. Returns the purged users
     with the number of rows and tables that each was deleted from.
     """
-    output_dir = output_dir or scratch_dir(spark, "purge_inactive_accounts")
-    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
-    audit = spark.read.parquet(current_table(spark, input_dir, output_dir, "audit_log"))
-    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
-    system_rows = spark.read.parquet(current_table(spark, input_dir, output_dir, "system_rows"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "purge_inactive_accounts"))
+    users = store.read("user_accounts")
+    audit = store.read("audit_log")
+    links = store.read("link_rows")
+    system_rows = store.read("system_rows")
 
     deactivated = users.where(F.col("active") == 0)
     lifecycle = user_lifecycle(deactivated, name_activity(audit), rename_entries(audit))
@@ -150,11 +148,10 @@ def purge_inactive_accounts(
         ("link_rows", links, is_user_link),
         ("system_rows", system_rows, F.col("source_table") == "DWSystemUser"),
     ]
-    with new_snapshot(spark, output_dir, "purge_inactive_accounts", input_dir) as snapshot:
-        due.write.parquet(f"{snapshot}/purged_accounts.parquet")
-        purged = spark.read.schema(due.schema).parquet(f"{snapshot}/purged_accounts.parquet")
+    with store.change(step_label("purge_inactive_accounts", inactive_since)) as change:
+        purged = change.record("purged_accounts", due)
         for name, rows, is_user_table in purged_parts:
-            without_users(rows, is_user_table, purged).write.parquet(f"{snapshot}/{name}.parquet")
+            change.replace(name, without_users(rows, is_user_table, purged), is_shuffled=True)
 
     footprints = (
         uid_rows(users, links.where(is_user_link), system_rows)
@@ -168,20 +165,20 @@ def purge_inactive_accounts(
 
 
 def clean_orphan_links(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Move links to deleted users, groups or roles from ``link_rows`` to ``orphan_links``.
 
     The missing ids are found first, from the id columns alone. They are usually few enough to be
     broadcast, and the link rows are then sorted out without a shuffle. The quarantine also keeps
     what earlier runs on the store put there, under ``run_no``. Returns this run's missing ids with
-    their number of rows per source table.
+    their number of rows per source table. The link rows must be a table of files, not a view.
     """
-    output_dir = output_dir or scratch_dir(spark, "clean_orphan_links")
-    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
-    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
-    groups = spark.read.parquet(current_table(spark, input_dir, output_dir, "group_defs"))
-    roles = spark.read.parquet(current_table(spark, input_dir, output_dir, "role_defs"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "clean_orphan_links"))
+    links = store.read("link_rows")
+    users = store.read("user_accounts")
+    groups = store.read("group_defs")
+    roles = store.read("role_defs")
 
     # A row's place in its file is the same in every read, and it tells even equal rows apart.
     salted = links.withColumn("salt", F.col("_metadata.row_index") % ID_SALTS)
@@ -212,22 +209,21 @@ def clean_orphan_links(
     is_orphan = F.coalesce("missing_uid", "missing_gid", "missing_rid").isNotNull()
 
     label = "clean_orphan_links"
-    earlier_runs = [run for run in published_snapshots(spark, output_dir) if run.label == label]
+    earlier_runs = [run for run in published_snapshots(spark, store.folder) if run.label == label]
     run_no = F.lit(len(earlier_runs) + 1)
     orphans = checked.where(is_orphan).select(
         *links.columns, missing_ids.alias("missing_ids"), run_no.alias("run_no")
     )
     if earlier_runs:
-        quarantine = spark.read.parquet(f"{earlier_runs[-1].path}/orphan_links.parquet")
+        quarantine = spark.read.parquet(table_path(earlier_runs[-1].path, "orphan_links"))
         orphans = orphans.unionByName(quarantine)
-    with new_snapshot(spark, output_dir, label, input_dir) as snapshot:
+    with store.change(label) as change:
         kept = checked.where(~is_orphan).select(*links.columns)
-        kept.write.parquet(f"{snapshot}/link_rows.parquet")
-        orphans.write.parquet(f"{snapshot}/orphan_links.parquet")
+        change.replace("link_rows", kept, is_shuffled=True)
+        orphans = change.record("orphan_links", orphans)
 
     return (
-        spark.read.parquet(f"{snapshot}/orphan_links.parquet")
-        .where(F.col("run_no") == run_no)
+        orphans.where(F.col("run_no") == run_no)
         .select(*TABLE_KEY, F.inline("missing_ids"))
         .groupBy(*TABLE_KEY, "id_column", "missing_id")
         .agg(F.count("*").alias("orphan_rows"))
@@ -239,7 +235,7 @@ def clean_orphan_links(
 
 def change_cabinet_owner(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     owner_uid: int = ADMINISTRATOR_UID,
 ) -> DataFrame:
@@ -247,13 +243,13 @@ def change_cabinet_owner(
 
     Rows are not merged: a cabinet that had two owners keeps two rows.
     """
-    output_dir = output_dir or scratch_dir(spark, "change_cabinet_owner")
-    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "change_cabinet_owner"))
+    links = store.read("link_rows")
 
     is_ownership, owner = is_system_table(OWNERSHIP_TABLE), F.lit(owner_uid).cast("bigint")
     updated = links.withColumn("uid", F.when(is_ownership, owner).otherwise(F.col("uid")))
-    with new_snapshot(spark, output_dir, "change_cabinet_owner", input_dir) as snapshot:
-        updated.write.parquet(f"{snapshot}/link_rows.parquet")
+    with store.change("change_cabinet_owner") as change:
+        change.replace("link_rows", updated)
 
     return links.where(is_ownership).select(
         "cabinet_id", F.col("uid").alias("old_uid"), owner.alias("uid")
@@ -262,7 +258,7 @@ def change_cabinet_owner(
 
 def grant_cabinet_owner(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     owner_uid: int = ADMINISTRATOR_UID,
 ) -> DataFrame:
@@ -270,8 +266,8 @@ def grant_cabinet_owner(
 
     Returns all ownership rows, with the new ones marked as ``added``.
     """
-    output_dir = output_dir or scratch_dir(spark, "grant_cabinet_owner")
-    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "grant_cabinet_owner"))
+    links = store.read("link_rows")
 
     ownership = links.where(is_system_table(OWNERSHIP_TABLE))
     new_rows = (
@@ -281,9 +277,8 @@ def grant_cabinet_owner(
         .where(F.col("own_rows") == 0)
         .select(*TABLE_KEY, "cabinet_id", F.lit(owner_uid).cast("bigint").alias("uid"))
     )
-    with new_snapshot(spark, output_dir, "grant_cabinet_owner", input_dir) as snapshot:
-        updated = links.unionByName(new_rows, allowMissingColumns=True)
-        updated.write.parquet(f"{snapshot}/link_rows.parquet")
+    with store.change("grant_cabinet_owner") as change:
+        change.replace("link_rows", links.unionByName(new_rows, allowMissingColumns=True))
 
     return ownership.select("cabinet_id", "uid", F.lit(False).alias("added")).unionByName(
         new_rows.select("cabinet_id", "uid", F.lit(True).alias("added"))
@@ -310,7 +305,7 @@ def next_owners(ownership: DataFrame, users: DataFrame, owner_uid: int) -> DataF
 
 def hand_over_cabinets(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     owner_uid: int = ADMINISTRATOR_UID,
 ) -> DataFrame:
@@ -319,18 +314,17 @@ def hand_over_cabinets(
     One row is left per cabinet and owner. Returns these, each 'kept' or 'added', with the number
     of stale rows that it replaces.
     """
-    output_dir = output_dir or scratch_dir(spark, "hand_over_cabinets")
-    users = spark.read.parquet(current_table(spark, input_dir, output_dir, "user_accounts"))
-    links = spark.read.parquet(current_table(spark, input_dir, output_dir, "link_rows"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "hand_over_cabinets"))
+    users = store.read("user_accounts")
+    links = store.read("link_rows")
 
     is_ownership = is_system_table(OWNERSHIP_TABLE) & F.col("cabinet_id").isNotNull()
     owners = next_owners(links.where(is_ownership), users, owner_uid)
 
-    with new_snapshot(spark, output_dir, f"hand_over_cabinets.{owner_uid}", input_dir) as snapshot:
-        owners.write.parquet(f"{snapshot}/cabinet_owners.parquet")
-        owners = spark.read.parquet(f"{snapshot}/cabinet_owners.parquet")
+    with store.change(f"hand_over_cabinets.{owner_uid}") as change:
+        owners = change.record("cabinet_owners", owners)
         updated = links.where(~is_ownership).unionByName(owners.select("row.*").drop("is_stale"))
-        updated.write.parquet(f"{snapshot}/link_rows.parquet")
+        change.replace("link_rows", updated)
 
     outcome = F.when(F.col("row.is_stale"), "added").otherwise("kept")
     return owners.select("cabinet_id", "uid", outcome.alias("outcome"), "stale_rows")
@@ -341,7 +335,7 @@ def hand_over_cabinets(
 
 def directory_cleanup_run(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str,
     first_uid: int,
     last_uid: int,
@@ -358,21 +352,22 @@ def directory_cleanup_run(
         "clean_orphan_links",
         f"hand_over_cabinets.{owner_uid}",
     ]
-    finished = finished_steps(spark, output_dir, labels)
+    store = Store(spark, source, output_dir)
+    finished = len(store.finished_steps(labels))
     if finished < 1:
-        purge_uid_range(spark, input_dir, output_dir, first_uid, last_uid)
+        purge_uid_range(spark, source, output_dir, first_uid, last_uid)
     if finished < 2:
-        clean_orphan_links(spark, input_dir, output_dir)
+        clean_orphan_links(spark, source, output_dir)
     if finished < 3:
-        hand_over_cabinets(spark, input_dir, output_dir, owner_uid)
-    steps = published_snapshots(spark, output_dir)[-3:]
+        hand_over_cabinets(spark, source, output_dir, owner_uid)
+    steps = store.finished_steps(labels)
 
     # The rows of the three changing tables before each step, and after the last.
     directory = [F.lit(SYSTEM_DATABASE), F.lit(SYSTEM_SCHEMA)]
     states = []
-    for state_no, step in enumerate([*steps, None]):
+    for state_no in range(len(steps) + 1):
         links, users, system_rows = (
-            spark.read.parquet(current_table(spark, input_dir, output_dir, name, before=step))
+            store.read(name, up_to=steps[0].number - 1 + state_no)
             for name in ("link_rows", "user_accounts", "system_rows")
         )
         system_users = system_rows.where(F.col("source_table") == "DWSystemUser")
@@ -384,7 +379,7 @@ def directory_cleanup_run(
         )
 
     at_start, purged, cleaned, at_end = (F.count_if(F.col("state_no") == n) for n in range(4))
-    owners = spark.read.parquet(f"{steps[-1].path}/cabinet_owners.parquet")
+    owners = spark.read.parquet(table_path(steps[-1].path, "cabinet_owners"))
     handed_over = (
         owners.select("row.*", "stale_rows")
         .groupBy(*TABLE_KEY)
@@ -406,45 +401,44 @@ def directory_cleanup_run(
 
 
 def rehearse_directory_cleanup(
-    spark: SparkSession, input_dir: str, uids: tuple[int, int] = REHEARSAL_UIDS
+    spark: SparkSession, source: Source, uids: tuple[int, int] = REHEARSAL_UIDS
 ) -> DataFrame:
     """Run `directory_cleanup_run` into a scratch folder, to see its counts first."""
-    return directory_cleanup_run(spark, input_dir, scratch_dir(spark, "directory_cleanup"), *uids)
+    return directory_cleanup_run(spark, source, scratch_dir(spark, "directory_cleanup"), *uids)
 
 
 # Tasks and trash
 
 
 def purge_retried_tasks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Clear stuck queues by deleting every task that has been retried; return the queue left."""
-    output_dir = output_dir or scratch_dir(spark, "purge_retried_tasks")
-    tasks = spark.read.parquet(current_table(spark, input_dir, output_dir, "task_queue"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "purge_retried_tasks"))
+    tasks = store.read("task_queue")
 
     survivors = tasks.where(F.col("trycount").isNull() | (F.col("trycount") <= 0))
-    with new_snapshot(spark, output_dir, "purge_retried_tasks", input_dir) as snapshot:
-        survivors.write.parquet(f"{snapshot}/task_queue.parquet")
-    return spark.read.parquet(f"{snapshot}/task_queue.parquet")
+    with store.change("purge_retried_tasks") as change:
+        return change.replace("task_queue", survivors)
 
 
 def expire_trash_bin(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: str = EXPIRY_RUN_TIME,
     retention_days: int = TRASH_RETENTION_DAYS,
 ) -> DataFrame:
     """Delete documents whose time in the trash bin is over; return the space freed per cabinet."""
-    output_dir = output_dir or scratch_dir(spark, "expire_trash_bin")
-    docs = spark.read.parquet(current_table(spark, input_dir, output_dir, "cabinet_docs"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "expire_trash_bin"))
+    docs = store.read("cabinet_docs")
 
     expired_until = F.lit(run_time).cast("timestamp_ntz") - timedelta(days=retention_days)
     is_live = F.col("trashed_at").isNull()
     is_waiting = F.col("trashed_at") > expired_until
     is_expired = F.col("trashed_at") <= expired_until
-    with new_snapshot(spark, output_dir, "expire_trash_bin", input_dir) as snapshot:
-        docs.where(is_live | is_waiting).write.parquet(f"{snapshot}/cabinet_docs.parquet")
+    with store.change(step_label("expire_trash_bin", run_time, retention_days)) as change:
+        change.replace("cabinet_docs", docs.where(is_live | is_waiting))
 
     size = F.coalesce("size_bytes", F.lit(0))
     return docs.groupBy("cabinet_id").agg(
@@ -458,7 +452,7 @@ def expire_trash_bin(
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="store in which the changed tables are published")
     folders.add_argument("--report-dir", help="new folder for the job's report; else it is shown")
     parser = argparse.ArgumentParser(description="Delete and update rows, all or nothing.")

@@ -6,19 +6,22 @@ A stopped run publishes nothing and is simply started again. Without ``output_di
 scratch folder.
 
 Each config job also publishes the file table with its changes and backups, and the next job on the
-store starts from that. So edits add up and can be undone. A new scan of the fleet starts afresh.
+same scan starts from that. So edits add up and can be undone. A scan is known by its contents, and
+each has its own history and backups, so one store serves successive scans without mixing them.
 """
 
 import argparse
-import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabinetry.functions.threads import map_in_threads
+from cabinetry.functions.unions import union_all
 from cabinetry.functions.xml_fragments import xml_elements
 from cabinetry.operators.configs import (
     BACKUP_SUFFIX,
@@ -33,15 +36,9 @@ from cabinetry.operators.configs import (
     settings_edits,
 )
 from cabinetry.operators.health import SERVER_PATH, restore_statement
-from cabinetry.sources.snapshots import (
-    current_table,
-    finished_steps,
-    insert_missing,
-    inserted_rows,
-    new_snapshot,
-    published_snapshots,
-    scratch_dir,
-)
+from cabinetry.sources.inputs import Source, add_source_argument, parse_source, read_table
+from cabinetry.sources.snapshots import Snapshot, insert_missing, scratch_dir
+from cabinetry.sources.store import Change, Store, step_label, table_path
 
 OUTCOME_SCHEMA = (
     "patch_status string, encoding_status string, bom_type string, from_encoding string, "
@@ -135,11 +132,10 @@ def enforce_provider_flag(
     )
 
 
-def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
-    """Count a run log's outcomes, per ``keys`` or in total."""
+def _outcome_counts() -> list[Column]:
     patch, encoding = F.col("patch_status"), F.col("encoding_status")
     no_tag = patch.isin("MissingDataSettings", "MissingSelectedDataProvider")
-    return log.groupBy(*keys).agg(
+    return [
         F.count("*").alias("config_count"),
         F.count_if(patch == "Patched").alias("patched"),
         F.count_if(patch == "AlreadyCompliant").alias("already_compliant"),
@@ -148,7 +144,12 @@ def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
         F.count_if(encoding == "Converted_ToUtf8NoBOM").alias("converted"),
         F.count_if(encoding == "Skipped_NoBOM").alias("skipped_no_bom"),
         F.count_if((patch == "Error") | (encoding == "Error")).alias("error_count"),
-    )
+    ]
+
+
+def run_log_summary(log: DataFrame, *keys: str) -> DataFrame:
+    """Count a run log's outcomes, per ``keys`` or in total."""
+    return log.groupBy(*keys).agg(*_outcome_counts())
 
 
 def replace_configs(files: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -166,48 +167,72 @@ def replace_configs(files: DataFrame, replacements: DataFrame) -> DataFrame:
     return files.where(~is_config).unionByName(replaced)
 
 
-def record_run(
-    files: DataFrame, results: DataFrame, job_name: str, store_dir: str, snapshot: str
-) -> DataFrame:
+def record_run(files: DataFrame, results: DataFrame, job_name: str, change: Change) -> DataFrame:
     """Write all that a patch run leaves behind, and return its ``configs``.
 
     That table has the job's log columns, new_bytes and, where a backup is due, original_bytes.
-    From it come the store's ``backups``, and then the new ``host_files``, ``run_log`` and
-    ``run_summary``.
+    From it come the scan's ``backups`` in the store, and only then the new ``host_files`` and the
+    ``run_log``. The ``run_summary`` is counted while ``configs`` is written.
     """
-    spark = results.sparkSession
+    store, totals = change.store, Observation()
     now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     run = results.withColumn("run_time", F.lit(now).cast("timestamp_ntz")).select(
         *StructType.fromDDL(RUN_LOG_SCHEMAS[job_name]).names,
         "new_bytes",
         F.when(F.col("backup_created"), F.col("file_bytes")).alias("original_bytes"),
     )
-    run.write.parquet(f"{snapshot}/configs.parquet")
-    run = spark.read.schema(run.schema).parquet(f"{snapshot}/configs.parquet")
+    run = change.record("configs", run.observe(totals, *_outcome_counts()))
 
-    due = run.where(F.col("backup_created")).select(
+    # A config without a backup was never patched, so these are the bytes of the scan itself.
+    backups = run.where(F.col("backup_created")).select(
         "host_name",
         F.concat("file_path", F.lit(BACKUP_SUFFIX)).alias("file_path"),
         F.col("original_bytes").alias("file_bytes"),
     )
-    insert_missing(due, f"{store_dir}/backups.parquet", FILE_KEY)
-    first_backups = inserted_rows(spark, f"{store_dir}/backups.parquet", due.schema)
-    backups = first_backups.join(due, FILE_KEY, "left_semi").select(*due.columns)
+    scan = store.export_mark("host_files")
+    insert_missing(backups, f"{store.folder}/backups.parquet/scan={scan}", FILE_KEY)
 
     is_converted = F.col("encoding_status") == "Converted_ToUtf8NoBOM"
     changed = run.where((F.col("patch_status") == "Patched") | is_converted)
     fleet = replace_configs(files, changed).unionByName(backups, allowMissingColumns=True)
-    fleet.write.parquet(f"{snapshot}/host_files.parquet")
-
     log = run.drop("original_bytes", "new_bytes")
-    log.write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_log.csv")
-    run_log_summary(log).write.options(**RUN_LOG_FORMAT).csv(f"{snapshot}/run_summary.csv")
+    summary = store.spark.createDataFrame(pa.Table.from_pylist([totals.get]))
+    writes = [
+        lambda: change.replace("host_files", fleet, is_shuffled=True),
+        lambda: log.write.options(**RUN_LOG_FORMAT).csv(f"{change.path}/run_log.csv"),
+        lambda: summary.write.options(**RUN_LOG_FORMAT).csv(f"{change.path}/run_summary.csv"),
+    ]
+    map_in_threads(store.spark, lambda write: write(), writes)
     return run
 
 
+def fleet_store(spark: SparkSession, scan: Source, output_dir: str | None, job_name: str) -> Store:
+    """The history of one scan in a store that may hold others."""
+    return Store(spark, scan, output_dir or scratch_dir(spark, job_name), several_exports=True)
+
+
+def _patch_fleet(
+    store: Store,
+    job_name: str,
+    patch: Callable[[DataFrame], DataFrame],
+    roots: Sequence[str],
+    library_name: str,
+    label: str | None = None,
+) -> DataFrame:
+    """Apply a patch to the managed configs as the scan's earlier jobs left them, and publish it."""
+    files = store.read("host_files")
+    results = patch(managed_configs(files, roots, library_name))
+    with store.change(label or job_name) as change:
+        return record_run(files, results, job_name, change)
+
+
+def _stored_outcomes(spark: SparkSession, step: Snapshot) -> DataFrame:
+    return spark.read.parquet(table_path(step.path, "configs"))
+
+
 def enforce_config_timeouts(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
@@ -215,40 +240,28 @@ def enforce_config_timeouts(
 ) -> DataFrame:
     """Set the desired timeout attributes in every managed config, and return the run log.
 
-    Originals are first saved to ``backups.parquet`` in the store, where no later run replaces
-    them. Files with a byte-order mark become plain UTF-8. An unreadable or empty file is logged as
-    an error and left as it is.
+    Originals are first saved under their scan in the store's ``backups.parquet``, where no later
+    run replaces them. Files with a byte-order mark become plain UTF-8. An unreadable or empty file
+    is logged as an error and left as it is.
     """
-    output_dir = output_dir or scratch_dir(spark, "enforce_config_timeouts")
-    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
-    files = spark.read.parquet(fleet_dir)
-
-    configs = managed_configs(files, roots, library_name)
-    results = enforce_settings(configs, desired)
-
-    with new_snapshot(spark, output_dir, "timeouts", input_dir) as snapshot:
-        run = record_run(files, results, "timeouts", output_dir, snapshot)
+    store = fleet_store(spark, source, output_dir, "enforce_config_timeouts")
+    patch = partial(enforce_settings, desired=desired)
+    run = _patch_fleet(store, "timeouts", patch, roots, library_name)
     return run.drop("run_time", "new_bytes", "original_bytes")
 
 
 def enforce_timeouts_keep_encoding(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
     desired: Mapping[str, str] = RECOMMENDED_ATTRIBUTES,
 ) -> DataFrame:
     """Like `enforce_config_timeouts`, but every file keeps its encoding and byte-order mark."""
-    output_dir = output_dir or scratch_dir(spark, "enforce_timeouts_keep_encoding")
-    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
-    files = spark.read.parquet(fleet_dir)
-
-    configs = managed_configs(files, roots, library_name)
-    results = enforce_settings(configs, desired, convert_to_utf8=False)
-
-    with new_snapshot(spark, output_dir, "timeouts", input_dir) as snapshot:
-        run = record_run(files, results, "timeouts", output_dir, snapshot)
+    store = fleet_store(spark, source, output_dir, "enforce_timeouts_keep_encoding")
+    patch = partial(enforce_settings, desired=desired, convert_to_utf8=False)
+    run = _patch_fleet(store, "timeouts", patch, roots, library_name)
 
     new_size = F.length("new_bytes").cast("bigint").alias("new_size_bytes")
     return run.select(*FILE_KEY, "patch_status", "encoding_status", new_size, "new_sha256")
@@ -256,7 +269,7 @@ def enforce_timeouts_keep_encoding(
 
 def enforce_check_version(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
@@ -268,15 +281,11 @@ def enforce_check_version(
 
     Backups, encodings and errors are handled as in `enforce_config_timeouts`.
     """
-    output_dir = output_dir or scratch_dir(spark, "enforce_check_version")
-    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
-    files = spark.read.parquet(fleet_dir)
-
-    configs = managed_configs(files, roots, library_name)
-    results = enforce_provider_flag(configs, provider, value, convert_to_utf8)
-
-    with new_snapshot(spark, output_dir, "check_version", input_dir) as snapshot:
-        run = record_run(files, results, "check_version", output_dir, snapshot)
+    store = fleet_store(spark, source, output_dir, "enforce_check_version")
+    patch = partial(
+        enforce_provider_flag, provider=provider, value=value, convert_to_utf8=convert_to_utf8
+    )
+    run = _patch_fleet(store, "check_version", patch, roots, library_name)
     return run.drop("run_time", "new_bytes", "original_bytes")
 
 
@@ -298,7 +307,7 @@ def summarize_run_logs(spark: SparkSession, timeouts_log: str, check_version_log
 
 def config_full_rollout(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
@@ -309,33 +318,24 @@ def config_full_rollout(
     """Apply the timeouts and then set the version check, in one stored copy of the fleet.
 
     Each step publishes the whole file table, with new contents and new backups, together with
-    its run log. A rerun with the same input and settings continues after the last published step;
+    its run log. A rerun with the same scan and settings continues after the last published step;
     with others it is a new rollout. Returns both statuses of each config and the hashes of its
     final bytes and of the backup that a restore would use.
     """
-    output_dir = output_dir or scratch_dir(spark, "config_full_rollout")
-    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
-
-    steps = {
-        "timeouts": lambda configs: enforce_settings(configs, desired),
-        "check_version": lambda configs: enforce_provider_flag(configs, provider, value),
+    store = fleet_store(spark, source, output_dir, "config_full_rollout")
+    patches = {
+        "timeouts": partial(enforce_settings, desired=desired),
+        "check_version": partial(enforce_provider_flag, provider=provider, value=value),
     }
-    settings = repr([list(roots), library_name, dict(desired), provider, value])
-    labels = [f"rollout_{job_name}.{zlib.crc32(settings.encode()):08x}" for job_name in steps]
-    is_new_scan = fleet_dir == f"{input_dir}/host_files.parquet"
-    steps_done = 0 if is_new_scan else finished_steps(spark, output_dir, labels)
-
-    for label, job_name in list(zip(labels, steps))[steps_done:]:
-        files = spark.read.parquet(fleet_dir)
-        results = steps[job_name](managed_configs(files, roots, library_name))
-        with new_snapshot(spark, output_dir, label, input_dir) as snapshot:
-            record_run(files, results, job_name, output_dir, snapshot)
-        fleet_dir = f"{snapshot}/host_files.parquet"
-
-    halfway, finished = (step.path for step in published_snapshots(spark, output_dir)[-2:])
-    first = spark.read.parquet(f"{halfway}/configs.parquet")
-    second = spark.read.parquet(f"{finished}/configs.parquet")
-    fleet = managed_configs(spark.read.parquet(fleet_dir), roots, library_name).select(
+    settings = list(roots), library_name, dict(desired), provider, value
+    labels = [step_label(f"rollout_{job_name}", *settings) for job_name in patches]
+
+    steps_done = len(store.finished_steps(labels, "host_files"))
+    for label, job_name in list(zip(labels, patches))[steps_done:]:
+        _patch_fleet(store, job_name, patches[job_name], roots, library_name, label)
+
+    first, second = (_stored_outcomes(spark, step) for step in store.versions("host_files")[-2:])
+    fleet = managed_configs(store.read("host_files"), roots, library_name).select(
         *FILE_KEY,
         F.sha2("file_bytes", 256).alias("new_sha256"),
         F.sha2("backup_bytes", 256).alias("backup_sha256"),
@@ -358,19 +358,23 @@ def config_full_rollout(
 
 def restore_configs_from_backup(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     roots: Sequence[str] = INSTALL_ROOTS,
     library_name: str = LIBRARY_NAME,
 ) -> DataFrame:
     """Publish the file table with every managed config rolled back to the bytes of its backup.
 
-    These are the scan's own backups and those that the store's jobs made. The backups stay.
-    Returns each config's status and the hash of the bytes that it ends with.
+    These are the scan's own backups and those that the store's jobs made for this scan. The backups
+    stay. Returns each config's status and the hash of the bytes that it ends with.
+
+    A store that has patched other scans, but never this one, refuses it: the backups that the
+    caller expects would not be used, and the report would not show that.
     """
-    output_dir = output_dir or scratch_dir(spark, "restore_configs_from_backup")
-    fleet_dir = current_table(spark, input_dir, output_dir, "host_files", accept_new_input=True)
-    files = spark.read.parquet(fleet_dir)
+    store = fleet_store(spark, source, output_dir, "restore_configs_from_backup")
+    if store.is_stranger("host_files"):
+        raise ValueError(f"{store.folder} has never seen this scan, only others")
+    files = store.read("host_files")
 
     status = (
         F.when(~F.col("has_backup"), "NoBackup")
@@ -385,16 +389,15 @@ def restore_configs_from_backup(
         F.when(status == "Restored", F.col("backup_bytes")).alias("new_bytes"),
     )
 
-    with new_snapshot(spark, output_dir, "restore", input_dir) as snapshot:
-        outcomes.write.parquet(f"{snapshot}/configs.parquet")
-        stored = spark.read.parquet(f"{snapshot}/configs.parquet")
+    with store.change("restore") as change:
+        stored = change.record("configs", outcomes)
         restored = stored.where(F.col("restore_status") == "Restored")
-        replace_configs(files, restored).write.parquet(f"{snapshot}/host_files.parquet")
+        change.replace("host_files", replace_configs(files, restored), is_shuffled=True)
     return stored.drop("new_bytes")
 
 
 def undo_config_jobs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Try the way back before a change is shipped: run both config jobs, and then the restore.
 
@@ -402,11 +405,11 @@ def undo_config_jobs(
     scanned bytes. A config that already had a backup returns to that one, which may be older.
     """
     output_dir = output_dir or scratch_dir(spark, "undo_config_jobs")
-    scanned = managed_configs(spark.read.parquet(f"{input_dir}/host_files.parquet"))
+    scanned = managed_configs(read_table(spark, source, "host_files"))
 
-    enforce_config_timeouts(spark, input_dir, output_dir)
-    patched = enforce_check_version(spark, input_dir, output_dir)
-    restored = restore_configs_from_backup(spark, input_dir, output_dir)
+    enforce_config_timeouts(spark, source, output_dir)
+    patched = enforce_check_version(spark, source, output_dir)
+    restored = restore_configs_from_backup(spark, source, output_dir)
 
     return (
         scanned.select(*FILE_KEY, F.sha2("file_bytes", 256).alias("input_sha256"))
@@ -423,12 +426,52 @@ def undo_config_jobs(
     )
 
 
+def undo_across_scans(
+    spark: SparkSession, scans: Sequence[Source], output_dir: str | None = None
+) -> DataFrame:
+    """Patch the timeouts of successive scans in one store, then undo each, and show the way back.
+
+    Returns, per ``scan_no`` from 1 and config, both statuses and the hashes of its bytes as
+    scanned, as backed up and as restored. Each scan gives the rows that it would give alone. A
+    rerun, or a scan with the same contents as an earlier one, repeats no published step.
+    """
+    output_dir = output_dir or scratch_dir(spark, "undo_across_scans")
+    stores = [Store(spark, scan, output_dir, several_exports=True) for scan in scans]
+    labels = ["timeouts", "restore"]
+    for step_no, job in enumerate((enforce_config_timeouts, restore_configs_from_backup)):
+        for store in stores:
+            if len(store.finished_steps(labels, "host_files")) <= step_no:
+                job(spark, store.source, output_dir)
+
+    def way_back(scan_no: int, store: Store) -> DataFrame:
+        patch, restore = (_stored_outcomes(spark, s) for s in store.versions("host_files")[-2:])
+        scanned = managed_configs(store.read_input("host_files")).select(
+            *FILE_KEY, F.sha2("file_bytes", 256).alias("input_sha256")
+        )
+        stored = managed_configs(store.read("host_files")).select(
+            *FILE_KEY,
+            F.sha2("backup_bytes", 256).alias("backup_sha256"),
+            F.sha2("file_bytes", 256).alias("restored_sha256"),
+        )
+        return (
+            patch.select(*FILE_KEY, "patch_status", "backup_created")
+            .join(restore.select(*FILE_KEY, "restore_status"), FILE_KEY)
+            .join(scanned, FILE_KEY)
+            .join(stored, FILE_KEY)
+            .select(F.lit(scan_no).alias("scan_no"), "*")
+        )
+
+    rows = union_all([way_back(scan_no, store) for scan_no, store in enumerate(stores, 1)])
+    is_original = F.col("restored_sha256").eqNullSafe(F.col("input_sha256"))
+    return rows.withColumn("is_original", is_original)
+
+
 # Database servers
 
 
 def migrate_database_servers(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     old_ending: str = OLD_DOMAIN,
     new_ending: str = NEW_DOMAIN,
@@ -440,8 +483,8 @@ def migrate_database_servers(
     """
     if not old_ending or set(old_ending + new_ending) & set("<>&"):
         raise ValueError("The old ending must not be empty, and neither may hold '<', '>' or '&'")
-    output_dir = output_dir or scratch_dir(spark, "migrate_database_servers")
-    settings = spark.read.parquet(current_table(spark, input_dir, output_dir, "system_settings"))
+    store = Store(spark, source, output_dir or scratch_dir(spark, "migrate_database_servers"))
+    settings = store.read("system_settings")
     key = ["site_id", "guid"]
 
     # The parser's offsets count bytes. Replacing from the end keeps the earlier ones valid.
@@ -470,12 +513,11 @@ def migrate_database_servers(
         )
     )
 
-    with new_snapshot(spark, output_dir, "migrate_database_servers", input_dir) as snapshot:
-        planned.write.parquet(f"{snapshot}/changes.parquet")
-        changes = spark.read.parquet(f"{snapshot}/changes.parquet")
+    with store.change("migrate_database_servers") as change:
+        changes = change.record("changes", planned)
 
         statements = changes.select(*key, "query_text")
-        insert_missing(statements, f"{output_dir}/restore_statements.parquet", key)
+        insert_missing(statements, f"{store.folder}/restore_statements.parquet", key)
 
         updated = (
             settings.where(may_change)
@@ -484,13 +526,13 @@ def migrate_database_servers(
             .select(*settings.columns)
         )
         untouched = settings.where(~may_change)
-        untouched.unionByName(updated).write.parquet(f"{snapshot}/system_settings.parquet")
+        change.replace("system_settings", untouched.unionByName(updated), is_shuffled=True)
     return changes.drop("query_text")
 
 
 def main(argv: list[str] | None = None) -> None:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(folders)
     folders.add_argument("output_dir", help="store in which the results are published")
     discovery = argparse.ArgumentParser(add_help=False, parents=[folders])
     discovery.add_argument("--roots", nargs="+", default=INSTALL_ROOTS)
@@ -519,6 +561,10 @@ def main(argv: list[str] | None = None) -> None:
     rollout.add_argument("--value", default="false", type=str.lower, choices=["true", "false"])
     rollout.set_defaults(job=config_full_rollout)
     jobs.add_parser("undo_config_jobs", parents=[folders]).set_defaults(job=undo_config_jobs)
+    across = jobs.add_parser("undo_across_scans")
+    across.add_argument("scans", nargs="+", type=parse_source, help="each a folder or catalog:NAME")
+    across.add_argument("output_dir", help="store in which the results are published")
+    across.set_defaults(job=undo_across_scans)
     restore = jobs.add_parser("restore_configs_from_backup", parents=[discovery])
     restore.set_defaults(job=restore_configs_from_backup)
     migrate = jobs.add_parser("migrate_database_servers", parents=[folders])
@@ -538,7 +584,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(job.__name__).getOrCreate()
     if job is summarize_run_logs:
         job(spark, **options).write.parquet(output_dir)
-    elif job is undo_config_jobs:
+    elif job in (undo_config_jobs, undo_across_scans):
         outcomes = job(spark, output_dir=output_dir, **options)
         outcomes.groupBy("restore_status", "is_original").count().show()
     else:

@@ -12,14 +12,14 @@ Readers only follow markers. A run that stops early leaves a folder that nobody
 rerun starts another. Nothing is renamed, overwritten or deleted, which makes this safe on object
 stores too. A store takes one writer at a time.
 
-A snapshot holds only the tables that its job changed. `current_table` finds each table's newest
+A snapshot holds only the tables that its job changed. `store.Store` finds each table's newest
 version, so that the changes of several jobs add up.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cache
@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 MARKER_FOLDER = "_published"
-# In a snapshot, this folder notes which state of the input each of its tables descends from.
-SOURCE_FOLDER = "_sources"
 
 # An upserted table is rewritten whole at every so many batches, which bounds what readers merge.
 BATCHES_PER_REWRITE = 16
@@ -70,7 +68,8 @@ def scratch_dir(spark: SparkSession, job_name: str) -> str:
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Let Spark free the shuffle files of each query in the block as soon as that query ends.
 
-    Otherwise they fill the executors' disks until the driver happens to collect its garbage.
+    Otherwise they fill the executors' disks until the driver happens to collect its garbage. The
+    setting is the session's, so it also reaches queries that other threads run meanwhile.
     """
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
@@ -91,7 +90,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def _names_in(spark: SparkSession, folder: str) -> list[str]:
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file whose name is all that it says."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.create(location, False).close()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it does not exist."""
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
@@ -103,89 +109,27 @@ def _names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def published_snapshots(spark: SparkSession, store_dir: str) -> list[Snapshot]:
     """List the complete snapshots of a store, oldest first."""
-    names = _names_in(spark, f"{store_dir}/{MARKER_FOLDER}")
+    names = names_in(spark, f"{store_dir}/{MARKER_FOLDER}")
     matches = [re.fullmatch(r"(\d+)-(.+)-[0-9a-f]{8}", name) for name in names]
     return sorted(
         Snapshot(int(match[1]), match[2], f"{store_dir}/{match[0]}") for match in matches if match
     )
 
 
-def _source_mark(spark: SparkSession, folder: str, table: str, own: list[Snapshot]) -> str:
-    """Identify an input table by the names, sizes and times of its files.
-
-    A table in one of the store's ``own`` snapshots has the mark of the input it descends from.
-    """
-    if any(snapshot.path == folder for snapshot in own):
-        for mark in _names_in(spark, f"{folder}/{SOURCE_FOLDER}"):
-            if mark.startswith(f"{table}-"):
-                return mark
-    file_system, location = hadoop_path(spark, f"{folder}/{table}")
-    status = file_system.getFileStatus(location)
-    if status.isFile():
-        return f"{table}-{status.getLen()}-{status.getModificationTime()}"
-    files = spark.read.load(f"{folder}/{table}", format="binaryFile", recursiveFileLookup=True)
-    file_hash = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
-    return f"{table}-{files.agg(F.sum(file_hash.cast('decimal(20)'))).first()[0]}"
-
-
 @contextmanager
-def new_snapshot(
-    spark: SparkSession, store_dir: str, label: str, input_dir: str | None = None
-) -> Iterator[str]:
-    """Yield a new folder to write tables to, and publish it if the block ends without error.
-
-    For tables that are new versions of those in ``input_dir``, it notes the state of that input.
-    """
+def new_snapshot(spark: SparkSession, store_dir: str, label: str) -> Iterator[str]:
+    """Yield a new folder to write tables to, and publish it if the block ends without error."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"A label may only hold letters, digits, '_', '.' and '-': {label!r}")
     before = published_snapshots(spark, store_dir)
     number = before[-1].number + 1 if before else 1
     name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
-    folder = f"{store_dir}/{name}"
 
-    yield folder
+    yield f"{store_dir}/{name}"
 
-    changed = {*_names_in(spark, folder)} & {*_names_in(spark, input_dir)} if input_dir else ()
-    marks = [_source_mark(spark, input_dir, table, before) for table in changed]
     if published_snapshots(spark, store_dir)[-1:] != before[-1:]:
         raise RuntimeError(f"Another run published to {store_dir} meanwhile; {name} is left out")
-    sources = [f"{folder}/{SOURCE_FOLDER}/{mark}" for mark in marks]
-    for empty_file in [*sources, f"{store_dir}/{MARKER_FOLDER}/{name}"]:
-        file_system, location = hadoop_path(spark, empty_file)
-        file_system.create(location, False).close()
-
-
-def current_table(
-    spark: SparkSession,
-    input_dir: str,
-    store_dir: str,
-    name: str,
-    before: Snapshot | None = None,
-    accept_new_input: bool = False,
-) -> str:
-    """The path of a table in the newest snapshot that has it, or else in the input.
-
-    If the store changed a different or older input, either choice would silently lose something:
-    the new rows, or the changes. That is an error, unless ``accept_new_input`` starts afresh.
-    """
-    table, published = f"{name}.parquet", published_snapshots(spark, store_dir)
-    for snapshot in reversed(published):
-        if (before and snapshot >= before) or not _exists(spark, f"{snapshot.path}/{table}"):
-            continue
-        source = _source_mark(spark, snapshot.path, table, published)
-        if source == _source_mark(spark, input_dir, table, published):
-            return f"{snapshot.path}/{table}"
-        if accept_new_input:
-            break
-        raise ValueError(f"{store_dir} holds changes to another export of {name}; use a new store")
-    return f"{input_dir}/{table}"
-
-
-def finished_steps(spark: SparkSession, store_dir: str, labels: Sequence[str]) -> int:
-    """How many of a run's steps, given by their labels, the store's newest snapshots are."""
-    published = [snapshot.label for snapshot in published_snapshots(spark, store_dir)]
-    counts = range(len(labels), 0, -1)
-    return next((count for count in counts if published[-count:] == list(labels[:count])), 0)
+    create_marker(spark, f"{store_dir}/{MARKER_FOLDER}/{name}")
 
 
 # Tables that only grow

@@ -1,7 +1,7 @@
 """The exported tables that the jobs read: their schemas, codes and a check of both.
 
-An input folder holds each table as ``<name>.parquet``, a single file or a folder of files. All
-times are ``timestamp_ntz`` in UTC, so no result depends on the session's time zone.
+`inputs` says where they may lie. All times are ``timestamp_ntz`` in UTC, so no result depends on
+the session's time zone.
 """
 
 from collections.abc import Collection

@@ -31,6 +31,13 @@ from cabinetry.operators.configs import (
     settings_edits,
 )
 from cabinetry.operators.imports import LOCAL_OFFSET_HOURS, MEASURE_SINCE, hourly_throughput
+from cabinetry.sources.inputs import (
+    Source,
+    add_source_argument,
+    catalog_name,
+    location_of,
+    read_table,
+)
 from cabinetry.sources.snapshots import (
     current_rows,
     hadoop_path,
@@ -76,24 +83,27 @@ COMPLIANCE_SCHEMA = (
 )
 
 
-def table_stream(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Follow an exported table, be it one file, a folder of files or a partitioned folder.
+def table_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Follow a table, be it a catalog's, one file, a folder of files or a partitioned folder.
 
     The file source accepts a single file only as a pattern, and partitions only in a plain path.
     """
-    file_system, location = hadoop_path(spark, f"{input_dir}/{name}.parquet")
-    entry = "{" + name + ".parquet}" if file_system.isFile(location) else f"{name}.parquet"
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(f"{input_dir}/{entry}")
-        .select(*StructType.fromDDL(SCHEMAS[name]).names)
-    )
+    location, columns = location_of(source, name), StructType.fromDDL(SCHEMAS[name]).names
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    if table := catalog_name(location):
+        return reader.table(table).select(*columns)
+    file_system, path = hadoop_path(spark, location)
+    if file_system.isFile(path):
+        location = location.removesuffix(path.getName()) + "{" + path.getName() + "}"
+    return reader.schema(SCHEMAS[name]).parquet(location).select(*columns)
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the streams started in the block use RocksDB, unless the session names another store."""
+    """Let the streams started in the block use RocksDB, unless the session names another store.
+
+    The settings are the session's, so they also reach streams that other threads start meanwhile.
+    """
     unset = [key for key in ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, ROCKSDB_SETTINGS[key])
@@ -121,7 +131,7 @@ def thin_out_copies(events: DataFrame) -> DataFrame:
 
 def stream_import_speed(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
     since: str = MEASURE_SINCE,
@@ -130,7 +140,7 @@ def stream_import_speed(
     """Keep each cabinet's hourly import speed current; late documents count in their own hour."""
     output_dir = output_dir or scratch_dir(spark, "stream_import_speed")
     table_dir, keys = f"{output_dir}/import_speed", ["cabinet_id", "import_date", "import_hour"]
-    docs = table_stream(spark, input_dir, "cabinet_docs")
+    docs = table_stream(spark, source, "cabinet_docs")
 
     hours = hourly_throughput(docs, since, offset_hours)
 
@@ -147,14 +157,14 @@ def stream_import_speed(
 
 def stream_task_backlog(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep each site's total and retried tasks current."""
     output_dir = output_dir or scratch_dir(spark, "stream_task_backlog")
     table_dir, keys = f"{output_dir}/task_backlog", ["site_id"]
-    tasks = table_stream(spark, input_dir, "task_queue")
+    tasks = table_stream(spark, source, "task_queue")
 
     is_retried = F.col("trycount") > 0
     sites = tasks.groupBy("site_id").agg(
@@ -177,14 +187,14 @@ def stream_task_backlog(
 
 def stream_bulk_change_alerts(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Flag initiators who create, change or delete at least ten accounts within ten minutes."""
     output_dir = output_dir or scratch_dir(spark, "stream_bulk_change_alerts")
     table_dir, keys = f"{output_dir}/bulk_changes", ["initiator_key", "period_start"]
-    audit = table_stream(spark, input_dir, "audit_log")
+    audit = table_stream(spark, source, "audit_log")
 
     # Counts only grow, so a period that has raised an alert never has to take it back.
     alerts = (
@@ -218,7 +228,7 @@ def stream_bulk_change_alerts(
 
 def stream_inactive_logins(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
@@ -228,8 +238,8 @@ def stream_inactive_logins(
     """
     output_dir = output_dir or scratch_dir(spark, "stream_inactive_logins")
     table_dir, keys = f"{output_dir}/inactive_logins", ["event_id", "uid"]
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = table_stream(spark, input_dir, "audit_log")
+    users = read_table(spark, source, "user_accounts")
+    audit = table_stream(spark, source, "audit_log")
 
     own_names = F.array(*[F.lower(F.rtrim(name)) for name in ("user_name", "email", "shortname")])
     names = users.withColumn("name_key", F.explode(F.array_distinct(own_names)))
@@ -266,15 +276,15 @@ def stream_inactive_logins(
 
 def stream_last_seen(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep each user's last login, last logout, number of logins and online state current."""
     output_dir = output_dir or scratch_dir(spark, "stream_last_seen")
     table_dir, keys = f"{output_dir}/last_seen", ["uid"]
-    users = spark.read.parquet(f"{input_dir}/user_accounts.parquet")
-    audit = table_stream(spark, input_dir, "audit_log")
+    users = read_table(spark, source, "user_accounts")
+    audit = table_stream(spark, source, "audit_log")
 
     events = (
         audit.where((F.col("object_type") == USER_OBJECT) & F.col("event_type").isin(LOGIN, LOGOUT))
@@ -328,7 +338,7 @@ def stream_last_seen(
 
 def stream_login_sessions(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
@@ -340,7 +350,7 @@ def stream_login_sessions(
     """
     output_dir = output_dir or scratch_dir(spark, "stream_login_sessions")
     table_dir, events_dir = f"{output_dir}/sessions", f"{output_dir}/session_events.parquet"
-    audit = table_stream(spark, input_dir, "audit_log")
+    audit = table_stream(spark, source, "audit_log")
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = session_events(batch).withColumns(
@@ -393,7 +403,7 @@ def stream_login_sessions(
 
 def stream_config_compliance(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     output_dir: str | None = None,
     trigger: dict = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
@@ -405,7 +415,7 @@ def stream_config_compliance(
     """
     output_dir = output_dir or scratch_dir(spark, "stream_config_compliance")
     table_dir, folders_dir = f"{output_dir}/compliance", f"{output_dir}/folders"
-    files = table_stream(spark, input_dir, "host_files")
+    files = table_stream(spark, source, "host_files")
 
     is_config, folder_key = F.col("role") == "config", ["host_name", "folder"]
     relevant = library_files(files, INSTALL_ROOTS, LIBRARY_NAME).withColumn(
@@ -461,14 +471,14 @@ def main(argv: list[str] | None = None) -> None:
     }
     parser = argparse.ArgumentParser(description="Keep a result table current.")
     parser.add_argument("job", choices=jobs)
-    parser.add_argument("input_dir", help="folder of the exported tables")
+    add_source_argument(parser)
     parser.add_argument("output_dir", help="this job's own folder; the same one for every run")
     parser.add_argument("--every", help="keep running, with a batch every '5 minutes' for example")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(args.job).getOrCreate()
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
-    jobs[args.job](spark, args.input_dir, args.output_dir, trigger)
+    jobs[args.job](spark, args.source, args.output_dir, trigger)
 
 
 if __name__ == "__main__":

@@ -79,6 +79,12 @@ def published(spark: SparkSession, store: Path, table: str) -> DataFrame:
     return spark.read.parquet(f"{published_snapshots(spark, str(store))[-1].path}/{table}.parquet")
 
 
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows the only scan of a collected result passed on, by Spark's own metric."""
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def stopped_after_writing(path_part: str):
     """Expect the block to be cut off right after it has written Parquet to a matching path."""

@@ -92,3 +92,17 @@ def test_a_merge_writes_only_what_changed_and_misses_no_change(spark, tmp_path):
     assert (keys_written("names"), keys_written("account_lifecycle")) == (["login7"], [7])
     merge(3, changed_users, [*january, late_login])
     assert (keys_written("names"), keys_written("account_lifecycle")) == ([], [3, 4, 20])
+
+
+def test_unchanged_accounts_are_not_compared(spark, awkward, tmp_path, monkeypatch):
+    users = spark.read.parquet(f"{awkward.dir}/user_accounts.parquet")
+    audit = spark.read.parquet(f"{awkward.dir}/audit_log.parquet")
+    audit_upkeep.merge_lifecycle_batch(users, audit.limit(0), "first", str(tmp_path))
+
+    def all_but_accounts(session, table_dir, *args, **options):
+        assert not table_dir.endswith("/accounts")
+        return current_rows(session, table_dir, *args, **options)
+
+    monkeypatch.setattr(audit_upkeep, "current_rows", all_but_accounts)
+    merged = audit_upkeep.merge_lifecycle_batch(users, audit, "second", str(tmp_path))
+    assert_rows(merged, expected_lifecycles(awkward))

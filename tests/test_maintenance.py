@@ -5,7 +5,8 @@ import pytest
 
 from cabinetry.operators.key_search import USER_TABLES
 from cabinetry.plans import equivalent_sql, maintenance
-from cabinetry.sources.snapshots import current_table, published_snapshots
+from cabinetry.sources.snapshots import published_snapshots
+from cabinetry.sources.store import Store
 from tests import brute_force
 from tests.support import assert_rows, link, published, stopped_after_writing, write_tables
 
@@ -189,7 +190,7 @@ def test_jobs_started_alone_bring_no_purged_row_back(spark, awkward, tmp_path):
     maintenance.clean_orphan_links(spark, awkward.dir, str(tmp_path))
 
     for table in ("user_accounts", "link_rows"):
-        rows = spark.read.parquet(current_table(spark, awkward.dir, str(tmp_path), table))
+        rows = Store(spark, awkward.dir, str(tmp_path)).read(table)
         assert not rows.isEmpty() and rows.where(rows.uid.between(20, 60)).isEmpty()
 
 

@@ -1,4 +1,6 @@
+import os
 import re
+import shutil
 
 import pytest
 
@@ -24,6 +26,10 @@ def one_config(folder, content, library=LIBRARY):
     return write_tables(folder, host_files=files).dir
 
 
+def stored_backups(spark, store):
+    return spark.read.parquet(f"{store}/backups.parquet").drop("scan", "load_id")
+
+
 def run_log(files, edit):
     """By config: both statuses, mark, encoding, whether a backup is made, and the new bytes."""
     log = {}
@@ -52,7 +58,10 @@ def test_log_contents_and_backups_of_a_run(spark, dataset, tmp_path, job, edit,
     contents = published(spark, tmp_path, "configs").select("host_name", "file_path", "new_bytes")
     assert_rows(contents, [(*key, row[-1]) for key, row in expected.items()])
     backups = [(key[0], f"{key[1]}.bak", files[key]) for key, row in expected.items() if row[-2]]
-    assert_rows(spark.read.parquet(f"{tmp_path}/backups.parquet").drop("load_id"), backups)
+    assert_rows(stored_backups(spark, tmp_path), backups)
+    (run,) = published_snapshots(spark, str(tmp_path))
+    summary = spark.read.csv(f"{run.path}/run_summary.csv", header=True, inferSchema=True)
+    assert_rows(summary, rollout.run_log_summary(published(spark, tmp_path, "configs")).collect())
 
 
 def test_keeping_the_encoding(spark, dataset):
@@ -64,17 +73,18 @@ def test_keeping_the_encoding(spark, dataset):
     assert_rows(rollout.enforce_timeouts_keep_encoding(spark, dataset.dir), expected)
 
 
-def test_the_first_backup_survives_a_stop_and_a_changed_file(spark, tmp_path):
-    store = str(tmp_path / "store")
+def test_each_scan_keeps_its_own_backup_across_a_stop(spark, tmp_path):
+    store, first = str(tmp_path / "store"), one_config(tmp_path / "a", b"first")
     with stopped_after_writing("host_files.parquet"):
-        rollout.enforce_config_timeouts(spark, one_config(tmp_path / "a", b"first"), store)
+        rollout.enforce_config_timeouts(spark, first, store)
     assert published_snapshots(spark, store) == []
 
-    rollout.enforce_config_timeouts(spark, one_config(tmp_path / "b", b"second"), store)
-
-    backups = spark.read.parquet(f"{store}/backups.parquet").drop("load_id")
-    assert_rows(backups, [("host", f"{LIBRARY}.config.bak", b"first")])
-    assert backups.subtract(published(spark, store, "host_files")).isEmpty()
+    backup = ("host", f"{LIBRARY}.config.bak")
+    for scan, content in ((one_config(tmp_path / "b", b"second"), b"second"), (first, b"first")):
+        rollout.enforce_config_timeouts(spark, scan, store)
+        files = published(spark, store, "host_files")
+        assert_rows(files.where(files.file_path.endswith(".bak")), [(*backup, content)])
+    assert_rows(stored_backups(spark, store), [(*backup, b"first"), (*backup, b"second")])
 
 
 def test_the_command_takes_roots_library_and_attributes(spark, tmp_path):
@@ -131,14 +141,18 @@ def test_summarizing_both_csv_logs(spark, awkward, tmp_path):
     assert_rows(rollout.summarize_run_logs(spark, *logs), expected_run_summary(awkward))
 
 
+def apply_job(files, edit):
+    """Change the files as a config job would, and return its log."""
+    log = run_log(files, edit)
+    for (host, path), (*_, backup_created, content) in log.items():
+        if backup_created:
+            files[host, f"{path}.bak"] = files[host, path]
+        files[host, path] = content
+    return log
+
+
 def expected_rollout(files):
-    logs = []
-    for edit in (edit_timeouts, edit_check_version):
-        logs.append(run_log(files, edit))
-        for (host, path), (*_, backup_created, content) in logs[-1].items():
-            if backup_created:
-                files[host, f"{path}.bak"] = files[host, path]
-            files[host, path] = content
+    logs = [apply_job(files, edit) for edit in (edit_timeouts, edit_check_version)]
     report = [
         (
             *config,
@@ -181,13 +195,16 @@ def test_a_used_store_rolls_out_a_new_scan_and_new_settings(spark, tmp_path):
     def roll_out(input_dir, value):
         store = str(tmp_path / "store")
         report = rollout.config_full_rollout(spark, input_dir, store, desired={"a": value})
-        return report.first().new_sha256
+        return report.first().new_sha256, report.first().backup_sha256
+
+    def hashes(content, backup):
+        return sha256(b"<dataSettings %s/>" % content), sha256(b"<dataSettings %s/>" % backup)
 
     first_scan = one_config(tmp_path / "in", b"<dataSettings a='0' old='1'/>")
-    assert roll_out(first_scan, "1") == sha256(b"<dataSettings a='1' old='1'/>")
+    assert roll_out(first_scan, "1") == hashes(b"a='1' old='1'", b"a='0' old='1'")
     second_scan = one_config(tmp_path / "in", b"<dataSettings a='0' new='1'/>")
-    assert roll_out(second_scan, "1") == sha256(b"<dataSettings a='1' new='1'/>")
-    assert roll_out(second_scan, "2") == sha256(b"<dataSettings a='2' new='1'/>")
+    assert roll_out(second_scan, "1") == hashes(b"a='1' new='1'", b"a='0' new='1'")
+    assert roll_out(second_scan, "2") == hashes(b"a='2' new='1'", b"a='0' new='1'")
 
 
 @pytest.mark.parametrize(
@@ -221,6 +238,64 @@ def test_separate_jobs_add_up_and_are_undone_together(spark, dataset):
     assert_rows(rollout.undo_config_jobs(spark, dataset.dir), expected)
 
 
+def later_scan(files):
+    files = dict(files)
+    apply_job(files, edit_check_version)
+    return {key: content for key, content in files.items() if not key[1].lower().endswith(".bak")}
+
+
+def expected_way_back(scan_no, scanned):
+    patched = dict(scanned)
+    log = apply_job(patched, edit_timeouts)
+    for config, backup in managed(patched).items():
+        saved = patched.get(backup)
+        status = "Unchanged" if saved == patched[config] else "Restored"
+        if saved is None:
+            status = "Error" if backup else "NoBackup"
+        restored = patched[config] if saved is None else saved
+        hashes = map(sha256, (scanned[config], saved, restored))
+        outcome = log[config][0], log[config][4], status
+        yield scan_no, *config, *outcome, *hashes, restored == scanned[config]
+
+
+def test_successive_scans_get_their_own_bytes_back_after_a_stop(spark, dataset, tmp_path):
+    first, second = fleet(dataset), later_scan(fleet(dataset))
+    rows = [(*key, content) for key, content in second.items()]
+    scans = [dataset.dir, write_tables(tmp_path / "later", host_files=rows).dir, dataset.dir]
+    with stopped_after_writing("-restore-"):
+        rollout.undo_across_scans(spark, scans, str(tmp_path))
+
+    report = rollout.undo_across_scans(spark, scans, str(tmp_path))
+
+    expected = [*expected_way_back(1, first), *expected_way_back(2, second)]
+    assert_rows(report, [*expected, *expected_way_back(3, first)])
+    assert len(published_snapshots(spark, str(tmp_path))) == (4 if first else 2)
+
+
+def test_a_copied_or_touched_scan_restores_and_an_unknown_one_is_refused(spark, tmp_path):
+    original, store = b"<dataSettings a='0'/>", str(tmp_path / "store")
+    scan = one_config(tmp_path / "in", original)
+    rollout.enforce_config_timeouts(spark, scan, store)
+    os.utime(f"{scan}/host_files.parquet", (0, 0))
+
+    copied = rollout.restore_configs_from_backup(spark, shutil.copytree(scan, f"{scan}2"), store)
+    touched = rollout.restore_configs_from_backup(spark, scan, store)
+
+    assert_rows(copied, [("host", f"{LIBRARY}.config", "Restored", sha256(original))])
+    assert_rows(touched, [("host", f"{LIBRARY}.config", "Unchanged", sha256(original))])
+    with pytest.raises(ValueError, match="never seen this scan"):
+        rollout.restore_configs_from_backup(spark, one_config(tmp_path / "in", b"other"), store)
+
+
+def test_an_undo_in_a_used_store_returns_to_the_new_scan(spark, tmp_path):
+    store, content = str(tmp_path / "store"), b"<dataSettings b='0'/>"
+    rollout.enforce_config_timeouts(spark, one_config(tmp_path / "a", b"<dataSettings/>"), store)
+
+    (row,) = rollout.undo_config_jobs(spark, one_config(tmp_path / "b", content), store).collect()
+
+    assert (row.restored_sha256, row.is_original) == (sha256(content), True)
+
+
 def test_restoring_changes_only_the_managed_configs(spark, dataset, tmp_path):
     report = rollout.restore_configs_from_backup(spark, dataset.dir, str(tmp_path))
 
