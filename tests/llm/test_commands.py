@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose
 from tests.llm.test_chats import MESSAGES
 from tests.llm.test_decontamination import BENCHMARK
+from tests.llm.test_hard_negatives import EMBEDDINGS
 from tests.llm.test_packing import TOKENIZER_PATH
 
 # Module: the rows that it writes for three documents, of which two are copies and one a leak.
@@ -22,6 +23,9 @@ EXPECTED_ROWS = {
     "licenses": 3,
     "chats": 1,
     "packing": 3,
+    "manifest": 3,
+    "ranking": 3,
+    "hard_negatives": 1,
 }
 
 
@@ -31,10 +35,12 @@ def input_dir(spark, tmp_path_factory):
     # The damage and the message are made up for the test.
     damaged = F.concat(F.col("text").cast("binary"), F.lit(b" \xff\xc3 end")).cast("string")
     docs = documents(spark, [prose(1, 40), prose(1, 40), prose(2, 40)])
+    vectors = [(0, [1.0], 0), (1, [1.0], 0), (2, [0.5], 1)]
     tables = {
         "documents": docs.withColumn("text", damaged),
         "labels": spark.createDataFrame([(0, 1, 0)], "doc_id bigint, quality int, toxic int"),
         "benchmark": spark.createDataFrame([(1, prose(2, 40))], BENCHMARK),
+        "embeddings": spark.createDataFrame(vectors, EMBEDDINGS),
         "conversations": spark.createDataFrame([(1, 0, "user", "Hello.")], MESSAGES),
     }
     for name, rows in tables.items():
