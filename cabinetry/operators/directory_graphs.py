@@ -21,6 +21,7 @@ from cabinetry.functions.timelines import running_max
 from cabinetry.operators.access import rename_entries
 from cabinetry.sources.inputs import Source, add_source_argument, read_table
 from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.staging import StagedTable
 from cabinetry.sources.tables import is_system_table
 
 MIN_SIMILARITY = 0.8
@@ -159,7 +160,7 @@ def user_name_timeline(spark: SparkSession, source: Source) -> DataFrame:
     in_use.withColumn("steps_back", F.lit(1)).write.parquet(f"{work_dir}/history")
     latest = history = spark.read.parquet(f"{work_dir}/history")
 
-    jumps, reach = pointers, 1
+    jumps, staged_jumps, reach = pointers, None, 1
     while not jumps.isEmpty():
         further = history.join(jumps, "spell").select(
             "start",
@@ -173,9 +174,10 @@ def user_name_timeline(spark: SparkSession, source: Source) -> DataFrame:
         doubled = jumps.withColumnRenamed("previous", "via").join(
             jumps.withColumnRenamed("spell", "via"), "via"
         )
-        doubled.drop("via").write.parquet(f"{work_dir}/jumps_{reach}")
-        jumps = spark.read.schema(pointers.schema).parquet(f"{work_dir}/jumps_{reach}")
-        reach *= 2
+        spent, staged_jumps = staged_jumps, StagedTable(doubled.drop("via"), f"{work_dir}/{reach}")
+        if spent:
+            spent.drop()
+        jumps, reach = staged_jumps.rows, 2 * reach
 
     current = starts.join(latest, "start", "left").select(
         "uid",
@@ -201,17 +203,20 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
     """Turn edges (high, low), with high above low, into edges to each component's lowest node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). Neither step adds edges or lists a node's neighbours.
+    in MapReduce and Beyond" (2014). Neither step adds edges or lists a node's neighbours. The
+    tables of a pass are dropped once the next has stored its edges, so they never pile up.
     """
-    spark = edges.sparkSession
     both_ends = F.array(
         F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour")),
         F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour")),
     )
+    spent = []
     for pass_no in itertools.count():
         pass_dir = f"{work_dir}/pass_{pass_no}"
-        edges.write.parquet(f"{pass_dir}/edges")
-        edges = spark.read.schema(edges.schema).parquet(f"{pass_dir}/edges")
+        staged_edges = StagedTable(edges, f"{pass_dir}/edges")
+        edges = staged_edges.rows
+        for table in spent:
+            table.drop()
 
         # A node is settled if it is a centre or hangs on a single edge. Only the others are stored.
         unsettled = (
@@ -221,8 +226,8 @@ def connected_components(edges: DataFrame, work_dir: str) -> DataFrame:
             .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
             .drop("degree")
         )
-        unsettled.write.parquet(f"{pass_dir}/unsettled")
-        unsettled = spark.read.schema(unsettled.schema).parquet(f"{pass_dir}/unsettled")
+        staged_nodes = StagedTable(unsettled, f"{pass_dir}/unsettled")
+        unsettled, spent = staged_nodes.rows, [staged_edges, staged_nodes]
         if unsettled.isEmpty():
             break
 

@@ -3,8 +3,10 @@ from datetime import datetime, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabinetry.operators import directory_graphs, equivalent_sql
+from cabinetry.sources.staging import StagedTable
 from tests import brute_force
 from tests.brute_force import fold, grouped
 from tests.support import assert_rows, link, rename_xml, write_tables
@@ -107,6 +109,27 @@ def test_a_long_shuffled_path_is_one_component_after_few_passes(spark, tmp_path)
 
     assert_rows(stars, [(node, 0) for node in range(1, 1000)])
     assert len(list(tmp_path.iterdir())) <= 15
+    assert sum(any(folder.iterdir()) for folder in tmp_path.iterdir()) == 1
+
+
+def test_dropped_passes_are_not_missed_when_shuffle_output_is_lost(spark, tmp_path, monkeypatch):
+    drop, tracker = StagedTable.drop, spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def drop_and_lose_all_shuffles(table):
+        drop(table)
+        tracker.removeOutputsOnExecutor("driver")
+
+    monkeypatch.setattr(StagedTable, "drop", drop_and_lose_all_shuffles)
+    edges = spark.range(40).select((F.col("id") + 1).alias("high"), F.col("id").alias("low"))
+    stars = directory_graphs.connected_components(edges.distinct(), str(tmp_path))
+    assert_rows(stars, [(node, 0) for node in range(1, 41)])
+
+
+def test_a_staged_table_never_takes_over_an_existing_folder(spark, tmp_path):
+    (tmp_path / "theirs").write_text("kept")
+    with pytest.raises(Exception, match="already exists"):
+        StagedTable(spark.range(1), str(tmp_path))
+    assert (tmp_path / "theirs").read_text() == "kept"
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
