@@ -3,17 +3,20 @@
 Texts are compared by *shingles*, their runs of three words, ignoring case and punctuation. Each
 template is cut into pieces, and each document into windows of twice a piece's length that overlap
 by half, so every piece of a quoted notice lies whole in some window. MinHash bands of the windows
-look up pieces, which names the few templates worth checking. A template then matches if a stretch
-of the document contains enough of its shingles, counted exactly.
+look up pieces, which names the few templates worth checking. A template then matches wherever a
+stretch of the document contains enough of its shingles, counted exactly, and its version numbers.
 
 The templates' index travels to the tasks, so a scan is one pass without a shuffle.
 """
 
 import argparse
+import bisect
+import heapq
 import itertools
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +32,8 @@ SHINGLE_WORDS = 3
 MIN_CONTAINMENT = 0.8
 # A match may be this many times as long as its template, to allow for inserted names and years.
 MAX_STRETCH = 1.5
+# A dotted number, or any number that is called a version. No edit may touch one.
+VERSION_NUMBER = re.compile(r"(?i)\d+(?:\.\d+)+|(?<=version )\d+|(?<=\bv\. )\d+|(?<=\bv)\d+")
 
 # A template is cut into pieces of the largest of these numbers of shingles that it has.
 PIECE_SIZES = (1, 2, 4, 8, 16)
@@ -43,6 +48,8 @@ NOTICES = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "under the MIT License"),
     ("MIT", "under the terms of the MIT License"),
+    ("MIT", "MIT License Copyright (c)"),
+    ("MIT", "The MIT License (MIT)"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -72,11 +79,15 @@ NOTICES = [
     ),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MPL-2.0", "the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("EPL-2.0", "the Eclipse Public License 2.0"),
-    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
     ("GPL-2.0", "GNU General Public License, version 2"),
     ("GPL-3.0", "GNU General Public License, version 3"),
+    ("LGPL-2.1", "Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "Lesser General Public License, version 3"),
     ("AGPL-3.0", "Affero General Public License, version 3"),
     *(
@@ -86,6 +97,7 @@ NOTICES = [
             f"either version {version} of the License, or (at your option) any later version.",
         )
         for identifier, name, version in [
+            ("GPL-1.0", "General Public License", "1"),
             ("GPL-2.0", "General Public License", "2"),
             ("GPL-3.0", "General Public License", "3"),
             ("LGPL-2.1", "Lesser General Public License", "2.1"),
@@ -108,6 +120,8 @@ NOTICES = [
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+# Source files also name their license in a tag.
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(NOTICES)]
 
 MATCHES = pa.list_(
     pa.struct(
@@ -135,6 +149,14 @@ class BandTable(NamedTuple):
     templates: np.ndarray
 
 
+class Template(NamedTuple):
+    """The distinct shingles of a notice, those that end in a version number, and its reach."""
+
+    shingles: np.ndarray
+    required: frozenset[int]
+    longest_stretch: float
+
+
 def _shingles(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of all texts in their order, and the offsets of the texts."""
     starts, owners = windows(words.offsets, SHINGLE_WORDS)
@@ -203,21 +225,71 @@ def retrieve_templates(shingles: np.ndarray, known: np.ndarray, table: BandTable
     return found
 
 
-def best_stretch(shingles: np.ndarray, known: np.ndarray, template: np.ndarray) -> tuple:
-    """The most distinct shingles of a template in one stretch, with its first and last place."""
-    places = known[np.isin(shingles[known], template)].tolist()
-    values = shingles[places].tolist()
-    inside, first, best = Counter(), 0, (0, 0, 0)
-    for place, value in zip(places, values):
+def _template(text: str, words: HashedWords, shingles: np.ndarray) -> Template:
+    """``words`` and ``shingles`` are those of the one text."""
+    in_version = np.zeros(len(words.starts), bool)
+    for number in VERSION_NUMBER.finditer(text):
+        in_version |= (words.starts < number.end()) & (words.ends > number.start())
+    required = shingles[in_version[SHINGLE_WORDS - 1 :]]
+    return Template(np.unique(shingles), frozenset(required.tolist()), MAX_STRETCH * len(shingles))
+
+
+def stretches(
+    places: list[int], values: list[int], template: Template, min_containment: float
+) -> Iterator[tuple[int, int, int]]:
+    """For each place where a match may end: its distinct shingles, and its first and last index.
+
+    ``places`` are where the document has shingles of the template, and ``values`` which those are.
+    """
+    inside, first = Counter(), 0
+    for last, (place, value) in enumerate(zip(places, values)):
         inside[value] += 1
-        while place - places[first] >= MAX_STRETCH * len(template) or inside[values[first]] > 1:
+        while place - places[first] >= template.longest_stretch or inside[values[first]] > 1:
             inside[values[first]] -= 1
             if not inside[values[first]]:
                 del inside[values[first]]
             first += 1
-        if len(inside) > best[0]:
-            best = (len(inside), places[first], place)
-    return best
+        is_enough = len(inside) / len(template.shingles) >= min_containment
+        if is_enough and inside.keys() >= template.required:
+            yield len(inside), first, last
+
+
+def settle_matches(
+    shingles: np.ndarray, known: np.ndarray, templates: dict[int, Template], min_containment: float
+) -> list[tuple[int, int, int, float]]:
+    """All (first place, last place, template, containment) of a document that share no place.
+
+    The best stretch is taken again and again: the one with most shingles found less those missing,
+    then the shortest, that of the earliest template, and the first. One that runs into a match
+    already taken is cut back to its free end and judged anew.
+    """
+    hits, queue = {}, []
+
+    def enqueue(number: int, start: int, end: int, only_at_end: bool) -> None:
+        (places, values), size = hits[number], len(templates[number].shingles)
+        found = stretches(places[start:end], values[start:end], templates[number], min_containment)
+        for n_found, first, last in found:
+            if not only_at_end or start + last == end - 1:
+                span = places[start + last] - places[start + first]
+                rank = size - 2 * n_found, span, number, start + first
+                heapq.heappush(queue, (*rank, start + last, n_found / size))
+
+    for number, template in templates.items():
+        places = known[np.isin(shingles[known], template.shingles)]
+        hits[number] = places.tolist(), shingles[places].tolist()
+        enqueue(number, 0, len(places), only_at_end=False)
+
+    matches, taken = [], bytearray(len(shingles))
+    while queue:
+        _, _, number, first, last, containment = heapq.heappop(queue)
+        places = hits[number][0]
+        blocked = taken.rfind(1, places[first], places[last] + 1)
+        if blocked < 0:
+            taken[places[first] : places[last] + 1] = b"\1" * (places[last] + 1 - places[first])
+            matches.append((places[first], places[last], number, containment))
+        elif blocked < places[last]:
+            enqueue(number, bisect.bisect(places, blocked), last + 1, only_at_end=True)
+    return sorted(matches)
 
 
 def scan_licenses(
@@ -225,13 +297,14 @@ def scan_licenses(
     notices: Iterable[tuple[str, str]] = NOTICES,
     min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
-    """Add ``license_matches``: each template's best match as (start, end, license, containment).
+    """Add ``license_matches``: every notice in a text, as (start, end, license, containment).
 
     ``notices`` are (license, text); those of fewer than three words match nothing. Places count
-    code points, with the end exclusive. Where matches mostly overlap, as versions of one notice do,
-    the one with more shingles found than missing wins, and then the earlier template.
+    code points, with the end exclusive. A notice that stands twice matches twice. Where notices
+    overlap, as versions of one do, `settle_matches` chooses; of equal templates the earlier wins.
 
-    Null and empty texts have no matches. Each row is scanned on its own, every row stays, and a
+    Null and empty texts have no matches, and a text of any length is scanned whole. Each row is
+    scanned on its own, so repeated rows agree. Every row stays, an empty table stays empty, and a
     column with the added name is replaced.
     """
     notices = list(notices)
@@ -239,24 +312,17 @@ def scan_licenses(
         raise ValueError("min_containment must be above 0.5 and at most 1")
     if sum(len(text or "") for _, text in notices) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("The templates are too large to index at once; scan with a part at a time")
-    all_shingles, bounds = _shingles(hash_words(pa.array([t for _, t in notices], pa.string())))
-    templates = [all_shingles[start:end] for start, end in itertools.pairwise(bounds)]
-    tables = band_tables(templates, min_containment)
+    template_words = [hash_words(pa.array([text], pa.string())) for _, text in notices]
+    in_order = [_shingles(words)[0] for words in template_words]
+    all_shingles = np.concatenate([np.zeros(0, np.uint64), *in_order])
+    templates = list(map(_template, [text or "" for _, text in notices], template_words, in_order))
+    tables = band_tables(in_order, min_containment)
 
     def verified(shingles: np.ndarray, known: np.ndarray) -> list[tuple]:
-        ranked = []
-        for number in set().union(*(retrieve_templates(shingles, known, t) for t in tables)):
-            found, first, last = best_stretch(shingles, known, templates[number])
-            size = len(np.unique(templates[number]))
-            if found / size >= min_containment:
-                ranked.append((size - 2 * found, number, first, last, found / size))
-
-        matches, taken = [], np.zeros(len(shingles), bool)
-        for _, number, first, last, containment in sorted(ranked):
-            if taken[first : last + 1].mean() < 0.5:
-                taken[first : last + 1] = True
-                matches.append((first, last + SHINGLE_WORDS - 1, notices[number][0], containment))
-        return sorted(matches)
+        retrieved = set().union(*(retrieve_templates(shingles, known, t) for t in tables))
+        candidates = {number: templates[number] for number in retrieved}
+        matches = settle_matches(shingles, known, candidates, min_containment)
+        return [(a, b + SHINGLE_WORDS - 1, notices[n][0], share) for a, b, n, share in matches]
 
     def scan(texts: pa.Array) -> pa.Array:
         words = hash_words(texts)
@@ -280,15 +346,30 @@ def scan_licenses(
     return docs.withColumn("license_matches", find_notices("text"))
 
 
-def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document: the licenses whose notices it carries, and where."""
+def notices_from(table: DataFrame) -> list[tuple[str, str]]:
+    """The distinct (license, text) of a table of templates, in order, after a check of its size."""
+    notices = table.select("license", "text").dropna().distinct()
+    size = notices.agg(F.sum(F.length("license") + F.length("text"))).first()[0]
+    if (size or 0) > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError("The templates are too large to index at once; scan with a part at a time")
+    return sorted(map(tuple, notices.collect()))
+
+
+def license_report(
+    spark: SparkSession, input_dir: str, templates_path: str | None = None
+) -> DataFrame:
+    """Per document: the licenses whose notices it carries, and where.
+
+    A Parquet table of (license, text) at ``templates_path`` replaces the built-in notices.
+    """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet").select("doc_id", "text")
+    notices = notices_from(spark.read.parquet(templates_path)) if templates_path else NOTICES
 
     licenses = F.array_sort(F.array_distinct("license_matches.license"))
     spans = F.transform(
         "license_matches", lambda m: F.concat_ws(":", m["license"], m["start"], m["end"])
     )
-    return scan_licenses(docs).select(
+    return scan_licenses(docs, notices).select(
         "doc_id",
         F.size(licenses).alias("n_licenses"),
         F.array_join(licenses, ",").alias("licenses"),
@@ -301,10 +382,11 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Find license notices in documents.")
     parser.add_argument("input_dir", help="folder that holds documents.parquet")
     parser.add_argument("output_dir", help="new folder for the report")
+    parser.add_argument("--templates", help="Parquet table of other notices: license, text")
     options = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("license_report").getOrCreate()
-    license_report(spark, options.input_dir).write.parquet(options.output_dir)
+    license_report(spark, options.input_dir, options.templates).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

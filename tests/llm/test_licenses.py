@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -63,6 +64,75 @@ def test_edited_templates_match_as_brute_force_says(spark):
         assert [match[2:] for match in matches] == ([(name, share)] if share >= 0.8 else [])
 
 
+def all_matches(templates, text):
+    """Try every stretch for every template, and take the best free ones."""
+    words, candidates = plain_words(text), []
+    own = list(zip(words, words[1:], words[2:]))
+    for number, (name, template) in enumerate(templates):
+        words = plain_words(template)
+        wanted = set(zip(words, words[1:], words[2:]))
+        for first, last in itertools.combinations_with_replacement(range(len(own)), 2):
+            found = len(wanted.intersection(own[first : last + 1]))
+            if last - first < 1.5 * (len(words) - 2) and found / len(wanted) >= 0.8:
+                rank = len(wanted) - 2 * found, last - first, number, first
+                candidates.append((*rank, name, found / len(wanted)))
+    taken, matches = set(), []
+    for _, span, _, first, name, share in sorted(candidates):
+        if taken.isdisjoint(range(first, first + span + 1)):
+            taken.update(range(first, first + span + 1))
+            matches.append((first, span + 3, name, share))
+    return sorted(matches)
+
+
+def test_several_edited_notices_in_any_order_equal_brute_force(spark):
+    rng, short = random.Random(0), prose(1, 20)
+    templates = [("short", short), ("long", f"{short} {prose(2, 18)}"), ("tiny", prose(3, 4))]
+    templates.append(("equal to tiny", templates[2][1]))
+    texts = [
+        " ".join(
+            f"{edited(text, rng.random() < 0.4, rng.randrange(99))} {prose(i, rng.randrange(3))}"
+            for _, text in rng.choices(templates, k=5)
+        )
+        for i in range(40)
+    ]
+
+    for text, matches in zip(texts, matches_of(spark, texts, templates)):
+        found = [
+            (len(plain_words(text[:start])), len(plain_words(text[start:end])), *rest)
+            for start, end, *rest in matches
+        ]
+        assert found == all_matches(templates, text)
+
+
+def test_neighbours_headers_tags_and_versions(spark):
+    notice = dict(licenses.NOTICES[::-1])
+    cases = {
+        f"{notice['BSD-3-Clause']} {notice['BSD-2-Clause']}": ["BSD-3-Clause", "BSD-2-Clause"],
+        f"{notice['BSD-2-Clause']} {notice['BSD-3-Clause']}": ["BSD-2-Clause", "BSD-3-Clause"],
+        "Apache License\n   Version 2.0, January 2004": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL-3.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        notice["GPL-2.0-or-later"].replace("version 2", "version 1"): ["GPL-1.0-or-later"],
+        notice["GPL-2.0-or-later"].replace("version 2", "version 7"): [],
+        "the Mozilla Public License, v. 2.1": [],
+        f"{prose(1, 600_000)} " + "under the MIT License " * 3000: ["MIT"] * 3000,
+    }
+    found = [[match.license for match in matches] for matches in matches_of(spark, list(cases))]
+    assert found == list(cases.values())
+
+
+def test_the_command_takes_a_table_of_templates(spark, tmp_path):
+    documents(spark, ["all rights reserved, for our eyes only"]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    templates = [("Internal", "For our eyes only."), ("Nothing", None)]
+    spark.createDataFrame(templates, "license string, text string").write.parquet(f"{tmp_path}/t")
+
+    licenses.main([str(tmp_path), f"{tmp_path}/out", "--templates", f"{tmp_path}/t"])
+    assert spark.read.parquet(f"{tmp_path}/out").first().spans == "Internal:21:38"
+
+
 @pytest.mark.parametrize("piece_size, shared", [(1, 1), (4, 3), (16, 10)])
 def test_the_least_similar_window_collides_as_often_as_promised(piece_size, shared):
     rng, n_bands = np.random.default_rng(0), licenses.bands_needed(piece_size, shared)
@@ -83,7 +153,7 @@ def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark, [*ODD_TEXTS, "All rights", "reserved", (None, twice), (None, twice)])
     scanned = licenses.scan_licenses(with_clashing_columns(docs, "license_matches"))
     found = [row.license_matches for row in scanned.collect()]
-    first_only = [(0, 19, "LicenseRef-All-Rights-Reserved", 1.0)]
-    assert found == [[]] * (len(ODD_TEXTS) + 2) + [first_only] * 2
+    both = [(start, start + 19, "LicenseRef-All-Rights-Reserved", 1.0) for start in (0, 21)]
+    assert found == [[]] * (len(ODD_TEXTS) + 2) + [both] * 2
     assert matches_of(spark, []) == []
     assert matches_of(spark, [twice], []) == matches_of(spark, [twice], [("x", None)]) == [[]]
