@@ -1,112 +1,192 @@
 """Turn threads that quote each other into chat transcripts, in reply order and without quotes.
 
 In mail and forum threads a message answers what it quotes, which need not be the one before it.
-The ``>`` marks of each line give its quote level. The passages of every level are normalised and
-hashed, and quoted ones are joined to the message of the conversation that first said them. That
-gives each quoting message a parent; any other answers its predecessor. The transcript walks this
-tree depth first, so that an answer follows its question.
+The ``>`` marks of each line give its quote level. The passages of every level, its sentences and
+its runs of three words, are normalised and hashed, and quoted ones are joined to the message of the
+conversation that first had them. That gives each quoting message a parent; any other answers its
+predecessor. The transcript walks this tree depth first, so that an answer follows its question.
+
+A quote is removed only if all its words were traced to earlier messages. Any other stays, since it
+may be the only place where the conversation has that text.
 
 All of it is Column expressions. No task holds a whole conversation, however long that is.
 """
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinetry.llm.running_sums import sum_before
 from cabinetry.sources.snapshots import scratch_dir, shuffles_released
 
-# A longer conversation is written as several parts.
+# By default, a longer conversation is written as several parts.
 MESSAGES_PER_PART = 256
 
 # Inside a fenced block of code, ">" is a prompt and no quote mark.
 CODE_BLOCK = r"^```(?s:.*?)^```"
-# A quoted line, with the line that may introduce it, such as "On Monday, Kim wrote:".
-QUOTED_LINE = r"(?:^.*(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t\r]*\n\s*)?^[ \t]*>.*\n?"
-# Passages end with a sentence or a paragraph, which survives new line wrapping, or with a line.
-PASSAGE_BREAKS = (r"(?<=[.!?])\s+|\n\s*\n", r"(?<=[.!?])\s+|\n")
+# A quote is a run of quoted lines. It may have an introduction, such as "On Monday, Kim wrote:".
+INTRODUCTION = r"^.*(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t\r]*\n\s*"
+QUOTED_LINE = r"^[ \t]*>.*\n?"
+SEGMENT = rf"(?md){CODE_BLOCK}|(?:{INTRODUCTION})?(?:{QUOTED_LINE})++|.+\n?|\n"
+
+WORD = r"[\p{L}\p{M}\p{N}]+"
+WINDOW_WORDS = 3
+# A whole passage ends with a sentence or a paragraph, which survives new wrapping, or with a line.
+PASSAGE_BREAKS = {"sentence": r"(?<=[.!?])\s+|\n\s*\n", "line": r"(?<=[.!?])\s+|\n"}
+# Without a whole passage, a quote links only if windows trace this share of its words.
+MIN_TRACED_SHARE = 0.5
+
+QUOTE_KEY = ["conversation", "message", "quote", "level"]
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def _sum_before(
-    rows: DataFrame, keys: list[str], order: list, value: Column, path: str
-) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over the earlier rows of the same keys.
+def _segments(text: Column | str) -> Column:
+    """Cut a text, without loss, into its quotes, its blocks of code and its other lines."""
+    return F.regexp_extract_all(text, F.lit(SEGMENT), 0)
 
-    The rows are stored in even slices of that order. A window only sees one slice, and the totals
-    of earlier slices are carried in, so one key may hold any share of the rows.
-    """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
-    sliced.write.parquet(path)
-    sliced = rows.sparkSession.read.schema(sliced.schema).parquet(path)
-
-    carried = F.sum("total").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("total")
-    slices = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.sum(value).alias("total"))
-        .select(*keys, "slice", carried.alias("carried"))
-    )
-    so_far = F.sum(value).over(Window.partitionBy(*keys, "slice").orderBy(*order))
-    return (
-        sliced.join(slices, [*keys, "slice"])
-        .withColumn("before", F.col("carried") + so_far - value)
-        .drop("slice", "carried")
-    )
 
+def _is_quote(segment: Column) -> Column:
+    return ~segment.startswith("```") & segment.rlike(r"(?md)^[ \t]*>")
 
-def hashed_passages(messages: DataFrame) -> DataFrame:
-    """The distinct passages of each message and quote level; level 0 is its own text."""
+
+def _level(line: Column) -> Column:
+    return F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
+
+
+def quote_levels(messages: DataFrame) -> DataFrame:
+    """The ``level_text`` of each ``quote``, numbered by its segment, and of each ``level`` in it.
+
+    A message's own text is quote -1 at level 0.
+    """
+
+    def own_part(segment: Column) -> Column:
+        unquoted = F.regexp_replace(segment, f"(?md){QUOTED_LINE}", "\n")
+        return F.when(_is_quote(segment), unquoted).otherwise(segment)
 
     def parsed(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*", 0), F.lit(">"))
+        level = F.when(F.col("quote") >= 0, _level(line)).otherwise(0)
         return F.struct(level.alias("level"), F.regexp_replace(line, r"^[ \t>]+", "").alias("body"))
 
-    def normalised(passage: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{M}\p{N}]+", " "))
-
     def body_at_level(line: Column) -> Column:
         return F.when(line["level"] == F.col("level"), line["body"]).otherwise("")
 
-    lines = F.transform(F.split(F.regexp_replace("text", f"(?md){CODE_BLOCK}", ""), "\n"), parsed)
-    passages = F.array_union(*(F.split("level_text", pattern) for pattern in PASSAGE_BREAKS))
+    own_text = F.array_join(F.transform("segments", own_part), "")
+    quotes = F.transform("segments", lambda segment: F.when(_is_quote(segment), segment))
+    parts = F.posexplode(F.concat(F.array(own_text), quotes)).alias("part_no", "part")
     return (
-        messages.select("conversation", "message", lines.alias("lines"))
+        messages.select("conversation", "message", _segments("text").alias("segments"))
+        .select("conversation", "message", parts)
+        .where(F.col("part").isNotNull())
+        .withColumn("quote", F.col("part_no") - 1)
+        .select(*QUOTE_KEY[:3], F.transform(F.split("part", "\n"), parsed).alias("lines"))
         .withColumn("level", F.explode(F.array_distinct("lines.level")))
+        .where((F.col("level") > 0) | (F.col("quote") < 0))
         .withColumn("level_text", F.array_join(F.transform("lines", body_at_level), "\n"))
-        .withColumn("passage", F.explode(F.array_distinct(F.transform(passages, normalised))))
-        .where(F.col("passage") != "")
-        .select(
-            "conversation",
-            "message",
-            "level",
-            F.xxhash64("passage").alias("passage_hash"),
-            F.length("passage").alias("n_characters"),
+        .drop("lines")
+    )
+
+
+def hashed_passages(messages: DataFrame) -> DataFrame:
+    """The passages of all `quote_levels`: their ``kind``, hash and ``n_words``.
+
+    A window also has its ``start`` among the ``level_words`` of its level.
+    """
+
+    def words_of(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+    def passage(kind: str, words: Column, start: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            F.xxhash64(words).alias("passage_hash"),
+            F.size(words).alias("n_words"),
+            start.cast("int").alias("start"),
         )
+
+    def window(_: Column, start: Column) -> Column:
+        words = F.array(*(F.get("words", start + step) for step in range(WINDOW_WORDS)))
+        return passage("window", words, start)
+
+    def whole_passages(kind: str) -> Column:
+        texts = F.array_distinct(F.split("level_text", PASSAGE_BREAKS[kind]))
+        return F.transform(F.transform(texts, words_of), lambda w: passage(kind, w, F.lit(None)))
+
+    n_windows = F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(0))
+    windows = F.transform(F.slice("words", 1, n_windows), window)
+    passages = F.concat(windows, *map(whole_passages, PASSAGE_BREAKS))
+    # From a plain inline Spark would derive a filter that splits the words anew for every window.
+    return (
+        quote_levels(messages)
+        .withColumn("words", words_of(F.col("level_text")))
+        .select(*QUOTE_KEY, F.size("words").alias("level_words"), passages.alias("passages"))
+        .select(*QUOTE_KEY, "level_words", F.inline_outer("passages"))
+        .where(F.col("n_words") > 0)
     )
 
 
 def quote_links(passages: DataFrame) -> DataFrame:
-    """Give each quoting message its ``parent``: of the earlier messages that it quotes, the one at
-    the outermost level, then the one it quotes most of, then the latest.
+    """Give each quoting message its ``parent``, and list its wholly ``traced`` (quote, level).
+
+    The parent is, of the earlier messages that it quotes, the one at the outermost level, then the
+    one it quotes most of, then the latest.
     """
-    originals = (
-        passages.where(F.col("level") == 0)
-        .groupBy("conversation", "passage_hash")
-        .agg(F.min("message").alias("parent"))
+    originals = passages.groupBy("conversation", "passage_hash").agg(
+        F.min("message").alias("parent")
     )
-    preference = F.struct(-F.col("level"), "n_characters", "parent")
-    return (
+    # Copies of a message are merged before its windows are gathered.
+    quoted = (
         passages.where(F.col("level") > 0)
+        .distinct()
         .join(originals.hint("rebalance"), ["conversation", "passage_hash"])
-        .where(F.col("parent") < F.col("message"))
-        .groupBy("conversation", "message", "level", "parent")
-        .agg(F.sum("n_characters").alias("n_characters"))
-        .groupBy("conversation", "message")
-        .agg(F.max_by("parent", preference).alias("parent"))
+        .withColumn("is_found", F.col("parent") < F.col("message"))
+    )
+
+    kind, is_found = F.col("kind"), F.col("is_found")
+    found_starts = F.collect_list(F.when(is_found, F.col("start")))
+    covered = F.transform(found_starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    share = F.size(F.array_distinct(F.flatten(covered))) / F.max("level_words")
+    all_found = [F.bool_and(F.when(kind == name, is_found)) for name in PASSAGE_BREAKS]
+    has_whole_passage = F.bool_or(is_found & (kind != "window"))
+    levels = quoted.groupBy(*QUOTE_KEY).agg(
+        F.greatest(share == 1, *all_found).alias("is_traced"),
+        (has_whole_passage | (share >= MIN_TRACED_SHARE)).alias("does_link"),
+    )
+
+    key = ["conversation", "message"]
+    traced = F.collect_list(F.when(F.col("is_traced"), F.struct("quote", "level")))
+    return (
+        quoted.where(is_found)
+        .groupBy(*QUOTE_KEY, "parent")
+        .agg(F.sum("n_words").alias("n_words"))
+        .join(levels.where("does_link"), QUOTE_KEY, "left_semi")
+        .groupBy(*key, "level", "parent")
+        .agg(F.sum("n_words").alias("n_words"))
+        .groupBy(*key)
+        .agg(F.max_by("parent", F.struct(-F.col("level"), "n_words", "parent")).alias("parent"))
+        .join(levels.groupBy(*key).agg(traced.alias("traced")), key)
     )
 
 
+def without_traced_quotes(text: Column, traced: Column) -> Column:
+    """A text without the lines of its ``traced`` (quote, level); unchanged if there are none.
+
+    A quote's introduction and blank lines go when nothing else is left of it.
+    """
+
+    def rest_of(segment: Column, number: Column) -> Column:
+        levels = F.filter(traced, lambda own: own["quote"] == number)["level"]
+        lines = F.split(segment, "(?<=\n)")
+        rest = F.array_join(F.filter(lines, lambda own: ~F.array_contains(levels, _level(own))), "")
+        is_spent = F.array_contains(traced["quote"], number) & ~rest.rlike(r"(?md)^[ \t]*>.*[^\s>]")
+        return F.when(~_is_quote(segment), segment).when(is_spent, "").otherwise(rest)
+
+    unquoted = F.array_join(F.transform(_segments(text), rest_of), "")
+    tidied = F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\r\n"))
+    return F.when(F.size(traced) > 0, tidied).otherwise(text)
+
+
 def _branch_starts(branches: DataFrame, work_dir: str) -> DataFrame:
     """Where each branch that hangs on one ``above`` it starts in its conversation's transcript.
 
@@ -134,7 +214,7 @@ def _branch_starts(branches: DataFrame, work_dir: str) -> DataFrame:
         "conversation", F.col("branch").alias("above"), F.col("n_messages").alias("trunk_size")
     )
     siblings = branches.join(sizes, key).join(trunks, ["conversation", "above"])
-    starts = _sum_before(
+    starts = sum_before(
         siblings,
         ["conversation", "above"],
         [F.desc("fork"), "branch"],
@@ -158,7 +238,7 @@ def reply_positions(linked: DataFrame, work_dir: str) -> DataFrame:
     branches need ordering, and a conversation without forks keeps its order.
     """
     spark = linked.sparkSession
-    numbered = _sum_before(linked, ["conversation"], ["message"], F.lit(1), f"{work_dir}/numbers")
+    numbered = sum_before(linked, ["conversation"], ["message"], F.lit(1), f"{work_dir}/numbers")
     numbered = numbered.withColumnRenamed("before", "number")
     parents = numbered.select(
         "conversation", F.col("message").alias("parent"), F.col("number").alias("fork")
@@ -172,7 +252,7 @@ def reply_positions(linked: DataFrame, work_dir: str) -> DataFrame:
         return numbered.withColumnRenamed("number", "position")
 
     opens_branch = F.col("fork").isNotNull().cast("long")
-    messages = _sum_before(
+    messages = sum_before(
         numbered.join(forks, ["conversation", "number"], "left"),
         ["conversation"],
         ["number"],
@@ -202,15 +282,16 @@ def reply_positions(linked: DataFrame, work_dir: str) -> DataFrame:
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
-    """Order (conv_id, turn, role, text) by replies and take the quotes out of the texts.
+    """Order (conv_id, turn, role, text) by replies and take traced quotes out of the texts.
 
     Adds ``position``, from 0 in each conversation, ``is_linked`` for a message whose quote was
     traced, and ``reply_to_turn``, the turn that it quotes. A quote of nothing earlier in the
-    conversation goes without a link, and a text without quotes is not changed.
+    conversation stays in the text and gives no link, and a text without traced quotes is unchanged.
 
     Repeated rows are one message. Different messages of one turn all stay, in a fixed order, and
     null turns come last. Rows without ``conv_id`` form one conversation. A null text becomes empty
-    and a null role ``unknown``. Other columns are not read.
+    and a null role ``unknown``, and a text of any length is searched whole. Other columns are not
+    read, and an empty table gives no rows.
     """
     spark = messages.sparkSession
     work_dir = scratch_dir(spark, "threads")
@@ -237,16 +318,17 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         passages.write.parquet(f"{work_dir}/passages")
     passages = spark.read.schema(passages.schema).parquet(f"{work_dir}/passages")
 
-    key = ["conversation", "message"]
-    linked = keyed.select(*key).distinct().join(quote_links(passages), key, "left")
+    links = quote_links(passages)
+    with shuffles_released(spark):
+        links.write.parquet(f"{work_dir}/links")
+    links = spark.read.schema(links.schema).parquet(f"{work_dir}/links")
 
-    unquoted = F.regexp_replace("text", f"(?md)({CODE_BLOCK})|{QUOTED_LINE}", "$1")
-    own_text = F.when(unquoted == F.col("text"), F.col("text")).otherwise(
-        F.btrim(F.regexp_replace(unquoted, r"\n{3,}", "\n\n"), F.lit(" \t\r\n"))
-    )
+    key = ["conversation", "message"]
+    linked = keyed.select(*key).distinct().join(links.drop("traced"), key, "left")
     return (
         keyed.dropDuplicates(key)
         .join(reply_positions(linked, work_dir), key)
+        .join(links.drop("parent"), key, "left")
         .select(
             "conversation.conv_id",
             "position",
@@ -254,22 +336,23 @@ def thread_messages(messages: DataFrame) -> DataFrame:
             F.col("parent").isNotNull().alias("is_linked"),
             F.col("parent.turn").alias("reply_to_turn"),
             "role",
-            own_text.alias("text"),
+            without_traced_quotes(F.col("text"), F.col("traced")).alias("text"),
         )
     )
 
 
 def format_conversations(
-    threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART
+    threaded: DataFrame, messages_per_part: int | None = MESSAGES_PER_PART
 ) -> DataFrame:
     """Write the rows of `thread_messages` as ChatML, one ``transcript`` for each numbered part.
 
+    With ``messages_per_part`` None, every conversation is one part, which must then fit in a task.
     A ``<|`` inside a message is broken up, so that no message can forge the mark of a turn.
     """
     content = F.replace(F.concat_ws("\n", "role", "text"), F.lit("<|"), F.lit("< |"))
     turn = F.concat(F.lit(TURN_START), content, F.lit(TURN_END))
     turns = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))
-    part = F.floor(F.col("position") / messages_per_part)
+    part = F.floor(F.col("position") / (messages_per_part or float("inf")))
     return threaded.groupBy("conv_id", part.alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.count_if("is_linked").alias("n_linked"),
@@ -277,20 +360,26 @@ def format_conversations(
     )
 
 
-def chat_transcripts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every conversation as a transcript in reply order, without quotes."""
+def chat_transcripts(
+    spark: SparkSession, input_dir: str, messages_per_part: int | None = MESSAGES_PER_PART
+) -> DataFrame:
+    """Every conversation as a transcript in reply order, without its traced quotes."""
     messages = spark.read.parquet(f"{input_dir}/conversations.parquet")
-    return format_conversations(thread_messages(messages))
+    return format_conversations(thread_messages(messages), messages_per_part)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Format quoting threads as chat transcripts.")
     parser.add_argument("input_dir", help="folder that holds conversations.parquet")
     parser.add_argument("output_dir", help="new folder for the transcripts")
+    parser.add_argument(
+        "--messages-per-part", type=int, default=MESSAGES_PER_PART, help="0 for whole conversations"
+    )
     options = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("chat_transcripts").getOrCreate()
-    chat_transcripts(spark, options.input_dir).write.parquet(options.output_dir)
+    transcripts = chat_transcripts(spark, options.input_dir, options.messages_per_part or None)
+    transcripts.write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

@@ -54,23 +54,31 @@ def test_random_reply_trees_are_walked_depth_first(spark):
 
 def test_which_quote_decides_and_what_is_removed(spark):
     code = "```\n>>> Which port is open?\n```"
+    verse = "Please translate this:\n> To sleep, perchance to dream"
     cases = [
         ("Thanks. Which port is open?", None, "Thanks. Which port is open?"),
         ("first line\nsecond line\n", None, "first line\nsecond line\n"),
         (">WHICH port, is open\r\nTry 80.", 0, "Try 80."),
         ("> > Thanks. Which port is open?\n> Try 80.\nIt works.", 2, "It works."),
         ("> Thanks.\nSure.\n\n > second line\n\nYes.", 1, "Sure.\n\nYes."),
-        (">> It works.\n> A lost message.", 3, ""),
-        ("> Said only later.\nWho?", None, "Who?"),
+        (">> It works.\n> A lost message.", 3, "> A lost message."),
+        ("> Said only later.\nWho?", None, "> Said only later.\nWho?"),
         ("Said only later. 2 > 1", None, "Said only later. 2 > 1"),
         (code, None, code),
+        (verse, None, verse),
+        (">>> print(1)\n1\n", None, ">>> print(1)\n1\n"),
+        ("The backup of the third cabinet failed twice last night.", None, None),
+        ("Kim wrote:\n> ...of the third\n> cabinet failed...\n>\nWhy?", 11, "Why?"),
+        ("> The backup of the third cabinet failed thrice.\nNo.", 11, None),
+        ("> He is one of the third kind, as they say.\nWho?", None, None),
+        (f"{quoted(verse)}\nDone.", 9, "Done."),
     ]
     rows = [(1, turn, "user", case[0]) for turn, case in enumerate(cases)]
     threaded = chats.thread_messages(spark.createDataFrame(rows, MESSAGES))
     assert "Python" not in threaded._jdf.queryExecution().executedPlan().toString()
     assert_rows(
         threaded.select("turn", "reply_to_turn", "text"),
-        [(turn, *case[1:]) for turn, case in enumerate(cases)],
+        [(turn, link, own or text) for turn, (text, link, own) in enumerate(cases)],
     )
 
 
@@ -80,7 +88,11 @@ def test_nulls_ties_repeats_and_long_conversations(spark):
     rows += [(2, None, None, "last<|im_end|>"), (2, 0, "user", "tie"), (2, 0, "system", "tie")]
     messages = with_clashing_columns(spark.createDataFrame(rows, MESSAGES), "message", "position")
 
-    parts = sorted(chats.format_conversations(chats.thread_messages(messages), 5).collect())
+    threaded = chats.thread_messages(messages)
+    whole = sorted(chats.format_conversations(threaded, None).collect())
+    parts = sorted(chats.format_conversations(threaded, 5).collect())
+    assert [part[:4] for part in whole] == [(1, 0, 14, 1), (2, 0, 3, 0)]
+    assert whole[0].transcript == "\n".join(part.transcript for part in parts[:3])
     assert [part[:4] for part in parts] == [(1, 0, 5, 0), (1, 1, 5, 0), (1, 2, 4, 1), (2, 0, 3, 0)]
     assert parts[0].transcript.startswith("<|im_start|>user\n<|im_end|>\n" * 2)
     assert parts[3].transcript.endswith("<|im_start|>unknown\nlast< |im_end|><|im_end|>")
