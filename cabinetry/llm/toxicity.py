@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.llm.words import chunks, fold, span_hashes, word_bounds
+from cabinetry.sources.snapshots import scratch_dir
 
 # Beside each word, its first so many characters are features, which ties inflections together.
 STEM_LENGTHS = (4, 5, 7)
@@ -28,8 +29,7 @@ MAX_TRAINING_ROWS = 100_000
 MAX_TRAINING_BYTES = 16 * 2**20
 
 FOLDS = 4
-# A model uses the features that are most clearly commoner in its category, up to so many.
-FEATURES_PER_MODEL = 5000
+# A model uses every feature that is commoner in its category at least this clearly.
 MIN_G_STATISTIC = 12.0
 
 # Descent scales features by their log odds, so that one with these has the scale 1.
@@ -117,7 +117,7 @@ def _telling_features(
         return -sum(cell * np.log(np.maximum(cell, 1) / total) for cell in cells)
 
     g = 2 * (entropy(n_with, n_without) - entropy(a, b) - entropy(n_with - a, n_without - b))
-    best = np.argsort(-g, kind="stable")[: min(FEATURES_PER_MODEL, (g >= MIN_G_STATISTIC).sum())]
+    best = np.flatnonzero(g >= MIN_G_STATISTIC)
     prior = 1 / max(used.sum(), 1)
     return candidates[best], np.log((a[best] / n_with + prior) / (b[best] / n_without + prior))
 
@@ -181,7 +181,12 @@ def out_of_fold_probabilities(
 
 
 def training_sample(
-    docs: DataFrame, labels: DataFrame, categories: list[str], per_labelling: int, max_bytes: int
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: list[str],
+    per_labelling: int,
+    max_rows: int,
+    max_bytes: int,
 ) -> DataFrame:
     """Draw (text, targets, weight, draw); the weight is how many labelled rows one stands for."""
     flags = [F.max(F.col(name).cast("boolean")).cast("int") for name in categories]
@@ -200,27 +205,31 @@ def training_sample(
         .withColumn("rank", F.row_number().over(Window.partitionBy("targets").orderBy(lot)))
         .where(F.col("rank") <= per_labelling)
         .orderBy("rank", "doc_id")
-        .limit(MAX_TRAINING_ROWS)
+        .limit(max_rows)
     )
 
-    # The limit above bounds both the broadcast and the windows below.
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy("rank", "doc_id"))
-    n_drawn = F.count("*").over(Window.partitionBy("targets"))
-    return (
+    # The limit above bounds the broadcasts and the windows below, which see sizes and no texts.
+    path = scratch_dir(docs.sparkSession, "drawn_texts")
+    texts = (
         docs.select("doc_id", "text")
         .where(F.octet_length("text") <= max_bytes // 16)
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text", "targets", "n_labelled")
         .agg(F.min("rank").alias("rank"), F.min("doc_id").alias("doc_id"))
-        .withColumn("bytes_so_far", bytes_so_far)
+        .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
+    )
+    texts.write.parquet(path)
+    texts = docs.sparkSession.read.schema(texts.schema).parquet(path)
+
+    bytes_so_far = F.sum("size").over(Window.orderBy("rank", "doc_id", "draw"))
+    n_drawn = F.count("*").over(Window.partitionBy("targets"))
+    chosen = (
+        texts.withColumn("bytes_so_far", bytes_so_far)
         .where(F.col("bytes_so_far") <= max_bytes)
-        .select(
-            "text",
-            "targets",
-            (F.col("n_labelled") / n_drawn).alias("weight"),
-            F.xxhash64("text").alias("draw"),
-            "doc_id",
-        )
+        .select("draw", "doc_id", (F.col("n_labelled") / n_drawn).alias("weight"))
+    )
+    return texts.join(F.broadcast(chosen), ["draw", "doc_id"]).select(
+        "text", "targets", "weight", "draw", "doc_id"
     )
 
 
@@ -229,16 +238,18 @@ def fit_classifier_chain(
     labels: DataFrame,
     categories: list[str],
     per_labelling: int = DOCUMENTS_PER_LABELLING,
+    max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
 ) -> ClassifierChain:
     """Learn the ``categories``, which are 0/1 columns of ``labels``, in their order.
 
-    The sample has at most ``per_labelling`` documents of each combination of labels and
-    ``max_bytes`` of text, of which one text may take a sixteenth. Copies of a text count once. A
-    null label is unknown for that category, and the highest of a document's labels counts.
-    A category without examples flags nothing.
+    The sample has at most ``per_labelling`` documents of each combination of labels, ``max_rows``
+    in all, and ``max_bytes`` of whole texts, of which one may take a sixteenth. Documents are drawn
+    by the hash of their id, and ties at a bound go to the smaller id. Copies of a text count once.
+    A null label is unknown for that category, and the highest of a document's labels counts.
+    A category without examples, as from empty tables, flags nothing.
     """
-    sample = training_sample(docs, labels, categories, per_labelling, max_bytes).toArrow()
+    sample = training_sample(docs, labels, categories, per_labelling, max_rows, max_bytes).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     texts = sample["text"].combine_chunks()
     labels = np.array(sample["targets"].to_pylist(), float).reshape(len(sample), len(categories))
@@ -266,8 +277,9 @@ def score_categories(
 ) -> DataFrame:
     """Add ``<category>_score``, a probability, and the flag ``<category>`` for each category.
 
-    Null and empty texts, like all texts without a known feature, get the chain's baseline. Each
-    row is scored on its own, every row stays, and columns with the added names are replaced.
+    Null and empty texts, like all texts without a known feature, get the chain's baseline, and a
+    text of any length is scored whole. Each row is scored on its own, so repeated rows agree. Every
+    row stays, an empty table stays empty, and columns with the added names are replaced.
     """
 
     @F.arrow_udf("array<double>")

@@ -1,10 +1,16 @@
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from cabinetry.llm import toxicity
+from cabinetry.llm.words import span_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Made-up words that stand for abuse of two kinds.
@@ -54,6 +60,61 @@ def test_later_categories_build_on_earlier_ones_and_odd_rows_pass(spark):
     assert flags[None][1:] == labels[0][1:]
 
 
+def plain_chain(chain, text):
+    """The probabilities of one text, word by word and category by category."""
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    stems = [word[:n] for word in words for n in toxicity.STEM_LENGTHS if len(word) > n]
+    counts = Counter(words + stems + regex.findall(r"[\p{P}\p{S}]+", text or ""))
+    columns, values = {own: column for column, own in enumerate(chain.features.tolist())}, {}
+    for feature, count in counts.items():
+        codes = np.array([*map(ord, feature)], np.uint32)
+        (hashed,) = span_hashes(codes, np.array([0]), np.array([len(codes)])).tolist()
+        if hashed in columns:
+            values[columns[hashed]] = (1 + math.log(count)) / math.sqrt(len(words) / 100 + 0.5)
+
+    probabilities = []
+    for link in chain.links.values():
+        logit = link.bias + sum(link.feature_weights[column] * v for column, v in values.items())
+        logit += sum(weight * p for weight, p in zip(link.chain_weights, probabilities))
+        probabilities.append(1 / (1 + math.exp(-logit)))
+    return probabilities
+
+
+def test_scores_equal_a_plain_run_of_the_chain(spark):
+    texts = [f"{prose(i, 30)} Grobnish!!! zwacking" for i in range(20)] + [None, "", "é 12"]
+    texts.append("grobnish " * 400_000)
+    rng, features = np.random.default_rng(0), toxicity._feature_hashes(pa.array(texts[:9]))[0]
+    features = np.unique(features)
+    links = {
+        name: toxicity.Link(rng.normal(0, 0.2, len(features)), rng.normal(size=place), -0.5)
+        for place, name in enumerate(CATEGORIES)
+    }
+    chain = toxicity.ClassifierChain(features, links)
+
+    scored = toxicity.score_categories(documents(spark, texts), chain).orderBy("doc_id")
+    for text, row in zip(texts, scored.select([f"{name}_score" for name in CATEGORIES]).collect()):
+        assert list(row) == pytest.approx(plain_chain(chain, text), abs=1e-5)
+
+
+def test_every_significant_feature_is_kept():
+    rows, columns = np.indices((20, 6000)).reshape(2, -1)
+    counts, targets = toxicity.WordCounts(rows, columns, np.ones(len(rows))), np.arange(40) < 20
+    link = toxicity.fit_link(counts, 6000, np.zeros((40, 0)), targets, np.ones(40))
+    assert np.count_nonzero(link.feature_weights) == 6000
+
+
+def test_the_sample_keeps_its_bounds_and_breaks_ties_alike(spark):
+    docs = documents(spark, [f"text {i:03d}" for i in range(100)])
+    labels = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("odd"))
+
+    def drawn(table, *bounds):
+        return sorted(toxicity.training_sample(table, labels, ["odd"], *bounds).collect())
+
+    assert len(drawn(docs, 10, 1000, 10**6)) == 20
+    by_rows, by_bytes = drawn(docs, 50, 17, 10**6), drawn(docs.repartition(4), 50, 1000, 17 * 8)
+    assert len(by_rows) == 17 and by_rows == by_bytes
+
+
 def test_out_of_fold_predictions_do_not_see_their_own_labels():
     # Each group of rows has one label, one feature of its own and one fold.
     groups = np.repeat(np.arange(16), 30)
