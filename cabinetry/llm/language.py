@@ -3,7 +3,7 @@
 The model follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016). Every run
 of one to four characters of a word, its edges included, is hashed to a row of an embedding table.
 A text is the mean of its rows, and a linear softmax turns that into probabilities. The model is
-fitted by stochastic gradient descent on a bounded sample and applied to whole texts.
+fitted by stochastic gradient descent on a bounded sample of whole texts.
 
 A fifth of the sample is held back for calibration. It sets the softmax's temperature, so that
 scores are probabilities, and the score below which a prediction is rejected.
@@ -25,14 +25,15 @@ LONGEST_SUBWORD = 4
 BUCKET_BITS = 18
 DIMENSIONS = 16
 
-# The training sample: so many documents of each language at most, and from each one passage of
-# every length here, in characters. Short passages teach the model how unsure to be.
+# Bounds of the training sample: documents of each language, and bytes of all languages together.
 DOCUMENTS_PER_LANGUAGE = 500
+MAX_TRAINING_BYTES = 4 * 2**20
+# A training text is cut into passages of these lengths in turn. Short ones teach how unsure to be.
 PASSAGE_LENGTHS = (8, 12, 20, 32, 64, 128, 400)
-# This bounds the whole sample. A column with more values than this holds more than languages.
+# A column with more values than this holds more than languages.
 MAX_LANGUAGES = 256
 
-EPOCHS = 3
+EPOCHS = 2
 LEAST_STEPS = 600
 BATCH_SIZE = 32
 LEARNING_RATE = 2.0
@@ -74,10 +75,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def training_passages(
-    docs: DataFrame, documents_per_language: int, max_languages: int
+def training_texts(
+    docs: DataFrame, documents_per_language: int, max_bytes: int, max_languages: int
 ) -> DataFrame:
-    """Draw (lang, rank, size, passage) from distinct labelled texts, chosen by their hash."""
+    """Draw (lang, rank, text) from distinct labelled texts by their hash, and cut none.
+
+    A language takes texts until its share of the bytes is full. One that would take a large part
+    of that share is drawn last, so that it cannot crowd out the others.
+    """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
     counts = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(counts) > max_languages:
@@ -87,22 +92,28 @@ def training_passages(
         F.lit([3 * documents_per_language / row["count"] for row in counts]).cast("array<double>"),
     )
 
-    first_drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    room = F.greatest(F.length("text") - F.col("size"), F.lit(0)) + 1
-    start = F.pmod(F.xxhash64("draw", "size"), room).cast("int") + 1
+    byte_share, size = max_bytes / max(len(counts), 1), F.octet_length("text")
+    in_order = Window.partitionBy("lang").orderBy(size > byte_share / 16, "draw")
     return (
         labelled.withColumn("draw", F.xxhash64("text"))
         .where(F.pmod("draw", F.lit(2**40)) / 2**40 < shares[F.col("lang")])
         .where(F.col("text").rlike(r"\p{L}"))
         .dropDuplicates(["lang", "draw"])
-        .withColumn("rank", first_drawn)
-        .where(F.col("rank") <= documents_per_language)
-        .withColumn("size", F.explode(F.lit(list(PASSAGE_LENGTHS))))
-        .select("lang", "rank", "size", F.substring("text", start, F.col("size")).alias("passage"))
-        .where(F.col("passage").rlike(r"\p{L}"))
+        .withColumn("rank", F.row_number().over(in_order))
+        .withColumn("bytes_before", F.sum(size).over(in_order) - size)
+        .where((F.col("rank") <= documents_per_language) & (F.col("bytes_before") < byte_share))
+        .select("lang", "rank", "text")
     )
 
 
+def cut_passages(text: pa.Array) -> list[np.ndarray]:
+    """All subwords of one text, in passages by the place where they start."""
+    buckets = subword_buckets(fold(text).codes)
+    cuts = np.cumsum(np.resize(PASSAGE_LENGTHS, buckets.shape[1] // min(PASSAGE_LENGTHS)))
+    parts = np.split(buckets.astype(np.int32), cuts[cuts < buckets.shape[1]], axis=1)
+    return [part[part > 0] for part in parts if part.any()]
+
+
 def _averaging_matrix(passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that some passages use, and each bucket's share of each passage."""
     sizes = np.array([len(passage) for passage in passages])
@@ -117,16 +128,18 @@ def _descend(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit embeddings and output weights by minibatch descent with a falling learning rate.
 
-    Every language is drawn equally often. Embeddings start at zero, so that a subword which
-    training never saw says nothing.
+    Every passage is drawn, and every language equally often. Embeddings start at zero, so that a
+    subword which training never saw says nothing.
     """
     rng = np.random.default_rng(0)
     embeddings = np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32)
     weights = rng.normal(0, 1, (DIMENSIONS, n_languages)).astype(np.float32)
 
-    chances = 1 / np.bincount(labels)[labels]
-    n_steps = max(EPOCHS * len(passages) // BATCH_SIZE, LEAST_STEPS)
-    batches = rng.choice(len(passages), (n_steps, BATCH_SIZE), p=chances / chances.sum())
+    by_language = [rng.permutation(np.flatnonzero(labels == own)) for own in np.unique(labels)]
+    n_draws = max(EPOCHS * len(passages), LEAST_STEPS * BATCH_SIZE) // len(by_language)
+    draws = [np.resize(own, max(n_draws, *map(len, by_language))) for own in by_language]
+    n_steps = -(-sum(map(len, draws)) // BATCH_SIZE)
+    batches = np.resize(rng.permutation(np.concatenate(draws)), (n_steps, BATCH_SIZE))
     for step, batch in enumerate(batches):
         used, shares = _averaging_matrix([passages[i] for i in batch])
         hidden = shares @ embeddings[used]
@@ -165,27 +178,28 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, min_precision: float) -> t
 def fit_language_model(
     docs: DataFrame,
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
+    max_bytes: int = MAX_TRAINING_BYTES,
     min_precision: float = MIN_PRECISION,
     max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the ``text`` and non-null ``lang`` of a bounded sample of the documents.
 
-    The sample has at most ``documents_per_language`` texts of each language, under 1 KB of each.
+    The sample has at most ``documents_per_language`` texts of each language. Its size is at most
+    ``max_bytes``, shared evenly, plus one text of each. All of every drawn text is learnt from.
     More than ``max_languages`` languages are refused, so that none is left out unnoticed.
     """
-    sample = training_passages(docs, documents_per_language, max_languages).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("lang", "rank", "size")])
+    sample = training_texts(docs, documents_per_language, max_bytes, max_languages).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     if len(languages) < 2:
         no_choice = np.ones((2**BUCKET_BITS, 1), np.float32)
         return LanguageModel(languages.tolist(), no_choice, np.ones((1, 1), np.float32), 0.0)
 
-    texts, passages = sample["passage"].combine_chunks(), []
-    for rows in chunks(texts):
-        folded = fold(texts[rows])
-        parts = np.split(subword_buckets(folded.codes), folded.offsets[1:-1], axis=1)
-        passages += [part[part > 0].astype(np.int32) for part in parts]
-    is_held_back = sample["rank"].to_numpy() % 5 == 0
+    texts = sample["text"].combine_chunks()
+    by_text = [cut_passages(texts[row : row + 1]) for row in range(len(texts))]
+    passages, sizes = [passage for own in by_text for passage in own], list(map(len, by_text))
+    labels = np.repeat(labels, sizes)
+    is_held_back = np.repeat(sample["rank"].to_numpy() % 5 == 0, sizes)
 
     fitted = [passages[i] for i in np.flatnonzero(~is_held_back)]
     embeddings, weights = _descend(fitted, labels[~is_held_back], len(languages))
@@ -202,8 +216,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A prediction is rejected if its score is too low. A text that is mostly unfamiliar, such as one
     in another script, has score 0. A null text, or one without a letter, is ``und`` with score 0
     and rejected. A model of one language or none can reject no other text, and one of none calls
-    all ``und``. Ties go to the first language by name. Every row stays, and columns with the added
-    names are replaced.
+    all ``und``. Ties go to the first language by name. Every row stays, repeated rows agree, an
+    empty table stays empty, and columns with the added names are replaced.
     """
     # Embeddings matter only in the directions that the weights read, one per language at most.
     basis, weights = np.linalg.qr(model.weights)

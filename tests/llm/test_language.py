@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -62,6 +63,48 @@ def test_the_whole_text_decides_and_doubtful_ones_are_rejected(spark, model):
     assert (mixed.lang_pred, mixed.rejected, foreign.rejected) == ("cc", False, True)
 
 
+def plain_buckets(text):
+    """The bucket of every run of up to four characters of a word and its edges."""
+    for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()):
+        codes = [0, *map(ord, word), 0]
+        for run in (codes[i : i + n] for n in range(1, 5) for i in range(len(codes) - n + 1)):
+            hashed = 0
+            for code in run:
+                hashed = (hashed + code + 1) * 0x9E3779B1 % 2**32
+            if any(run) and hashed >> 32 - language.BUCKET_BITS:
+                yield hashed >> 32 - language.BUCKET_BITS
+
+
+def test_predictions_equal_a_plain_mean_and_softmax(spark, model):
+    texts = [prose(i, 1 + i % 4, " ".join(SYLLABLES.values())).title() for i in range(40)]
+    rows = language.identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows):
+        vectors = model.embeddings[list(plain_buckets(text))]
+        odds = np.exp(vectors.mean(axis=0, dtype=float) @ model.weights)
+        is_familiar = vectors.any(axis=1).mean() >= language.MIN_FAMILIAR_SHARE
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(is_familiar * odds.max() / odds.sum(), abs=1e-4)
+
+
+def test_equal_scores_go_to_the_first_language(spark, model):
+    undecided = model._replace(weights=np.zeros_like(model.weights))
+    row = language.identify_languages(documents(spark, ["kalomi"]), undecided).first()
+    assert (row.lang_pred, row.score, row.rejected) == ("aa", pytest.approx(1 / 3), True)
+
+
+def test_training_reads_all_of_each_text_within_its_bounds(spark):
+    text = prose(1, 3000)
+    passages = language.cut_passages(pa.array([text]))
+    assert sorted(np.concatenate(passages).tolist()) == sorted(plain_buckets(text))
+
+    rows = [(prose(i, 100), "aa") for i in range(50)] + [(text, "aa"), (text, "bb")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    drawn = language.training_texts(docs, 100, 30_000, 5).collect()
+    sizes = [len(row.text) for row in drawn if row.lang == "aa"]
+    assert 15_000 <= sum(sizes) < 16_000 and {(row.text, row.lang) for row in drawn} < set(rows)
+    assert [row.text for row in drawn if row.lang == "bb"] == [text]
+
+
 def test_calibration_undoes_overconfidence_and_rejects_enough():
     rng = np.random.default_rng(0)
     logits = rng.normal(0, 4, (20_000, 3))
