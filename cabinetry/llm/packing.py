@@ -4,11 +4,14 @@ The documents form one stream of token ids. Dynamic programming chooses where to
 the padding of all sequences plus the penalties of the cuts is least. A cut between documents is
 free, one between sentences costs a little, and one inside an overlong sentence costs more.
 
-The stream is split by ranges of ``doc_id``, and each task solves blocks of about a million tokens
-exactly. A block's last sequence may be short, which adds about a thousandth of padding.
+The stream is cut into blocks of about a million tokens, each of which is solved exactly. A block's
+last sequence may be short, which adds about a thousandth of padding. Blocks follow from the running
+size of the texts in the order of their ids, and tasks take whole blocks. So the result depends on
+the documents alone, not on their files, the cores or the number of tasks.
 """
 
 import argparse
+import itertools
 import math
 import os
 import string
@@ -20,20 +23,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cabinetry.llm.running_sums import sum_before
 from cabinetry.llm.words import chunks, decode, ranges, split_words
+from cabinetry.sources.snapshots import scratch_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 1
 
-# A task takes up to this much text, and packs it in blocks of this size.
+# A task takes about this much text, and packs it in blocks of this size. A row counts for a few
+# bytes more than its text. The tasks' borders are broadcast, so there is a limit to their number.
 TASK_BYTES = 80 * 2**20
 BLOCK_BYTES = 3 * 2**20
+ROW_BYTES = 8
+MAX_TASKS = 2**20
 # A task remembers the ids of about this many distinct words.
 REMEMBERED_WORDS = 400_000
 # The Latin, Greek and Cyrillic letters lie below this code point.
@@ -47,6 +54,9 @@ PIECES = (
     "offset bigint, token_bytes binary"
 )
 
+# The order of the stream.
+STREAM_KEY = np.dtype([("has_id", "?"), ("doc_id", "i8"), ("text_hash", "i8")])
+
 
 class Penalties(NamedTuple):
     """What a cut inside a document costs, in tokens of padding."""
@@ -175,6 +185,58 @@ def best_cuts(positions: list[int], penalties: list[int], length: int) -> list[i
     return cuts[::-1]
 
 
+def stream_keys(doc_ids: pa.Array, text_hashes: pa.Array) -> np.ndarray:
+    """Records that sort like the stream: null ids first, then by id and by the text's hash."""
+    columns = doc_ids.is_valid(), doc_ids.fill_null(0), text_hashes
+    return np.rec.fromarrays([np.asarray(column) for column in columns], STREAM_KEY)
+
+
+def task_borders(texts: DataFrame, block_bytes: int, task_bytes: int) -> pa.Table:
+    """The row after which each task but the last ends: doc_id, text_hash and its ``end`` in bytes.
+
+    Such a row is the last of its block. Only the sizes of the texts are shuffled to find them.
+    """
+    spark, key = texts.sparkSession, ["doc_id", "text_hash"]
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+    path = scratch_dir(spark, "text_sizes")
+    sizes = texts.groupBy(*key).agg(F.max(size).alias("size"), F.sum(size).alias("all_copies"))
+    ends = sum_before(sizes, [], key, F.col("all_copies"), path).withColumn(
+        "end", F.col("before") + F.col("all_copies")
+    )
+
+    total = spark.read.parquet(path).agg(F.sum("all_copies")).first()[0] or 0
+    n_tasks = max(math.ceil(total / task_bytes), spark.sparkContext.defaultParallelism)
+    span = max(math.ceil(total / min(n_tasks, MAX_TASKS)), 1)
+    ends_block = F.col("end") % block_bytes < F.col("size")
+    return (
+        ends.where(ends_block & (F.col("end") >= span) & (F.col("end") < total))
+        .groupBy(F.floor(F.col("end") / span))
+        .agg(F.min(F.struct("end", *key)).alias("border"))
+        .select("border.*")
+        .toArrow()
+        .sort_by("end")
+    )
+
+
+def whole_blocks(
+    batches: Iterator[pa.RecordBatch], task_starts: np.ndarray, block_bytes: int
+) -> Iterator[tuple[int, pa.Table]]:
+    """Regroup a task's sorted rows into numbered blocks; a row is in the block where it starts."""
+
+    def numbered_runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        done = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(int) + ROW_BYTES
+            starts = task_starts[batch["task"].to_numpy()] + done + np.cumsum(sizes) - sizes
+            numbers, firsts = np.unique(starts // block_bytes, return_index=True)
+            for number, first, end in zip(numbers, firsts, [*firsts[1:], len(batch)]):
+                yield int(number), batch[first:end]
+            done += sizes.sum()
+
+    for number, runs in itertools.groupby(numbered_runs(), key=lambda run: run[0]):
+        yield number, pa.Table.from_batches([rows for _, rows in runs])
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -182,17 +244,19 @@ def pack_documents(
     end_id: int = END_OF_DOCUMENT_ID,
     penalties: Penalties = Penalties(),
     task_bytes: int = TASK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut the documents into pieces and place those in sequences of at most ``length`` tokens.
 
     A document is its token ids and then ``end_id``. Each row is a piece: ``doc_id``, ``start`` and
     ``length`` within the ``doc_tokens`` of its document, ``sequence_id`` and ``offset`` there, and
     ``token_bytes``, its ids as little-endian 32-bit integers. Sequence ids rise with ``doc_id``
-    but have gaps.
+    but have gaps. The same documents and ``block_bytes`` always give the same rows.
 
     A null or empty text is the end id alone. Every row is packed: a repeated one each time, ties
     in ``doc_id`` in the order of their texts' hashes, and null ids first. The hash also spreads
-    the texts of a frequent id, or of none, over many tasks. Other columns are not read.
+    the texts of a frequent id, or of none, over many tasks. A text of any length is tokenised
+    whole. Other columns are not read, and an empty table gives no pieces.
     The tokenizer must drop white space, as word-level BPE and WordPiece do; others are refused.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -204,43 +268,46 @@ def pack_documents(
         raise ValueError(f"{tokenizer_path} encodes white space, so words cannot be encoded apart")
     definition = tokenizer.to_str()
 
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    borders = task_borders(texts, block_bytes, task_bytes)
+    border_keys = stream_keys(borders["doc_id"], borders["text_hash"])
+    shared = docs.sparkSession.sparkContext.broadcast((border_keys, np.r_[0, borders["end"]]))
+
+    @F.arrow_udf("int")
+    def task_of(doc_ids: pa.Array, text_hashes: pa.Array) -> pa.Array:
+        tasks = np.searchsorted(shared.value[0], stream_keys(doc_ids, text_hashes))
+        return pa.array(tasks, pa.int32())
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(Tokenizer.from_str(definition))
-        first_sequence = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for rows in chunks(batch["text"], BLOCK_BYTES):
-                tokens, doc_ends, sentence_ends = tokenize(batch["text"][rows], encoder, end_id)
-                positions, costs = cut_points(doc_ends, sentence_ends, length, penalties)
-                cuts = np.array(best_cuts(positions.tolist(), costs.tolist(), length))
-
-                bounds = np.union1d(cuts, doc_ends)
-                starts, doc_starts = bounds[:-1], np.r_[0, doc_ends]
-                doc = np.searchsorted(doc_ends, starts, side="right")
-                sequence = np.searchsorted(cuts, starts, side="right") - 1
-                pieces = np.split(tokens.astype("<u4", copy=False), starts[1:])
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][rows].take(doc),
-                        "start": starts - doc_starts[doc],
-                        "length": np.diff(bounds),
-                        "doc_tokens": np.diff(doc_starts)[doc],
-                        "sequence_id": first_sequence + sequence,
-                        "offset": starts - cuts[sequence],
-                        "token_bytes": pa.array([piece.tobytes() for piece in pieces], pa.binary()),
-                    }
-                )
-                first_sequence += len(cuts) - 1
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    n_rows, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    size = (n_bytes or 0) + 8 * n_rows
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(size / task_bytes), min(cores, size // BLOCK_BYTES), 1)
+        for number, block in whole_blocks(batches, shared.value[1], block_bytes):
+            block_texts = block["text"].combine_chunks()
+            tokens, doc_ends, sentence_ends = tokenize(block_texts, encoder, end_id)
+            positions, costs = cut_points(doc_ends, sentence_ends, length, penalties)
+            cuts = np.array(best_cuts(positions.tolist(), costs.tolist(), length))
+
+            bounds = np.union1d(cuts, doc_ends)
+            starts, doc_starts = bounds[:-1], np.r_[0, doc_ends]
+            doc = np.searchsorted(doc_ends, starts, side="right")
+            sequence = np.searchsorted(cuts, starts, side="right") - 1
+            pieces = np.split(tokens.astype("<u4", copy=False), starts[1:])
+            yield pa.record_batch(
+                {
+                    "doc_id": block["doc_id"].combine_chunks().take(doc),
+                    "start": starts - doc_starts[doc],
+                    "length": np.diff(bounds),
+                    "doc_tokens": np.diff(doc_starts)[doc],
+                    "sequence_id": (number << 32) + sequence,
+                    "offset": starts - cuts[sequence],
+                    "token_bytes": pa.array([piece.tobytes() for piece in pieces], pa.binary()),
+                }
+            )
+
     return (
-        texts.withColumn("text_hash", F.xxhash64("text"))
-        .repartitionByRange(n_tasks, "doc_id", "text_hash")
+        texts.withColumn("task", task_of("doc_id", "text_hash"))
+        .repartitionById(len(borders) + 1, "task")
         .sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(pack, PIECES)
     )

@@ -57,11 +57,11 @@ def test_pieces_cover_the_sample_in_order_with_little_padding(spark, sample):
     assert sum(lengths) > 0.985 * 2048 * len(lengths)
 
 
-@pytest.mark.parametrize("length, task_bytes", [(7, 10**9), (256, 50_000)])
-def test_odd_rows_make_an_exact_round_trip(spark, length, task_bytes):
+@pytest.mark.parametrize("length, block_bytes", [(7, 10**9), (256, 50_000)])
+def test_odd_rows_make_an_exact_round_trip(spark, length, block_bytes):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (20, "a tie"), (20, "b tie"), (20, "b tie")]
     docs = with_clashing_columns(documents(spark, rows[::-1]), "start", "length", "sequence_id")
-    pieces = in_order(packing.pack_documents(docs, TOKENIZER_PATH, length, task_bytes=task_bytes))
+    pieces = in_order(packing.pack_documents(docs, TOKENIZER_PATH, length, block_bytes=block_bytes))
     ordered = docs.orderBy(F.asc_nulls_first("doc_id"), F.xxhash64("text")).collect()
     assert stream_of(pieces) == [i for doc in ordered for i in ids_of(doc.text)]
     assert max(sequence_lengths(pieces)) <= length
@@ -71,13 +71,31 @@ def test_odd_rows_make_an_exact_round_trip(spark, length, task_bytes):
 def test_the_texts_of_one_id_are_spread_over_tasks(spark, doc_id):
     texts = [prose(i, 20) for i in range(300)]
     docs = documents(spark, [(doc_id, text) for text in texts])
-    pieces = in_order(packing.pack_documents(docs, TOKENIZER_PATH, task_bytes=12_000))
+    packed = packing.pack_documents(docs, TOKENIZER_PATH, task_bytes=12_000, block_bytes=3000)
+    pieces = in_order(packed.withColumn("task", F.spark_partition_id()))
 
-    per_task = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    per_task = Counter(piece.task for piece in pieces if piece.start == 0)
     assert per_task.total() == len(texts) and max(per_task.values()) < len(texts) / 3
     assert sorted(stream_of(pieces)) == sorted(i for text in texts for i in ids_of(text))
 
 
+def test_files_batches_and_tasks_change_no_piece(spark):
+    rows = [(i // 2 if i % 9 else None, prose(i, 5 + i * i % 90)) for i in range(400)]
+    rows += [rows[50]] * 60 + [(77, prose(1, 4000)), (78, None)]
+    other = spark.newSession()
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def packed(docs, task_bytes):
+        options = {"task_bytes": task_bytes, "block_bytes": 5000}
+        return in_order(packing.pack_documents(docs, TOKENIZER_PATH, 128, **options))
+
+    pieces = packed(documents(spark, rows), 10**9)
+    assert pieces == packed(documents(other, rows[::-1]).repartition(5), 2000)
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 20
+    assert max(sequence_lengths(pieces)) <= 128
+
+
 def test_the_shortcut_for_plain_words_gives_the_tokenizers_own_ids():
     rng, encoder = random.Random(0), packing.WordEncoder(TOKENIZER)
     alphabets = [[*"aeitsSΣİ'.,<|>1", "<|endoftext|>"], [chr(code) for code in range(33, 0x600)]]
