@@ -185,7 +185,9 @@ def fit_quality_rules(
     """Learn rules from up to ``max_rows`` labelled documents that pass the base rules.
 
     ``labels`` has ``doc_id`` and ``quality``, 0 for bad. Null labels are skipped, and a document
-    with several is bad if one says so. Without both good and bad examples there are no rules.
+    with several is bad if one says so. A repeated document counts once. Of equally good conditions
+    the earlier feature and the lower threshold win. Without both good and bad examples, as from
+    empty tables, there are no rules.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad")).dropna()
     # A limit alone would have every partition send that many rows to the driver.
@@ -194,6 +196,7 @@ def fit_quality_rules(
         statistics.where(~fails_base_rules())
         .join(verdicts, "doc_id")
         .where(lot * verdicts.count() < max_rows)
+        .distinct()
         .orderBy(lot, *statistics.columns)
         .limit(max_rows)
         .select(*feature_columns().values(), "is_bad")

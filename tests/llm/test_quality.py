@@ -1,3 +1,5 @@
+import itertools
+import math
 import random
 import re
 from collections import Counter
@@ -66,6 +68,39 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     assert (predicted == truth[6000:]).mean() > 0.99
 
 
+def best_condition(rows):
+    """Try every cut of every feature; the first with the best FOIL gain wins."""
+    best_gain, best, before = 1e-9, None, rows["is_bad"].mean()
+    for feature, sign in itertools.product(quality.FEATURES, quality.COMPARISONS):
+        for low, high in itertools.pairwise(sorted(set(rows[feature].tolist()))):
+            cut = (low + high) / 2
+            bad = [row["is_bad"] for row in rows if quality.COMPARISONS[sign](row[feature], cut)]
+            gain = sum(bad) * math.log2(max(sum(bad), 1) / len(bad) / before)
+            if gain > best_gain:
+                best_gain, best = gain, Condition(feature, sign, cut)
+    return best
+
+
+def test_a_rule_grows_as_a_plain_search_would_also_with_ties():
+    for rng in map(np.random.default_rng, range(10)):
+        rows = np.zeros(80, [*((name, float) for name in quality.FEATURES), ("is_bad", bool)])
+        for name in quality.FEATURES:
+            rows[name] = rng.integers(5, size=len(rows))
+        rows["words"], rows["is_bad"] = rows["digit_share"], rng.random(len(rows)) < 0.3
+
+        expected, left = [], rows
+        while 0 < left["is_bad"].mean() < 1 and (condition := best_condition(left)):
+            expected.append(condition)
+            left = left[quality._covers([condition], left)]
+        assert quality._grow(rows) == expected
+
+
+def test_a_repeated_document_is_one_example(spark):
+    texts = [(0, prose(0, 60).upper())] * 30 + [(i, prose(i, 60)) for i in range(1, 30)]
+    labels = spark.createDataFrame([(i, min(i, 1)) for i in range(30)], LABELS)
+    assert quality.fit_quality_rules(quality.text_statistics(documents(spark, texts)), labels) == []
+
+
 def test_the_first_rule_that_applies_is_named(spark):
     shouting = [Condition("upper_case_share", ">", 0.5), Condition("words", "<=", 99)]
     rules = [shouting, [Condition("symbols_per_word", ">", 0.1)]]
