@@ -288,8 +288,8 @@ def find_leaks(
     as (start, end) in code points. ``text_hash`` tells the texts of one id apart.
 
     Null texts and texts of fewer than ``shortest`` words match nothing, on either side. A repeated
-    item counts once and a repeated document each time. Null ids are passed on, other columns are
-    not read, and an empty table gives no rows.
+    item counts once and a repeated document each time. A text of any length is searched whole. Null
+    ids are passed on, other columns are not read, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     work_dir = scratch_dir(spark, "decontamination")

@@ -408,7 +408,8 @@ def find_near_duplicates(
     document of each class. A text shorter than a shingle is one shingle. A text without words only
     has exact copies, and a null text counts as empty. Rows without ``doc_id`` give no row, repeated
     rows give one, and an id with several texts gives one for each. Texts whose first copies have
-    one id count as versions of that document and share a class. Other columns are not read.
+    one id count as versions of that document and share a class. A text of any length is
+    compared whole. Other columns are not read, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     work_dir = scratch_dir(spark, "near_duplicates")

@@ -3,6 +3,10 @@
 Every stage takes a session, the documents that its predecessor kept, and the input folder. Its
 result is stored as Parquet before the next one reads it, so that a lost executor never sends the
 work back further than one stage.
+
+In every stage a text of any length is read whole, an empty table gives an empty one, and columns
+beyond those of a document are dropped, whatever their names. A null source or n_chars is passed on.
+Each stage says what becomes of null ids and texts, repeated rows and ties.
 """
 
 import argparse
@@ -18,9 +22,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is rejected, null and letterless texts among them.
+    """Drop the documents whose language is rejected, null, empty and letterless texts among them.
 
-    A document without ``lang`` gets the predicted one.
+    A document without ``lang`` gets the predicted one, and a tie between languages is a rejection.
+    Each row is judged by its text, so repeated rows and those without an id stay or go like others.
     """
     model = language.fit_language_model(docs.where(~language.is_held_out()))
     return (
@@ -32,18 +37,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of copies, near copies and repeated rows, keep the one with the smallest ``doc_id``."""
+    """Of copies, near copies and repeated rows, keep the one with the smallest ``doc_id``.
+
+    Null and empty texts are copies of each other. Different texts of one id all stay if one of them
+    does. Rows without an id are in no group, and one of each text stays.
+    """
     return near_duplicates.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item; null texts hold none."""
+    """Drop the documents that hold half or more of a benchmark item; null texts hold none.
+
+    Each row is judged by its own text, also where its id is null or shared, so repeated rows stay
+    or go together. Exactly half an item is a leak, and an empty benchmark drops nothing.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a mark. All rows stay, and those without one are not changed."""
+    """Replace every credential by a mark, and overlapping ones by a single mark.
+
+    All rows stay, also repeated ones and those without an id. Rows without a credential, null and
+    empty texts among them, are not changed.
+    """
     model = secret_scan.fit_secret_model(docs, secret_scan.public_credentials(spark))
     scanned = secret_scan.scan_secrets(docs, model)
     n_chars = F.when(F.size("secret_spans") > 0, F.length("redacted_text"))
@@ -53,7 +70,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row, a null text as empty; each piece has its ids and their CRC."""
+    """Tokenise and pack every row; each piece has its token ids and their CRC.
+
+    A null or empty text is the end id alone, and a repeated row is packed each time. Null ids come
+    first, and texts of one id in the order of their hashes.
+    """
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     pieces = packing.pack_documents(docs, tokenizer_path)
     return pieces.withColumn("ids_crc32", F.crc32("token_bytes"))

@@ -1,4 +1,7 @@
 import struct
+from collections import Counter
+
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose, with_clashing_columns
@@ -39,3 +42,45 @@ def test_all_stages_but_the_last_return_documents_also_from_empty_tables(spark,
         result = stage(spark, with_clashing_columns(docs, "score"), str(tmp_path))
         assert result.collect() == []
         assert result.dtypes == docs.dtypes or name == "packing"
+
+
+# The password is made up.
+SECRET, ITEM, LONG = "password=k4l0mine77", prose(100, 30), prose(7, 300_000)
+ODD_ROWS = [
+    *[(1, None), (2, ""), (3, prose(3, 50)), (3, prose(3, 50)), (3, prose(4, 50)), (4, LONG)],
+    *[(None, prose(5, 50)), (None, prose(5, 50)), (None, ITEM), (5, f"{prose(6, 50)} {SECRET}")],
+]
+
+
+def run_stage(spark, folder, name):
+    spark.createDataFrame([(1, ITEM), (2, None)], BENCHMARK).write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
+    docs = with_clashing_columns(documents(spark, ODD_ROWS), "score", "kept", "task", "text_hash")
+    return dict(corpus_pipeline.STAGES)[name](spark, docs, str(folder))
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        ("language_id", [0, 1]),
+        ("near_dedup", [1, 3, 7]),
+        ("decontamination", [8]),
+        ("secret_scan", []),
+    ],
+)
+def test_each_filter_on_its_own_gives_odd_rows_their_stated_result(spark, tmp_path, name, gone):
+    expected = [row for number, row in enumerate(ODD_ROWS) if number not in gone]
+    if name == "secret_scan":
+        expected[-1] = (5, f"{prose(6, 50)} password=[REDACTED]")
+    kept = run_stage(spark, tmp_path, name).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter(expected)
+
+
+def test_packing_on_its_own_places_every_odd_row(spark, tmp_path):
+    packed, expected = Counter(), Counter()
+    for piece in run_stage(spark, tmp_path, "packing").collect():
+        packed[piece.doc_id] += piece.length
+    for doc_id, text in ODD_ROWS:
+        expected[doc_id] += len(ids_of(text))
+    assert packed == expected
