@@ -22,6 +22,9 @@ REQUIRED_OPTIONS = {
     "merge_lifecycle_batch": "--batch events --batch-name 2026-01",
     "enforce_check_version": "--provider SqlClient --value False",
     "migrate_database_servers": "--old-ending .a --new-ending .b",
+    "live_catalog_uid_search": "--uid 4",
+    "retention_run": "--cutoff 2026-01-01 --run-time 2026-02-01",
+    "recurring_retention_run": "--run 2026-01-01 2026-02-01",
 }
 
 
