@@ -16,6 +16,17 @@ def map_in_threads(
     spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Apply a function to all items; its jobs stay in the caller's job group and scheduler pool."""
+    items = list(items)
+    results, n_threads = [None] * len(items), min(THREADS, len(items))
+
+    def work_through(first: int) -> None:
+        results[first::n_threads] = [function(item) for item in items[first::n_threads]]
+
     with ThreadPoolExecutor(THREADS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
-        return [call.result() for call in calls]
+        shares = [
+            pool.submit(inheritable_thread_target(spark)(work_through), first)
+            for first in range(n_threads)
+        ]
+    for share in shares:
+        share.result()
+    return results

@@ -79,14 +79,15 @@ def _plain_files(spark: SparkSession, path: str) -> PlainFiles | None:
 def _details(spark: SparkSession, name: str) -> dict:
     """The catalog's description of a table; only names and columns for another system's table."""
     try:
-        ((description,),) = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+        # Collecting the one cell through Python would open a socket for every table.
+        answer = spark._jsparkSession.sql(f"DESCRIBE EXTENDED {name} AS JSON")
     except AnalysisException as error:
         if error.getCondition() != "NOT_SUPPORTED_COMMAND_FOR_V2_TABLE":
             raise
         table = spark.catalog.getTable(name)
         columns = [{"name": own, "type": {"name": kind}} for own, kind in spark.table(name).dtypes]
         return {"schema_name": table.database, "table_name": table.name, "columns": columns}
-    return json.loads(description)
+    return json.loads(answer.head().getString(0))
 
 
 def storage_path(spark: SparkSession, location: str) -> str:

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,10 +79,18 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(RELEASE_SHUFFLES, before)
 
 
+@lru_cache(maxsize=64)
+def _file_system(spark: SparkSession, scheme_and_host: str) -> tuple:
+    """Hadoop's path class and a file system. Looking them up costs far more than using them."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class, path_class(f"{scheme_and_host}/").getFileSystem(settings)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that Spark would read a path from, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    path_class, file_system = _file_system(spark, re.match(r"([\w+.-]+:(//[^/]*)?)?", path)[0])
+    return file_system, path_class(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
