@@ -307,8 +307,8 @@ def remove_repeated_passages(
 
     Every row stays. Null and empty texts have no words, and they, texts shorter than a window and
     rows without ``doc_id`` are left as they are. Repeated rows are one document and get one
-    result; different texts of one id are taken in the order of their hashes. A text of any length is
-    searched whole, an empty table stays empty, and columns with the added names are replaced.
+    result; different texts of one id are taken in the order of their hashes. A text of any length
+    is searched whole, an empty table stays empty, and columns with the added names are replaced.
     """
     spans = (
         repeated_spans(docs, window, bucket_bytes)
