@@ -89,10 +89,11 @@ def user_aliases(users: DataFrame, renames: DataFrame) -> DataFrame:
     )
 
 
-def merge_activity(activity: DataFrame, key: str) -> DataFrame:
+def merge_activity(activity: DataFrame, key: str, *also: Column) -> DataFrame:
     """Combine rows of lifecycle columns per ``key``; order and repeats do not matter.
 
-    The three creation columns are independent minimums and may come from different events.
+    The three creation columns are independent minimums and may come from different events. Other
+    aggregates can ``also`` be taken in the same pass.
     """
 
     def smallest(column: str) -> Column:
@@ -105,6 +106,7 @@ def merge_activity(activity: DataFrame, key: str) -> DataFrame:
         F.min("creation_date_utc").alias("creation_date_utc"),
         smallest("creation_matched_object_name"),
         smallest("creation_initiated_by"),
+        *also,
     )
 
 

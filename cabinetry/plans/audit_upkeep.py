@@ -1,6 +1,7 @@
 """Keep a growing audit log affordable: archive what no report needs, and summarize it in steps."""
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.types import StructType
 from cabinetry.functions.threads import map_in_threads
 from cabinetry.functions.unions import union_all
 from cabinetry.operators.access import (
-    ALIAS_LENGTH,
+    LOOKUP_KEY,
     merge_activity,
     name_activity,
+    name_lookups,
     rename_entries,
     user_lifecycle,
 )
@@ -30,8 +32,10 @@ from cabinetry.sources.snapshots import (
     new_snapshot,
     published_snapshots,
     scratch_dir,
+    stored_versions,
     upsert,
 )
+from cabinetry.sources.staging import StagedTable
 from cabinetry.sources.store import Store, step_label, table_path
 from cabinetry.sources.tables import LOGIN, LOGOUT, SCHEMAS, USER_OBJECT
 
@@ -123,89 +127,127 @@ def stored_archive(spark: SparkSession, store_dir: str, up_to: int | None = None
     return union_all(parts)
 
 
+def changes_by_merging(arrived: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Merge lifecycle columns into a table's ``earlier`` rows, and keep the rows that change."""
+    row = F.struct(*arrived.columns)
+    both = arrived.unionByName(earlier.withColumn("stored", row), allowMissingColumns=True)
+    merged = merge_activity(both, key, F.max("stored").alias("stored"))
+    return merged.where(~row.eqNullSafe(F.col("stored"))).drop("stored")
+
+
+def lifecycle_gains(
+    users: DataFrame, arrived: DataFrame, new_steps: DataFrame, names: DataFrame, steps: DataFrame
+) -> DataFrame:
+    """What a batch adds to each uid's lifecycle, given the earlier ``names`` and rename ``steps``.
+
+    The activity that ``arrived`` under a name counts for those who have that name, and for those
+    whose name directly followed it. A new step also hands on the earlier activity of its old name.
+    """
+
+    def handed_on(activity: DataFrame, renames: DataFrame) -> DataFrame:
+        return renames.withColumnRenamed("old_key", "name_key").join(activity, "name_key")
+
+    inherited = (
+        handed_on(arrived, steps.unionByName(new_steps))
+        .unionByName(handed_on(names, new_steps))
+        .transform(merge_activity, "new_key")
+        .withColumnRenamed("new_key", "name_key")
+        .withColumn("is_inherited", F.lit(True))
+    )
+    credited = arrived.withColumn("is_inherited", F.lit(False)).unionByName(inherited)
+    return merge_activity(name_lookups(users).join(credited, LOOKUP_KEY), "uid")
+
+
+def recomputed_lifecycles(
+    uids: DataFrame, users: DataFrame, names: DataFrame, steps: DataFrame
+) -> DataFrame:
+    """The whole lifecycle of some uids, or a deletion where the account or its events are gone."""
+    users = users.join(uids, "uid", "left_semi")
+    lookups = name_lookups(users)
+    taken = lookups.where("is_inherited").select(F.col("name_key").alias("new_key"))
+    steps = steps.join(taken, "new_key", "left_semi")
+    needed = lookups.select("name_key").union(steps.select("old_key"))
+    lifecycles = user_lifecycle(users, names.join(needed, "name_key", "left_semi"), steps)
+    found = lifecycles.withColumn(IS_DELETED, F.lit(False))
+    return uids.join(found, "uid", "left").fillna({IS_DELETED: True})
+
+
 def merge_lifecycle_batch(
     users: DataFrame, batch: DataFrame, batch_name: str, store_dir: str
 ) -> DataFrame:
     """Bring the stored account lifecycle up to date with one batch of audit events.
 
     Earlier events are never read again. Their summary is kept per name and not only per user,
-    because a later rename can hand a name's past to a user. Only the names that the batch changes
-    are written, and only their users are recomputed, along with users who were added, renamed or
-    purged since the last batch. Accounts whose content mark is the last batch's are not compared.
+    because a later rename can hand a name's past to a user. Events only ever add to a lifecycle, so
+    the batch's gains are merged into the stored rows, and only the rows that change are written.
+    Users who were added, renamed or purged since the last batch are recomputed from the names.
+    Accounts whose content mark is the last batch's are not compared.
 
     Every batch is merged, even under a name seen before: it may bring late rows, and repeated
-    events change nothing. It is recorded under ``batches`` last, so a stopped merge is redone.
-    Returns the stored table.
+    events change nothing. It is recorded under ``batches`` last, and all tables are read as they
+    were before it, so a stopped merge is simply redone. Returns the stored table.
     """
     spark, log_dir = batch.sparkSession, f"{store_dir}/batches"
     names_dir, renames_dir, accounts_dir, table_dir = (
         f"{store_dir}/{table}" for table in ("names", "renames", "accounts", "account_lifecycle")
     )
-    name_key, rename_key = ["name_key"], ["old_key", "new_key"]
-    own_names = ["user_name", "email", "shortname"]
     merged_batches = published_snapshots(spark, log_dir)
     batch_id = len(merged_batches)
-    activity = name_activity(batch)
-    steps = rename_entries(batch).select(*rename_key).dropna().distinct()
-
-    def merge_names() -> DataFrame:
-        activity.write.parquet(f"{record}/names")
-        arrived = spark.read.schema(activity.schema).parquet(f"{record}/names")
-        earlier = current_rows(
-            spark, names_dir, name_key, activity.schema, batch_id, only=arrived.select("name_key")
-        )
-        merged = merge_activity(arrived.unionByName(earlier), "name_key")
-        return upsert(merged.subtract(earlier), batch_id, names_dir, name_key)
+
+    def summarize_names() -> DataFrame:
+        return StagedTable(name_activity(batch), f"{record}/names").rows
 
     def merge_renames() -> DataFrame:
-        return upsert(steps, batch_id, renames_dir, rename_key)
+        steps = rename_entries(batch).select("old_key", "new_key").dropna().distinct()
+        return upsert(steps, batch_id, renames_dir, steps.columns)
 
-    def merge_accounts() -> DataFrame:
-        accounts = users.select("uid", F.xxhash64(F.to_json(F.array(*own_names))).alias("names"))
+    def merge_accounts() -> DataFrame | None:
+        """The uids whose earlier lifecycle no longer holds, or None if there cannot be any."""
+        own_names = F.to_json(F.array("user_name", "email", "shortname"))
+        accounts = users.select("uid", F.xxhash64(own_names).alias("names"))
         mark = f"accounts-{content_mark(accounts)}"
         create_marker(spark, f"{record}/{mark}")
         if merged_batches and mark in names_in(spark, merged_batches[-1].path):
-            differences = accounts.withColumn(IS_DELETED, F.lit(False)).limit(0)
-        else:
-            known = current_rows(spark, accounts_dir, ["uid"], accounts.schema, batch_id)
-            differences = (
-                accounts.join(known.withColumnRenamed("names", "known_names"), "uid", "full")
-                .where(~F.col("names").eqNullSafe(F.col("known_names")))
-                .select("uid", "names", F.col("names").isNull().alias(IS_DELETED))
+            # The empty batch replaces whatever a stopped attempt stored in its place.
+            upsert(accounts.limit(0), batch_id, accounts_dir, ["uid"])
+            return None
+        known = current_rows(spark, accounts_dir, ["uid"], accounts.schema, batch_id)
+        differences = (
+            accounts.join(known.withColumnRenamed("names", "known_names"), "uid", "full")
+            .where(~F.col("names").eqNullSafe(F.col("known_names")))
+            .select("uid", "names", F.col("names").isNull().alias(IS_DELETED))
+        )
+        changed = upsert(differences, batch_id, accounts_dir, ["uid"])
+        return changed.select("uid") if merged_batches else None
+
+    def merged_into(folder: str, rows: DataFrame, key: str) -> DataFrame:
+        earlier = current_rows(spark, folder, [key], rows.schema, batch_id, only=rows.select(key))
+        return changes_by_merging(rows, earlier, key)
+
+    def merge_names() -> None:
+        upsert(merged_into(names_dir, arrived, "name_key"), batch_id, names_dir, ["name_key"])
+
+    def merge_lifecycles() -> None:
+        names = stored_versions(spark, names_dir, arrived.schema, batch_id)
+        steps = stored_versions(spark, renames_dir, new_steps.schema, batch_id)
+        steady = users if changed_uids is None else users.join(changed_uids, "uid", "left_anti")
+        gains = lifecycle_gains(steady, arrived, new_steps, names, steps)
+        changes = merged_into(table_dir, StagedTable(gains, f"{record}/gains").rows, "uid")
+        if changed_uids is not None:
+            recomputed = recomputed_lifecycles(
+                changed_uids, users, names.unionByName(arrived), steps.unionByName(new_steps)
             )
-        return upsert(differences, batch_id, accounts_dir, ["uid"])
+            changes = changes.unionByName(recomputed, allowMissingColumns=True)
+        upsert(changes, batch_id, table_dir, ["uid"])
 
-    with new_snapshot(spark, log_dir, batch_name) as record:
-        changed_names, new_steps, changed_accounts = map_in_threads(
-            spark, lambda merge: merge(), (merge_names, merge_renames, merge_accounts)
-        )
+    def side_by_side(*steps: Callable) -> list:
+        return map_in_threads(spark, lambda step: step(), steps)
 
-        # A changed name concerns those who have it, and those whose name directly followed it.
-        given_up = changed_names.select(F.col("name_key").alias("old_key"))
-        followed = current_rows(spark, renames_dir, rename_key, steps.schema, only=given_up)
-        concerned = changed_names.select("name_key").union(
-            followed.unionByName(new_steps).select("new_key")
-        )
-        spellings = [F.substring(name, 1, ALIAS_LENGTH) for name in own_names] + ["user_name"]
-        aliases = F.explode(F.array(*[F.lower(F.rtrim(name)) for name in spellings]))
-        touched = (
-            users.select("uid", aliases.alias("name_key"))
-            .join(concerned, "name_key", "left_semi")
-            .select("uid")
-            .union(changed_accounts.select("uid"))
-            .distinct()
-            .join(users.select("uid", *own_names), "uid", "left")
+    with new_snapshot(spark, log_dir, batch_name) as record:
+        arrived, new_steps, changed_uids = side_by_side(
+            summarize_names, merge_renames, merge_accounts
         )
-        touched.write.parquet(f"{record}/users")
-        touched = spark.read.schema(touched.schema).parquet(f"{record}/users")
-
-        taken = touched.select(F.lower(F.rtrim("user_name")).alias("new_key"))
-        renames = current_rows(spark, renames_dir, rename_key, steps.schema, only=taken)
-        needed = touched.select(aliases.alias("name_key")).union(renames.select("old_key"))
-        names = current_rows(spark, names_dir, name_key, activity.schema, only=needed.distinct())
-        lifecycle = user_lifecycle(touched, names, renames).withColumn(IS_DELETED, F.lit(False))
-        changes = touched.select("uid").join(lifecycle, "uid", "left").fillna({IS_DELETED: True})
-        upsert(changes, batch_id, table_dir, ["uid"])
+        side_by_side(merge_names, merge_lifecycles)
     return current_rows(spark, table_dir, ["uid"], LIFECYCLE_SCHEMA)
 
 

@@ -195,6 +195,32 @@ def upsert(changes: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -
     return spark.read.schema(changes.schema).parquet(stored_changes)
 
 
+def _layers(spark: SparkSession, table_dir: str, before_batch: int | None) -> list[str]:
+    """An upserted table's folders from its last rewrite on, with each batch's last attempt."""
+    attempts = {}
+    for snapshot in published_snapshots(spark, table_dir):
+        kind, batch_id = snapshot.label.split("_")
+        if before_batch is None or int(batch_id) < before_batch:
+            attempts[batch_id] = (kind, snapshot.path)
+    paths = []
+    for kind, path in attempts.values():
+        paths = [path] if kind == "whole" else [*paths, path]
+    return paths
+
+
+def stored_versions(
+    spark: SparkSession, table_dir: str, schema: StructType, before_batch: int | None = None
+) -> DataFrame:
+    """Read an upserted table without a shuffle: its current rows among some that they replaced.
+
+    This suits a table without deletions, where a key's older rows add nothing to its newest.
+    """
+    paths = _layers(spark, table_dir, before_batch)
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def current_rows(
     spark: SparkSession,
     table_dir: str,
@@ -208,14 +234,7 @@ def current_rows(
     ``only`` has some of the key columns. The stored batches are cut down to its values before
     they are merged, so that looking up a few keys does not shuffle the table.
     """
-    attempts = {}
-    for snapshot in published_snapshots(spark, table_dir):
-        kind, batch_id = snapshot.label.split("_")
-        if before_batch is None or int(batch_id) < before_batch:
-            attempts[batch_id] = (kind, snapshot.path)
-    paths = []
-    for kind, path in attempts.values():
-        paths = [path] if kind == "whole" else [*paths, path]
+    paths = _layers(spark, table_dir, before_batch)
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
 

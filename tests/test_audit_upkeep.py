@@ -1,9 +1,11 @@
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from cabinetry.operators.access import name_activity, rename_entries, user_lifecycle
 from cabinetry.plans import audit_upkeep, equivalent_sql
+from cabinetry.sources import snapshots
 from cabinetry.sources.snapshots import current_rows, published_snapshots
 from tests import brute_force
 from tests.support import assert_rows, published, rename_xml, stopped_after_writing, write_tables
@@ -106,3 +108,40 @@ def test_unchanged_accounts_are_not_compared(spark, awkward, tmp_path, monkeypat
     monkeypatch.setattr(audit_upkeep, "current_rows", all_but_accounts)
     merged = audit_upkeep.merge_lifecycle_batch(users, audit, "second", str(tmp_path))
     assert_rows(merged, expected_lifecycles(awkward))
+
+
+def test_renames_and_changed_accounts_agree_with_a_full_run_after_every_batch(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(snapshots, "BATCHES_PER_REWRITE", 2)
+    day = partial(datetime, 2026, 1)
+    accounts = [(1, None, "anna"), (2, None, "ben"), (3, "cleo", None)]
+    renamed = [(1, None, "ben"), (2, None, "dora"), (4, None, "anna")]
+    logins = [(1, 2, 3, "old", None, day(1)), (2, 2, 3, "cleo", None, day(2))]
+    renames = [
+        (3, 2, 1, None, None, None, rename_xml("old", "anna")),
+        (4, 2, 1, None, None, None, rename_xml("cleo", "dora")),
+    ]
+    deliveries = [
+        (accounts, logins),
+        (accounts, renames),
+        (renamed, [(5, 2, 0, "Cleo", "root", day(3))]),
+        (renamed, [(6, 2, 4, "OLD ", None, day(4))]),
+    ]
+
+    def merge(number, users, events):
+        data = write_tables(tmp_path / f"in{number}", user_accounts=users, audit_log=events)
+        tables = [f"{data.dir}/{name}.parquet" for name in ("user_accounts", "audit_log")]
+        return audit_upkeep.merge_lifecycle_batch(
+            *map(spark.read.parquet, tables), "daily", f"{tmp_path}/store"
+        )
+
+    so_far = []
+    for number, (users, events) in enumerate(deliveries):
+        if number == 1:
+            # An attempt with other accounts stops, and must leave no trace.
+            with stopped_after_writing("account_lifecycle"):
+                merge("stopped", renamed, events)
+        so_far += events
+        whole = write_tables(tmp_path / f"all{number}", user_accounts=users, audit_log=so_far)
+        assert_rows(merge(number, users, events), expected_lifecycles(whole))
