@@ -23,10 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from cabinetry.llm.words import (
     MAX_BITMAP_BITS,
-    broadcast_bitmap,
+    BloomFilter,
     chunks,
     hash_words,
-    in_bitmap,
     ranges,
     span_hashes,
     windows,
@@ -39,9 +38,10 @@ MIN_COVERAGE = 0.5
 FIRST_SEARCH_LENGTH = 20
 KARP_RABIN_BASE, KARP_RABIN_PRIME = 1_000_003, 2**61 - 1
 
-# The bitmap of the benchmark's seeds is broadcast, and is 32 MiB at most. A fuller one lets more
-# text through to the join, but changes no result.
-BITS_PER_SEED = 4096
+# The Bloom filter of the benchmark's seeds is broadcast, and is 32 MiB at most. A fuller one lets
+# more text through to the join, but changes no result. With ten million seeds, it passes two of a
+# hundred thousand others.
+BITS_PER_SEED = 128
 
 # Stands between two runs of an excerpt, so that no tile bridges the words left out.
 GAP = 0
@@ -196,14 +196,14 @@ def excerpts_of(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
     n_seeds = items.agg(F.sum(F.size("seeds"))).first()[0] or 1
     n_bits = min(1 << (n_seeds * BITS_PER_SEED).bit_length(), MAX_BITMAP_BITS)
     item_seeds = items.select(F.explode("seeds").alias("seed"))
-    bitmap = broadcast_bitmap(item_seeds, F.col("seed").bitwiseAND(n_bits - 1), n_bits)
+    known_seeds = BloomFilter(item_seeds, F.col("seed"), n_seeds, n_bits)
 
     def excerpts_in(chunk: pa.RecordBatch) -> Iterator[tuple]:
         keys = list(zip(chunk["doc_id"].to_pylist(), chunk["text_hash"].to_pylist()))
         words = hash_words(chunk["text"])
         starts, _ = windows(words.offsets, shortest)
         seeds = span_hashes(words.hashes, starts, starts + shortest).view(np.int64)
-        hits = np.flatnonzero(in_bitmap(seeds & (n_bits - 1), bitmap))
+        hits = known_seeds.find(seeds)
 
         hit_offsets = np.searchsorted(starts[hits], words.offsets)
         for row in np.flatnonzero(np.diff(hit_offsets)):

@@ -5,6 +5,7 @@ jobs that must be exact. `hash_words` takes runs of letters and digits in lower
 should see through case and punctuation. In both, a null text has no words.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,6 +24,8 @@ HASH_BASE_INVERSE = pow(HASH_BASE, -1, 2**64)
 # A broadcast bitmap is 32 MiB at most. Spark aggregates bitmaps in pages of 2**15 bits.
 MAX_BITMAP_BITS = 2**28
 PAGE_SHIFT = 15
+# A value sets at most this many bits of a Bloom filter.
+MAX_PROBES = 8
 
 
 class SplitWords(NamedTuple):
@@ -162,3 +165,28 @@ def in_bitmap(bits: np.ndarray, bitmap: Broadcast) -> np.ndarray:
     """Mark the values that are set in a `broadcast_bitmap`."""
     bits = bits.astype(np.int64, copy=False)
     return (bitmap.value[bits >> 3] >> (bits & 7) & 1).astype(bool)
+
+
+class BloomFilter:
+    """A broadcast set of 64-bit hashes that may hold a few too many, and never too few.
+
+    ``n_bits`` is a power of two. A value's lower half gives its first bit and its upper half the
+    stride to the others, whose number suits the ``n_values`` that are expected.
+    """
+
+    def __init__(self, rows: DataFrame, value: Column, n_values: int, n_bits: int):
+        self.mask = n_bits - 1
+        self.n_probes = min(max(round(math.log(2) * n_bits / max(n_values, 1)), 1), MAX_PROBES)
+        first, stride = value.bitwiseAND(self.mask), F.shiftright(value, 32).bitwiseOR(1)
+        bits = [(first + probe * stride).bitwiseAND(self.mask) for probe in range(self.n_probes)]
+        set_bits = rows.select(F.explode(F.array(*bits)).alias("bit"))
+        self.bitmap = broadcast_bitmap(set_bits, F.col("bit"), n_bits)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The positions of the values that may be in the set. Most fail at their first bit."""
+        positions = np.flatnonzero(in_bitmap(values & self.mask, self.bitmap))
+        for probe in range(1, self.n_probes):
+            left = values[positions]
+            bits = (left + probe * (left >> 32 | 1)) & self.mask
+            positions = positions[in_bitmap(bits, self.bitmap)]
+        return positions

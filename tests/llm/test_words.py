@@ -68,3 +68,15 @@ def test_a_bitmap_holds_exactly_the_given_values_and_has_a_largest_size(spark):
 
     with pytest.raises(ValueError, match="too large"):
         words.broadcast_bitmap(sevens, F.col("id"), words.MAX_BITMAP_BITS + 1)
+
+
+def test_a_crowded_bloom_filter_misses_no_member_and_passes_few_others(spark):
+    # As full as the largest filter is with ten million values; one bit each would pass 3.7%.
+    n_values, n_bits = 10_000, 2**18
+    extremes = [np.iinfo(np.int64).min, -1, 0, np.iinfo(np.int64).max]
+    values = np.r_[extremes, words.mix(np.arange(1, 10**6)).view(np.int64)]
+    members = spark.createDataFrame(pa.table({"value": values[:n_values]}))
+
+    found = words.BloomFilter(members, F.col("value"), n_values, n_bits).find(values)
+    assert found[:n_values].tolist() == list(range(n_values))
+    assert len(found) - n_values < len(values) / 10_000
