@@ -237,6 +237,16 @@ def whole_blocks(
         yield number, pa.Table.from_batches([rows for _, rows in runs])
 
 
+def _return_free_memory() -> None:
+    """Give the system back what Arrow's allocator and the C library's keep for later use.
+
+    Spark lets its Python workers take turns and keeps the idle ones alive, so every worker that
+    ever packed would otherwise stay at the size of its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -278,11 +288,12 @@ def pack_documents(
         tasks = np.searchsorted(shared.value[0], stream_keys(doc_ids, text_hashes))
         return pa.array(tasks, pa.int32())
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(Tokenizer.from_str(definition))
         for number, block in whole_blocks(batches, shared.value[1], block_bytes):
+            _return_free_memory()
             block_texts = block["text"].combine_chunks()
             tokens, doc_ends, sentence_ends = tokenize(block_texts, encoder, end_id)
             positions, costs = cut_points(doc_ends, sentence_ends, length, penalties)
@@ -305,6 +316,10 @@ def pack_documents(
                 }
             )
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pack_blocks(batches)
+        _return_free_memory()
+
     return (
         texts.withColumn("task", task_of("doc_id", "text_hash"))
         .repartitionById(len(borders) + 1, "task")
