@@ -270,17 +270,48 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, root: str) -> DataFra
     )
 
 
+def compare_manifests(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of a corpus between two of its manifests, without reading any document.
+
+    Verifying shows that rows belong to a corpus, but not that some are missing. This returns one
+    row for each doc_id that differs: ``n_removed`` and ``n_added``, its leaves that only one side
+    has, and ``change``, which is "removed", "added" or, with both, "changed". Each repeat of a row
+    counts, null ids are one id, other columns are not read, and equal or empty manifests give none.
+    """
+    leaves = before.select("doc_id", "leaf", F.lit(-1).alias("gain")).unionByName(
+        after.select("doc_id", "leaf", F.lit(1).alias("gain"))
+    )
+    gain = F.col("gain")
+    change = F.when(F.col("n_added") == 0, "removed").when(F.col("n_removed") == 0, "added")
+    return (
+        leaves.groupBy("doc_id", "leaf")
+        .agg(F.sum(gain).alias("gain"))
+        .where(gain != 0)
+        .groupBy("doc_id")
+        .agg(
+            F.sum(F.greatest(-gain, F.lit(0))).alias("n_removed"),
+            F.sum(F.greatest(gain, F.lit(0))).alias("n_added"),
+        )
+        .withColumn("change", change.otherwise("changed"))
+    )
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Build a corpus's manifest, or check against one.")
     parser.add_argument("input_dir", help="folder that holds documents.parquet")
     parser.add_argument("output_dir", help="new folder for the manifest, or for the verdicts")
-    parser.add_argument("--verify", nargs=2, metavar=("MANIFEST_DIR", "ROOT"))
+    checks = parser.add_mutually_exclusive_group()
+    checks.add_argument("--verify", nargs=2, metavar=("MANIFEST_DIR", "ROOT"))
+    checks.add_argument("--changes-since", metavar="MANIFEST_DIR", help="list the ids that differ")
     options = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("manifest").getOrCreate()
     docs = spark.read.parquet(f"{options.input_dir}/documents.parquet")
     if options.verify:
         result = verify_documents(docs, spark.read.parquet(options.verify[0]), options.verify[1])
+    elif options.changes_since:
+        leaves = docs.select("doc_id", leaf_hash().alias("leaf"))
+        result = compare_manifests(spark.read.parquet(options.changes_since), leaves)
     else:
         result = build_manifest(docs)
     result.write.parquet(options.output_dir)

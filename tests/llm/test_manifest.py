@@ -102,3 +102,24 @@ def test_changed_added_and_forged_rows_are_not_verified(spark, tmp_path):
         (3, False),
         (77, False),
     ]
+
+
+def test_removed_added_and_changed_rows_are_listed(spark, tmp_path):
+    rows = [(i, f"text {i}", "en", None, 6) for i in (0, 1, 2, 3, 3, 3, None)]
+    later = [rows[0], (1, "text 1", "de", None, 6), rows[3], rows[6], rows[6], (9, *[None] * 4)]
+    before = manifest.build_manifest(spark.createDataFrame(rows, DOCUMENTS))
+    before.write.parquet(f"{tmp_path}/manifest")
+    spark.createDataFrame(later, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+
+    manifest.main([str(tmp_path), f"{tmp_path}/out", "--changes-since", f"{tmp_path}/manifest"])
+
+    assert {row[0]: row[1:] for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {
+        1: (1, 1, "changed"),
+        2: (1, 0, "removed"),
+        3: (2, 0, "removed"),
+        9: (0, 1, "added"),
+        None: (0, 1, "added"),
+    }
+    stored = with_clashing_columns(spark.read.parquet(f"{tmp_path}/manifest"), "gain", "change")
+    assert manifest.compare_manifests(stored, stored).collect() == []
+    assert manifest.compare_manifests(stored.limit(0), stored.limit(0)).collect() == []
