@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cabinetry.llm.words import chunks, decode, mix, span_hashes, split_words, windows
 from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.staging import StagedTable
 
 # Each pattern gives one statistic: the share of a text's words, or of its lines, that match it.
 WORD_PATTERNS = (
@@ -297,6 +298,25 @@ def classify_quality(
     return score_quality(measured, ranker, threshold).drop("statistics")
 
 
+def rank_by_preferences(
+    docs: DataFrame, preferences: DataFrame, keep_share: float, max_pairs: int = MAX_PAIRS
+) -> DataFrame:
+    """Learn from raters' (better_id, worse_id), and return doc_id, score and predicted for all.
+
+    `fit_ranker` says which pairs count, ``max_pairs`` at most. They draw no line between good and
+    bad, so the best ``keep_share`` of all texts with words is predicted 1, as nearly as ties allow.
+    Without a usable pair all texts with words tie. Texts and rows fare as in `classify_quality`.
+    """
+    if not 0 <= keep_share <= 1:
+        raise ValueError("The share to keep must lie within 0 to 1")
+    measured = with_statistics(docs).select("doc_id", "statistics")
+    measured = StagedTable(measured, scratch_dir(docs.sparkSession, "quality_ranking")).rows
+
+    ranker = fit_ranker(measured, preferences, max_pairs)
+    threshold = strength_quantile(measured, ranker, 1 - keep_share)
+    return score_quality(measured, ranker, threshold).drop("statistics")
+
+
 def is_held_out() -> Column:
     """The third of the documents that is never learnt from, so that accuracy can be measured."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
@@ -317,12 +337,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input_dir", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new folder for the scores")
     parser.add_argument("--keep-share", type=float, help="keep the best so many of the corpus")
+    parser.add_argument("--preferences", help="table of better_id and worse_id, in place of labels")
     options = parser.parse_args(argv)
+    if options.preferences and options.keep_share is None:
+        parser.error("--preferences needs --keep-share")
 
     spark = SparkSession.builder.appName("quality_scores").getOrCreate()
     docs = spark.read.parquet(f"{options.input_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{options.input_dir}/labels.parquet")
-    classify_quality(docs, labels, options.keep_share).write.parquet(options.output_dir)
+    if options.preferences:
+        preferences = spark.read.parquet(options.preferences)
+        scores = rank_by_preferences(docs, preferences, options.keep_share)
+    else:
+        labels = spark.read.parquet(f"{options.input_dir}/labels.parquet")
+        scores = classify_quality(docs, labels, options.keep_share)
+    scores.write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

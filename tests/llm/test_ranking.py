@@ -121,3 +121,20 @@ def test_too_little_to_rank(spark, texts, labels, expected):
     docs = documents(spark, list(texts))
     scores = ranking.classify_quality(docs, spark.createDataFrame(labels, LABELS))
     assert [row.predicted for row in scores.collect()] == expected
+
+
+def test_the_command_learns_from_preferences_and_ranks_unrated_documents(spark, tmp_path):
+    texts = [shouted(i) if i % 4 == 0 else prose(i, 60) for i in range(40)] + [None, ""]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    pairs = [(i, i - i % 4) for i in range(20) if i % 4] + [(None, 0), (1, 0), (1, 40), (77, 0)]
+    pairs = spark.createDataFrame(pairs, "better_id bigint, worse_id bigint")
+    pairs.write.parquet(f"{tmp_path}/pairs")
+
+    options = ["--preferences", f"{tmp_path}/pairs", "--keep-share", "0.75"]
+    ranking.main([str(tmp_path), f"{tmp_path}/out", *options])
+
+    rows = spark.read.parquet(f"{tmp_path}/out").orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [i % 4 > 0 for i in range(40)] + [0, 0]
+    tied = ranking.rank_by_preferences(documents(spark, texts[:3]), pairs.limit(0), 0.75).collect()
+    assert len(tied) == 3 and len({row.score for row in tied}) == 1
+    assert ranking.rank_by_preferences(documents(spark, []), pairs, 0.5).collect() == []
