@@ -1,62 +1,17 @@
-"""Count one key value in any number of tables, with plans whose size does not grow with it.
+"""Count one key value in any number of tables.
 
-A scan costs the driver some tens of milliseconds to plan and at least one task, however small its
-table is. So tables of plain Parquet files share one scan per spelling and type of the key column,
-whatever their other columns are, and each match is credited to the table that owns its file. The
-value is pushed into that scan, where statistics, dictionaries and Bloom filters skip row groups.
-
-Views, partitioned tables and other formats are scanned one by one, a bounded number per job.
+Tables of plain Parquet files share one scan per spelling and type of the key column. The value is
+pushed into that scan, where statistics, dictionaries and Bloom filters skip row groups.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinetry.functions.unions import union_all
 from cabinetry.sources.catalog import TableInfo
-from cabinetry.sources.inputs import quoted, read_location
-from cabinetry.sources.snapshots import scratch_dir
-
-TABLES_PER_SCAN = 10_000
-SCANS_PER_JOB = 64
-
-
-def _text_table(spark: SparkSession, **columns: list[str]) -> DataFrame:
-    arrays = {name: pa.array(values, pa.string()) for name, values in columns.items()}
-    return spark.createDataFrame(pa.table(arrays))
-
-
-def _shared_scan(
-    spark: SparkSession, tables: Sequence[TableInfo], column: str, value: int
-) -> DataFrame:
-    """(location, matches) for tables that agree in their key column and in being folders or not."""
-    spelling, data_type = tables[0].find_column(column)
-    file = F.col("_metadata.file_path")
-    owner = F.regexp_replace(file, "/[^/]+$", "") if tables[0].files.is_folder else file
-    owners = _text_table(
-        spark,
-        uri=[table.files.uri for table in tables],
-        location=[table.location for table in tables],
-    )
-    return (
-        spark.read.schema(f"{quoted(spelling)} {data_type}")
-        .parquet(*sorted({table.files.path for table in tables}))
-        .where(F.col(quoted(spelling)) == value)
-        .groupBy(owner.alias("uri"))
-        .agg(F.count("*").alias("matches"))
-        .join(owners, "uri")
-        .select("location", "matches")
-    )
-
-
-def _own_scan(spark: SparkSession, table: TableInfo, column: str, value: int) -> DataFrame:
-    """(location, matches) with one row for each match, so that many scans share one aggregate."""
-    spelling, _ = table.find_column(column)
-    matches = read_location(spark, table.location).where(F.col(quoted(spelling)) == value)
-    return matches.select(F.lit(table.location).alias("location"), F.lit(1).alias("matches"))
+from cabinetry.sources.inputs import quoted
+from cabinetry.sources.many_tables import Tally, totals_by_table
 
 
 def key_occurrences(
@@ -69,34 +24,16 @@ def key_occurrences(
     """One row per table: its ``location`` and ``match_count``, the rows that hold the value.
 
     Every table must have the column, in any case. Repeated rows count and nulls match nothing.
-    Without ``share_scans`` every table is opened through the catalog, as is needed where that
-    checks permissions or filters rows.
+    `totals_by_table` explains ``share_scans``, and when a count is null.
     """
-    tables = list({table.location: table for table in tables}.values())
-    pools, alone = defaultdict(list), []
-    for table in tables:
-        if share_scans and table.files:
-            pools[table.find_column(column), table.files.is_folder].append(table)
-        else:
-            alone.append(table)
 
-    def totals(scans: Sequence[DataFrame]) -> DataFrame:
-        return union_all(scans).groupBy("location").agg(F.sum("matches").alias("matches"))
+    def key_schema(table: TableInfo) -> str:
+        spelling, data_type = table.find_column(column)
+        return f"{quoted(spelling)} {data_type}"
 
-    scans = [
-        _shared_scan(spark, pool[start : start + TABLES_PER_SCAN], column, value)
-        for pool in pools.values()
-        for start in range(0, len(pool), TABLES_PER_SCAN)
-    ]
-    if len(alone) <= SCANS_PER_JOB:
-        scans += [_own_scan(spark, table, column, value) for table in alone]
-    else:
-        work_dir = scratch_dir(spark, "key_occurrences")
-        for start in range(0, len(alone), SCANS_PER_JOB):
-            own = [_own_scan(spark, t, column, value) for t in alone[start : start + SCANS_PER_JOB]]
-            totals(own).write.parquet(f"{work_dir}/first_table={start}")
-        scans.append(spark.read.parquet(work_dir).drop("first_table"))
+    def matches(rows: DataFrame, owner: Column) -> DataFrame:
+        spelling = next(name for name in rows.columns if name.lower() == column.lower())
+        found = rows.where(F.col(quoted(spelling)) == value)
+        return found.select(owner, F.lit(1).alias("match_count"))
 
-    every_table = _text_table(spark, location=[table.location for table in tables])
-    counts = totals([every_table.withColumn("matches", F.lit(0)), *scans])
-    return counts.withColumnRenamed("matches", "match_count")
+    return totals_by_table(spark, tables, Tally(["match_count"], key_schema, matches), share_scans)

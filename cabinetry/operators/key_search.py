@@ -201,8 +201,9 @@ def live_catalog_uid_search(
 
     Returns every table with a UID column in the databases that match the pattern: its three names,
     ``uid_type``, ``is_searched`` and ``match_count``. A table is searched if the column is an int
-    and its database is one of ``databases``, in any case; the others have no count. Tables go by
-    the source's names if they have a `catalog.copy_comment`, and otherwise have no schema.
+    and its database is one of ``databases``, in any case; the others have no count, nor has a view
+    of a dropped table. Tables go by the source's names if they have a `catalog.copy_comment`, and
+    otherwise have no schema.
     """
     tables = live_tables(spark, database_pattern)
     inventory = column_inventory(catalog_rows(spark, tables), "UID", databases, "location")

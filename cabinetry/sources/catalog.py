@@ -6,9 +6,9 @@ metadata is read, by a few threads, since a catalog answers for one table at a t
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -34,6 +34,9 @@ WRITE_OPTIONS = re.compile(r"path|compression|serialization\.format|parquet\.blo
 # Spark's readers take a path with one of these for a pattern.
 GLOB_CHARACTERS = frozenset("{}[]*?\\")
 
+NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
+Answer = TypeVar("Answer")
+
 COLUMN_LIST = pa.list_(pa.struct([("column_name", pa.string()), ("data_type", pa.string())]))
 
 
@@ -48,13 +51,15 @@ class PlainFiles(NamedTuple):
 class TableInfo(NamedTuple):
     """``names`` are database, schema and table, and ``columns`` maps names to declared types.
 
-    ``files`` is set if reading those files gives exactly the table's rows.
+    ``files`` is set if reading those files gives exactly the table's rows. ``provider`` is the
+    table's format in lower case, and empty for a view or another system's table.
     """
 
     location: str
     names: tuple[str | None, str | None, str]
     columns: dict[str, str]
     files: PlainFiles | None
+    provider: str
 
     def find_column(self, name: str) -> tuple[str, str] | None:
         """The spelling and type of the column of that name, in any case."""
@@ -67,6 +72,16 @@ def copy_comment(database: str, schema: str, table: str) -> str:
     return "Copy of [{}].[{}].[{}]".format(*names)
 
 
+def unless_dropped(look_up: Callable[..., Answer], *arguments: object) -> Answer | None:
+    """The answer of a look-up in the catalog, or None if what it asks for no longer exists."""
+    try:
+        return look_up(*arguments)
+    except AnalysisException as error:
+        if error.getCondition() not in NOT_FOUND:
+            raise
+        return None
+
+
 def _plain_files(spark: SparkSession, path: str) -> PlainFiles | None:
     file_system, location = hadoop_path(spark, path)
     if GLOB_CHARACTERS.intersection(path) or not file_system.exists(location):
@@ -105,11 +120,12 @@ def describe_table(spark: SparkSession, location: str) -> TableInfo:
     if name is None:
         files = None if partition_columns(spark, location) else _plain_files(spark, location)
         columns = dict(read_location(spark, location).dtypes)
-        return TableInfo(location, (None, None, location), columns, files)
+        return TableInfo(location, (None, None, location), columns, files, "parquet")
 
     details = _details(spark, name)
+    provider = details.get("provider", "").lower()
     is_plain = (
-        details.get("provider", "").lower() == "parquet"
+        provider == "parquet"
         and not details.get("partition_columns")
         and all(WRITE_OPTIONS.fullmatch(key) for key in details.get("storage_properties", {}))
     )
@@ -121,6 +137,7 @@ def describe_table(spark: SparkSession, location: str) -> TableInfo:
         names,
         {column["name"]: column["type"]["name"] for column in details["columns"]},
         _plain_files(spark, details["location"]) if is_plain else None,
+        provider,
     )
 
 
@@ -133,24 +150,20 @@ def live_tables(spark: SparkSession, database_pattern: str = "*") -> list[TableI
     """All tables and views in the matching databases of the session's current catalog.
 
     In the pattern, ``*`` stands for any text and ``|`` separates choices. Temporary views are left
-    out, and so is a table that is dropped while the catalog is being walked.
+    out, and so is a table or database that is dropped while the catalog is being walked.
     """
 
-    def describe_if_still_there(location: str) -> TableInfo | None:
-        try:
-            return describe_table(spark, location)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-                raise
-            return None
+    def tables_in(database: str) -> list:
+        return spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
 
     locations = [
         CATALOG_PREFIX + quoted(database.name, table.tableName)
         for database in spark.catalog.listDatabases(database_pattern)
-        for table in spark.sql(f"SHOW TABLES IN {quoted(database.name)}").collect()
+        for table in unless_dropped(tables_in, database.name) or []
         if not table.isTemporary
     ]
-    return [table for table in map_in_threads(spark, describe_if_still_there, locations) if table]
+    described = map_in_threads(spark, partial(unless_dropped, describe_table, spark), locations)
+    return [table for table in described if table]
 
 
 def catalog_rows(spark: SparkSession, tables: Sequence[TableInfo]) -> DataFrame:
