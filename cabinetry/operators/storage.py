@@ -82,21 +82,14 @@ def table_totals(catalog: DataFrame) -> DataFrame:
     )
 
 
-def storage_space_report(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    rules: Sequence[ShrinkRule] = SHRINK_RULES,
-) -> DataFrame:
-    """Write and return the tables whose space can be reclaimed, and how, largest first."""
-    catalog = read_table(spark, source, "db_catalog")
-
-    bracketed_name = F.format_string(
-        "[%s].[%s]",
-        F.replace("schema_name", F.lit("]"), F.lit("]]")),
-        F.replace("table_name", F.lit("]"), F.lit("]]")),
-    )
-    report = (
+def reclaimable_tables(catalog: DataFrame, rules: Sequence[ShrinkRule] = SHRINK_RULES) -> DataFrame:
+    """The stored tables that fit a rule, with its advice and their size, largest first."""
+    parts = [
+        F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
+        for name in ("schema_name", "table_name")
+    ]
+    bracketed_name = F.concat_ws(".", *parts)
+    return (
         table_totals(catalog)
         .withColumn("rule", _first_rule(rules))
         .where(F.col("rule").isNotNull() & (F.size("partition_list") > 0))
@@ -110,6 +103,16 @@ def storage_space_report(
         .orderBy(F.lower("database_name"), F.desc("total_size_gb"), "table_name")
     )
 
+
+def storage_space_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    rules: Sequence[ShrinkRule] = SHRINK_RULES,
+) -> DataFrame:
+    """Write and return the tables whose space can be reclaimed, and how, largest first."""
+    report = reclaimable_tables(read_table(spark, source, "db_catalog"), rules)
+
     output_dir = output_dir or scratch_dir(spark, "storage_space_report")
     report.write.parquet(output_dir)
     return spark.read.parquet(output_dir)
@@ -152,14 +155,14 @@ def reclaimable_space_totals(
     )
 
 
-def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
+def ranked_tables(catalog: DataFrame) -> DataFrame:
     """Every table's rows, size, share of secondary indexes and size rank within its database.
 
     Most tables are in one database, so a ``rank`` per database would sort them in one task. The
     rank is put together from counts instead: the tables in higher bands of sizes, plus the larger
     ones in the table's own band.
     """
-    tables = table_totals(read_table(spark, source, "db_catalog"))
+    tables = table_totals(catalog)
 
     sizes = (
         tables.groupBy("database_name", "pages")
@@ -192,6 +195,11 @@ def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def table_footprint(spark: SparkSession, source: Source) -> DataFrame:
+    """The `ranked_tables` of an export's catalog."""
+    return ranked_tables(read_table(spark, source, "db_catalog"))
+
+
 def data_file_stats(
     spark: SparkSession, source: Source, tables: Sequence[str] = STANDARD_TABLES
 ) -> DataFrame:
