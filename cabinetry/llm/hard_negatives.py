@@ -15,6 +15,7 @@ walk stops; at worst it scores every candidate, and the result is the same.
 import argparse
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinetry.sources.snapshots import scratch_dir, shuffles_released
+from cabinetry.sources.staging import StagedTable
 
 QUANTISATION = 256
 ANCHOR_EVERY = 100
@@ -206,10 +208,14 @@ class Walker:
         best_ids[touched], best_scores[touched] = ids[kept], scores[kept]
 
 
-def best_hits(candidates: DataFrame, search: Search) -> DataFrame:
-    """The best ``k`` of all candidates for each slot, as `HITS` with their ``rank`` from 1."""
+def best_hits(candidates: DataFrame, search: Search, lifetime: ExitStack) -> DataFrame:
+    """The best ``k`` of all candidates for each slot, as `HITS` with their ``rank`` from 1.
+
+    The search is broadcast until ``lifetime`` ends, so the result must be used by then.
+    """
     dimensions = search.anchors.components.shape[1]
     shared = candidates.sparkSession.sparkContext.broadcast(search)
+    lifetime.callback(shared.destroy)
 
     def walk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker, waiting = Walker(shared.value), []
@@ -242,12 +248,13 @@ def _block_triplets(
     n_positives: int,
     n_negatives: int,
     window_percent: tuple[int, int],
+    lifetime: ExitStack,
 ) -> DataFrame:
     """Find a block's positives, whose scores then set the ranges in which to find negatives."""
     clusters, n_anchors = cluster_anchors(anchors, ANCHORS_PER_CLUSTER), len(anchors.ids)
     any_score = np.full((n_anchors, 1), NO_SCORE), np.full((n_anchors, 1), ~NO_SCORE)
     search = Search(anchors, clusters, *any_score, same_label=True, k=n_positives)
-    found = best_hits(candidates, search).toArrow()
+    found = best_hits(candidates, search, lifetime).toArrow()
     anchor_no, rank, scores = (found[name].to_numpy() for name in ("anchor_no", "rank", "score"))
 
     # A slot without a positive, or with an empty range, has a floor that no candidate reaches.
@@ -257,7 +264,7 @@ def _block_triplets(
     highest[anchor_no, rank - 1] = _percent_of(scores, window_percent[1])
     lowest[lowest > highest] = ~NO_SCORE
     search = Search(anchors, clusters, lowest, highest, same_label=False, k=n_negatives)
-    negatives = best_hits(candidates, search)
+    negatives = best_hits(candidates, search, lifetime)
 
     positives = {
         "anchor_no": anchor_no,
@@ -303,24 +310,28 @@ def mine_hard_negatives(
     work_dir = scratch_dir(spark, "hard_negatives")
     is_anchor = F.col("vec_id") % ANCHOR_EVERY == 0 if is_anchor is None else is_anchor
 
-    vectors = quantised(embeddings)
     with shuffles_released(spark):
-        vectors.write.parquet(f"{work_dir}/vectors")
-    vectors = spark.read.schema(vectors.schema).parquet(f"{work_dir}/vectors")
-    n_anchors, dimensions = vectors.agg(F.count_if(is_anchor), F.max(F.size("vector"))).first()
+        vectors = StagedTable(quantised(embeddings), f"{work_dir}/vectors")
+    n_anchors, dimensions = vectors.rows.agg(F.count_if(is_anchor), F.max(F.size("vector"))).first()
     if not n_anchors:
+        vectors.drop()
         return spark.createDataFrame([], TRIPLETS)
+    # Stored apart, the anchors of a block are found without one more pass over all vectors.
+    all_anchors = StagedTable(vectors.rows.where(is_anchor), f"{work_dir}/anchors")
 
     # An anchor's results take room too, which matters where vectors are short.
     n_blocks = math.ceil(n_anchors * max(dimensions, n_positives * n_negatives) / block_components)
+    settings = n_positives, n_negatives, window_percent
     for block in range(n_blocks):
-        in_block = is_anchor & (F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block)
-        anchors = vectors.where(in_block).toArrow().sort_by("vec_id")
+        in_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)) == block
+        anchors = all_anchors.rows.where(in_block).toArrow().sort_by("vec_id")
         if len(anchors):
-            settings = n_positives, n_negatives, window_percent
-            with shuffles_released(spark):
-                triplets = _block_triplets(vectors, as_vectors(anchors, dimensions), *settings)
+            with shuffles_released(spark), ExitStack() as lifetime:
+                anchors = as_vectors(anchors, dimensions)
+                triplets = _block_triplets(vectors.rows, anchors, *settings, lifetime)
                 triplets.write.parquet(f"{work_dir}/triplets/block={block}")
+    vectors.drop()
+    all_anchors.drop()
     return spark.read.schema(TRIPLETS).parquet(f"{work_dir}/triplets").drop("block")
 
 

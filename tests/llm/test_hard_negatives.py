@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
 from cabinetry.llm import hard_negatives
@@ -63,6 +64,18 @@ def test_several_blocks_clusters_and_lists_change_nothing(spark, monkeypatch):
     assert_rows(triplets, brute_force(rows, 40))
 
 
+def test_only_the_triplets_outlive_the_search(spark, monkeypatch, tmp_path):
+    destroyed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: destroyed.append(destroy(shared)))
+    monkeypatch.setattr(hard_negatives, "scratch_dir", lambda session, name: str(tmp_path))
+    rows = clustered(300, 0.5)
+
+    triplets = hard_negatives.mine_hard_negatives(spark.createDataFrame(rows, EMBEDDINGS))
+
+    assert len(destroyed) == 2 and [folder.name for folder in tmp_path.iterdir()] == ["triplets"]
+    assert_rows(triplets, brute_force(rows))
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     rng = np.random.default_rng(1)
     rows = [(i, (rng.integers(-2, 3, 3) / 256).tolist(), i % 4) for i in range(-40, 60)]
