@@ -38,6 +38,7 @@ def listed_jobs():
 
 
 @pytest.mark.parametrize("module_name, job_name", listed_jobs())
+@pytest.mark.usefixtures("spark")
 def test_the_command_calls_its_job_and_uses_the_output_folder(module_name, job_name):
     module = importlib.import_module(module_name)
     inputs = ["first-log", "second-log"] if job_name == "summarize_run_logs" else ["exports"]
