@@ -10,7 +10,7 @@ import argparse
 from datetime import timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -139,6 +139,12 @@ def task_retry_risk(
     regression = LogisticRegression(weightCol="tasks", regParam=0.001, tol=1e-4)
     model = Pipeline(stages=[indexer, assembler, regression]).fit(cases)
 
+    # A freshly fitted regression takes its training summary into every task, and with it the
+    # session, which cannot be serialized once it has observed metrics. A saved one has no summary.
+    model_dir = scratch_dir(spark, "task_retry_risk")
+    model.stages[-1].save(model_dir)
+    model.stages[-1] = LogisticRegressionModel.load(model_dir)
+
     # One Newton step from 0 towards the most probable shift under a normal prior.
     expected = vector_to_array("probability")[1]
     excess = F.sum(F.col("tasks") * (F.col("label") - expected))

@@ -3,6 +3,8 @@ from datetime import datetime, timedelta
 from statistics import fmean
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from cabinetry.operators import equivalent_sql, models
 from tests.brute_force import grouped
@@ -59,6 +61,18 @@ def test_risks_rank_held_out_tasks_without_seeing_their_outcome(spark, sample, t
     assert_rows(blind.drop("was_retried"), [(row.task_id, row.retry_risk) for row in rows])
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+
+    may = datetime(2026, 5, 1)
+    tasks = [(n, 1, f"type {n % 2}", n % 2, may, 100) for n in range(40)]
+    tasks += [(40 + n, 1, f"type {n}", n, SCORING_START, 100) for n in range(2)]
+    risks = models.task_retry_risk(spark, write_tables(tmp_path, task_queue=tasks).dir)
+    assert_rows(risks.select("task_id", risks.retry_risk > 0.5), [(40, False), (41, True)])
+
+
 def roles_by_user(data):
     grants = grouped(data.sql(equivalent_sql.ROLE_GRANT_PATHS), lambda grant: grant.uid)
     return {uid: frozenset(grant.rid for grant in own) for uid, own in grants.items()}
