@@ -13,16 +13,19 @@ Item, Result = TypeVar("Item"), TypeVar("Result")
 
 
 def map_in_threads(
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    function: Callable[[Item], Result],
+    items: Iterable[Item],
+    threads: int = THREADS,
 ) -> list[Result]:
     """Apply a function to all items; its jobs stay in the caller's job group and scheduler pool."""
     items = list(items)
-    results, n_threads = [None] * len(items), min(THREADS, len(items))
+    results, n_threads = [None] * len(items), min(threads, len(items))
 
     def work_through(first: int) -> None:
         results[first::n_threads] = [function(item) for item in items[first::n_threads]]
 
-    with ThreadPoolExecutor(THREADS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         shares = [
             pool.submit(inheritable_thread_target(spark)(work_through), first)
             for first in range(n_threads)

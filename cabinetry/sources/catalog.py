@@ -1,7 +1,8 @@
 """What tables exist right now, with their declared types and the place of their files.
 
 Nothing is remembered between calls, so a table that was just created or dropped is noticed. Only
-metadata is read, by a few threads, since a catalog answers for one table at a time.
+metadata is read. A large database lists its plain Parquet tables in one statement; all other tables
+are looked up one at a time, by a few threads.
 """
 
 import json
@@ -12,7 +13,7 @@ from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cabinetry.functions.threads import map_in_threads
 from cabinetry.sources.inputs import (
@@ -33,6 +34,40 @@ COPY_COMMENT = re.compile("Copy of " + r"\.".join([r"\[((?:[^]]|]])*)]"] * 3))
 WRITE_OPTIONS = re.compile(r"path|compression|serialization\.format|parquet\.bloom\..*")
 # Spark's readers take a path with one of these for a pattern.
 GLOB_CHARACTERS = frozenset("{}[]*?\\")
+# A qualified path that is spelt just like its URI.
+PLAIN_URI = re.compile(r"(file:|[a-z][\w+.-]*://[\w.:@-]+)(/[\w=@+-][\w.=@+-]*)+", re.ASCII)
+
+# A database with more tables than this is listed in one statement.
+MAX_LOOK_UPS = 64
+# What that listing says of a Parquet table without partitions. It is text without any escapes, so
+# an entry counts only if every line is as expected.
+LISTED_COLUMN = re.compile(
+    r"^ \|-- (.+): (\w+)(?:\(\d+,\d+\))? \(nullable = \w+\)\n(?: \|    .+\n)*", re.MULTILINE
+)
+LISTED_TABLE = re.compile(
+    r"(?:(?:Catalog|Database|Table|Owner|Created Time|Last Access|Created By): .*\n)+"
+    r"Type: (?:MANAGED|EXTERNAL)\n"
+    r"Provider: (?i:parquet)\n"
+    r"(?:(?:Num Buckets|Bucket Columns|Sort Columns): .*\n)*"
+    r"(?:Comment: (?P<comment>.*)\n)?"
+    r"(?:Table Properties: \[.*]\n)?"
+    r"(?:Statistics: \d+ bytes.*\n)?"
+    r"Location: (?P<path>.+)\n"
+    r"(?:(?:Serde Library|InputFormat|OutputFormat): .*\n)*"
+    r"(?:Storage Properties: \[(?P<options>.+)]\n)?"
+    r"(?:Partition Provider: Catalog\n)?"
+    r"Schema: root\n(?P<columns>(?s:.+))\n"
+)
+# The listing's names of types, and those by which a look-up of one table knows them.
+LISTED_TYPES = {
+    "byte": "tinyint",
+    "short": "smallint",
+    "integer": "int",
+    "long": "bigint",
+    "timestamp": "timestamp_ltz",
+    **{name: name for name in ("boolean", "float", "double", "decimal", "string", "binary")},
+    **{name: name for name in ("date", "timestamp_ntz", "array", "map", "struct")},
+}
 
 NOT_FOUND = ("TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND")
 Answer = TypeVar("Answer")
@@ -41,11 +76,13 @@ COLUMN_LIST = pa.list_(pa.struct([("column_name", pa.string()), ("data_type", pa
 
 
 class PlainFiles(NamedTuple):
-    """One Parquet file, or a folder of them without partitions; ``uri`` is as scans report it."""
+    """One Parquet file, or a folder of them without partitions; ``uri`` is as scans report it.
+
+    Storage has not been asked which of the two it is, or whether it exists.
+    """
 
     path: str
     uri: str
-    is_folder: bool
 
 
 class TableInfo(NamedTuple):
@@ -83,12 +120,13 @@ def unless_dropped(look_up: Callable[..., Answer], *arguments: object) -> Answer
 
 
 def _plain_files(spark: SparkSession, path: str) -> PlainFiles | None:
-    file_system, location = hadoop_path(spark, path)
-    if GLOB_CHARACTERS.intersection(path) or not file_system.exists(location):
+    if PLAIN_URI.fullmatch(path):
+        return PlainFiles(path, path)
+    if GLOB_CHARACTERS.intersection(path):
         return None
+    file_system, location = hadoop_path(spark, path)
     qualified = file_system.makeQualified(location).toString()
-    uri = hadoop_path(spark, qualified)[1].toUri().toString()
-    return PlainFiles(qualified, uri, file_system.isDirectory(location))
+    return PlainFiles(qualified, hadoop_path(spark, qualified)[1].toUri().toString())
 
 
 def _details(spark: SparkSession, name: str) -> dict:
@@ -114,6 +152,12 @@ def storage_path(spark: SparkSession, location: str) -> str:
     return path
 
 
+def _source_names(database: str | None, table: str, comment: str) -> tuple:
+    if copied := COPY_COMMENT.fullmatch(comment):
+        return tuple(part.replace("]]", "]") for part in copied.groups())
+    return database, None, table
+
+
 def describe_table(spark: SparkSession, location: str) -> TableInfo:
     """Look up one table, by name or by path."""
     name = catalog_name(location)
@@ -129,12 +173,10 @@ def describe_table(spark: SparkSession, location: str) -> TableInfo:
         and not details.get("partition_columns")
         and all(WRITE_OPTIONS.fullmatch(key) for key in details.get("storage_properties", {}))
     )
-    names = details.get("schema_name"), None, details["table_name"]
-    if copied := COPY_COMMENT.fullmatch(details.get("comment", "")):
-        names = tuple(part.replace("]]", "]") for part in copied.groups())
+    comment = details.get("comment", "")
     return TableInfo(
         location,
-        names,
+        _source_names(details.get("schema_name"), details["table_name"], comment),
         {column["name"]: column["type"]["name"] for column in details["columns"]},
         _plain_files(spark, details["location"]) if is_plain else None,
         provider,
@@ -146,6 +188,31 @@ def describe_tables(spark: SparkSession, locations: Iterable[str]) -> list[Table
     return map_in_threads(spark, partial(describe_table, spark), locations)
 
 
+def _listed_tables(spark: SparkSession, database: str) -> list[TableInfo]:
+    """The plain Parquet tables of one listing, just as `describe_table` would give them."""
+
+    def described(row: Row) -> TableInfo | None:
+        entry = LISTED_TABLE.fullmatch(row.information)
+        if row.isTemporary or not entry or LISTED_COLUMN.sub("", entry["columns"]):
+            return None
+        found = LISTED_COLUMN.findall(entry["columns"])
+        columns = {name: LISTED_TYPES.get(data_type) for name, data_type in found}
+        options = entry["options"].split(", ") if entry["options"] else []
+        is_plain = all(WRITE_OPTIONS.fullmatch(option.partition("=")[0]) for option in options)
+        if not is_plain or None in columns.values():
+            return None
+        return TableInfo(
+            CATALOG_PREFIX + quoted(database, row.tableName),
+            _source_names(row.namespace, row.tableName, entry["comment"] or ""),
+            columns,
+            _plain_files(spark, entry["path"]),
+            "parquet",
+        )
+
+    listing = spark.sql(f"SHOW TABLE EXTENDED IN {quoted(database)} LIKE '*'").collect()
+    return [table for table in map(described, listing) if table]
+
+
 def live_tables(spark: SparkSession, database_pattern: str = "*") -> list[TableInfo]:
     """All tables and views in the matching databases of the session's current catalog.
 
@@ -153,17 +220,21 @@ def live_tables(spark: SparkSession, database_pattern: str = "*") -> list[TableI
     out, and so is a table or database that is dropped while the catalog is being walked.
     """
 
-    def tables_in(database: str) -> list:
-        return spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
-
-    locations = [
-        CATALOG_PREFIX + quoted(database.name, table.tableName)
-        for database in spark.catalog.listDatabases(database_pattern)
-        for table in unless_dropped(tables_in, database.name) or []
-        if not table.isTemporary
-    ]
-    described = map_in_threads(spark, partial(unless_dropped, describe_table, spark), locations)
-    return [table for table in described if table]
+    def locations_in(database: str) -> list[str]:
+        shown = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
+        return [CATALOG_PREFIX + quoted(database, t.tableName) for t in shown if not t.isTemporary]
+
+    tables = {}
+    for database in spark.catalog.listDatabases(database_pattern):
+        locations = unless_dropped(locations_in, database.name) or []
+        tables |= dict.fromkeys(locations)
+        if len(locations) > MAX_LOOK_UPS:
+            listed = unless_dropped(_listed_tables, spark, database.name) or []
+            tables |= {table.location: table for table in listed}
+
+    others = [location for location, table in tables.items() if table is None]
+    described = map_in_threads(spark, partial(unless_dropped, describe_table, spark), others)
+    return [table for table in (tables | dict(zip(others, described))).values() if table]
 
 
 def catalog_rows(spark: SparkSession, tables: Sequence[TableInfo]) -> DataFrame:

@@ -3,15 +3,18 @@
 A scan costs the driver some tens of milliseconds to plan and at least one task, however small its
 table is. So tables of plain Parquet files share one scan if they agree in the columns that are
 needed, whatever their other columns are, and each row is credited to the table that owns its file.
+Where there are very many, a few scans run at a time and only their totals are kept.
 
 Views, partitioned tables and other formats are scanned one by one, a bounded number per job.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,14 @@ from cabinetry.functions.threads import map_in_threads
 from cabinetry.functions.unions import union_all
 from cabinetry.sources.catalog import TableInfo, unless_dropped
 from cabinetry.sources.inputs import read_location
-from cabinetry.sources.snapshots import scratch_dir
+from cabinetry.sources.snapshots import hadoop_path, scratch_dir
+from cabinetry.sources.staging import StagedTable
 
 TABLES_PER_SCAN = 10_000
 SCANS_PER_JOB = 64
+# With more tables than this, shared scans run right away, a few at a time.
+MAX_LAZY_TABLES = 2000
+SCANS_AT_A_TIME = 3
 
 
 class Tally(NamedTuple):
@@ -40,18 +47,51 @@ class Tally(NamedTuple):
         return union_all(parts).groupBy(key).agg(*(F.sum(a).alias(a) for a in self.amounts))
 
 
+@contextmanager
+def _tuned_for_small_tables(spark: SparkSession) -> Iterator[None]:
+    """Let each task in the block list and read many small tables, and cache no listing.
+
+    By default Spark starts a task to list each path, and takes each file for 4 MB at least. The
+    settings are the session's, so they also reach queries that other threads run meanwhile.
+    """
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _depth_parity(table: TableInfo) -> int:
+    """A file and its folder differ in this, so no scan has both and reads the file twice."""
+    return table.files.uri.count("/") % 2
+
+
 def _shared_scan(spark: SparkSession, tables: Sequence[TableInfo], tally: Tally) -> DataFrame:
-    """The totals of tables that agree in their needed columns and in being folders or not."""
+    """The totals, file by file, of tables that agree in their needed columns and depth parity."""
     paths = sorted({table.files.path for table in tables})
     rows = spark.read.schema(tally.needed_schema(tables[0])).parquet(*paths)
     file = rows.metadataColumn("_metadata")["file_path"]
-    owner = F.regexp_replace(file, "/[^/]+$", "") if tables[0].files.is_folder else file
+    is_table = F.regexp_count("file", F.lit("/")) % 2 == _depth_parity(tables[0])
+    owner = F.when(is_table, F.col("file")).otherwise(F.regexp_replace("file", "/[^/]+$", ""))
     owners = {
         "uri": [table.files.uri for table in tables],
         "location": [table.location for table in tables],
     }
     return (
-        tally.totals([tally.amounts_of(rows, owner.alias("uri"))], "uri")
+        tally.totals([tally.amounts_of(rows, file.alias("file"))], "file")
+        .withColumn("uri", owner)
         .join(spark.createDataFrame(pa.table(owners)), "uri")
         .select("location", *tally.amounts)
     )
@@ -70,7 +110,7 @@ def totals_by_table(
     pools, alone, dropped = defaultdict(list), [], set()
     for table in tables:
         if share_scans and table.files:
-            pools[tally.needed_schema(table), table.files.is_folder].append(table)
+            pools[tally.needed_schema(table), _depth_parity(table)].append(table)
         else:
             alone.append(table.location)
 
@@ -84,11 +124,35 @@ def totals_by_table(
     def own_scans(locations: Sequence[str]) -> list[DataFrame]:
         return [scan for scan in map_in_threads(spark, own_scan, locations) if scan is not None]
 
-    scans = [
-        _shared_scan(spark, pool[start : start + TABLES_PER_SCAN], tally)
+    def has_path(table: TableInfo) -> bool:
+        file_system, path = hadoop_path(spark, table.files.path)
+        return file_system.exists(path)
+
+    def shared_scan(batch: Sequence[TableInfo]) -> DataFrame | None:
+        try:
+            return _shared_scan(spark, batch, tally)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        # Only the catalog knows whether a table without its path is empty or dropped.
+        found = map_in_threads(spark, has_path, batch)
+        alone.extend([table.location for table, exists in zip(batch, found) if not exists])
+        present = [table for table, exists in zip(batch, found) if exists]
+        return _shared_scan(spark, present, tally) if present else None
+
+    def stored_scan(batch: Sequence[TableInfo]) -> DataFrame | None:
+        scan = shared_scan(batch)
+        return None if scan is None else StagedTable(scan, scratch_dir(spark, "scan_totals")).rows
+
+    batches = [
+        pool[start : start + TABLES_PER_SCAN]
         for pool in pools.values()
         for start in range(0, len(pool), TABLES_PER_SCAN)
     ]
+    scan_of = shared_scan if sum(map(len, batches)) <= MAX_LAZY_TABLES else stored_scan
+    with _tuned_for_small_tables(spark):
+        scans = map_in_threads(spark, scan_of, batches, SCANS_AT_A_TIME)
+    scans = [scan for scan in scans if scan is not None]
     if len(alone) <= SCANS_PER_JOB:
         scans += own_scans(alone)
     else:
