@@ -7,8 +7,9 @@ are looked up one at a time, by a few threads.
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -154,7 +155,8 @@ def storage_path(spark: SparkSession, location: str) -> str:
 
 def _source_names(database: str | None, table: str, comment: str) -> tuple:
     if copied := COPY_COMMENT.fullmatch(comment):
-        return tuple(part.replace("]]", "]") for part in copied.groups())
+        database, schema, table = (part.replace("]]", "]") for part in copied.groups())
+        return sys.intern(database), sys.intern(schema), table
     return database, None, table
 
 
@@ -191,15 +193,18 @@ def describe_tables(spark: SparkSession, locations: Iterable[str]) -> list[Table
 def _listed_tables(spark: SparkSession, database: str) -> list[TableInfo]:
     """The plain Parquet tables of one listing, just as `describe_table` would give them."""
 
+    # Tables with equal columns share them, which saves memory in a large catalog.
+    @cache
+    def columns_of(lines: str) -> dict[str, str] | None:
+        columns = {name: LISTED_TYPES.get(kind) for name, kind in LISTED_COLUMN.findall(lines)}
+        return None if LISTED_COLUMN.sub("", lines) or None in columns.values() else columns
+
     def described(row: Row) -> TableInfo | None:
         entry = LISTED_TABLE.fullmatch(row.information)
-        if row.isTemporary or not entry or LISTED_COLUMN.sub("", entry["columns"]):
+        if row.isTemporary or not entry or not (columns := columns_of(entry["columns"])):
             return None
-        found = LISTED_COLUMN.findall(entry["columns"])
-        columns = {name: LISTED_TYPES.get(data_type) for name, data_type in found}
         options = entry["options"].split(", ") if entry["options"] else []
-        is_plain = all(WRITE_OPTIONS.fullmatch(option.partition("=")[0]) for option in options)
-        if not is_plain or None in columns.values():
+        if not all(WRITE_OPTIONS.fullmatch(option.partition("=")[0]) for option in options):
             return None
         return TableInfo(
             CATALOG_PREFIX + quoted(database, row.tableName),

@@ -86,6 +86,29 @@ def test_tables_of_any_columns_share_one_scan(spark, database, tmp_path, capsys)
     assert measured(spark, database) == {f"t{n}": [(0, n + 1, 1)] for n in range(20)}
 
 
+def test_many_small_tables_share_their_tasks(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr(many_tables, "MAX_LAZY_TABLES", 100, raising=False)
+    monkeypatch.setattr(many_tables, "TABLES_PER_SCAN", 200)
+    for number in range(400):
+        pq.write_table(pa.table({"n": range(number + 1)}), tmp_path / f"{number}.parquet")
+        statement = f"CREATE TABLE {database}.t{number} (n bigint) USING parquet LOCATION ?"
+        spark.sql(statement, [f"{tmp_path}/{number}.parquet"])
+    context, settings = spark.sparkContext, spark.conf.getAll
+    tracker = context.statusTracker()
+
+    context.setLocalProperty("spark.jobGroup.id", database)
+    try:
+        ranked = live_storage.live_table_footprint(spark, database).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(database)]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+    assert {r.table_name: r.total_rows for r in ranked} == {f"t{n}": n + 1 for n in range(400)}
+    assert spark.conf.getAll == settings
+
+
 def test_the_command_writes_a_catalog_that_the_export_jobs_read(spark, database, tmp_path):
     assert measured(spark, database) == {}
     create(spark, f"{database}.only", 5)
