@@ -211,7 +211,8 @@ def live_catalog_uid_search(
     searched = {row.location for row in inventory.where("is_searched").select("location").collect()}
     candidates = [table for table in tables if table.location in searched]
     counts = key_occurrences(spark, candidates, "UID", uid, share_scans)
-    return inventory.join(counts, "location", "left").select(
+    # Spark estimates the counts by the size of the files, so its own choice of join would vary.
+    return inventory.join(counts.hint("merge"), "location", "left").select(
         *TABLE_KEY, F.col("data_type").alias("uid_type"), "is_searched", "match_count"
     )
 

@@ -2,7 +2,8 @@
 
 The catalog's statistics are missing or stale unless someone analyses every table after every
 change. So the tables are measured: sizes come from the file listing and, for Parquet, row counts
-from the footers. Plain Parquet tables share their scans, so there may be thousands of them.
+from the footers. Plain Parquet tables share their scans, and where there are thousands of them the
+tasks list and measure them without a scan.
 """
 
 import argparse
@@ -12,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinetry.operators import storage
-from cabinetry.sources.catalog import catalog_rows, live_tables
+from cabinetry.sources.catalog import TableInfo, catalog_rows, live_tables
+from cabinetry.sources.footers import footer_sizes, has_readable_footers
 from cabinetry.sources.many_tables import Tally, totals_by_table
 from cabinetry.sources.snapshots import scratch_dir
 from cabinetry.sources.staging import StagedTable
@@ -20,6 +22,8 @@ from cabinetry.sources.tables import TABLE_KEY
 
 # The formats whose scans tell which file a row comes from, and its size.
 FILE_FORMATS = ("avro", "csv", "json", "orc", "parquet", "text", "xml")
+# With more plain Parquet tables than this, planning their scans takes longer than reading them.
+MAX_SCANNED_TABLES = 2000
 
 
 def _file_sizes(rows: DataFrame, owner: Column) -> DataFrame:
@@ -35,6 +39,21 @@ TABLE_SIZES = Tally(
 )
 
 
+def _table_sizes(spark: SparkSession, tables: Sequence[TableInfo], share_scans: bool) -> DataFrame:
+    """The `TABLE_SIZES` of every table. Scans measure all that the footers leave open."""
+    plain = [table for table in tables if share_scans and has_readable_footers(table)]
+    if len(plain) <= MAX_SCANNED_TABLES:
+        return totals_by_table(spark, tables, TABLE_SIZES, share_scans)
+
+    sizes = footer_sizes(spark, plain, storage.PAGE_BYTES)
+    sizes = StagedTable(sizes, scratch_dir(spark, "footer_sizes")).rows
+    is_open = F.col("row_count").isNull()
+    left_open = sizes.where(is_open).select("location").toArrow()["location"].to_pylist()
+    settled = {table.location for table in plain}.difference(left_open)
+    others = [table for table in tables if table.location not in settled]
+    return sizes.where(~is_open).unionByName(totals_by_table(spark, others, TABLE_SIZES))
+
+
 def measured_catalog(
     spark: SparkSession, database_pattern: str = "*", share_scans: bool = True
 ) -> DataFrame:
@@ -46,7 +65,7 @@ def measured_catalog(
     """
     tables = live_tables(spark, database_pattern)
     stored = [table for table in tables if table.provider in FILE_FORMATS]
-    sizes = totals_by_table(spark, stored, TABLE_SIZES, share_scans)
+    sizes = _table_sizes(spark, stored, share_scans)
 
     own_index = F.struct(F.lit(0).alias("index_id"), *TABLE_SIZES.amounts)
     partitions = F.filter(F.array(own_index), lambda index: index["row_count"].isNotNull())

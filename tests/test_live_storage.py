@@ -11,7 +11,7 @@ import pytest
 
 from cabinetry.operators import live_storage, storage
 from cabinetry.plans.warehouse import scratch_database
-from cabinetry.sources import catalog, many_tables
+from cabinetry.sources import catalog, footers, many_tables
 from tests.support import assert_rows
 
 
@@ -109,6 +109,61 @@ def test_many_small_tables_share_their_tasks(spark, database, tmp_path, monkeypa
     assert spark.conf.getAll == settings
 
 
+def test_a_large_catalog_scans_only_the_tables_that_footers_leave_open(
+    spark, database, tmp_path, monkeypatch
+):
+    files = {
+        "one/a.parquet": 3,
+        "odd näme%20/a.parquet": 5000,
+        "odd näme%20/_b=1.parquet": 2,
+        "mixed/a.parquet": 7,
+        "mixed/no_rows.parquet": 0,
+        "mixed/_hidden.parquet": 11,
+        "mixed/.hidden.parquet": 13,
+        "mixed/b.parquet._COPYING_": 17,
+        "nested/a.parquet": 4,
+        "nested/_temporary/a.parquet": 19,
+        **{f"many/{number}.parquet": 1 for number in range(4)},
+    }
+    for name, n_rows in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"n": pa.array(range(n_rows), pa.int64())}), tmp_path / name)
+    (tmp_path / "mixed/no_bytes.parquet").touch()
+    (tmp_path / "bare").mkdir()
+    paths = {name: name for name in ("one", "mixed", "nested", "many", "bare", "missing")}
+    paths |= {"twin": "one", "file": "one/a.parquet", "odd": "odd näme%20"}
+    for name, path in paths.items():
+        statement = f"CREATE TABLE {database}.{name} (n bigint) USING parquet LOCATION ?"
+        spark.sql(statement, [f"{tmp_path}/{path}"])
+    create(spark, f"{database}.parted", 30, "parquet PARTITIONED BY (n)")
+    by_scans, scanned = measured(spark, database), []
+
+    def totals_by_table(spark, tables, *options):
+        scanned.extend(table.names[2] for table in tables)
+        return many_tables.totals_by_table(spark, tables, *options)
+
+    monkeypatch.setattr(live_storage, "totals_by_table", totals_by_table)
+    monkeypatch.setattr(live_storage, "MAX_SCANNED_TABLES", 5)
+    monkeypatch.setattr(footers, "MAX_FILES", 3)
+
+    assert measured(spark, database) == by_scans
+    assert sorted(scanned) == ["many", "missing", "nested", "parted"]
+    assert by_scans["mixed"] == [(0, 7, 1)] and by_scans["odd"][0][1] == 5002
+
+    scanned.clear()
+    assert measured(spark, database, share_scans=False) == by_scans
+    assert sorted(scanned) == sorted(by_scans)
+
+
+def test_footers_leave_a_damaged_file_to_a_scan(spark, tmp_path):
+    # The damaged file is made up for the test.
+    (tmp_path / "a.parquet").write_bytes(b"PAR1 cut short")
+    files = catalog.PlainFiles(f"file:{tmp_path}", f"file:{tmp_path}")
+    table = catalog.TableInfo("damaged", (None, None, "damaged"), {}, files, "parquet")
+
+    assert_rows(footers.footer_sizes(spark, [table], 8192), [("damaged", None, None)])
+
+
 def test_the_command_writes_a_catalog_that_the_export_jobs_read(spark, database, tmp_path):
     assert measured(spark, database) == {}
     create(spark, f"{database}.only", 5)
